@@ -1,0 +1,65 @@
+"""Sentiment from a pretrained transformer that was exported to ONNX.
+
+Needs the optional packages `onnxruntime` and `tokenizers` on the executors, and a folder with `model.onnx`
+and `tokenizer.json` that is mounted on all of them. The model's logits must be (negative, positive).
+"""
+
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyforge.functions import ColumnLike
+
+WINDOW_TOKENS = 512
+WINDOWS_PER_CALL = 32
+
+
+def pretrained_positive_probability(text: ColumnLike, model_dir: str, window_tokens: int = WINDOW_TOKENS) -> Column:
+    """The probability that a non-null text is positive.
+
+    A text longer than the model's window is read whole, window by window, and the windows count by their
+    length. Each task loads the model once.
+    """
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        room = window_tokens - tokenizer.num_special_tokens_to_add(False)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
+
+        for texts in batches:
+            windows = []
+            for row, encoding in enumerate(tokenizer.encode_batch(texts.tolist(), add_special_tokens=False)):
+                encoding.truncate(room)
+                framed = tokenizer.post_process(encoding)
+                windows += [(row, part.ids) for part in (framed, *framed.overflowing) if part.ids]
+            positive, tokens = np.zeros(len(texts)), np.zeros(len(texts))
+            # Windows of like length share a call, so that little of it is padding.
+            for group in batched(sorted(windows, key=lambda window: len(window[1])), WINDOWS_PER_CALL):
+                rows, ids = zip(*group)
+                lengths = np.array([len(window) for window in ids])
+                np.add.at(positive, list(rows), lengths * _probabilities(session, ids, lengths))
+                np.add.at(tokens, list(rows), lengths)
+            yield pd.Series(np.divide(positive, tokens, out=np.full(len(texts), 0.5), where=tokens > 0))
+
+    return score(text)
+
+
+def _probabilities(session, windows: tuple[list[int], ...], lengths: np.ndarray) -> np.ndarray:
+    mask = np.arange(lengths.max()) < lengths[:, None]
+    ids = np.zeros(mask.shape, np.int64)
+    ids[mask] = np.concatenate(windows)
+    offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+    logits = session.run(None, {wanted.name: offered[wanted.name] for wanted in session.get_inputs()})[0]
+    return 0.5 + np.tanh((logits[:, 1] - logits[:, 0]) / 2) / 2
