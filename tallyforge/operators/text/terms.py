@@ -15,11 +15,10 @@ from tallyforge.runtime import materialize
 
 def tokens_and_pairs(text: str) -> Transformer:
     """A stage that adds `terms`: the text's lower-cased runs of ASCII letters and digits, and each two in a row."""
-    spaced = f"TRIM(LOWER(REGEXP_REPLACE(`{text}`, '[^A-Za-z0-9]+', ' ')))"
-    tokens = f"COALESCE(ARRAY_REMOVE(SPLIT({spaced}, ' '), ''), ARRAY())"
-    pairs = "TRANSFORM(SLICE(_tokens, 2, SIZE(_tokens)), (token, place) -> CONCAT(_tokens[place], ' ', token))"
-    tokenized = f"SELECT *, {tokens} AS _tokens FROM __THIS__"
-    return SQLTransformer(statement=f"SELECT * EXCEPT (_tokens), CONCAT(_tokens, {pairs}) AS terms FROM ({tokenized})")
+    spaced = f"LOWER(REGEXP_REPLACE(CONCAT_WS(' ', '', `{text}`), '[^A-Za-z0-9]+', ' '))"
+    tokens = f"ARRAY_REMOVE(SPLIT({spaced}, ' '), '')"
+    pairs = f"REGEXP_EXTRACT_ALL({spaced}, ' (?=([^ ]++ [^ ]++))', 1)"
+    return SQLTransformer(statement=f"SELECT *, CONCAT({tokens}, {pairs}) AS terms FROM __THIS__")
 
 
 def count_vector_stage(vocabulary: Sequence[str], output: str = "features") -> Transformer:
@@ -30,7 +29,8 @@ def count_vector_stage(vocabulary: Sequence[str], output: str = "features") -> T
 
 def frequent_terms(documents: DataFrame, terms: ColumnLike, count: int) -> list[str]:
     """The `count` terms with most occurrences, ties to the first in code point order; returned sorted."""
-    totals = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
+    # Before a plain explode Catalyst adds a test for an empty list, which would split every text twice.
+    totals = documents.select(F.explode_outer(terms).alias("term")).dropna().groupBy("term").count()
     return sorted(row["term"] for row in totals.orderBy(F.desc("count"), "term").limit(count).collect())
 
 
