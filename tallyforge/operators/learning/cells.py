@@ -1,0 +1,46 @@
+"""Summaries on which a model can be fitted again and again, at a cost that does not grow with the table.
+
+Iterating, tuning and cross-validating take hundreds of passes over the training rows. Here one aggregation
+first merges the rows that the model could hardly tell apart into a `cell` with their number as `weight`.
+Every row still counts, and the range of the values bounds the number of cells.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyforge.functions import ColumnLike
+from tallyforge.functions.arithmetic import as_double
+from tallyforge.runtime import materialize
+
+# The grid has this many cells within four standard deviations of the mean, in any number of dimensions.
+GRID_CELLS = 2**24
+
+
+def grid_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """Merge standardised points on a fine grid. A cell lies at the mean of its points."""
+    width = 8 / GRID_CELLS ** (1 / len(coordinates))
+    cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
+    means = [F.avg(name).alias(name) for name in coordinates]
+    return materialize(points.groupBy(cell).agg(F.count("*").alias("weight"), *means))
+
+
+def equal_row_cells(rows: DataFrame) -> DataFrame:
+    """Merge the rows that are equal in all columns."""
+    cells = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    return materialize(cells.withColumn("cell", F.struct(*rows.columns)))
+
+
+def coarsen(value: ColumnLike) -> Column:
+    """Round up to half a unit of the leading digit: 0.5, 1, 1.5 up to 10, then 15, 20 up to 100, and so on."""
+    value = as_double(value)
+    step = F.pow(10.0, F.floor(F.log10(F.greatest(value, F.lit(1.0))))) / 2
+    return F.ceil(value / step) * step
+
+
+def coarse_limit(threshold: float) -> float:
+    """The limit that a value stays within exactly if its `coarsen`ed value stays within `threshold`."""
+    step = 10 ** math.floor(math.log10(max(threshold, 1))) / 2
+    return math.floor(threshold / step) * step

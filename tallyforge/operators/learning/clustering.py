@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import ratio
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.learning.training import SEED
+from tallyforge.operators.learning.cells import grid_cells
+from tallyforge.operators.learning.features import unchanged, vectorize
+from tallyforge.operators.learning.training import SEED, fixed_layout
 from tallyforge.runtime import concurrently, materialize
 
 RESTARTS = 3
@@ -21,47 +23,70 @@ _MOST_ITERATIONS = 100
 _SETTLED_MOVE = 0.005
 _SAME_PLACE = 1e-12
 
+Centres = list[list[float]]
+
 
 class Clustering(NamedTuple):
-    """A fitted model and the sum of squared distances from the points to their nearest centres."""
+    """A fitted model, and the weighted sum of squared distances from the grid cells to their centres."""
 
     model: KMeansModel
     cost: float
 
+    @property
+    def centres(self) -> Centres:
+        """The coordinates of each cluster's centre."""
+        return [centre.tolist() for centre in self.model.clusterCenters()]
+
+
+def _training_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    return fixed_layout(vectorize(grid_cells(points, coordinates), unchanged(coordinates), "cell", "weight"), "cell")
+
 
-def _fit(points: DataFrame, k: int, seed: int) -> Clustering:
-    model = KMeans(k=max(k, 2), seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_MOVE).fit(points)
+def _fit(cells: DataFrame, k: int, seed: int) -> Clustering:
+    model = KMeans(k=k, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_MOVE, weightCol="weight").fit(cells)
     return Clustering(model, model.summary.trainingCost)
 
 
-def _cheapest(fits: Sequence[Clustering]) -> Clustering:
-    """Of fits whose costs differ only by the order of summation, the first."""
+def _best_restart(cells: DataFrame, k: int, *earlier: Clustering) -> Clustering:
+    starts = [partial(_fit, cells, k, SEED + restart) for restart in range(1, RESTARTS + 1)]
+    fits = [*earlier, *concurrently(cells.sparkSession, starts)]
+    # Of fits whose costs differ only by the order of summation, the first is taken.
     lowest = min(fit.cost for fit in fits)
     return next(fit for fit in fits if math.isclose(fit.cost, lowest))
 
 
-def kmeans(points: DataFrame, k: int) -> Clustering:
-    """The best of several k-means fits to the standardised vector column `features`."""
-    starts = [partial(_fit, points, k, SEED + restart) for restart in range(1, RESTARTS + 1)]
-    return _cheapest(concurrently(points.sparkSession, starts))
+def kmeans(points: DataFrame, coordinates: Sequence[str], k: int) -> Clustering:
+    """The best of several k-means fits to standardised points, which are read once and must not be none."""
+    return _best_restart(_training_cells(points, coordinates), k)
 
 
-def kmeans_sweep(points: DataFrame, ks: Sequence[int]) -> dict[int, Clustering]:
+def kmeans_sweep(points: DataFrame, coordinates: Sequence[str], ks: Sequence[int]) -> dict[int, Clustering]:
     """Fit every k side by side. A fit that costs more than the one before got stuck, and is restarted."""
-    fits = dict(zip(ks, concurrently(points.sparkSession, [partial(_fit, points, k, SEED) for k in ks])))
+    cells = _training_cells(points, coordinates)
+    fits = dict(zip(ks, concurrently(cells.sparkSession, [partial(_fit, cells, k, SEED) for k in ks])))
     for smaller, k in pairwise(ks):
         if fits[k].cost > fits[smaller].cost:
-            fits[k] = _cheapest([fits[k], kmeans(points, k)])
+            fits[k] = _best_restart(cells, k, fits[k])
     return fits
 
 
-def nearest_centre_cost(model: KMeansModel, coordinates: Sequence[str]) -> Column:
-    """A point's squared distance to the model's nearest centre."""
-    distances = [
-        " + ".join(f"POWER(`{name}` - ({float(at)!r}D), 2)" for name, at in zip(coordinates, centre))
-        for centre in model.clusterCenters()
-    ]
-    return F.array_min(F.array(*map(F.expr, distances)))
+def nearest_centres(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
+    """One row per point and `k`: the nearest `cluster` from 0, and the squared distance to it as `cost`."""
+    fits = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(places).alias("centres")) for k, places in centres.items()))
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(coordinates))
+
+    measured = points.select("*", F.inline(fits)).withColumn("costs", F.transform("centres", squared_distance))
+    cost = F.array_min("costs")
+    cluster = F.array_position("costs", cost).cast("int") - 1
+    return measured.select(*points.columns, "k", cluster.alias("cluster"), cost.alias("cost"))
+
+
+def clustering_costs(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> dict[int, float]:
+    """For each k, in one pass, the sum of all points' squared distances to their nearest centre."""
+    sums = nearest_centres(points.select(*coordinates), coordinates, centres).groupBy("k").sum("cost").collect()
+    return dict.fromkeys(centres, 0.0) | dict(sums)
 
 
 def elbow_by_cost_ratio(costs: Mapping[int, float]) -> int:

@@ -56,7 +56,8 @@ def principal_components(
 
     kept = {name: expression for (name, expression), keep in zip(features.items(), varying) if keep}
     means, sds = means[varying], np.sqrt(variances[varying] * (rows - 1) / rows)
-    eigenvalues, eigenvectors = np.linalg.eigh(Correlation.corr(vectorize(frame, kept), "features").first()[0].toArray())
+    correlations = Correlation.corr(vectorize(frame, kept), "features").first()[0]
+    eigenvalues, eigenvectors = np.linalg.eigh(correlations.toArray())
     eigenvalues, axes = eigenvalues[::-1][:count].clip(min=0), eigenvectors[:, ::-1][:, :count].copy()
     for name, axis in zip(scores, axes.T):
         anchor = list(kept).index(rising_with) if rising_with in kept else np.abs(axis).round(_TIE_DECIMALS).argmax()

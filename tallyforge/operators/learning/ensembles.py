@@ -1,0 +1,50 @@
+"""Spark ML's tree ensembles, without a cost that PySpark 4.1 adds to every fit.
+
+On creating a model, PySpark wraps each of its trees in a Python object. That takes about as long as a small
+fit and cannot overlap between threads, so it dominates cross-validation. These subclasses wrap the trees only
+when asked for them. Their models are saved and loaded as Spark's own.
+"""
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+
+
+class _TreesOnDemand:
+    @property
+    def trees(self):
+        return super().trees
+
+
+class ForestClassifier(RandomForestClassifier):
+    """A `RandomForestClassifier`."""
+
+    class Model(_TreesOnDemand, RandomForestClassificationModel):
+        """Its fitted model."""
+
+    def _create_model(self, java_model) -> Model:
+        return self.Model(java_model)
+
+
+class ForestRegressor(RandomForestRegressor):
+    """A `RandomForestRegressor`."""
+
+    class Model(_TreesOnDemand, RandomForestRegressionModel):
+        """Its fitted model."""
+
+    def _create_model(self, java_model) -> Model:
+        return self.Model(java_model)
+
+
+class BoostedClassifier(GBTClassifier):
+    """A `GBTClassifier`."""
+
+    class Model(_TreesOnDemand, GBTClassificationModel):
+        """Its fitted model."""
+
+    def _create_model(self, java_model) -> Model:
+        return self.Model(java_model)

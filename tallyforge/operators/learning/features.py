@@ -7,13 +7,15 @@ that copes with nulls, NaN and unseen categories, and is saved with the model as
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyforge.errors import DataError
+from tallyforge.functions import ColumnLike
 from tallyforge.functions.arithmetic import present
 
 MOST_CATEGORIES = 4096
@@ -67,6 +69,11 @@ def category_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[
     return {name: sorted((level for of, level in levels if of == name), key=order[name]) for name in columns}
 
 
+def unchanged(columns: Sequence[str]) -> Features:
+    """Numbers that have no missing values, as they are."""
+    return {name: f"DOUBLE(`{name}`)" for name in columns}
+
+
 def filled(fills: Mapping[str, float | None]) -> Features:
     """Numbers with their missing values replaced; by 0 where there is nothing to fill in."""
     return {name: f"COALESCE({_finite(name)}, {sql_double(fill or 0)})" for name, fill in fills.items()}
@@ -113,6 +120,7 @@ def vector_stages(features: Features) -> list[Transformer]:
     ]
 
 
-def vectorize(frame: DataFrame, features: Features, *keep: str) -> DataFrame:
-    """The `keep` columns and the vector column `features`."""
-    return PipelineModel(vector_stages(features)).transform(frame).select(*keep, "features")
+def vectorize(frame: DataFrame, features: Features, *keep: ColumnLike) -> DataFrame:
+    """The `keep` columns and the vector column `features`, as `vector_stages` would compute it."""
+    vector = array_to_vector(F.expr(f"ARRAY({', '.join(features.values())})"))
+    return frame.select(*keep, vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}))

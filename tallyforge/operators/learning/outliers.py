@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.learning.features import approximate_medians
+from tallyforge.operators.learning.cells import grid_cells
 
 _MOST_STEPS = 30
-_LEAST_GAIN = 0.005
+_LEAST_GAIN = 0.002
+_RINGS_PER_DOUBLING = 64
 
 
 class Ellipsoid(NamedTuple):
@@ -31,37 +32,53 @@ class Ellipsoid(NamedTuple):
         return distance
 
 
-def ordinary_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid:
-    """The mean and population covariance of all points."""
-    centre, covariance = points.agg(
-        F.array(*(F.avg(name) for name in coordinates)),
-        F.array(*(F.array(*(F.covar_pop(a, b) for b in coordinates)) for a in coordinates)),
-    ).first()
-    return Ellipsoid(coordinates, *(np.nan_to_num(np.array(figures, float)) for figures in (centre, covariance)))
+def _moments(coordinates: Sequence[str], weight: Column) -> Column:
+    """Aggregate: the weighted sums of all products of two terms, the terms being 1 and the coordinates."""
+    terms = [F.lit(1.0), *map(F.col, coordinates)]
+    return F.array(*(F.array(*(F.coalesce(F.sum(weight * a * b), F.lit(0.0)) for b in terms)) for a in terms))
 
 
-def robust_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid:
-    """A minimum-covariance-determinant estimate by concentration steps (Rousseeuw and Van Driessen, 1999).
+def _ellipsoid(coordinates: Sequence[str], moments: np.ndarray) -> Ellipsoid:
+    means = moments / (moments[0, 0] or 1)
+    return Ellipsoid(coordinates, means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
+
+
+def ordinary_ellipsoid(points: DataFrame, coordinates: Sequence[str], weight: str | None = None) -> Ellipsoid:
+    """The mean and population covariance of standardised points."""
+    moments = points.agg(_moments(coordinates, F.col(weight) if weight else F.lit(1))).first()[0]
+    return _ellipsoid(coordinates, np.array(moments))
+
+
+def _nearest_half(cells: DataFrame, estimate: Ellipsoid) -> tuple[Ellipsoid, float]:
+    """The ellipsoid of the half of the points that lies nearest under `estimate`, and that half's reach.
 
-    Each step refits to the half of the points that lies nearest, which can only shrink the determinant. It
-    takes two aggregations, so `points` should be materialized. The result is scaled so that its distances
-    have the median of chi-squared, like those of normal data.
+    Moments are summed per thin ring of distance, so one pass finds both the half and its shape. The rings
+    widen geometrically, which bounds their number.
     """
+    ring = F.ceil(F.log2(1 + estimate.squared_distance()) * _RINGS_PER_DOUBLING)
+    rings = sorted(cells.groupBy(ring).agg(_moments(estimate.coordinates, F.col("weight"))).collect())
+    within = np.cumsum([moments for _, moments in rings], axis=0)
+    last = np.searchsorted(within[:, 0, 0], within[-1, 0, 0] / 2)
+    return _ellipsoid(estimate.coordinates, within[last]), 2 ** (rings[last][0] / _RINGS_PER_DOUBLING) - 1
 
-    def median_distance(ellipsoid: Ellipsoid) -> float:
-        distances = points.select(ellipsoid.squared_distance().alias("distance"))
-        return approximate_medians(distances, ["distance"])["distance"] or 0.0
 
-    estimate = ordinary_ellipsoid(points, coordinates)
-    median, volume = median_distance(estimate), np.inf
+def robust_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid:
+    """A minimum-covariance-determinant estimate by concentration steps (Rousseeuw and Van Driessen, 1999).
+
+    Each step refits to the half of the standardised points that lies nearest, which can only shrink the
+    determinant. The result is scaled so that its distances have the median of chi-squared, like those of
+    normal data.
+    """
+    cells, dimensions = grid_cells(points, coordinates), len(coordinates)
+    estimate, volume = ordinary_ellipsoid(cells, coordinates, "weight"), np.inf
+    if not estimate.covariance.any():
+        return estimate
+    core, median = _nearest_half(cells, estimate)
     for _ in range(_MOST_STEPS):
-        core = ordinary_ellipsoid(points.where(estimate.squared_distance() <= median), coordinates)
-        if np.linalg.matrix_rank(core.covariance, tol=1e-12 * np.trace(estimate.covariance)) < len(coordinates):
-            break
-        estimate, median = core, median_distance(core)
-        earlier, volume = volume, np.linalg.det(core.covariance)
-        if volume > earlier * (1 - _LEAST_GAIN):
+        is_flat = np.linalg.matrix_rank(core.covariance, tol=1e-12) < dimensions
+        if is_flat or np.linalg.det(core.covariance) > volume * (1 - _LEAST_GAIN):
             break
-    dimensions = len(coordinates)
+        estimate, volume = core, np.linalg.det(core.covariance)
+        core, median = _nearest_half(cells, estimate)
     chi_squared_median = dimensions * (1 - 2 / (9 * dimensions)) ** 3
     return estimate._replace(covariance=estimate.covariance * (median / chi_squared_median or 1))

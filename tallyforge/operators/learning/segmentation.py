@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import weighted_mean
+from tallyforge.functions.arithmetic import ratio, weighted_mean
 from tallyforge.functions.grading import clustering_grade
-from tallyforge.operators.learning.clustering import cluster_separation, elbow_by_drop_ratio, kmeans_sweep
+from tallyforge.operators.learning.clustering import (
+    Centres,
+    cluster_separation,
+    clustering_costs,
+    elbow_by_drop_ratio,
+    kmeans_sweep,
+    nearest_centres,
+)
 from tallyforge.operators.learning.components import principal_components
 from tallyforge.operators.learning.features import (
     category_levels,
@@ -18,22 +24,28 @@ from tallyforge.operators.learning.features import (
     indicators,
     standardised,
 )
-from tallyforge.operators.learning.training import fixed_layout
-from tallyforge.runtime import small_frame
+from tallyforge.operators.shaping import melt_numbers
+from tallyforge.runtime import concurrently, materialize, small_frame
 
-LARGEST_K = 10
+TRIED_KS = range(2, 11)
 STRONGEST_FEATURES = 3
 
 _PLANE = ("pc1", "pc2")
 
 
 class Segmentation(NamedTuple):
-    """`members`: key, `pc1`, `pc2` and `cluster`. `curve`: cost, separation and grade per k, with the chosen
-    one `selected`. `components`: each component's explained variance and strongest features."""
+    """A clustering and its reports.
+
+    `members` has the key, `pc1`, `pc2` and `cluster`. `curve` has cost, separation and grade per k, with the
+    chosen one `selected`. `components` has each component's explained variance and strongest features.
+    `profile` has each cluster's size and `mean` per `attribute`, and that mean's `standing` from 0 for the
+    lowest cluster to 1 for the highest.
+    """
 
     members: DataFrame
     curve: DataFrame
     components: DataFrame
+    profile: DataFrame
 
 
 def segment(frame: DataFrame, key: str, numbers: Sequence[str], categories: Sequence[str]) -> Segmentation:
@@ -42,31 +54,47 @@ def segment(frame: DataFrame, key: str, numbers: Sequence[str], categories: Sequ
     Missing numbers count as the column's mean. `frame` is read several times and should be materialized.
     """
     spark = frame.sparkSession
-    features = standardised(column_moments(frame, numbers))
-    features |= indicators(category_levels(frame, categories), drop_first=True)
-    components = principal_components(frame, features, len(_PLANE))
-    scored = frame.withColumns(feature_columns(components.scores)).select(key, *_PLANE)
-    points = fixed_layout(scored, key).withColumn("features", array_to_vector(F.array(*_PLANE)))
-
-    ks = range(2, LARGEST_K + 1)
-    total_scatter = points.agg(F.sum(sum(F.col(name) ** 2 for name in _PLANE))).first()[0] or 0.0
-    fits = kmeans_sweep(points, ks) if total_scatter else {}
-    costs = {1: total_scatter} | {k: fits[k].cost if fits else 0.0 for k in ks}
-    chosen = elbow_by_drop_ratio(costs)
-
-    labelled = points
-    for k in ks:
-        labelled = fits[k].model.transform(labelled) if fits else labelled.withColumn("prediction", F.lit(0))
-        labelled = labelled.withColumnRenamed("prediction", str(k))
-    every_k = labelled.unpivot(list(_PLANE), [str(k) for k in ks], "k", "cluster")
-    separation = cluster_separation(every_k.withColumn("k", F.col("k").cast("int")), "cluster", _PLANE, by=["k"])
-    quality = separation.groupBy("k").agg(
-        weighted_mean("silhouette", "rows").alias("silhouette"), F.max("davies_bouldin").alias("davies_bouldin")
+    moments, levels = concurrently(
+        spark, [lambda: column_moments(frame, numbers), lambda: category_levels(frame, categories)]
     )
-    curve = small_frame(spark, costs.items(), "k int, cost double").join(quality, "k", "left")
-    grade = clustering_grade(F.col("silhouette"), F.col("davies_bouldin"))
+    components = principal_components(frame, standardised(moments) | indicators(levels, drop_first=True), len(_PLANE))
+    points = materialize(frame.withColumns(feature_columns(components.scores)).select(key, *_PLANE, *numbers))
+
+    centres = {k: [[0.0, 0.0]] for k in (1, *TRIED_KS)}
+    if components.variables:
+        centres |= {k: fit.centres for k, fit in kmeans_sweep(points, _PLANE, TRIED_KS).items()}
+    costs = clustering_costs(points, _PLANE, centres)
+    chosen = elbow_by_drop_ratio(costs)
+    members = nearest_centres(points, _PLANE, {chosen: centres[chosen]})
+    curve = small_frame(spark, costs.items(), "k int, cost double").join(_grades(points, centres), "k", "left")
     return Segmentation(
-        members=labelled.select(key, *_PLANE, F.col(str(chosen)).alias("cluster")),
-        curve=curve.withColumns({"quality": grade, "selected": F.col("k") == chosen}),
+        members=members.select(key, *_PLANE, "cluster"),
+        curve=curve.withColumn("selected", F.col("k") == chosen),
         components=components.table(spark).where(F.col("strength_rank") <= STRONGEST_FEATURES),
+        profile=_profile(members, numbers),
+    )
+
+
+def _grades(points: DataFrame, centres: dict[int, Centres]) -> DataFrame:
+    every_k = nearest_centres(points.select(*_PLANE), _PLANE, centres)
+    silhouette, davies_bouldin = weighted_mean("silhouette", "rows"), F.max("davies_bouldin")
+    return (
+        cluster_separation(every_k, "cluster", _PLANE, by=["k"])
+        .groupBy("k")
+        .agg(
+            silhouette.alias("silhouette"),
+            davies_bouldin.alias("davies_bouldin"),
+            clustering_grade(silhouette, davies_bouldin).alias("quality"),
+        )
+    )
+
+
+def _profile(members: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    mean, all_clusters = F.avg("value"), Window.partitionBy("attribute")
+    lowest, highest = F.min(mean).over(all_clusters), F.max(mean).over(all_clusters)
+    standing = ratio(mean - lowest, highest - lowest)
+    return (
+        melt_numbers(members, numbers, "attribute", keep=["cluster"])
+        .groupBy("cluster", "attribute")
+        .agg(F.count("*").alias("members"), mean.alias("mean"), standing.alias("standing"))
     )

@@ -1,4 +1,4 @@
-"""Repeatable training: splits by key, a fixed row layout, class weights and cross-validation."""
+"""Repeatable training: splits by key, a fixed row layout, class balance and cross-validation."""
 
 import logging
 import math
@@ -20,8 +20,10 @@ from tallyforge.runtime import concurrently, materialize, small_frame
 
 SEED = 42
 TEST_SHARE = 5
+FOLDS = 5
 
-_FIRST_PARTITIONS, _ROWS_IN_FIRST_PARTITIONS, _ROWS_PER_PARTITION = 8, 5_000, 250_000
+_FIRST_PARTITIONS, _ROWS_PER_PARTITION = 8, 250_000
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Candidate = TypeVar("Candidate", bound=Hashable)
 
@@ -33,29 +35,51 @@ def is_test_row(key: str) -> Column:
     return F.col(key) % TEST_SHARE == 0
 
 
+def fold_of(key: str, folds: int = FOLDS) -> Column:
+    """A row's `fold` from 0, by a hash of its key."""
+    return F.pmod(F.xxhash64(key), F.lit(folds)).alias("fold")
+
+
+def _shuffled_within_class(frame: DataFrame, key: str, label: str) -> DataFrame:
+    return number_rows(frame, "_place", [F.xxhash64(key), key], by=[label])
+
+
 def stratified_split(frame: DataFrame, key: str, label: str) -> DataFrame:
     """Add `is_test`, which holds out exactly a fifth of each class, picked by a hash of the key."""
-    numbered = number_rows(frame, "_place", [F.xxhash64(key), key], by=[label])
-    return numbered.withColumn("is_test", is_test_row("_place")).drop("_place")
+    return _shuffled_within_class(frame, key, label).withColumn("is_test", is_test_row("_place")).drop("_place")
 
 
-def fixed_layout(frame: DataFrame, key: str) -> DataFrame:
+def fixed_layout(frame: DataFrame, key: str, least_rows: int = 20_000) -> DataFrame:
     """Store rows in partitions and an order that depend only on the rows themselves.
 
     Spark ML draws its random numbers by partition and position. With this layout a seed gives the same model
-    however the input was split into files, on any cluster, and after any retry.
+    however the input was split into files, on any cluster, and after any retry. `least_rows` is how many rows
+    are worth a task of their own.
     """
     rows = frame.count()
-    few = min(math.ceil(rows / _ROWS_IN_FIRST_PARTITIONS), _FIRST_PARTITIONS)
-    partitions = max(1, few, math.ceil(rows / _ROWS_PER_PARTITION))
+    partitions = max(1, min(rows // least_rows, _FIRST_PARTITIONS), math.ceil(rows / _ROWS_PER_PARTITION))
     return materialize(frame.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
-    """Add a `weight` by which the 0 and 1 classes of `label` count equally, without copying any row."""
-    sizes = dict(rows.groupBy("label").count().collect())
-    weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
-    return rows.withColumn("weight", recode("label", weights, otherwise=1.0))
+    """Add or rescale `weight` so that the 0 and 1 classes of `label` count equally, without copying any row."""
+    weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
+    sizes = dict(rows.groupBy("label").agg(F.sum(weight)).collect())
+    factors = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
+    # Declaring the classes spares every fit a pass for finding them.
+    return rows.withColumn("weight", weight * recode("label", factors, 1.0)).withMetadata("label", _TWO_CLASSES)
+
+
+def oversample(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """Repeat rows of the smaller of the 0 and 1 classes until both are equally large; `copy` 0 is the original.
+
+    Rows take turns in the order of a hash of their key, so their numbers of copies differ by one at most.
+    """
+    numbered = _shuffled_within_class(frame, key, label)
+    sizes = dict(frame.groupBy(label).count().collect())
+    size, largest = recode(label, sizes, otherwise=1), max(sizes.values(), default=0)
+    last_copy = F.floor((largest - F.col("_place")) / size)
+    return numbered.select(*frame.columns, F.explode(F.sequence(F.lit(0), last_copy)).alias("copy"))
 
 
 def fit_classifier(estimator: Estimator, rows: DataFrame, inputs: int) -> Model:
@@ -73,8 +97,10 @@ def positive_probability() -> Column:
 
 
 def auc_score(predictions: DataFrame) -> float | None:
-    """The area under the ROC curve of a classifier's output."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(predictions)
+    """The area under the ROC curve of a classifier's output, each row counted by its `weight`."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight", numBins=0).evaluate(
+        predictions
+    )
 
 
 def f1_score(predictions: DataFrame) -> float | None:
@@ -87,24 +113,15 @@ def r2_score(predictions: DataFrame) -> float | None:
     return predictions.agg(error_measures("label", "prediction")["r2"]).first()[0]
 
 
-def fold_of(key: str, folds: int) -> Column:
-    """A row's fold from 0, by a hash of its key."""
-    return F.pmod(F.xxhash64(key), F.lit(folds))
-
-
 def cross_validate(
-    rows: DataFrame,
-    key: str,
-    candidates: Mapping[Candidate, Estimator],
-    score: Callable[[DataFrame], float | None],
-    folds: int = 5,
+    rows: DataFrame, candidates: Mapping[Candidate, Estimator], score: Callable[[DataFrame], float | None]
 ) -> dict[Candidate, float]:
-    """Each candidate's mean held-out score; NaN if there are too few rows to score it.
+    """Each candidate's mean held-out score over the column `fold`; NaN if there are too few rows to score it.
 
-    Spark's `CrossValidator` draws folds at random and works through them one by one. Here folds follow the
-    key, so a retried task cannot move a row across, and all fits run side by side.
+    Spark's `CrossValidator` works through the folds one by one and fails on an empty one. Here all fits run
+    side by side. `rows` should be materialized with their vectors, or every task would build those again.
     """
-    fold = fold_of(key, folds)
+    fold = F.col("fold")
     used = sorted(number for (number,) in rows.select(fold).distinct().collect())
     trials = [(name, number) for name in candidates for number in used if len(used) > 1]
 

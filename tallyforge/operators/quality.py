@@ -55,6 +55,15 @@ def require_rows(frame: DataFrame, expected: int, subject: str) -> None:
         raise DataError(f"{subject} has {actual} rows where {expected} were expected")
 
 
+def has_distinct_rows(frame: DataFrame, count: int) -> bool:
+    """Whether the frame has at least `count` different rows.
+
+    A sketch settles all clear cases, so rows are shuffled only if few of them differ.
+    """
+    estimate = frame.agg(F.approx_count_distinct(F.xxhash64(*frame.columns))).first()[0]
+    return estimate > 4 * count or frame.distinct().count() >= count
+
+
 def count_gaps(frame: DataFrame) -> DataFrame:
     """Per column, in one pass: its `data_type`, the `total_rows`, and its `missing`, `blank` and `zero` values."""
 

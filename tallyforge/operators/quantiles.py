@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike, as_column
-from tallyforge.functions.arithmetic import present
+from tallyforge.functions.arithmetic import flag, present, ratio, weighted_mean
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import running_totals
+from tallyforge.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -20,6 +22,17 @@ def ranked_values(frame: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -
     return running_totals(counts, ["rows"], ["value"], by)
 
 
+def _quantile(fraction: float) -> Column:
+    """Aggregate over `ranked_values`: the linearly interpolated quantile."""
+    through, index = F.col("rows_running"), (F.col("rows_total") - 1) * fraction
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((through - F.col("rows") <= place) & (place < through), F.col("value")))
+
+    below, above = value_at(F.floor(index)), value_at(F.ceil(index))
+    return F.when(below == above, below).otherwise(below + (above - below) * F.max(index % 1))
+
+
 def exact_quantiles(
     frame: DataFrame, value: ColumnLike, fractions: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,24 +41,34 @@ def exact_quantiles(
     The results equal those of Spark's `percentile`, which however holds all distinct values of a group in
     the memory of one task. Null and NaN are skipped.
     """
-    through, total = F.col("rows_running"), F.col("rows_total")
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((through - F.col("rows") <= index) & (index < through), F.col("value")))
-
-    def quantile(fraction: float) -> Column:
-        index = (total - 1) * fraction
-        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
-        return F.when(below == above, below).otherwise(below + (above - below) * F.max(index % 1))
-
-    return (
-        ranked_values(frame, value, by)
-        .groupBy(*by)
-        .agg(F.max(total).alias("observations"), *(quantile(p).alias(name) for name, p in fractions.items()))
-    )
+    quantiles = [_quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return ranked_values(frame, value, by).groupBy(*by).agg(F.sum("rows").alias("observations"), *quantiles)
 
 
 def fence_side(value: ColumnLike, q1: Column, q3: Column, reach: float = 1.5, slack: float = 0.0) -> Column:
     """-1 or 1 if the value lies over `reach` interquartile ranges plus `slack` below Q1 or above Q3, else 0."""
     value, margin = as_column(value), reach * (q3 - q1) + slack
     return (value > q3 + margin).cast("int") - (value < q1 - margin).cast("int")
+
+
+def box_summary(frame: DataFrame, value: ColumnLike, by: Sequence[str], slack: float = 0.0) -> DataFrame:
+    """Per group, null included, the exact figures of a box plot, with mean, sample deviation and outlier counts."""
+    ranked = ranked_values(frame, value, by).withColumn("_box", F.struct(*by))
+    boxes = ranked.groupBy("_box").agg(
+        F.sum("rows").alias("observations"),
+        F.min("value").alias("minimum"),
+        *(_quantile(fraction).alias(name) for name, fraction in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))),
+        F.max("value").alias("maximum"),
+        weighted_mean("value", "rows").alias("mean"),
+    )
+    rows, side = F.col("rows"), fence_side("value", F.col("q1"), F.col("q3"), slack=slack)
+    variance = ratio(F.sum(rows * (F.col("value") - F.col("mean")) ** 2), F.sum(rows) - 1)
+    return (
+        lookup(ranked, materialize(boxes), "_box", spread_by="value")
+        .groupBy(*by, *boxes.columns[1:])
+        .agg(
+            F.sqrt(variance).alias("sd"),
+            F.sum(rows * flag(side < 0)).alias("low_outliers"),
+            F.sum(rows * flag(side > 0)).alias("high_outliers"),
+        )
+    )

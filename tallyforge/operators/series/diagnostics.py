@@ -156,6 +156,36 @@ def decompose(series: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
     )
 
 
+def _centred(values: Column) -> Column:
+    """An array's deviations from its mean, times its length, so that whole numbers stay whole."""
+
+    def deviations(total: Column) -> Column:
+        return F.transform(values, lambda value: value * F.size(values) - total)
+
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, deviations)
+
+
+def with_alignment(pairs: DataFrame, first: str, second: str, longest_lag: int) -> DataFrame:
+    """Add the `correlation` of two equally long array columns and the `peak_lag` of their cross-correlation.
+
+    A positive lag means that the first follows the second. Both are null if either array is constant.
+    """
+    a, b, length = F.col("_a"), F.col("_b"), F.size("_a")
+
+    def strength(lag: Column) -> Column:
+        shifted_a, shifted_b = (F.slice(x, F.greatest(by, F.lit(0)) + 1, length) for x, by in ((a, lag), (b, -lag)))
+        return F.struct((-F.abs(_dot(shifted_a, shifted_b))).alias("weakness"), lag.alias("lag"))
+
+    reach = F.least(F.lit(longest_lag), F.floor(length / 2).cast("int"))
+    peak = F.array_min(F.transform(F.sequence(-reach, reach), strength))["lag"]
+    return (
+        pairs.withColumns({"_a": _centred(F.col(first)), "_b": _centred(F.col(second))})
+        .withColumn("correlation", ratio(_dot(a, b), F.sqrt(_dot(a, a) * _dot(b, b))))
+        .withColumn("peak_lag", F.when(F.col("correlation").isNotNull(), peak))
+        .drop("_a", "_b")
+    )
+
+
 def compare_series(series: DataFrame, key: str, longest_lag: int, decimals: int) -> DataFrame:
     """Correlate every two gapless series that end in the same period, over the periods that both cover.
 
@@ -174,28 +204,8 @@ def compare_series(series: DataFrame, key: str, longest_lag: int, decimals: int)
     firsts = side("a").withColumn("last", overall(numbered, F.count("*"))).where(F.col("number_a") < F.col("last"))
     pairs = firsts.select("*", later).repartition("number_b").join(side("b"), "number_b")
 
-    n = F.least(F.size("units_a"), F.size("units_b"))
-
-    def centred(name: str) -> Column:
-        common = F.slice(name, -n, n)
-        return F.aggregate(
-            common, F.lit(0.0), lambda total, x: total + x, lambda total: F.transform(common, lambda x: x * n - total)
-        )
-
-    aligned = F.struct(n.alias("length"), centred("units_a").alias("a"), centred("units_b").alias("b"))
-    a, b, length = F.col("a"), F.col("b"), F.col("length")
-
-    def strength(lag: Column) -> Column:
-        shifted_a, shifted_b = (F.slice(x, F.greatest(by, F.lit(0)) + 1, length) for x, by in ((a, lag), (b, -lag)))
-        return F.struct((-F.abs(_dot(shifted_a, shifted_b))).alias("weakness"), lag.alias("lag"))
-
-    reach = F.least(F.lit(longest_lag), F.floor(length / 2).cast("int"))
-    correlation = ratio(_dot(a, b), F.sqrt(_dot(a, a) * _dot(b, b)))
-    peak = F.array_min(F.transform(F.sequence(-reach, reach), strength))["lag"]
-    return pairs.select(f"{key}_a", f"{key}_b", F.inline(F.array(aligned))).select(
-        f"{key}_a",
-        f"{key}_b",
-        length,
-        correlation.alias("correlation"),
-        F.when(correlation.isNotNull(), peak).alias("peak_lag"),
+    length = F.least(F.size("units_a"), F.size("units_b"))
+    common = pairs.withColumns({name: F.slice(name, -length, length) for name in ("units_a", "units_b")})
+    return with_alignment(common, "units_a", "units_b", longest_lag).select(
+        f"{key}_a", f"{key}_b", length.alias("length"), "correlation", "peak_lag"
     )

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def apply_filters(
     return frame
 
 
+def without_nulls(frame: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all the named columns, or all columns. Unlike `dropna`, this reaches the Parquet scan."""
+    return frame.where(reduce(and_, (F.col(name).isNotNull() for name in columns or frame.columns)))
+
+
 def stack_frames(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames on top of each other by column name; columns that one lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -59,7 +65,7 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
 def shares(frame: DataFrame, *by: ColumnLike) -> DataFrame:
     """Per group, null included, the number of `rows` and their `share_pct` of all rows."""
     counts = frame.groupBy(*by).agg(F.count("*").alias("rows"))
-    return counts.withColumn("share_pct", percent("rows", overall(frame, F.count("*"))))
+    return counts.withColumn("share_pct", percent("rows", overall(counts, F.sum("rows"))))
 
 
 def equal_width_bands(frame: DataFrame, columns: Sequence[str], bands: int, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import as_double, holds, normal_cdf, present, ratio, varies
@@ -68,3 +68,15 @@ def anderson_darling(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = small_frame(frame.sparkSession, [(name,) for name in columns], "variable string")
     tested = names.join(statistics, "variable", "left").fillna(0, ["observations"])
     return tested.withColumn("is_normal", holds(F.col("statistic") < critical))
+
+
+def with_process_capability(summaries: DataFrame, lowest: Column, highest: Column) -> DataFrame:
+    """To a `box_summary`, add how well each process stays between its limits; null if it does not vary.
+
+    `cp` is how often its spread of six deviations fits between the limits, `cpk` the same for the nearer
+    limit, and `sigma_level` the deviations from the mean to that limit, from 0 to 6.
+    """
+    mean, sd = F.col("mean"), F.when((F.col("minimum") < F.col("maximum")) & (lowest < highest), F.col("sd"))
+    sigmas = ratio(F.least(mean - lowest, highest - mean), sd)
+    level = F.when(sigmas < 0, 0.0).when(sigmas > 6, 6.0).otherwise(sigmas)
+    return summaries.withColumns({"cp": ratio(highest - lowest, 6 * sd), "cpk": sigmas / 3, "sigma_level": level})

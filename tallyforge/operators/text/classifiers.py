@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import recode
+from tallyforge.operators.learning.ensembles import ForestClassifier
 from tallyforge.operators.learning.training import SEED, best_candidate, fit_classifier, fixed_layout, fold_of
 from tallyforge.operators.text.terms import count_vector_stage, frequent_terms, tokens_and_pairs
 from tallyforge.runtime import materialize
@@ -57,9 +58,9 @@ def train_naive_bayes(
     if not classes:
         return TunedClassifier(_always(fallback), accuracies)
     splitter = tokens_and_pairs(text)
-    documents = splitter.transform(fixed_layout(labelled.select(key, text, "label"), key))
+    documents = splitter.transform(labelled.select(key, text, "label"))
     counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size))
-    vectors = counter.transform(documents).select(fold_of(key, FOLDS).alias("fold"), _class_index(classes), "features")
+    vectors = counter.transform(documents).select(fold_of(key, FOLDS), _class_index(classes), "features")
     if len(smoothings) > 1:
         vectors = materialize(vectors)
         accuracies |= _cross_validate_smoothing(vectors, len(classes), smoothings)
@@ -92,15 +93,15 @@ def _cross_validate_smoothing(vectors: DataFrame, classes: int, smoothings: Sequ
     return dict(scored.groupBy("smoothing").agg(F.sum("right") / F.sum("rows")).collect())
 
 
-def train_polarity_model(labelled: DataFrame, key: str, text: str, vocabulary_size: int) -> PipelineModel:
+def train_polarity_model(labelled: DataFrame, text: str, vocabulary_size: int) -> PipelineModel:
     """Learn the 0/1 column `label` by logistic regression on tokens and pairs, for usable probabilities."""
     splitter = tokens_and_pairs(text)
-    documents = splitter.transform(fixed_layout(labelled.select(key, text, "label"), key))
+    documents = splitter.transform(labelled.select(text, "label"))
     vocabulary = frequent_terms(documents, "terms", vocabulary_size)
     counter = count_vector_stage(vocabulary)
     learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=30)
-    model = fit_classifier(learner, counter.transform(documents).select("label", "features"), len(vocabulary) or 1)
-    return PipelineModel([splitter, counter, model])
+    vectors = materialize(counter.transform(documents).select("label", "features"))
+    return PipelineModel([splitter, counter, fit_classifier(learner, vectors, len(vocabulary) or 1)])
 
 
 def train_word_forest(labelled: DataFrame, key: str, vocabulary_size: int, trees: int, fallback: str) -> PipelineModel:
@@ -108,12 +109,12 @@ def train_word_forest(labelled: DataFrame, key: str, vocabulary_size: int, trees
 
     The model adds `predicted`. Without labelled rows it answers `fallback`.
     """
-    documents = fixed_layout(labelled.select(key, "terms", "label"), key)
+    documents = fixed_layout(labelled.select(key, "terms", "label"), key, least_rows=5_000)
     classes = _classes(documents)
     if not classes:
         return _always(fallback)
     counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size), output="counts")
     counts = counter.transform(documents).select(_class_index(classes), "counts")
     weigher = IDF(inputCol="counts", outputCol="features").fit(counts)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=12, minWeightFractionPerNode=0.002, maxBins=8, seed=SEED)
+    forest = ForestClassifier(numTrees=trees, maxDepth=12, minWeightFractionPerNode=0.002, maxBins=8, seed=SEED)
     return PipelineModel([counter, weigher, forest.fit(weigher.transform(counts)), _class_namer(classes)])

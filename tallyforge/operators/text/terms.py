@@ -34,6 +34,16 @@ def frequent_terms(documents: DataFrame, terms: ColumnLike, count: int) -> list[
     return sorted(row["term"] for row in totals.orderBy(F.desc("count"), "term").limit(count).collect())
 
 
+def term_matrix(documents: DataFrame, key: str, vocabulary: Sequence[str]) -> DataFrame:
+    """One row per document and vocabulary `term` among its `terms`, with `term_index` and `occurrences`."""
+    counted = count_vector_stage(vocabulary).transform(documents).select(key, F.unwrap_udt("features").alias("sparse"))
+    cells = F.arrays_zip(F.col("sparse.indices").alias("term_index"), F.col("sparse.values").alias("occurrences"))
+    term = F.lit(list(vocabulary)).cast("array<string>")[F.col("term_index")]
+    return counted.select(key, F.inline(cells)).select(
+        key, term.alias("term"), "term_index", F.col("occurrences").cast("int")
+    )
+
+
 def term_counts(documents: DataFrame, terms: ColumnLike, *keep: str) -> DataFrame:
     """One row per document and distinct `term`, with its `occurrences` and the document's `length`.
 

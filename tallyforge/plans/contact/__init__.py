@@ -7,21 +7,30 @@ from tallyforge.plans.contact.comments import (
     comment_tfidf,
     comment_top_terms,
     comment_topics,
+    complaint_issues,
     topic_count_search,
 )
 from tallyforge.plans.contact.exploration import case_components, case_correlations, case_normality, case_outliers
 from tallyforge.plans.contact.forecasts import csat_arima_forecast, csat_smoothing_forecast, kpi_forecast
 from tallyforge.plans.contact.interval_models import forest_drivers, linear_drivers, target_ranges
-from tallyforge.plans.contact.intervals import clean_intervals, interval_quality, survey_sample_size
-from tallyforge.plans.contact.promoters import promoter_forest, promoter_ranges, promoter_rules
+from tallyforge.plans.contact.intervals import (
+    clean_intervals,
+    interval_correlations,
+    interval_quality,
+    survey_sample_size,
+)
+from tallyforge.plans.contact.promoters import balanced_cases, promoter_forest, promoter_ranges, promoter_rules
 from tallyforge.plans.contact.reports import (
     agent_histogram,
     agent_outliers,
+    kpi_capability,
     kpi_trend,
     monthly_report,
     rating_by_segment,
+    report_spread,
 )
 from tallyforge.plans.contact.routing import (
+    busiest_links,
     critical_paths,
     group_centrality,
     group_communities,
@@ -34,6 +43,8 @@ __all__ = [
     "agent_histogram",
     "agent_outliers",
     "assign_issues",
+    "balanced_cases",
+    "busiest_links",
     "case_components",
     "case_correlations",
     "case_normality",
@@ -44,6 +55,7 @@ __all__ = [
     "comment_tfidf",
     "comment_top_terms",
     "comment_topics",
+    "complaint_issues",
     "critical_paths",
     "csat_arima_forecast",
     "csat_smoothing_forecast",
@@ -52,7 +64,9 @@ __all__ = [
     "group_communities",
     "group_cooccurrence",
     "handover_edges",
+    "interval_correlations",
     "interval_quality",
+    "kpi_capability",
     "kpi_forecast",
     "kpi_trend",
     "linear_drivers",
@@ -63,6 +77,7 @@ __all__ = [
     "promoter_ranges",
     "promoter_rules",
     "rating_by_segment",
+    "report_spread",
     "sentiment_model",
     "survey_sample_size",
     "target_ranges",

@@ -1,13 +1,15 @@
 """The shape of case handling data: correlations, normality, principal components and outliers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.components import Components, principal_components
-from tallyforge.operators.learning.features import feature_columns, filled, indicators
+from tallyforge.operators.learning.features import feature_columns, indicators, unchanged
 from tallyforge.operators.learning.outliers import robust_ellipsoid
 from tallyforge.operators.quantiles import QUARTILES, exact_quantiles, fence_side
-from tallyforge.operators.shaping import melt_numbers
+from tallyforge.operators.shaping import melt_numbers, without_nulls
 from tallyforge.operators.statistics import anderson_darling, correlation_matrix
 from tallyforge.plans.contact.cases import CASE_ID, MINUTES, RATING, read_cases
 from tallyforge.runtime import concurrently, materialize
@@ -21,11 +23,11 @@ OUTLIER_QUANTILE = 0.9
 
 def _complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     # The number of groups is never null, and testing it would split every history twice.
-    return read_cases(spark, data_dir).dropna(subset=[name for name in MEASURES if name != "total_groups"])
+    return without_nulls(read_cases(spark, data_dir), *(name for name in MEASURES if name != "total_groups"))
 
 
 def _components(cases: DataFrame, count: int) -> Components:
-    return principal_components(cases, filled(dict.fromkeys(MEASURES)) | indicators(LEVELS), count, MINUTES)
+    return principal_components(cases, unchanged(MEASURES) | indicators(LEVELS), count, MINUTES)
 
 
 def case_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +66,10 @@ def case_outliers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     measures = melt_numbers(points, [*scores, "distance"], "measure")
     quantiles = exact_quantiles(measures, "value", QUARTILES | {"cut": OUTLIER_QUANTILE}, by=["measure"])
-    limits = materialize(quantiles.groupBy().pivot("measure", [*scores, "distance"]).agg(F.max(F.struct("q1", "q3", "cut"))))
-    limits = limits.select(F.struct("*")).scalar()
-    sides = [fence_side(name, F.col(f"limits.{name}.q1"), F.col(f"limits.{name}.q3")) for name in scores]
+    limits = defaultdict(lambda: Row(q1=0, q3=0, cut=0), {row["measure"]: row for row in quantiles.collect()})
+    sides = [fence_side(name, F.lit(limits[name]["q1"]), F.lit(limits[name]["q3"])) for name in scores]
     fence = F.when(F.greatest(*sides) > 0, "Superior").when(F.least(*sides) < 0, "Inferior")
-    is_outlier = F.col("distance") > F.col("limits.distance.cut")
-    judged = points.withColumn("limits", limits).withColumns({"is_outlier": is_outlier, "fence": fence}).drop("limits")
+    judged = points.withColumns({"is_outlier": F.col("distance") > limits["distance"]["cut"], "fence": fence})
 
     kinds = {"distance_outliers": F.col("is_outlier"), "fence_outliers": F.col("fence").isNotNull()}
     counts = [F.count_if(kind).alias(name) for name, kind in kinds.items()]

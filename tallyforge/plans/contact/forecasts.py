@@ -17,7 +17,7 @@ from tallyforge.operators.series.forecasting import (
     project_months,
 )
 from tallyforge.operators.series.models import MOVING_AVERAGES, holt_winters, seasonal_arima
-from tallyforge.operators.shaping import melt_numbers, stack_frames
+from tallyforge.operators.shaping import melt_numbers, stack_frames, without_nulls
 from tallyforge.plans.contact.cases import RATING, csat_pct, read_cases, sla_pct
 from tallyforge.plans.contact.reports import routed_cases
 from tallyforge.runtime import concurrently, materialize
@@ -50,7 +50,7 @@ def kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_csat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of promoters as a percent of rated cases, per market and Sunday-start week."""
-    rated = read_cases(spark, data_dir).dropna(subset=["case_date", *KEYS, RATING])
+    rated = without_nulls(read_cases(spark, data_dir), "case_date", *KEYS, RATING)
     return rated.groupBy(*KEYS, F.col("week_start").alias("period")).agg(csat_pct().alias("value"))
 
 

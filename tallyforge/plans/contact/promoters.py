@@ -1,14 +1,17 @@
 """What makes a customer a promoter: typical ranges, a forest that predicts it, and readable rules."""
 
-import math
+from collections.abc import Mapping
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import first_match, flag, ratio
 from tallyforge.operators.joins import join_null_safe
-from tallyforge.operators.learning.features import category_levels, filled, indicators, vectorize
+from tallyforge.operators.learning.cells import coarse_limit, coarsen, equal_row_cells
+from tallyforge.operators.learning.ensembles import ForestClassifier
+from tallyforge.operators.learning.features import Features, category_levels, indicators, unchanged, vectorize
 from tallyforge.operators.learning.importance import importance_table
 from tallyforge.operators.learning.rules import Bound, leaf_bounds
 from tallyforge.operators.learning.training import (
@@ -17,13 +20,15 @@ from tallyforge.operators.learning.training import (
     best_candidate,
     cross_validate,
     fixed_layout,
+    fold_of,
     is_test_row,
+    oversample,
     positive_probability,
     with_balanced_weights,
 )
 from tallyforge.operators.metrics import classifier_metrics
 from tallyforge.operators.quantiles import QUARTILES, exact_quantiles
-from tallyforge.operators.shaping import melt_numbers
+from tallyforge.operators.shaping import melt_numbers, without_nulls
 from tallyforge.plans.contact.cases import (
     CASE_ID,
     DETRACTOR,
@@ -42,12 +47,13 @@ CONTEXT = ("channel", "issue_classification")
 FEWEST_CASES = 10
 RULE_DEPTHS = (2, 3, 4)
 
+_TREE_SETTINGS = {"maxBins": 64, "minWeightFractionPerNode": 0.01, "weightCol": "weight", "seed": SEED}
 _PREDICTIONS = "case_id bigint, promoter int, is_test boolean, probability double, predicted int"
 _RULES = "leaf int, condition string, cases bigint, promoters bigint, predicted string"
 
 
 def _rated_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete = read_cases(spark, data_dir).where(has_route()).dropna(subset=[RATING, MINUTES, "resolved_in_sla"])
+    complete = without_nulls(read_cases(spark, data_dir), RATING, MINUTES, "resolved_in_sla").where(has_route())
     return complete.select(CASE_ID, flag(is_promoter()).alias("label"), *HANDLING, *CONTEXT)
 
 
@@ -71,23 +77,45 @@ def promoter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(ranges, habits, ["channel"]).withColumns(verdicts)
 
 
+def _coarse_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees split on a few dozen values per input anyway, so rounding to as many loses nothing."""
+    return _rated_cases(spark, data_dir).withColumns({name: coarsen(name) for name in HANDLING})
+
+
+def _has_enough_cases(cells: DataFrame) -> bool:
+    return (cells.agg(F.sum("weight")).first()[0] or 0) >= FEWEST_CASES
+
+
+def _fit_best(candidates: Mapping[int, Estimator], cells: DataFrame, features: Features) -> Model:
+    """Fit the candidate with the best five-fold AUC, both classes given equal weight."""
+    rows = fixed_layout(vectorize(with_balanced_weights(cells), features, "cell", "fold", "label", "weight"), "cell")
+    return candidates[best_candidate(cross_validate(rows, candidates, auc_score))].fit(rows)
+
+
+def balanced_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated cases with the rarer of promoters and detractors repeated until both are equally many.
+
+    This is for tools that cannot weigh rows; the models here weigh them instead.
+    """
+    return oversample(_rated_cases(spark, data_dir).withColumnRenamed("label", "promoter"), CASE_ID, "promoter")
+
+
 def promoter_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Predict from hand-overs, resolution time and SLA whether a case ends with a promoter.
 
     The inputs per split are tuned by five-fold AUC. `promoter_forest_metrics` gets the held-out metrics and
     `promoter_forest_importance` the weight of each input. Too few training cases give no rows.
     """
-    warehouse, features = Warehouse(spark, warehouse_dir), filled(dict.fromkeys(HANDLING))
-    cases = vectorize(_rated_cases(spark, data_dir), features, CASE_ID, "label")
-    training = with_balanced_weights(fixed_layout(cases.where(~is_test_row(CASE_ID)), CASE_ID))
-    if training.count() < FEWEST_CASES:
+    warehouse, cases, features = Warehouse(spark, warehouse_dir), _coarse_cases(spark, data_dir), unchanged(HANDLING)
+    cells = equal_row_cells(cases.where(~is_test_row(CASE_ID)).select(fold_of(CASE_ID), "label", *HANDLING))
+    if not _has_enough_cases(cells):
         return small_frame(spark, [], _PREDICTIONS)
     forests = {
-        inputs: RandomForestClassifier(numTrees=50, featureSubsetStrategy=str(inputs), weightCol="weight", seed=SEED)
+        inputs: ForestClassifier(numTrees=50, maxDepth=4, featureSubsetStrategy=str(inputs), **_TREE_SETTINGS)
         for inputs in range(1, len(HANDLING) + 1)
     }
-    model = forests[best_candidate(cross_validate(training, CASE_ID, forests, auc_score))].fit(training)
-    scored = model.transform(cases).select(
+    model = _fit_best(forests, cells, features)
+    scored = model.transform(vectorize(cases, features, CASE_ID, "label")).select(
         CASE_ID,
         F.col("label").alias("promoter"),
         is_test_row(CASE_ID).alias("is_test"),
@@ -112,17 +140,13 @@ def promoter_rules(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     They are the leaves of a decision tree whose depth is tuned by five-fold AUC, so every case satisfies
     exactly one. `promoter_rules_importance` gets the weight of each input. Too few cases give no rows.
     """
-    cases = with_balanced_weights(fixed_layout(_rated_cases(spark, data_dir), CASE_ID))
-    if cases.count() < FEWEST_CASES:
+    cells = equal_row_cells(_coarse_cases(spark, data_dir).select(fold_of(CASE_ID), "label", *HANDLING, *CONTEXT))
+    if not _has_enough_cases(cells):
         return small_frame(spark, [], _RULES)
-    levels = category_levels(cases, CONTEXT)
-    features = filled(dict.fromkeys(HANDLING)) | indicators(levels)
-    rows = vectorize(cases, features, CASE_ID, "label", "weight")
-    trees = {
-        depth: DecisionTreeClassifier(maxDepth=depth, minWeightFractionPerNode=0.01, weightCol="weight", seed=SEED)
-        for depth in RULE_DEPTHS
-    }
-    tree = trees[best_candidate(cross_validate(rows, CASE_ID, trees, auc_score))].fit(rows)
+    levels = category_levels(cells, CONTEXT)
+    features = unchanged(HANDLING) | indicators(levels)
+    trees = {depth: DecisionTreeClassifier(maxDepth=depth, **_TREE_SETTINGS) for depth in RULE_DEPTHS}
+    tree = _fit_best(trees, cells, features)
     Warehouse(spark, warehouse_dir).replace("promoter_rules_importance", importance_table(spark, tree, list(features)))
 
     inputs = [(name, None) for name in HANDLING] + [(name, level) for name in levels for level in levels[name]]
@@ -131,21 +155,18 @@ def promoter_rules(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         for bounds in leaf_bounds(tree)
     ]
     leaf = first_match((F.expr(condition), number) for number, condition in enumerate(conditions))
-    leaves = sorted(cases.groupBy(leaf).agg(F.count("*"), F.sum("label")).collect())
-    all_cases, all_promoters = sum(size for _, size, _ in leaves), sum(promoters for *_, promoters in leaves)
-    rules = [
-        (number, conditions[index], size, promoters, PROMOTER if promoters * all_cases > size * all_promoters else DETRACTOR)
-        for number, (index, size, promoters) in enumerate(leaves, 1)
-    ]
+    leaves = sorted(cells.groupBy(leaf).agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).collect())
+    all_cases, all_promoters = sum(cases for _, cases, _ in leaves), sum(promoters for *_, promoters in leaves)
+    rules = []
+    for number, (index, cases, promoters) in enumerate(leaves, 1):
+        verdict = PROMOTER if promoters * all_cases > cases * all_promoters else DETRACTOR
+        rules.append((number, conditions[index], cases, promoters, verdict))
     return small_frame(spark, rules, _RULES)
 
 
 def _sql_test(column: str, level: str | None, bound: Bound) -> str:
     if level is None:
-        # The inputs have two decimals at most, so a threshold between two hundredths can equal no value.
-        threshold = (math.floor(round(bound.threshold * 100, 6)) + 0.5) / 100
-        limit = f"{threshold:.3f}" if column == MINUTES else math.floor(threshold)
-        return f"{column} {'>' if bound.above else '<='} {limit}"
+        return f"{column} {'>' if bound.above else '<='} {coarse_limit(bound.threshold)}"
     text = _sql_text(level)
     return f"{column} = {text}" if bound.above else f"({column} IS NULL OR {column} <> {text})"
 

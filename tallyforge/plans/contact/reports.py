@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import percent, recode
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles, fence_side
-from tallyforge.operators.shaping import ALL, apply_filters, melt_numbers
+from tallyforge.operators.quantiles import MEDIAN, QUARTILES, box_summary, exact_quantiles, fence_side
+from tallyforge.operators.shaping import ALL, apply_filters, fan_out, melt_numbers, without_nulls
+from tallyforge.operators.statistics import with_process_capability
 from tallyforge.plans.contact.cases import MINUTES, RATING, csat_pct, has_route, is_promoter, read_cases, sla_pct
 from tallyforge.runtime import materialize
 from tallyforge.sources.csv_files import read_export
 from tallyforge.sources.warehouse import Warehouse
 
+REPORT_DIMENSIONS = ("channel", "rated_group", "issue_classification")
+# The least monthly percentages that the contact centre commits to.
+TARGETS = {"csat_pct": 75, "sla_pct": 90}
+LEAST_SKEW = 0.1
 # Percentages are quotients, so one that lies on a fence may miss it by a rounding error.
 FENCE_SLACK = 1e-9
 
@@ -23,6 +28,20 @@ def routed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cases(spark, data_dir).where(F.col("case_date").isNotNull() & has_route())
 
 
+def report_lines(cases: DataFrame) -> DataFrame:
+    """Satisfaction, SLA and handling figures per month, channel, closing group and issue."""
+    return cases.groupBy("month", *REPORT_DIMENSIONS).agg(
+        F.count("*").alias("cases"),
+        F.count_if(is_promoter()).alias("promoters"),
+        F.count_if(~is_promoter()).alias("detractors"),
+        csat_pct().alias("csat_pct"),
+        sla_pct().alias("sla_pct"),
+        F.avg("days").alias("avg_days"),
+        F.avg("total_groups").alias("avg_groups"),
+        F.avg(RATING).alias("avg_rating"),
+    )
+
+
 def monthly_report(
     spark: SparkSession,
     data_dir: str,
@@ -35,18 +54,8 @@ def monthly_report(
     issue: str = ALL,
 ) -> DataFrame:
     """Export monthly satisfaction and SLA by channel, closing group and issue to `case_report` as CSV."""
-    choices = {"channel": channel, "rated_group": group, "issue_classification": issue}
-    cases = apply_filters(routed_cases(spark, data_dir), choices, "case_date", first_day, last_day)
-    report = cases.groupBy("month", *choices).agg(
-        F.count("*").alias("cases"),
-        F.count_if(is_promoter()).alias("promoters"),
-        F.count_if(~is_promoter()).alias("detractors"),
-        csat_pct().alias("csat_pct"),
-        sla_pct().alias("sla_pct"),
-        F.avg("days").alias("avg_days"),
-        F.avg("total_groups").alias("avg_groups"),
-        F.avg(RATING).alias("avg_rating"),
-    )
+    choices = dict(zip(REPORT_DIMENSIONS, (channel, group, issue)))
+    report = report_lines(apply_filters(routed_cases(spark, data_dir), choices, "case_date", first_day, last_day))
     return read_export(spark, Warehouse(spark, warehouse_dir).export_csv("case_report", report), report.schema)
 
 
@@ -72,6 +81,28 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_capability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the four headline figures are distributed, and whether satisfaction and SLA hold their targets.
+
+    Satisfaction and SLA count once per month, resolution time and hand-overs once per case. `skew` tells on
+    which side of the median the mean lies.
+    """
+    cases = routed_cases(spark, data_dir)
+    months = cases.groupBy("month").agg(csat_pct().alias("csat_pct"), sla_pct().alias("sla_pct"))
+    values = melt_numbers(months, list(TARGETS), "kpi").union(melt_numbers(cases, ["days", "total_groups"], "kpi"))
+    lean = F.col("mean") - F.col("median")
+    skew = F.when(F.abs(lean) < LEAST_SKEW, "centred").when(lean > 0, "right").otherwise("left")
+    summaries = box_summary(values, "value", ["kpi"], FENCE_SLACK).withColumn("skew", skew)
+    return with_process_capability(summaries, recode("kpi", TARGETS), F.lit(100))
+
+
+def report_spread(spark: SparkSession, data_dir: str, *, figure: str = "csat_pct") -> DataFrame:
+    """How widely one figure of the monthly report's lines spreads within each channel, closing group and issue."""
+    dimensions = {name: {"member": F.col(name)} for name in REPORT_DIMENSIONS}
+    lines = report_lines(routed_cases(spark, data_dir)).select(figure, fan_out("dimension", dimensions))
+    return box_summary(lines, figure, ["dimension", "member"], FENCE_SLACK)
+
+
 def rating_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of the fastest, middle and slowest cases by three times, and of chatbot cases."""
     rated = read_cases(spark, data_dir).where(F.col(RATING).isNotNull())
@@ -85,7 +116,7 @@ def rating_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _agent_scores(cases: DataFrame, *keys: str) -> DataFrame:
-    rated = cases.dropna(subset=[*keys, RATING])
+    rated = without_nulls(cases, *keys, RATING)
     return rated.groupBy(*keys).agg(F.count("*").alias("rated"), csat_pct().alias("csat_pct"))
 
 

@@ -55,6 +55,12 @@ def handover_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_top_rows(edges, "problem_rank", 10, worst_first, ["source", "target"], among=F.col("weight") > 1)
 
 
+def busiest_links(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """The links between groups that carry the most transfers, where a direct route would save most."""
+    links = _edges(_steps(spark, data_dir)).select("source", "target", "weight")
+    return top_rows(links, count, [F.desc("weight"), "source", "target"])
+
+
 def group_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's traffic, degree and betweenness; the five likeliest bottlenecks are ranked."""
     steps = materialize(_steps(spark, data_dir))
@@ -89,11 +95,15 @@ def critical_paths(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
 
 def group_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two groups work on the same case in any order, with each group's total over all partners."""
-    pairs = materialize(cooccurrence(read_cases(spark, data_dir), "stops").toDF("group_a", "group_b", "cases", "weight"))
+    pairs = cooccurrence(read_cases(spark, data_dir), "stops").toDF("group_a", "group_b", "cases", "weight")
+    pairs = materialize(pairs)
     sides = pairs.select(F.explode(F.array("group_a", "group_b")).alias("group"), "weight")
     totals = sides.groupBy("group").agg(F.sum("weight"))
-    joined = pairs.join(totals.toDF("group_a", "total_a"), "group_a").join(totals.toDF("group_b", "total_b"), "group_b")
-    return joined.select(*pairs.columns, "total_a", "total_b")
+    return (
+        pairs.join(totals.toDF("group_a", "total_a"), "group_a")
+        .join(totals.toDF("group_b", "total_b"), "group_b")
+        .select(*pairs.columns, "total_a", "total_b")
+    )
 
 
 def group_communities(spark: SparkSession, data_dir: str) -> DataFrame:

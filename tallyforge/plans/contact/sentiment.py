@@ -22,8 +22,8 @@ from tallyforge.operators.series.forecasting import clip_forecasts, project_mont
 from tallyforge.operators.shaping import stack_frames
 from tallyforge.operators.text.classifiers import train_naive_bayes, train_polarity_model, train_word_forest
 from tallyforge.operators.text.pretrained import pretrained_positive_probability
-from tallyforge.plans.contact.cases import CASE_ID, read_cases
-from tallyforge.plans.contact.comments import COMMENT, issue_match
+from tallyforge.plans.contact.cases import CASE_ID
+from tallyforge.plans.contact.comments import COMMENT, issue_match, read_comments
 from tallyforge.plans.contact.forecasts import PROJECTED_MONTHS
 from tallyforge.runtime import concurrently, materialize, small_frame
 from tallyforge.sources.warehouse import Warehouse
@@ -37,12 +37,13 @@ log = logging.getLogger(__name__)
 
 
 def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_cases(spark, data_dir).select(CASE_ID, "month", COMMENT, rating_sentiment("sentiment_rate").alias("label"))
+    label = rating_sentiment("sentiment_rate").alias("label")
+    return read_comments(spark, data_dir).select(CASE_ID, "month", COMMENT, label)
 
 
 def weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score comments with a word list that respects negation, and report the sentiment mix of each week."""
-    comments = read_cases(spark, data_dir).where(F.col("case_date").isNotNull() & has_words(COMMENT))
+    comments = read_comments(spark, data_dir).where(F.col("case_date").isNotNull() & has_words(COMMENT))
     scored = comments.select("week_start", compound_score(COMMENT).alias("compound"))
     moods = [F.count_if(compound_sentiment("compound") == m).alias(m.lower()) for m in (POSITIVE, NEUTRAL, NEGATIVE)]
     every_week = Window.partitionBy()
@@ -128,7 +129,7 @@ def comment_polarity(spark: SparkSession, data_dir: str, *, model_dir: str | Non
     else:
         log.warning("no pretrained model was given; learning polarity from the hand labels")
         polar = comments.where(F.col("label") != NEUTRAL).withColumn("label", flag(F.col("label") == POSITIVE))
-        model = train_polarity_model(polar, CASE_ID, COMMENT, POLARITY_VOCABULARY)
+        model = train_polarity_model(polar, COMMENT, POLARITY_VOCABULARY)
         scored = model.transform(comments).select(CASE_ID, positive_probability().alias("positive"))
     positive, polarity = F.col("positive"), F.col("polarity")
     sentiment = F.when(polarity > LEAST_CONFIDENCE, POSITIVE).when(polarity < -LEAST_CONFIDENCE, NEGATIVE)

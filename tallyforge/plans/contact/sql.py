@@ -21,6 +21,18 @@ _CSAT_AND_SLA = """
     100 * sum(promoter::INTEGER) / count(*) AS csat_pct, 100 * count(*) FILTER (sla = 1) / count(*) AS sla_pct
 """
 
+
+def _boxes(values: str, by: str) -> str:
+    return f"""
+        SELECT {by}, count(*) AS observations, min(x) AS minimum, q[1] AS q1, q[2] AS median, q[3] AS q3,
+            max(x) AS maximum, avg(x) AS mean, stddev_samp(x) AS sd,
+            count(*) FILTER (q[1] - x > 1.5 * (q[3] - q[1]) + 1e-9) AS low_outliers,
+            count(*) FILTER (x - q[3] > 1.5 * (q[3] - q[1]) + 1e-9) AS high_outliers
+        FROM (SELECT *, quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY {by}) AS q FROM {values})
+        WHERE x IS NOT NULL GROUP BY {by}, q
+    """
+
+
 PREPARED_CASES_SQL = f"""
 SELECT case_id, week_start, month,
     CASE promoter WHEN true THEN 'PROMOTER' WHEN false THEN 'DETRACTOR' END AS classification, sla, days,
@@ -46,6 +58,29 @@ SELECT * EXCLUDE (q), greatest(q[1] - csat_pct, csat_pct - q[2]) > 1.5 * (q[2] -
 FROM (SELECT *, quantile_cont(csat_pct, [0.25, 0.75]) OVER () AS q FROM months)
 """
 
+KPI_CAPABILITY_SQL = f"""
+WITH figures AS (
+    SELECT unnest(['csat_pct', 'sla_pct']) AS kpi, unnest([75, 90]) AS target, unnest([csat_pct, sla_pct]) AS x
+    FROM ({KPI_TREND_SQL})
+    UNION ALL
+    SELECT unnest(['days', 'total_groups']), NULL, unnest([days, total_groups])
+    FROM {_CASES} WHERE month IS NOT NULL AND total_groups > 0
+)
+SELECT * EXCLUDE (target), if(abs(mean - median) < 0.1, 'centred', if(mean > median, 'right', 'left')) AS skew,
+    (100 - target) / 6 / nullif(sd, 0) AS cp, cp - abs(mean - (100 + target) / 2) / 3 / sd AS cpk,
+    CASE WHEN cpk < 0 THEN 0 WHEN cpk > 2 THEN 6 ELSE 3 * cpk END AS sigma_level
+FROM ({_boxes("figures", "kpi, target")})
+"""
+
+REPORT_SPREAD_SQL = f"""
+WITH lines AS (
+    SELECT unnest(['channel', 'rated_group', 'issue_classification']) AS dimension,
+        unnest([channel, rated_group, issue_classification]) AS member, csat_pct AS x
+    FROM ({MONTHLY_REPORT_SQL})
+)
+{_boxes("lines", "dimension, member")}
+"""
+
 PROMOTER_RANGES_SQL = f"""
 SELECT channel, count(*) FILTER (promoter) AS promoters,
     quantile_cont(total_groups, 0.25) FILTER (promoter) AS groups_q1,
@@ -118,6 +153,11 @@ FROM (
 )
 """
 
+BUSIEST_LINKS_SQL = f"""
+SELECT source, target, weight, (row_number() OVER (ORDER BY weight DESC, source, target))::INTEGER AS position
+FROM ({HANDOVER_EDGES_SQL}) QUALIFY position <= 10
+"""
+
 CRITICAL_PATHS_SQL = f"""
 SELECT path, (row_number() OVER (ORDER BY detractors / cases DESC, cases DESC, path))::INTEGER AS position, cases,
     detractors, 100 * detractors / cases AS detractor_pct
@@ -139,20 +179,21 @@ SELECT *, (sum(weight) OVER (PARTITION BY group_a))::BIGINT AS total_a,
 FROM pairs QUALIFY group_a < group_b
 """
 
-WEEKLY_SENTIMENT_SQL = f"""
-WITH sums AS (
+_COMPOUND_SCORES = f"""(
     SELECT case_id, week_start, sum(
         CASE WHEN words[i] IN ('great', 'helpful', 'kind', 'quick', 'excellent', 'happy', 'easy', 'good') THEN 2
              WHEN words[i] IN ('awful', 'rude', 'slow', 'useless', 'terrible', 'angry', 'bad', 'wrong') THEN -2
              ELSE 0 END * if(words[i - 1] IN ('not', 'never', 'no'), -0.74, 1)
-    )::DOUBLE AS s
-    FROM (SELECT *, generate_subscripts(words, 1) AS i FROM {_CASES} WHERE case_date IS NOT NULL) GROUP BY ALL
-),
-weekly AS (
+    )::DOUBLE AS s, s / sqrt(s * s + 15) AS compound
+    FROM (SELECT *, generate_subscripts(words, 1) AS i FROM {_CASES}) GROUP BY case_id, week_start
+)"""
+
+WEEKLY_SENTIMENT_SQL = f"""
+WITH weekly AS (
     SELECT week_start, count(*) AS comments, count(*) FILTER (compound >= 0.2) AS positive,
         count(*) FILTER (abs(compound) < 0.2) AS neutral, count(*) FILTER (compound <= -0.2) AS negative,
         100 * positive / comments AS positive_pct
-    FROM (SELECT *, s / sqrt(s * s + 15) AS compound FROM sums) GROUP BY week_start
+    FROM {_COMPOUND_SCORES} WHERE week_start IS NOT NULL GROUP BY week_start
 )
 SELECT *, avg(positive_pct) OVER () AS mean_weekly_pct FROM weekly
 """
@@ -175,6 +216,12 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY hits DESC, priority) = 1
 """
 
+COMPLAINT_ISSUES_SQL = f"""
+SELECT issue, count(*) FILTER (compound > -0.2) AS neutral, count(*) FILTER (compound <= -0.2) AS negative,
+    100 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM ({COMMENT_ISSUES_SQL}) JOIN {_COMPOUND_SCORES} USING (case_id) WHERE compound < 0.2 GROUP BY issue
+"""
+
 TOP_TERMS_SQL = rf"""
 SELECT term, (row_number() OVER (ORDER BY count(*) DESC, term))::INTEGER AS position, count(*) AS occurrences,
     count(DISTINCT case_id) AS comments
@@ -230,14 +277,14 @@ WITH cells AS (
 counts AS (
     SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
             ELSE lower(column_type) END AS data_type,
-        count(*) AS total_rows, count(*) - count(cell) AS missing,
+        count(cells.column_name) AS total_rows, total_rows - count(cell) AS missing,
         count(*) FILTER (regexp_full_match(cell, '[ \t\r\n]*')) AS blank,
         count(*) FILTER (cell = '0' AND column_type <> 'VARCHAR') AS zero, count(DISTINCT cell) AS distinct_values
-    FROM cells JOIN (DESCRIBE interval_kpis) USING (column_name) GROUP BY column_name, column_type
+    FROM cells RIGHT JOIN (DESCRIBE interval_kpis) USING (column_name) GROUP BY column_name, column_type
 )
 SELECT column_name, data_type, (row_number() OVER (ORDER BY missing DESC, column_name))::INTEGER AS position,
-    total_rows, missing, blank, zero, distinct_values, 100 * missing / total_rows AS missing_pct,
-    100 * blank / total_rows AS blank_pct, 100 * zero / total_rows AS zero_pct
+    total_rows, missing, blank, zero, distinct_values, 100 * missing / greatest(total_rows, 1) AS missing_pct,
+    100 * blank / greatest(total_rows, 1) AS blank_pct, 100 * zero / greatest(total_rows, 1) AS zero_pct
 FROM counts
 """
 

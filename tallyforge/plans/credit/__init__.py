@@ -1,6 +1,6 @@
 """Credit requests: preparation, reports, the approval model and clusters."""
 
-from tallyforge.plans.credit.approval import score_pending, train_approval_model
+from tallyforge.plans.credit.approval import pending_outlook, score_pending, train_approval_model
 from tallyforge.plans.credit.clusters import cluster_elbow, cluster_profile, segment_separation
 from tallyforge.plans.credit.pages import request_pages
 from tallyforge.plans.credit.policy import rule_confusion, score_roc, threshold_search
@@ -11,6 +11,7 @@ from tallyforge.plans.credit.preparation import (
     median_impute,
     preprocess,
     reload_from_csv,
+    request_correlations,
     table_profile,
 )
 from tallyforge.plans.credit.refresh import refresh_master
@@ -33,9 +34,11 @@ __all__ = [
     "feature_matrix",
     "median_impute",
     "monthly_rates",
+    "pending_outlook",
     "preprocess",
     "refresh_master",
     "reload_from_csv",
+    "request_correlations",
     "request_pages",
     "rule_confusion",
     "score_pending",

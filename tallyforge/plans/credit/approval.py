@@ -12,7 +12,6 @@ from tallyforge.functions.dates import monday_week
 from tallyforge.operators.learning.features import approximate_medians, filled, indicators, vector_stages, vectorize
 from tallyforge.operators.learning.training import (
     fit_classifier,
-    fixed_layout,
     is_test_row,
     positive_probability,
     with_balanced_weights,
@@ -22,13 +21,13 @@ from tallyforge.operators.quality import count_failures, enforce, require_rows
 from tallyforge.operators.shaping import shares
 from tallyforge.plans.credit.policy import THRESHOLDS, with_best_thresholds
 from tallyforge.plans.credit.preparation import missing_inputs
+from tallyforge.plans.credit.reports import rates_by_segment
 from tallyforge.plans.credit.requests import (
     APPROVED,
     CATEGORIES,
     DECISION,
     DEPENDANTS,
     MEASURES,
-    NUMBERS,
     PENDING,
     REJECTED,
     REQUEST_ID,
@@ -59,8 +58,7 @@ def fit_approval_model(requests: DataFrame, balanced: bool = False) -> PipelineM
 
     Missing measures take their median, and an unknown category counts as none of the known ones.
     """
-    labelled = decided(requests).where(~is_test_row(REQUEST_ID)).select(REQUEST_ID, "label", *NUMBERS, *CATEGORIES)
-    training = fixed_layout(labelled, REQUEST_ID)
+    training = decided(requests).where(~is_test_row(REQUEST_ID))
     features = filled(approximate_medians(training, MEASURES) | {DEPENDANTS: 0}) | indicators(CATEGORIES)
     rows = vectorize(training, features, "label")
     rows = with_balanced_weights(rows) if balanced else rows.withColumn("weight", F.lit(1.0))
@@ -127,20 +125,24 @@ def publish_predictions(warehouse: Warehouse, predictions: DataFrame) -> DataFra
     return stored
 
 
-def score_pending(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score the pending requests with the stored model, training one if there is none, and publish them.
-
-    `pending_predictions_by_week` counts the predicted approvals and rejections per Monday-start week.
-    """
-    warehouse, requests = Warehouse(spark, warehouse_dir), read_requests(spark, data_dir)
+def _scored_pending(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     if warehouse.exists(MODEL):
         model = warehouse.load_model(MODEL)
         log.info("loaded the stored approval model")
     else:
         model = _train_and_publish(warehouse, requests)
         log.info("no approval model was stored; trained and stored one")
+    return score_requests(model, requests.where(F.col(DECISION).isNull()))
+
+
+def score_pending(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Score the pending requests with the stored model, training one if there is none, and publish them.
+
+    `pending_predictions_by_week` counts the predicted approvals and rejections per Monday-start week.
+    """
+    warehouse, requests = Warehouse(spark, warehouse_dir), read_requests(spark, data_dir)
     approves = F.col("prediction") == 1
-    scored = score_requests(model, requests.where(F.col(DECISION).isNull())).select(
+    scored = _scored_pending(warehouse, requests).select(
         REQUEST_ID,
         monday_week(REQUESTED_ON).alias("week_start"),
         status().alias("estado_solicitud"),
@@ -153,3 +155,13 @@ def score_pending(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     verdicts = F.count_if(approves).alias("approvals"), F.count_if(~approves).alias("rejections")
     warehouse.replace("pending_predictions_by_week", scored.groupBy("week_start").agg(*verdicts))
     return stored
+
+
+def pending_outlook(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The approval rate that the stored model expects of the pending requests, by segment.
+
+    The segments are those of `approval_by_segment`, so the outlook can be laid beside the past.
+    """
+    scored = _scored_pending(Warehouse(spark, warehouse_dir), read_requests(spark, data_dir))
+    rates = rates_by_segment(scored.withColumn(DECISION, F.col("prediction")))
+    return rates.withColumnsRenamed({"reviewed": "pending", "approved": "predicted_approvals"})

@@ -1,17 +1,17 @@
 """Groups of similar credit requests."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import percent, weighted_mean
 from tallyforge.operators.learning.clustering import (
     cluster_separation,
+    clustering_costs,
     elbow_by_cost_ratio,
     kmeans,
     kmeans_sweep,
-    nearest_centre_cost,
+    nearest_centres,
 )
 from tallyforge.operators.learning.features import (
     Features,
@@ -19,10 +19,11 @@ from tallyforge.operators.learning.features import (
     feature_columns,
     standardised,
     vector_stages,
+    vectorize,
 )
-from tallyforge.operators.learning.training import fixed_layout
+from tallyforge.operators.quality import has_distinct_rows
 from tallyforge.operators.shaping import melt_numbers
-from tallyforge.plans.credit.requests import CATEGORIES, DECISION, NUMBERS, REQUEST_ID, approval_figures, read_requests
+from tallyforge.plans.credit.requests import CATEGORIES, DECISION, NUMBERS, approval_figures, read_requests
 from tallyforge.runtime import concurrently, small_frame
 from tallyforge.sources.warehouse import Warehouse
 
@@ -38,17 +39,18 @@ def _scaling(requests: DataFrame) -> Features:
 
 
 def _points(requests: DataFrame, scaling: Features) -> DataFrame:
-    scaled = requests.withColumns(feature_columns(scaling)).select(REQUEST_ID, *NUMBERS)
-    return fixed_layout(scaled, REQUEST_ID).withColumn("features", array_to_vector(F.array(*NUMBERS)))
+    return requests.withColumns(feature_columns(scaling))
 
 
 def with_clusters(requests: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Fit k-means to the requests and add each one's `cluster`, numbered from 1."""
-    if requests.isEmpty():
+    moments = column_moments(requests, NUMBERS)
+    if all(figures.minimum == figures.maximum for figures in moments.values()):
         return requests.withColumn("cluster", F.lit(1))
-    scaling = _scaling(requests)
-    model = PipelineModel([*vector_stages(scaling), kmeans(_points(requests, scaling), clusters).model])
-    return model.transform(requests).select(*requests.columns, (F.col("prediction") + 1).alias("cluster"))
+    scaling = standardised(moments)
+    model = kmeans(_points(requests, scaling), NUMBERS, clusters).model
+    members = model.transform(vectorize(requests, scaling, *requests.columns))
+    return members.select(*requests.columns, (F.col("prediction") + 1).alias("cluster"))
 
 
 def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,19 +61,19 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     warehouse, requests = Warehouse(spark, warehouse_dir), read_requests(spark, data_dir)
     scaling = _scaling(requests)
-    points = _points(requests, scaling)
-    if points.select(*NUMBERS).distinct().limit(max(TRIED_KS)).count() < max(TRIED_KS):
+    points = _points(requests, scaling).select(*NUMBERS)
+    if not has_distinct_rows(points, max(TRIED_KS)):
         return small_frame(spark, [], _CURVE)
 
-    models = {k: fit.model for k, fit in kmeans_sweep(points, TRIED_KS).items()}
-    rows, *sums = points.agg(F.count("*"), *(F.sum(nearest_centre_cost(m, NUMBERS)) for m in models.values())).first()
-    costs = dict(zip(models, sums))
+    fits, rows = kmeans_sweep(points, NUMBERS, TRIED_KS), requests.count()
+    centres = {k: fit.centres for k, fit in fits.items()}
+    costs = clustering_costs(points, NUMBERS, centres)
     chosen = elbow_by_cost_ratio(costs)
-    centres = {k: [centre.tolist() for centre in model.clusterCenters()] for k, model in models.items()}
     curve = small_frame(spark, [(k, centres[k], cost, cost / rows, k == chosen) for k, cost in costs.items()], _CURVE)
 
     def publish_metrics() -> None:
-        metrics = cluster_separation(models[chosen].transform(points), "prediction", NUMBERS).agg(
+        members = nearest_centres(points, NUMBERS, {chosen: centres[chosen]})
+        metrics = cluster_separation(members, "cluster", NUMBERS).agg(
             F.lit(chosen).alias("k"),
             weighted_mean("silhouette", "rows").alias("silhouette"),
             F.max("davies_bouldin").alias("davies_bouldin"),
@@ -79,7 +81,7 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         )
         warehouse.append_run("credit_cluster_runs", metrics)
 
-    chosen_model = PipelineModel([*vector_stages(scaling), models[chosen]])
+    chosen_model = PipelineModel([*vector_stages(scaling), fits[chosen].model])
     concurrently(
         spark,
         [
@@ -116,6 +118,6 @@ def cluster_profile(spark: SparkSession, data_dir: str, *, clusters: int = CLUST
 def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the four employment types separate, by Davies-Bouldin index and silhouette."""
     requests = read_requests(spark, data_dir)
-    points = requests.withColumns(feature_columns(_scaling(requests))).withColumnRenamed("tipo_empleo", "segment")
+    points = _points(requests, _scaling(requests)).withColumnRenamed("tipo_empleo", "segment")
     members = points.where(F.col("segment").isin(*CATEGORIES["tipo_empleo"]))
     return cluster_separation(members, "segment", NUMBERS).withColumnRenamed("rows", "requests")

@@ -19,6 +19,7 @@ from tallyforge.operators.learning.training import is_test_row
 from tallyforge.operators.ordering import number_rows
 from tallyforge.operators.quality import count_failures, is_missing, profile_table
 from tallyforge.operators.shaping import fan_out
+from tallyforge.operators.statistics import correlation_matrix
 from tallyforge.plans.credit.requests import (
     CATEGORIES,
     DEBT,
@@ -109,6 +110,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(read_requests(spark, data_dir), NUMBERS, ["cedula_ciudadania", "apellido", *CATEGORIES])
 
 
+def request_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations between the requests' numbers and the decision, to spot inputs that say the same thing."""
+    return correlation_matrix(read_requests(spark, data_dir), [*NUMBERS, DECISION])
+
+
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing measures with their column's median and missing dependants with 0, counting the gaps."""
     requests = read_requests(spark, data_dir)

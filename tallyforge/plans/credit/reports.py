@@ -71,8 +71,8 @@ def volume_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return publish_forecast(Warehouse(spark, warehouse_dir), months)
 
 
-def approval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approval rates by age and job, by civil status and job, and by score and income.
+def rates_by_segment(requests: DataFrame) -> DataFrame:
+    """The approval figures of reviewed requests by age and job, civil status and job, and score and income.
 
     Bands are named by their lower edge. A request without a band is left out of that segmentation only.
     """
@@ -87,8 +87,7 @@ def approval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     figures = approval_figures()
     return (
-        read_requests(spark, data_dir)
-        .where(F.col(DECISION).isNotNull())
+        requests.where(F.col(DECISION).isNotNull())
         .select(DECISION, fan_out("segmentation", segmentations))
         .where("banded")
         .groupBy("segmentation", "value_a", "value_b")
@@ -96,6 +95,11 @@ def approval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rates by age and job, by civil status and job, and by score and income."""
+    return rates_by_segment(read_requests(spark, data_dir))
+
+
 def approval_by_band(spark: SparkSession, data_dir: str, *, bands: int = 6) -> DataFrame:
     """Count requests and approvals in equally wide bands of score and of income."""
     figures = approval_figures()

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 _CSV_LINES = r"""
-    SELECT *, [trim(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), ' ') FOR f IN raw_fields] AS fields
+    SELECT *, [trim(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), ' ') FOR f IN raw] AS fields
     FROM (
-        SELECT *, [trim(f, ' ') FOR f IN regexp_extract_all(text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS raw_fields
+        SELECT *, [trim(f, ' ') FOR f IN regexp_extract_all(text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS raw
         FROM (
             SELECT path, arrived_at, split_part(path, '/', -1) AS file_name,
                 unnest(lines) AS text, generate_subscripts(lines, 1) AS line

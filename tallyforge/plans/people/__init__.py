@@ -1,8 +1,9 @@
 """People: deliveries, headcount, turnover, satisfaction, training and overtime."""
 
-from tallyforge.plans.people.headcount import employee_clusters, refresh_headcount
+from tallyforge.plans.people.headcount import cluster_profile, employee_clusters, refresh_headcount
 from tallyforge.plans.people.ingest import ingest_roster_and_time, ingest_surveys
 from tallyforge.plans.people.overtime import (
+    overtime_accuracy,
     overtime_autocorrelation,
     overtime_backtest,
     overtime_correlation,
@@ -18,12 +19,14 @@ from tallyforge.plans.people.turnover import predict_turnover, rank_turnover_fea
 
 __all__ = [
     "absenteeism",
+    "cluster_profile",
     "employee_clusters",
     "headcount_features",
     "impute_satisfaction",
     "ingest_roster_and_time",
     "ingest_surveys",
     "ingest_training",
+    "overtime_accuracy",
     "overtime_autocorrelation",
     "overtime_backtest",
     "overtime_correlation",

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import exact_mean, percent
+from tallyforge.functions.arithmetic import percent
 from tallyforge.operators.learning.segmentation import segment
 from tallyforge.operators.ordering import mark_top_rows
 from tallyforge.plans.defaults import RUN_DATE
@@ -18,6 +18,7 @@ from tallyforge.sources.warehouse import Warehouse
 AVERAGES = ("avg_hours", "avg_overtime", "avg_satisfaction")
 CLUSTER_NUMBERS = ("salary", "age", "performance_score", "tenure_years", *AVERAGES)
 CLUSTER_CATEGORIES = ("department", "gender", "job_role", "location", "shift_type")
+BETTER_IF_LOWER = ("avg_hours", "avg_overtime")
 WATCH_LIST = 10
 ELEVATED_RISK = 0.75
 
@@ -25,15 +26,12 @@ ELEVATED_RISK = 0.75
 def publish_clusters(warehouse: Warehouse, facts: DataFrame, run_date: date) -> DataFrame:
     """Cluster the materialized `facts` and replace `employee_clusters` with its reports.
 
-    A leaver's tenure ends on the day they left. `employee_clusters_means` describes each cluster.
+    A leaver's tenure ends on the day they left.
     """
     last_day = F.when(has_left(), F.col("termination_date")).otherwise(run_date)
     staff = facts.withColumn("tenure_years", tenure_years(last_day))
     segmentation = segment(staff, EMPLOYEE_ID, CLUSTER_NUMBERS, CLUSTER_CATEGORIES)
-    members = publish_segmentation(warehouse, "employee_clusters", segmentation, staff)
-    means = [F.count("*").alias("employees"), *(exact_mean(name).alias(name) for name in CLUSTER_NUMBERS)]
-    warehouse.replace("employee_clusters_means", staff.join(members, EMPLOYEE_ID).groupBy("cluster").agg(*means))
-    return members
+    return publish_segmentation(warehouse, "employee_clusters", segmentation, staff)
 
 
 def employee_clusters(
@@ -44,6 +42,21 @@ def employee_clusters(
     return publish_clusters(Warehouse(spark, warehouse_dir), facts, run_date)
 
 
+def cluster_profile(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Describe the stored employee clusters for a heat map, clustering first if there are none.
+
+    `standing` runs from 0 for the cluster that is worst off in an attribute to 1 for the best off, so it
+    falls with hours and overtime and rises with the rest.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.exists("employee_clusters_profile"):
+        employee_clusters(spark, data_dir, warehouse.folder, run_date=run_date)
+    standing = F.when(F.col("attribute").isin(*BETTER_IF_LOWER), 1 - F.col("standing")).otherwise(F.col("standing"))
+    return warehouse.read("employee_clusters_profile").withColumn("standing", standing)
+
+
 def risk_summary(headcount: DataFrame) -> DataFrame:
     """One row: the shares of stayers at elevated and at high risk, and how sure the model was of found leavers."""
     stays, probability = F.col("turnover") == 0, F.col("probability")

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arithmetic import as_double
 from tallyforge.functions.dates import add_weeks, sunday_week, weeks_between
 from tallyforge.functions.grading import forecast_grade, grade_points
-from tallyforge.operators.joins import lookup
 from tallyforge.operators.series.cleaning import at_least, complete_grid, replace_outliers
 from tallyforge.operators.series.diagnostics import (
     autocorrelation,
     compare_series,
     decompose,
     series_tests,
+    with_alignment,
     with_partial_autocorrelation,
 )
 from tallyforge.operators.series.forecasting import clip_forecasts, forecast_errors, forecast_series, holdout_forecast
 from tallyforge.operators.series.models import holt_winters, seasonal_arima
-from tallyforge.operators.shaping import overall
+from tallyforge.operators.shaping import overall, without_nulls
 from tallyforge.plans.people.roster import EMPLOYEE_ID
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.tables import read_table
@@ -28,6 +28,7 @@ from tallyforge.sources.warehouse import Warehouse
 KEYS = ["department"]
 HOUR_DECIMALS = 2
 WEEKS_PER_QUARTER = 13
+LONGEST_SHIFT_WEEKS = 26
 FORECAST_WEEKS = 8
 FEWEST_WEEKS = 10
 FEWEST_WEEKS_FOR_ARIMA = 30
@@ -38,13 +39,20 @@ _damped_trend = partial(holt_winters, damped=True)
 
 
 def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series of overtime hours per department and Sunday-start week."""
+    """The series of overtime hours per department and Sunday-start week.
+
+    Entries are summed per employee and week before the join, so the calendar bounds any employee's rows.
+    """
     entries = read_table(spark, data_dir, "time_entries").select("entry_id", EMPLOYEE_ID, "work_date", "overtime_hours")
-    staff = read_table(spark, data_dir, "employees").select(EMPLOYEE_ID, "department").dropna()
+    staff = read_table(spark, data_dir, "employees").select(EMPLOYEE_ID, "department")
     return (
-        lookup(entries.dropna().distinct(), staff, EMPLOYEE_ID, spread_by="entry_id", how="inner")
-        .groupBy(*KEYS, sunday_week("work_date").alias("period"))
-        .agg(as_double(F.sum("overtime_hours")).alias("value"))
+        without_nulls(entries)
+        .distinct()
+        .groupBy(EMPLOYEE_ID, sunday_week("work_date").alias("period"))
+        .agg(F.sum("overtime_hours").alias("hours"))
+        .join(without_nulls(staff), EMPLOYEE_ID)
+        .groupBy(*KEYS, "period")
+        .agg(as_double(F.sum("hours")).alias("value"))
     )
 
 
@@ -81,6 +89,16 @@ def forecast_overtime(weeks: DataFrame) -> DataFrame:
     return clip_forecasts(arima.unionByName(smoothed.withColumn("model", F.lit("holt"))), lowest=0.0)
 
 
+def grade_fits(fits: DataFrame) -> DataFrame:
+    """Per department, its model's graded one-step errors and the `peak_lag` by which it trails the history."""
+    measures = ("mae", "rmse", "smape", "mase")
+    grade = forecast_grade(F.col("mean"), *map(F.col, measures))
+    errors = with_alignment(forecast_errors(fits, [*KEYS, "model"]), "estimate", "actual", LONGEST_SHIFT_WEEKS)
+    return errors.select(
+        *KEYS, "model", *measures, grade.alias("quality"), grade_points(grade).alias("quality_points"), "peak_lag"
+    )
+
+
 def overtime_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Forecast eight weeks of overtime per department and publish them as `overtime_forecast`.
 
@@ -91,28 +109,28 @@ def overtime_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     forecasts = fits.where(F.col("step") > 0).select(
         *KEYS, F.col("period").alias("week_start"), "model", F.col("estimate").alias("forecast"), "lower", "upper"
     )
-    measures = ("mae", "rmse", "smape", "mase")
-    grade = forecast_grade(F.col("mean"), *map(F.col, measures))
-    metrics = forecast_errors(fits, [*KEYS, "model"]).select(
-        *KEYS, "model", *measures, grade.alias("quality"), grade_points(grade).alias("quality_points")
-    )
     stored, _ = concurrently(
         spark,
         [
             lambda: warehouse.replace("overtime_forecast", forecasts),
-            lambda: warehouse.append_run("overtime_model_runs", metrics),
+            lambda: warehouse.append_run("overtime_model_runs", grade_fits(fits)),
         ],
     )
     return stored
 
 
+def overtime_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade how closely each department's overtime model follows its history, and tell if it lags behind it."""
+    return grade_fits(forecast_overtime(weekly_overtime(spark, data_dir)))
+
+
 def overtime_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test damped trend smoothing on five expanding folds per department; no fold sees its own future.
 
     Publishes `overtime_backtest`, and the mean and spread of the errors as `overtime_backtest_summary`.
     """
     warehouse, parts = Warehouse(spark, warehouse_dir), BACKTEST_FOLDS + 1
-    weeks = at_least(weekly_overtime(spark, data_dir), KEYS, parts * FEWEST_WEEKS_PER_FOLD)
+    weeks = materialize(at_least(weekly_overtime(spark, data_dir), KEYS, parts * FEWEST_WEEKS_PER_FOLD))
     tested_weeks = F.floor(F.col("length") / parts).cast("int")
     folds = (
         weeks.withColumn("week", F.row_number().over(Window.partitionBy(*KEYS).orderBy("period")))
@@ -141,7 +159,7 @@ def overtime_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overtime_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each department's weekly overtime for stationarity, white noise and a seasonal period."""
-    tests = series_tests(weekly_overtime(spark, data_dir), KEYS).where(F.col("length") >= FEWEST_WEEKS)
+    tests = series_tests(materialize(weekly_overtime(spark, data_dir)), KEYS).where(F.col("length") >= FEWEST_WEEKS)
     return tests.withColumnsRenamed({"length": "weeks", "season": "period"})
 
 
@@ -158,5 +176,5 @@ def overtime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = materialize(weekly_overtime(spark, data_dir))
     extended = complete_grid(weeks, KEYS, weeks_between, until=overall(weeks, F.max("period")))
     series = extended.withColumn("value", F.col("carried"))
-    pairs = compare_series(series, "department", longest_lag=2 * WEEKS_PER_QUARTER, decimals=HOUR_DECIMALS)
+    pairs = compare_series(series, "department", LONGEST_SHIFT_WEEKS, decimals=HOUR_DECIMALS)
     return pairs.withColumnRenamed("length", "weeks")

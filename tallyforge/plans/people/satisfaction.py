@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import NEUTRAL, best_keyword_match, rating_sentiment
+from tallyforge.operators.learning.ensembles import ForestRegressor
 from tallyforge.operators.learning.features import column_moments, mean_filled, vector_stages, vectorize
 from tallyforge.operators.learning.training import SEED, fixed_layout, is_test_row
 from tallyforge.operators.quality import require_rows
@@ -42,7 +42,7 @@ def fit_satisfaction_model(facts: DataFrame) -> PipelineModel:
     if training.isEmpty():
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {MIDDLE_SCORE}D AS prediction FROM __THIS__")])
     features = mean_filled(column_moments(training, SATISFACTION_INPUTS))
-    forest = RandomForestRegressor(numTrees=40, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=SEED)
+    forest = ForestRegressor(numTrees=40, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=SEED)
     return PipelineModel([*vector_stages(features), forest.fit(vectorize(training, features, "label"))])
 
 

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import flag
 from tallyforge.functions.grading import classifier_grade
+from tallyforge.operators.learning.ensembles import BoostedClassifier
 from tallyforge.operators.learning.features import (
     Features,
     category_levels,
@@ -27,6 +27,7 @@ from tallyforge.operators.learning.training import (
     f1_score,
     fit_classifier,
     fixed_layout,
+    fold_of,
     is_test_row,
     positive_probability,
     with_balanced_weights,
@@ -50,14 +51,14 @@ NUMERIC_INPUTS = {
     "avg_satisfaction_score": "satisfaction",
 }
 KEPT_INPUTS = 8
-TREE_DEPTHS = (1, 2, 3)
+TREE_DEPTHS = (2, 3)
 LEAST_RECALL = 0.85
 HIGH_RISK, MODERATE_RISK = 0.9, 0.7
 
 
-def _booster(depth: int, trees: int, step: float) -> GBTClassifier:
-    return GBTClassifier(
-        maxDepth=depth, maxIter=trees, stepSize=step, minInstancesPerNode=5, weightCol="weight", seed=SEED
+def _booster(depth: int) -> BoostedClassifier:
+    return BoostedClassifier(
+        maxDepth=depth, maxIter=10, stepSize=0.3, minInstancesPerNode=5, weightCol="weight", seed=SEED
     )
 
 
@@ -71,8 +72,8 @@ def _rank_inputs(training: DataFrame) -> tuple[Features, dict[str, int]]:
     """The candidate inputs and their rankings. `training` has its fixed layout and its class weights."""
     candidates = standardised(column_moments(training, list(NUMERIC_INPUTS)))
     candidates |= indicators(category_levels(training, ["department"]))
-    rows = vectorize(training, candidates, "label", "weight")
-    return candidates, eliminate_features(rows, list(candidates), _booster(3, trees=8, step=0.2), KEPT_INPUTS)
+    rows = materialize(vectorize(training, candidates, "label", "weight"))
+    return candidates, eliminate_features(rows, list(candidates), _booster(min(TREE_DEPTHS)), KEPT_INPUTS)
 
 
 def rank_turnover_features(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -89,9 +90,9 @@ def fit_turnover_model(inputs: DataFrame) -> PipelineModel:
     training = with_balanced_weights(fixed_layout(inputs.where(~is_test_row(EMPLOYEE_ID)), EMPLOYEE_ID))
     candidates, ranking = _rank_inputs(training)
     features = {name: expression for name, expression in candidates.items() if ranking[name] == 1}
-    rows = vectorize(training, features, EMPLOYEE_ID, "label", "weight")
-    boosters = {depth: _booster(depth, trees=20, step=0.15) for depth in TREE_DEPTHS}
-    depth = best_candidate(cross_validate(rows, EMPLOYEE_ID, boosters, f1_score))
+    rows = materialize(vectorize(training, features, fold_of(EMPLOYEE_ID), "label", "weight"))
+    boosters = {depth: _booster(depth) for depth in TREE_DEPTHS}
+    depth = best_candidate(cross_validate(rows, boosters, f1_score))
     return PipelineModel([*vector_stages(features), fit_classifier(boosters[depth], rows, len(features))])
 
 

@@ -11,7 +11,7 @@ from tallyforge.plans.sales.forecast import forecast_accuracy, scenario_inputs,
 from tallyforge.plans.sales.inventory import date_spine, inventory_turnover, load_inventory
 from tallyforge.plans.sales.pricing import price_elasticity, price_in_force, running_promotions
 from tallyforge.plans.sales.refresh import refresh_warehouse
-from tallyforge.plans.sales.revenue import average_ticket, market_share, monthly_margin, monthly_quantity
+from tallyforge.plans.sales.revenue import average_ticket, market_share, monthly_margin, monthly_quantity, unit_totals
 
 __all__ = [
     "average_ticket",
@@ -32,5 +32,6 @@ __all__ = [
     "refresh_warehouse",
     "running_promotions",
     "scenario_inputs",
+    "unit_totals",
     "volume_forecast",
 ]

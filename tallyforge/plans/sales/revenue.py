@@ -88,3 +88,16 @@ def monthly_quantity(spark: SparkSession, data_dir: str, *, months: int = 18) ->
     earlier_units = F.lag("units").over(Window.partitionBy("categoria", "marca").orderBy("month"))
     first_month = overall(star.sales, F.add_months(month_start(F.max("fecha")), 1 - months))
     return monthly.withColumn("change", F.col("units") - earlier_units).where(F.col("month") >= first_month)
+
+
+def unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and units of all brands by channel, by category, and by brand within category."""
+    keys = ("canal_id", "categoria", "marca")
+    breakdown = F.when(F.grouping("canal_id") == 0, "channel").when(F.grouping("marca") == 0, "brand")
+    return (
+        SalesStar.read(spark, data_dir)
+        .totals("canal_id")
+        .groupingSets([["canal_id"], ["categoria"], ["categoria", "marca"]], *keys)
+        .agg(breakdown.otherwise("category").alias("breakdown"), *(F.sum(c).alias(c) for c in ("tickets", "units")))
+        .select("breakdown", *keys, "tickets", "units")
+    )

@@ -197,3 +197,13 @@ FROM (
 )
 QUALIFY date_diff('month', month, (SELECT max(fecha) FROM ventas)) < 18
 """
+
+UNIT_TOTALS_SQL = f"""
+WITH sales AS ({_SALES}),
+keyed AS (
+    SELECT 'channel' AS breakdown, canal_id, NULL AS categoria, NULL AS marca, cantidad FROM sales
+    UNION ALL SELECT 'category', NULL, categoria, NULL, cantidad FROM sales
+    UNION ALL SELECT 'brand', NULL, categoria, marca, cantidad FROM sales
+)
+SELECT * EXCLUDE (cantidad), count(*) AS tickets, sum(cantidad)::BIGINT AS units FROM keyed GROUP BY ALL
+"""

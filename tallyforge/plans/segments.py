@@ -13,8 +13,8 @@ def publish_segmentation(
 ) -> DataFrame:
     """Replace the table `name` with the members, check that it holds the whole population, and return it.
 
-    `<name>_curve` gets the cost and grade of every k, `<name>_components` what the components stand for, and
-    the history `<name>_runs` the chosen k's metrics.
+    `<name>_curve` gets the cost and grade of every k, `<name>_components` what the components stand for,
+    `<name>_profile` each cluster's means, and the history `<name>_runs` the chosen k's metrics.
     """
 
     def publish_members() -> DataFrame:
@@ -26,7 +26,8 @@ def publish_segmentation(
         curve = warehouse.replace(f"{name}_curve", segmentation.curve)
         return warehouse.append_run(f"{name}_runs", curve.where("selected").drop("selected"))
 
-    def publish_components() -> DataFrame:
-        return warehouse.replace(f"{name}_components", segmentation.components)
+    def publish_descriptions() -> DataFrame:
+        warehouse.replace(f"{name}_components", segmentation.components)
+        return warehouse.replace(f"{name}_profile", segmentation.profile)
 
-    return concurrently(warehouse.spark, [publish_members, publish_curve, publish_components])[0]
+    return concurrently(warehouse.spark, [publish_members, publish_curve, publish_descriptions])[0]

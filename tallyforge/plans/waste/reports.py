@@ -1,11 +1,13 @@
 """Reports on the live waste register."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import as_double, ratio
 from tallyforge.operators.ordering import running_totals
-from tallyforge.operators.shaping import fan_out
+from tallyforge.operators.shaping import ALL, apply_filters, fan_out
 from tallyforge.plans.waste.changes import live_records
 from tallyforge.sources.tables import read_table
 
@@ -17,10 +19,24 @@ HAZARD_CLASSES = {
 }
 
 
-def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tonnage, certificates and hazard shares: in total and by month, type, city, and site with type."""
-    columns = ("fecha_registro", "ciudad", "establecimiento", "tipo_residuo", "cantidad", "certificado")
-    records = live_records(read_table(spark, data_dir, "waste_changes"), columns)
+def dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    city: str = ALL,
+    site: str = ALL,
+    waste_type: str = ALL,
+) -> DataFrame:
+    """Tonnage, certificates and hazard shares: in total and by month, type, city, and site with type.
+
+    The filters apply to the records as they are now, not to their earlier versions.
+    """
+    choices = {"ciudad": city, "establecimiento": site, "tipo_residuo": waste_type}
+    columns = ("fecha_registro", *choices, "cantidad", "certificado")
+    live = live_records(read_table(spark, data_dir, "waste_changes"), columns)
+    records = apply_filters(live, choices, "fecha_registro", first_day, last_day)
     kind, weight = F.col("tipo_residuo"), F.col("cantidad")
     keys = {
         "total": [],

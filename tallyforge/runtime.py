@@ -49,6 +49,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan that would leave most cores idle out over all of them, ahead of costly work per row.
+
+    Text compresses so well that a few files can hold minutes of parsing. A large scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
