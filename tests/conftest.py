@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the data folders that they read."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallyforge.session import build_session
+from tallyforge.sources.files import create_marker
 from tallyforge.sources.warehouse import Warehouse
 from tests.messy_tables import build_messy_tables
 from tests.support import write_tables
@@ -58,3 +60,21 @@ def scattered(spark):
     yield spark
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """A context in which the job must die on reaching the named table, with its files written but unmarked."""
+
+    @contextmanager
+    def stopping(table):
+        def mark(spark, location):
+            if f"/{table}/" in location:
+                raise OSError("the cluster went away")
+            create_marker(spark, location)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the cluster went away"):
+            patch.setattr("tallyforge.sources.warehouse.create_marker", mark)
+            yield
+
+    return stopping

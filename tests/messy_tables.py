@@ -36,7 +36,8 @@ ODD_FILES = {
     "odd/b/customer_training.csv": f"\n{CUSTOMER_HEADER}\n900009,Header,On line two,x",
     "odd/training.csv/notes.txt": TRAINING_HEADER,
     "odd/HR_Training_1.CSV": (
-        f"{TRAINING_HEADER}\n990001,1,Safety,completed,2024-01-01,2024,1\n990001,2,Safety,Completed,2024-02-29,2024,999.9\n"
+        f"{TRAINING_HEADER}\n990001,1,Safety,completed,2024-01-01,2024,1\n"
+        "990001,2,Safety,Completed,2024-02-29,2024,999.9\n"
         "990002,1,Safety,Scheduled,2025-02-29,2025,1\n990003,1,Safety,Scheduled,2025-1-1,2025,1\n"
         "990004,1,Safety,Scheduled,2025-01-01,2025,1.25\n990005,1,NaN,Scheduled,2025-01-01,2025,1"
     ),

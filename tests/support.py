@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from itertools import permutations
 from pathlib import Path
 
 import duckdb
@@ -27,7 +28,8 @@ _ARROW_TYPES = {
 def _arrow_column(values: list, data_type: str) -> pa.Array:
     if data_type.startswith("decimal"):
         precision, scale = map(int, data_type.removeprefix("decimal(").removesuffix(")").split(","))
-        return pa.array([None if value is None else str(value) for value in values]).cast(pa.decimal128(precision, scale))
+        texts = pa.array([None if value is None else str(value) for value in values])
+        return texts.cast(pa.decimal128(precision, scale))
     column = pa.array(values).cast(pa.timestamp("us")) if data_type == "timestamp" else pa.array(values)
     return column.cast(_ARROW_TYPES[data_type])
 
@@ -48,6 +50,25 @@ def write_tables(folder: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """A new folder with the named text files."""
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def landed(path: str, minute: int, *lines: str) -> dict:
+    """A row of `landing_files`."""
+    return {"path": path, "arrived_at": f"2024-01-01 00:{minute:02d}:00", "content": "\n".join(lines)}
+
+
+def waste_change(minute: int, record: int, kind: str, **values: object) -> dict:
+    """A row of `waste_changes`, whose id is its minute."""
+    order = {"change_id": minute, "changed_at": f"2024-01-01 00:{minute:02d}:00"}
+    return {**order, "registro_id": record, "change_type": kind, "cantidad": 1, **values}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which every raw table is a view."""
     connection = duckdb.connect()
@@ -57,6 +78,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rewrite_table(data_dir: str, folder: Path, table: str, **changes: str) -> str:
+    """A copy of a data folder in which one table has its rows reversed, and columns replaced by SQL expressions."""
+    connection = connect(data_dir)
+    folder.mkdir()
+    for name, columns in TABLES.items():
+        changed = ", ".join(f"{changes.get(column, column)} AS {column}" for column in columns)
+        rows = f"SELECT {changed} FROM {name} ORDER BY 1 DESC" if name == table else f"FROM {name}"
+        connection.sql(rows).write_parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def query(data_dir: str, sql: str) -> pd.DataFrame:
     """The result of DuckDB SQL over the raw tables, with dates as `datetime.date`."""
     return connect(data_dir).sql(sql).df(date_as_object=True)
@@ -101,16 +133,24 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
+def assert_correlations(matrix: DataFrame, numbers: pd.DataFrame) -> None:
+    """Require the correlations and pair counts that pandas finds between different columns."""
+    rows, expected, filled = matrix.collect(), numbers.corr(), numbers.notna().astype(int)
+    assert sorted(row[:2] for row in rows) == sorted(permutations(numbers.columns, 2))
+    for a, b, pairs, correlation, *_ in rows:
+        assert pairs == filled[a] @ filled[b] and _same(correlation, expected[a][b])
+
+
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     """The share of positive-negative pairs that the scores put in the right order, by ranks."""
     positives = labels.sum()
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-def z_scores(numbers: pd.DataFrame) -> np.ndarray:
-    """Standardised columns in which missing values and constant columns are 0."""
-    numbers = numbers.astype(float)
-    return ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0).to_numpy()
+def z_scores(numbers: pd.DataFrame, fill_first: bool = True) -> np.ndarray:
+    """Standardised columns with 0 for missing values, which `fill_first` counts towards the deviation."""
+    centred = numbers.astype(float) - numbers.astype(float).mean()
+    return (centred / (centred.fillna(0) if fill_first else centred).std(ddof=0)).fillna(0).to_numpy()
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
