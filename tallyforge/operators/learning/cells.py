@@ -15,13 +15,14 @@ from tallyforge.functions import ColumnLike
 from tallyforge.functions.arithmetic import as_double
 from tallyforge.runtime import materialize
 
-# The grid has this many cells within four standard deviations of the mean, in any number of dimensions.
+# The grid has at most this many cells within four standard deviations of the mean, in any number of dimensions.
 GRID_CELLS = 2**24
+NARROWEST_CELL = 0.02
 
 
 def grid_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """Merge standardised points on a fine grid. A cell lies at the mean of its points."""
-    width = 8 / GRID_CELLS ** (1 / len(coordinates))
+    width = max(8 / GRID_CELLS ** (1 / len(coordinates)), NARROWEST_CELL)
     cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
     means = [F.avg(name).alias(name) for name in coordinates]
     return materialize(points.groupBy(cell).agg(F.count("*").alias("weight"), *means))

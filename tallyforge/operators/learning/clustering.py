@@ -1,11 +1,13 @@
 """K-means for a range of k, the rules that choose k, and measures of how well clusters separate."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,15 +74,16 @@ def kmeans_sweep(points: DataFrame, coordinates: Sequence[str], ks: Sequence[int
 
 def nearest_centres(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
     """One row per point and `k`: the nearest `cluster` from 0, and the squared distance to it as `cost`."""
-    fits = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(places).alias("centres")) for k, places in centres.items()))
 
-    def squared_distance(centre: Column) -> Column:
-        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(coordinates))
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.column_stack([batch[name] for name in coordinates])
+            for k, own in centres.items():
+                costs = ((places[:, None] - np.array(own)) ** 2).sum(axis=2)
+                found = [np.full(len(batch), k, np.int32), costs.argmin(axis=1).astype(np.int32), costs.min(axis=1)]
+                yield pa.record_batch([*batch.columns, *found], [*batch.schema.names, "k", "cluster", "cost"])
 
-    measured = points.select("*", F.inline(fits)).withColumn("costs", F.transform("centres", squared_distance))
-    cost = F.array_min("costs")
-    cluster = F.array_position("costs", cost).cast("int") - 1
-    return measured.select(*points.columns, "k", cluster.alias("cluster"), cost.alias("cost"))
+    return points.mapInArrow(assign, f"{points.schema.toDDL()}, k int, cluster int, cost double")
 
 
 def clustering_costs(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> dict[int, float]:

@@ -57,9 +57,12 @@ def _nearest_half(cells: DataFrame, estimate: Ellipsoid) -> tuple[Ellipsoid, flo
     """
     ring = F.ceil(F.log2(1 + estimate.squared_distance()) * _RINGS_PER_DOUBLING)
     rings = sorted(cells.groupBy(ring).agg(_moments(estimate.coordinates, F.col("weight"))).collect())
-    within = np.cumsum([moments for _, moments in rings], axis=0)
-    last = np.searchsorted(within[:, 0, 0], within[-1, 0, 0] / 2)
-    return _ellipsoid(estimate.coordinates, within[last]), 2 ** (rings[last][0] / _RINGS_PER_DOUBLING) - 1
+    numbers, moments = map(np.array, zip(*rings))
+    points = moments[:, 0, 0]
+    # The ring that holds the median counts in part. Halves of unequal size would not be comparable.
+    shares = np.clip((points.sum() / 2 - points.cumsum() + points) / points, 0, 1)
+    reach = 2 ** (numbers[shares > 0][-1] / _RINGS_PER_DOUBLING) - 1
+    return _ellipsoid(estimate.coordinates, np.tensordot(shares, moments, 1)), reach
 
 
 def robust_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid:

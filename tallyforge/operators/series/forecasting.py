@@ -175,5 +175,7 @@ def regress_months(rows: DataFrame, keys: Sequence[str], regressors: Sequence[st
         variance = np.sum((y - estimate[known]) ** 2) / max(len(y) - leverage[known].sum(), 1)
         return group.drop(columns="_terms").assign(estimate=estimate, margin=Z_95 * np.sqrt(variance * (1 + leverage)))
 
-    grouped = rows.withColumn("_terms", F.array(*terms)).groupBy(*keys)
+    # Series are few bytes but much work, so adaptive execution must not merge them into one task.
+    shared_out = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    grouped = shared_out.withColumn("_terms", F.array(*terms)).groupBy(*keys)
     return _with_bounds(grouped.applyInPandas(_isolated(fit), _with_fields(rows, "estimate double, margin double")))

@@ -11,13 +11,13 @@ from tallyforge.operators.learning.clustering import (
     elbow_by_cost_ratio,
     kmeans,
     kmeans_sweep,
-    nearest_centres,
 )
 from tallyforge.operators.learning.features import (
     Features,
     column_moments,
     feature_columns,
     standardised,
+    unchanged,
     vector_stages,
     vectorize,
 )
@@ -72,8 +72,8 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     curve = small_frame(spark, [(k, centres[k], cost, cost / rows, k == chosen) for k, cost in costs.items()], _CURVE)
 
     def publish_metrics() -> None:
-        members = nearest_centres(points, NUMBERS, {chosen: centres[chosen]})
-        metrics = cluster_separation(members, "cluster", NUMBERS).agg(
+        members = fits[chosen].model.transform(vectorize(points, unchanged(NUMBERS), *NUMBERS))
+        metrics = cluster_separation(members, "prediction", NUMBERS).agg(
             F.lit(chosen).alias("k"),
             weighted_mean("silhouette", "rows").alias("silhouette"),
             F.max("davies_bouldin").alias("davies_bouldin"),

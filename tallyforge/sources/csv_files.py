@@ -113,10 +113,11 @@ def read_detecting_types(spark: SparkSession, folder: str) -> DetectedTable:
     if not matching_paths(spark, f"{escape_glob(folder)}/*.csv"):
         raise FileNotFoundError(f"no CSV export in {folder}")
     text = _reader(spark).options(enforceSchema=False, pathGlobFilter="*.csv").csv(folder)
-    rows, *fits = text.agg(F.count("*"), *(F.bit_and(_readable_as(text[c])) for c in text.columns)).first()
-    if not rows:
+    cells = text.select(F.posexplode(F.array(*(text[name] for name in text.columns))).alias("position", "cell"))
+    fits = dict(cells.groupBy("position").agg(F.bit_and(_readable_as(F.col("cell")))).collect())
+    if not fits:
         raise DataError(f"the CSV export in {folder} is empty")
-    choices = {name: _narrowest_type(fit or 0) for name, fit in zip(text.columns, fits)}
+    choices = {name: _narrowest_type(fits[position] or 0) for position, name in enumerate(text.columns)}
     typed = text.select(*(text[name].cast(stored) for name, (_, stored) in choices.items()))
     return DetectedTable(typed, {name: detected for name, (detected, _) in choices.items()})
 
