@@ -18,14 +18,23 @@ from tallyforge.runtime import materialize
 # The grid has at most this many cells within four standard deviations of the mean, in any number of dimensions.
 GRID_CELLS = 2**24
 NARROWEST_CELL = 0.02
+FEWEST_CELLS = 256
 
 
 def grid_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """Merge standardised points on a fine grid. A cell lies at the mean of its points."""
+    """Merge standardised points on a fine grid. A cell lies at the mean of its points.
+
+    Points that fill only a few cells, because they are few or vary along few axes, get a far finer grid.
+    """
+
+    def merged(width: float) -> DataFrame:
+        cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
+        means = [F.avg(name).alias(name) for name in coordinates]
+        return materialize(points.groupBy(cell).agg(F.count("*").alias("weight"), *means))
+
     width = max(8 / GRID_CELLS ** (1 / len(coordinates)), NARROWEST_CELL)
-    cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
-    means = [F.avg(name).alias(name) for name in coordinates]
-    return materialize(points.groupBy(cell).agg(F.count("*").alias("weight"), *means))
+    cells = merged(width)
+    return cells if cells.count() >= FEWEST_CELLS else merged(width / 64)
 
 
 def equal_row_cells(rows: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from tallyforge.operators.learning.training import SEED
 from tallyforge.operators.ordering import number_rows
 from tallyforge.runtime import materialize
 
-TILE_POINTS = 1024
+TILE_POINTS = 8192
 
-_SEEKERS_AT_ONCE = 512
+_SEEKERS_AT_ONCE = 128
 
 
 def nearest_neighbors(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arithmetic import recode
 from tallyforge.operators.learning.ensembles import ForestClassifier
 from tallyforge.operators.learning.training import SEED, best_candidate, fit_classifier, fixed_layout, fold_of
-from tallyforge.operators.text.terms import count_vector_stage, frequent_terms, tokens_and_pairs
+from tallyforge.operators.text.terms import count_vector_stage, frequent_terms, ngram_stage
 from tallyforge.runtime import materialize
 
 FOLDS = 10
@@ -57,7 +57,7 @@ def train_naive_bayes(
     classes, accuracies = _classes(labelled), dict.fromkeys(smoothings, math.nan)
     if not classes:
         return TunedClassifier(_always(fallback), accuracies)
-    splitter = tokens_and_pairs(text)
+    splitter = ngram_stage(text)
     documents = splitter.transform(labelled.select(key, text, "label"))
     counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size))
     vectors = counter.transform(documents).select(fold_of(key, FOLDS), _class_index(classes), "features")
@@ -95,7 +95,7 @@ def _cross_validate_smoothing(vectors: DataFrame, classes: int, smoothings: Sequ
 
 def train_polarity_model(labelled: DataFrame, text: str, vocabulary_size: int) -> PipelineModel:
     """Learn the 0/1 column `label` by logistic regression on tokens and pairs, for usable probabilities."""
-    splitter = tokens_and_pairs(text)
+    splitter = ngram_stage(text)
     documents = splitter.transform(labelled.select(text, "label"))
     vocabulary = frequent_terms(documents, "terms", vocabulary_size)
     counter = count_vector_stage(vocabulary)

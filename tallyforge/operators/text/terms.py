@@ -13,12 +13,16 @@ from tallyforge.operators.ordering import top_rows
 from tallyforge.runtime import materialize
 
 
-def tokens_and_pairs(text: str) -> Transformer:
-    """A stage that adds `terms`: the text's lower-cased runs of ASCII letters and digits, and each two in a row."""
+def ngram_stage(text: str, longest: int = 2) -> Transformer:
+    """A stage that adds `terms`: the text's tokens, and every run of up to `longest` of them.
+
+    Tokens are the lower-cased runs of ASCII letters and digits.
+    """
     spaced = f"LOWER(REGEXP_REPLACE(CONCAT_WS(' ', '', `{text}`), '[^A-Za-z0-9]+', ' '))"
     tokens = f"ARRAY_REMOVE(SPLIT({spaced}, ' '), '')"
-    pairs = f"REGEXP_EXTRACT_ALL({spaced}, ' (?=([^ ]++ [^ ]++))', 1)"
-    return SQLTransformer(statement=f"SELECT *, CONCAT({tokens}, {pairs}) AS terms FROM __THIS__")
+    # A lookahead consumes nothing, so the runs may overlap.
+    runs = [f"REGEXP_EXTRACT_ALL({spaced}, ' (?=({' '.join(['[^ ]++'] * n)}))', 1)" for n in range(2, longest + 1)]
+    return SQLTransformer(statement=f"SELECT *, CONCAT({', '.join([tokens, *runs])}) AS terms FROM __THIS__")
 
 
 def count_vector_stage(vocabulary: Sequence[str], output: str = "features") -> Transformer:

@@ -8,6 +8,7 @@ from tallyforge.functions.parsing import split_list
 from tallyforge.operators.graph.centrality import betweenness
 from tallyforge.operators.graph.communities import find_communities, modularity
 from tallyforge.operators.graph.cooccurrence import cooccurrence
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import mark_top_rows, top_rows
 from tallyforge.operators.shaping import overall
 from tallyforge.plans.contact.cases import HISTORY, has_route, is_promoter, read_cases
@@ -98,12 +99,10 @@ def group_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = cooccurrence(read_cases(spark, data_dir), "stops").toDF("group_a", "group_b", "cases", "weight")
     pairs = materialize(pairs)
     sides = pairs.select(F.explode(F.array("group_a", "group_b")).alias("group"), "weight")
-    totals = sides.groupBy("group").agg(F.sum("weight"))
-    return (
-        pairs.join(totals.toDF("group_a", "total_a"), "group_a")
-        .join(totals.toDF("group_b", "total_b"), "group_b")
-        .select(*pairs.columns, "total_a", "total_b")
-    )
+    totals = materialize(sides.groupBy("group").agg(F.sum("weight")))
+    with_a = lookup(pairs, totals.toDF("group_a", "total_a"), "group_a", spread_by="group_b")
+    with_both = lookup(with_a, totals.toDF("group_b", "total_b"), "group_b", spread_by="group_a")
+    return with_both.select(*pairs.columns, "total_a", "total_b")
 
 
 def group_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,9 +124,11 @@ def test_cluster_elbow(spark, messy_dir, points, warehouse):
     assert [(stored.select("prediction").distinct().count(),)] == rows_of(warehouse.read("credit_cluster_runs"), "k")
 
 
-def test_too_few_different_requests_give_no_elbow(spark, tmp_path):
-    alike = [{"solicitud_id": number, "edad": 20 + number % 9} for number in range(40)]
-    assert credit.cluster_elbow(spark, write_tables(tmp_path, solicitudes=alike)).isEmpty()
+@pytest.mark.parametrize(("different", "sizes"), [(9, []), (10, list(range(2, 11)))])
+def test_the_elbow_needs_ten_different_requests(spark, tmp_path, different, sizes):
+    alike = [{"solicitud_id": number, "edad": 20 + number % different} for number in range(40)]
+    curve = credit.cluster_elbow(spark, write_tables(tmp_path, solicitudes=alike))
+    assert [len(centres) for _, centres in rows_of(curve, "k", "centers")] == sizes
 
 
 def test_cluster_profile_pools_to_the_whole_table(spark, messy_dir, requests):

@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from tallyforge.operators.learning.training import fold_of
 from tallyforge.operators.text.classifiers import FOLDS, train_naive_bayes
 from tallyforge.operators.text.pretrained import pretrained_positive_probability
-from tallyforge.operators.text.terms import frequent_terms, term_counts, tokens_and_pairs
+from tallyforge.operators.text.terms import frequent_terms, ngram_stage, term_counts
 from tallyforge.runtime import materialize, small_frame
 from tests.support import rows_of
 
 
 def test_terms_of_a_very_long_text_are_counted_whole(spark):
     texts = small_frame(spark, [(1, "Ha, " * 200_000 + "thé end"), (2, None), (3, "…")], "id int, text string")
-    documents = tokens_and_pairs("text").transform(texts)
+    documents = ngram_stage("text").transform(texts)
     counts = dict(rows_of(term_counts(documents, "terms"), "term", "occurrences"))
     assert counts == {"ha": 200_000, "ha ha": 199_999, "ha th": 1, "th": 1, "th end": 1, "end": 1}
     assert frequent_terms(documents, "terms", 3) == ["end", "ha", "ha ha"]
 
 
+def test_longer_runs_overlap(spark):
+    (row,) = ngram_stage("text", longest=3).transform(small_frame(spark, [("A b-c 4!",)], "text string")).collect()
+    assert row.terms == ["a", "b", "c", "4", "a b", "b c", "c 4", "a b c", "b c 4"]
+
+
 def test_two_pass_cross_validation_equals_one_fit_per_fold(spark):
     text = F.concat_ws(" ", *(F.concat(F.lit("w"), F.col("id") % size) for size in (4, 7, 11)))
     label = F.when((F.col("id") % 4 == 0) | (F.col("id") % 9 == 0), "b").otherwise("a")
