@@ -1,8 +1,9 @@
 """Joins that Spark lacks, or that need care when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import eq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -26,22 +27,36 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(size)).first()[0] or 0
 
 
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    conditions: Sequence[Column] = (),
+    equal: Callable[[Column, Column], Column] = eq,
+) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [equal(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), [*matches, *conditions], how).drop(*aliases.values())
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     spread_by: str,
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join facts to a dimension that grows with the data and has one row per key.
+    """Join facts, among which any key may be hot, to a dimension of any size with few rows per key.
 
-    The dimension is broadcast if it measures at most `broadcast_bytes`; otherwise the hot keys are salted by
-    the facts' `spread_by` column. It is read twice, so it should be stored or materialized.
+    The dimension is broadcast if it measures at most `BROADCAST_BYTES`; otherwise the hot keys are salted by
+    the facts' `spread_by` column. It is read twice, so it should be stored or materialized. A match must also
+    satisfy the `conditions`.
     """
-    if measured_bytes(dimension) <= broadcast_bytes:
-        return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, spread_by, how)
+    if measured_bytes(dimension) <= BROADCAST_BYTES:
+        return _join(facts, F.broadcast(dimension), [key], how, conditions)
+    return salted_join(facts, dimension, key, spread_by, how, conditions)
 
 
 def salted_join(
@@ -50,14 +65,14 @@ def salted_join(
     key: str,
     spread_by: str,
     how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
-    """A shuffle join that cuts each hot key, null included, into pieces of about `rows_per_salt` facts.
+    """A shuffle join that cuts each hot key, null included, into pieces of about `ROWS_PER_SALT` facts.
 
     Only the dimension rows of hot keys are copied. At most `HOT_KEYS` keys are cut, which bounds the list
     that is broadcast; any other key holds too small a share to matter and joins as usual.
     """
-    sizes = facts.groupBy(F.col(key).alias("_hot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    sizes = facts.groupBy(F.col(key).alias("_hot")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -67,18 +82,16 @@ def salted_join(
     pieces = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     copies = with_salts(dimension).select(*dimension.columns, every_salt.alias("_salt"))
-    return pieces.join(copies, [key, "_salt"], how).drop("_salt")
+    return _join(pieces, copies, [key, "_salt"], how, conditions).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in `groupBy`."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return _join(left, right, keys, how, equal=F.equal_null)
 
 
 def asof_join(
-    facts: DataFrame, versions: DataFrame, key: str, fact_date: str, valid_from: str, tie_break: str
+    facts: DataFrame, versions: DataFrame, key: str, fact_date: str, valid_from: str, tie_break: str, spread_by: str
 ) -> DataFrame:
     """Give each fact the columns of its key's latest version on or before its date, or nulls.
 
@@ -86,14 +99,11 @@ def asof_join(
     most one per key and day, so the facts are never sorted by date and each matches at most once.
     """
     dated = versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
-    periods = (
-        last_by_key(dated, [key, valid_from], [tie_break])
-        .withColumn("_until", F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from)))
-        .withColumnRenamed(key, "_key")
-    )
+    next_start = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
+    periods = materialize(last_by_key(dated, [key, valid_from], [tie_break]).withColumn("_until", next_start))
     day, until = F.col(fact_date), F.col("_until")
-    in_force = (F.col(key) == F.col("_key")) & (F.col(valid_from) <= day) & (until.isNull() | (day < until))
-    return facts.join(periods, in_force, "left").drop("_key", "_until")
+    in_force = [F.col(valid_from) <= day, until.isNull() | (day < until)]
+    return lookup(facts, periods, key, spread_by, conditions=in_force).drop("_until")
 
 
 def days_in_force(periods: DataFrame, start: str, end: str, facts: DataFrame, day: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.learning.features import Features, sql_double, vectorize
+from tallyforge.operators.learning.features import Features, sql_double, vector_stages
 from tallyforge.runtime import small_frame
 
 _TIE_DECIMALS = 9
@@ -48,7 +49,7 @@ def principal_components(
     if frame.isEmpty():
         return no_components
     summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
-    rows, *vectors = vectorize(frame, features).select(summary).first()[0]
+    rows, *vectors = _sparse_vectors(frame, features).select(summary).first()[0]
     means, variances, lowest, highest = (vector.toArray() for vector in vectors)
     varying = lowest < highest
     if not varying.any():
@@ -56,7 +57,7 @@ def principal_components(
 
     kept = {name: expression for (name, expression), keep in zip(features.items(), varying) if keep}
     means, sds = means[varying], np.sqrt(variances[varying] * (rows - 1) / rows)
-    correlations = Correlation.corr(vectorize(frame, kept), "features").first()[0]
+    correlations = Correlation.corr(_sparse_vectors(frame, kept), "features").first()[0]
     eigenvalues, eigenvectors = np.linalg.eigh(correlations.toArray())
     eigenvalues, axes = eigenvalues[::-1][:count].clip(min=0), eigenvectors[:, ::-1][:, :count].copy()
     for name, axis in zip(scores, axes.T):
@@ -67,6 +68,11 @@ def principal_components(
     return Components(list(kept), axes * np.sqrt(eigenvalues), eigenvalues / len(kept), scores)
 
 
+def _sparse_vectors(frame: DataFrame, features: Features) -> DataFrame:
+    """The assembler leaves out zeros, so a row's share of the matrix does not grow with the number of categories."""
+    return PipelineModel(vector_stages(features)).transform(frame)
+
+
 def _sum_sql(terms: list[str]) -> str:
     """Add up by halves, which keeps the expression shallow for any number of terms."""
     if len(terms) == 1:

@@ -35,7 +35,9 @@ def number_rows(frame: DataFrame, name: str, order: Sequence[ColumnLike], by: Se
     rows = _sliced(frame, order, by)
     shift = _in_earlier_slices(F.count("*")) - F.min(_ROW) + 1
     shifts = rows.groupBy(_GROUP, _SLICE).agg(shift.alias("_shift"))
-    return rows.join(shifts, [_GROUP, _SLICE]).select(*frame.columns, (F.col(_ROW) + F.col("_shift")).alias(name))
+    # Without groups there is one shift per slice, which is few enough to broadcast.
+    shifted = rows.join(shifts if by else F.broadcast(shifts), [_GROUP, _SLICE])
+    return shifted.select(*frame.columns, (F.col(_ROW) + F.col("_shift")).alias(name))
 
 
 def running_totals(

@@ -1,18 +1,21 @@
 """Exact quantiles of groups of any size, and the fences that are built on them."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike, as_column
-from tallyforge.functions.arithmetic import flag, present, ratio, weighted_mean
+from tallyforge.functions.arithmetic import first_match, flag, present, ratio, weighted_mean
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import running_totals
+from tallyforge.operators.shaping import melt_numbers
 from tallyforge.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 MEDIAN = {"median": 0.5}
+SKETCH_ERROR = 0.0005
 
 
 def ranked_values(frame: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +48,31 @@ def exact_quantiles(
     return ranked_values(frame, value, by).groupBy(*by).agg(F.sum("rows").alias("observations"), *quantiles)
 
 
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Mapping[str, float]
+) -> dict[str, dict[str, float | None]]:
+    """The exact quantiles of columns that have no missing values, for when nearly all their values differ.
+
+    A sketch first brackets each quantile. Values outside the brackets are then moved onto their edges, which
+    keeps every rank inside them, so the exact pass shuffles only a sliver of the rows.
+    """
+    quantiles, rows = {name: dict.fromkeys(fractions) for name in columns}, frame.count()
+    if not rows:
+        return quantiles
+    reach = 2 * SKETCH_ERROR + 2 / rows
+    edges = [min(max(fraction + side, 0), 1) for fraction in sorted(fractions.values()) for side in (-reach, reach)]
+
+    def collapsed(name: str, bounds: list[float]) -> Column:
+        value, brackets = F.col(name), list(batched(bounds, 2))
+        return first_match(((value >= low, F.least(value, F.lit(high))) for low, high in reversed(brackets)), bounds[0])
+
+    sketched = zip(columns, frame.approxQuantile(list(columns), edges, SKETCH_ERROR))
+    narrowed = frame.select(*(collapsed(name, bounds).alias(name) for name, bounds in sketched))
+    for row in exact_quantiles(melt_numbers(narrowed, columns, "column"), "value", fractions, by=["column"]).collect():
+        quantiles[row["column"]] = {name: row[name] for name in fractions}
+    return quantiles
+
+
 def fence_side(value: ColumnLike, q1: Column, q3: Column, reach: float = 1.5, slack: float = 0.0) -> Column:
     """-1 or 1 if the value lies over `reach` interquartile ranges plus `slack` below Q1 or above Q3, else 0."""
     value, margin = as_column(value), reach * (q3 - q1) + slack

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import as_double, holds, normal_cdf, present, ratio, varies
+from tallyforge.functions.arithmetic import as_double, holds, normal_cdf, present, ratio, varies, weighted_mean
 from tallyforge.operators.quantiles import ranked_values
 from tallyforge.operators.shaping import melt_numbers
 from tallyforge.runtime import small_frame
@@ -46,11 +46,9 @@ def anderson_darling(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Tied values share one term, weighted by the sum of their rank weights, so only distinct values are sorted.
     """
     ranked = ranked_values(melt_numbers(frame, columns, "variable"), "value", ["variable"])
-    moments = (
-        melt_numbers(frame, columns, "variable")
-        .groupBy("variable")
-        .agg(F.avg("value").alias("mean"), F.when(varies("value"), F.stddev_samp("value")).alias("sd"))
-    )
+    mean, mean_square = (weighted_mean(F.col("value") ** power, "rows") for power in (1, 2))
+    sd = F.sqrt((mean_square - mean * mean) * ratio(F.sum("rows"), F.sum("rows") - 1))
+    moments = ranked.groupBy("variable").agg(mean.alias("mean"), F.when(varies("value"), sd).alias("sd"))
     tied, n = as_double("rows"), as_double("rows_total")
     from_below = (2 * F.col("rows_running") - tied) / n
     share = F.least(F.greatest("cdf", F.lit(_SMALLEST_TAIL)), F.lit(1 - _SMALLEST_TAIL))

@@ -1,15 +1,13 @@
 """The shape of case handling data: correlations, normality, principal components and outliers."""
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.components import Components, principal_components
 from tallyforge.operators.learning.features import feature_columns, indicators, unchanged
 from tallyforge.operators.learning.outliers import robust_ellipsoid
-from tallyforge.operators.quantiles import QUARTILES, exact_quantiles, fence_side
-from tallyforge.operators.shaping import melt_numbers, without_nulls
+from tallyforge.operators.quantiles import QUARTILES, column_quantiles, fence_side
+from tallyforge.operators.shaping import without_nulls
 from tallyforge.operators.statistics import anderson_darling, correlation_matrix
 from tallyforge.plans.contact.cases import CASE_ID, MINUTES, RATING, read_cases
 from tallyforge.runtime import concurrently, materialize
@@ -64,9 +62,7 @@ def case_outliers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     points = materialize(cases.withColumns(scores).select(CASE_ID, RATING, *scores))
     points = points.withColumn("distance", robust_ellipsoid(points, list(scores)).squared_distance())
 
-    measures = melt_numbers(points, [*scores, "distance"], "measure")
-    quantiles = exact_quantiles(measures, "value", QUARTILES | {"cut": OUTLIER_QUANTILE}, by=["measure"])
-    limits = defaultdict(lambda: Row(q1=0, q3=0, cut=0), {row["measure"]: row for row in quantiles.collect()})
+    limits = column_quantiles(points, [*scores, "distance"], QUARTILES | {"cut": OUTLIER_QUANTILE})
     sides = [fence_side(name, F.lit(limits[name]["q1"]), F.lit(limits[name]["q3"])) for name in scores]
     fence = F.when(F.greatest(*sides) > 0, "Superior").when(F.least(*sides) < 0, "Inferior")
     judged = points.withColumns({"is_outlier": F.col("distance") > limits["distance"]["cut"], "fence": fence})

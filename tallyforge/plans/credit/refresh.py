@@ -1,5 +1,6 @@
 """The whole credit refresh, from the raw requests to the master table."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,34 +22,46 @@ def refresh_master(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, warehouse_dir)
     verify_tables(spark, data_dir, "solicitudes")
     requests = warehouse.replace("solicitudes", read_requests(spark, data_dir))
-    _, clusters, predictions = concurrently(
+    _, clustered, model = concurrently(
         spark,
         [
             lambda: publish_forecast(warehouse, warehouse.replace("credit_months", rates_by_month(requests))),
-            lambda: warehouse.replace("credit_clusters", with_clusters(requests).select(REQUEST_ID, "cluster")),
+            lambda: _retrain_clusters(warehouse, requests),
             lambda: _retrain_approval(warehouse, requests),
         ],
     )
+    # Applying both models again is one scan, where joining their stored results would shuffle every request.
     state = F.when(F.col(DECISION).isNull(), "Pendiente (Predicha)").otherwise("Evaluada")
-    master = requests.withColumn("estado", state).join(predictions, REQUEST_ID, "left").join(clusters, REQUEST_ID)
-    stored = warehouse.replace("credit_master", master)
+    stored = warehouse.replace("credit_master", _with_predictions(model, clustered).withColumn("estado", state))
     return stored.select(REQUEST_ID, "estado", "predicted", "probability", "cluster")
 
 
-def _retrain_approval(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Store a class-balanced model, its evaluation, and each pending request's likelier label."""
-    model = fit_approval_model(requests, balanced=True)
-    predictions = score_requests(model, requests.where(F.col(DECISION).isNull())).select(
-        REQUEST_ID,
-        F.col("prediction").alias("predicted"),
-        F.greatest("score", 1 - F.col("score")).alias("probability"),
+def _with_predictions(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Give pending requests their likelier label as `predicted`, and that label's `probability`."""
+    is_pending = F.col(DECISION).isNull()
+    return score_requests(model, requests).select(
+        *requests.columns,
+        F.when(is_pending, F.col("prediction")).alias("predicted"),
+        F.when(is_pending, F.greatest("score", 1 - F.col("score"))).alias("probability"),
     )
-    stored, *_ = concurrently(
+
+
+def _retrain_clusters(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    clustered = with_clusters(requests)
+    warehouse.replace("credit_clusters", clustered.select(REQUEST_ID, "cluster"))
+    return clustered
+
+
+def _retrain_approval(warehouse: Warehouse, requests: DataFrame) -> PipelineModel:
+    """Store a class-balanced model, its evaluation, and its predictions of the pending requests."""
+    model = fit_approval_model(requests, balanced=True)
+    pending = _with_predictions(model, requests.where(F.col(DECISION).isNull()))
+    concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.replace("credit_predictions", predictions),
+            lambda: warehouse.replace("credit_predictions", pending.select(REQUEST_ID, "predicted", "probability")),
             lambda: warehouse.save_model("balanced_approval_model", model),
             lambda: warehouse.append_run("balanced_approval_model_runs", evaluate_model(model, requests)),
         ],
     )
-    return stored
+    return model

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.parsing import parse_date, parse_id
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.keys import first_by_key
 from tallyforge.plans.intake.feeds import CUSTOMERS
-from tallyforge.runtime import concurrently
+from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.csv_files import read_export
 from tallyforge.sources.keyed_table import insert_if_absent
 from tallyforge.sources.landing import ARRIVAL_ORDER, feed_records, file_name, unfit_files
@@ -64,9 +65,12 @@ def ingest_waiting_files(spark: SparkSession, data_dir: str, warehouse_dir: str
     listed in `skipped_customer_files`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    files = read_table(spark, data_dir, "landing_files").where(CUSTOMERS.claims(file_name()))
-    deliveries = files.select("path", "arrived_at")
-    waiting = files.join(warehouse.read("done_customer_files", deliveries.schema), deliveries.columns, "left_anti")
+    waiting = read_table(spark, data_dir, "landing_files").where(CUSTOMERS.claims(file_name()))
+    deliveries = waiting.select("path", "arrived_at")
+    if warehouse.exists("done_customer_files"):
+        # Names are compared first, so the text of the files that are done is not shuffled.
+        unseen = deliveries.join(warehouse.read("done_customer_files"), deliveries.columns, "left_anti")
+        waiting = lookup(waiting, materialize(unseen.select("path")), "path", spread_by="path", how="left_semi")
 
     firsts = first_by_key(customer_records(waiting), ["serial"], ARRIVAL_ORDER)
     customers = firsts.select(*CUSTOMERS.columns, file_name().alias("file_name"))

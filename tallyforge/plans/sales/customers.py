@@ -10,7 +10,7 @@ from tallyforge.functions.dates import month_boundaries
 from tallyforge.operators.learning.segmentation import segment
 from tallyforge.operators.shaping import overall
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
-from tallyforge.plans.sales.star import PRICE_ID, SalesStar, sale_month
+from tallyforge.plans.sales.star import DISCOUNT, SalesStar, sale_month
 from tallyforge.plans.segments import publish_segmentation
 from tallyforge.runtime import materialize
 from tallyforge.sources.warehouse import Warehouse
@@ -71,10 +71,10 @@ def purchase_profiles(star: SalesStar) -> DataFrame:
     walk-in counter's sales never gather in one place.
     """
     known = star.where(F.col("cliente_id").isNotNull())
-    sales = known.distinct_sales("cliente_id", "fecha", "cantidad", "canal_id", "producto_id", "promocion_id", PRICE_ID)
-    discount, price = F.col("descuento_porcentaje"), F.col("precio_base")
+    sales = known.priced_sales("cliente_id", "fecha", "cantidad", "canal_id", "producto_id")
+    discount, price = F.col(DISCOUNT), F.col("precio_base")
     net_price = as_double(price) * (100 - discount) / 100
-    lines = known.with_discounts(known.with_prices(sales)).select(
+    lines = sales.select(
         "*",
         sale_month(),
         (F.col("cantidad") * price * (100 - discount)).alias("hundredths"),

@@ -13,7 +13,7 @@ from tallyforge.operators.series.cleaning import at_least
 from tallyforge.operators.series.forecasting import forecast_errors, regress_months
 from tallyforge.operators.shaping import stack_frames
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
-from tallyforge.plans.sales.star import MILLILITRES_PER_M3, SalesStar, sale_month
+from tallyforge.plans.sales.star import DISCOUNT, MILLILITRES_PER_M3, PROMOTION_ID, SalesStar, sale_month
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.tables import verify_tables
 from tallyforge.sources.warehouse import Warehouse
@@ -34,8 +34,8 @@ def series_months(star: SalesStar, brand: str, run_date: date) -> DataFrame:
     """Per series and complete month: volume `m3`, mean list `price` and revenue-weighted `discount`."""
     complete = F.col("fecha") < run_date.replace(day=1)
     own = star.of_brand(brand).where(complete & F.col("region_id").isNotNull() & F.col("cantidad").isNotNull())
-    totals = own.with_discounts(own.totals("region_id", sale_month(), "promocion_id"))
-    discount = F.when(F.sum("gross") > 0, weighted_mean("descuento_porcentaje", "gross")).otherwise(0.0)
+    totals = own.with_discounts(own.totals("region_id", sale_month(), PROMOTION_ID))
+    discount = F.when(F.sum("gross") > 0, weighted_mean(DISCOUNT, "gross")).otherwise(0.0)
     return (
         totals.where(F.col("nombre_producto").isNotNull())
         .groupBy(*SERIES, "month")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arithmetic import ratio
 from tallyforge.functions.dates import days_between, monday_week, month_start, sunday_week
 from tallyforge.functions.parsing import parse_date, parse_whole_number
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.quality import require_rows
 from tallyforge.plans.defaults import OWN_BRAND
 from tallyforge.plans.intake.feeds import INVENTORY
-from tallyforge.plans.sales.star import SalesStar, sale_month
+from tallyforge.plans.sales.star import SALE_ID, SalesStar, sale_month
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.landing import feed_records, rejection_reason
 from tallyforge.sources.tables import read_table
@@ -62,16 +63,15 @@ def inventory_turnover(spark: SparkSession, data_dir: str, *, brand: str = OWN_B
     Sales and counts are each reduced before they are joined, so a repeated count never multiplies sales.
     """
     star, place = SalesStar.read(spark, data_dir), ["producto_id", "region_id", "month"]
-    products = star.of_brand(brand).prices.select("producto_id")
+    products = materialize(star.prices.where(F.col("marca") == brand).select("producto_id").distinct())
     counts = (
-        stock_counts(spark, data_dir)
-        .join(products, "producto_id", "left_semi")
+        lookup(stock_counts(spark, data_dir), products, "producto_id", "inventario_id", "left_semi")
         .select("producto_id", "region_id", month_start(COUNTED_ON).alias("month"), "stock")
         .distinct()
     )
     sold = (
-        star.sales.join(products, "producto_id", "left_semi")
-        .select("venta_id", "cantidad", "producto_id", "region_id", sale_month())
+        lookup(star.sales, products, "producto_id", SALE_ID, "left_semi")
+        .select(SALE_ID, "cantidad", "producto_id", "region_id", sale_month())
         .distinct()
         .groupBy(*place)
         .agg(F.sum("cantidad").alias("units_sold"))

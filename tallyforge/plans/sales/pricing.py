@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import holds, midpoint_change, weighted_mean
-from tallyforge.operators.joins import asof_join, days_in_force
+from tallyforge.operators.joins import asof_join, days_in_force, lookup
 from tallyforge.plans.defaults import OWN_BRAND
-from tallyforge.plans.sales.star import PRICE_ID, SalesStar, sale_month
+from tallyforge.plans.sales.star import DISCOUNT, PRICE_ID, PROMOTION_ID, SALE_ID, SalesStar, sale_month
+from tallyforge.runtime import materialize
 
 SMALLEST_PRICE_CHANGE = 0.0001
 
@@ -17,9 +18,9 @@ def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = star.distinct_sales("producto_id", "fecha", PRICE_ID)
     price_id = F.col(PRICE_ID).alias("price_id")
     versions = star.prices.select("producto_id", "fecha_actualizacion", "precio_base", price_id)
-    priced = asof_join(sales, versions, "producto_id", "fecha", "fecha_actualizacion", tie_break="price_id")
+    priced = asof_join(sales, versions, "producto_id", "fecha", "fecha_actualizacion", "price_id", spread_by=SALE_ID)
     differs = F.when(F.col("price_id").isNotNull(), ~F.col("price_id").eqNullSafe(F.col(PRICE_ID)))
-    return priced.select("venta_id", "price_id", "precio_base", differs.alias("differs"))
+    return priced.select(SALE_ID, "price_id", "precio_base", differs.alias("differs"))
 
 
 def running_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +29,16 @@ def running_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = (
         days_in_force(star.promotions, "fecha_inicio", "fecha_fin", star.sales, "fecha")
         .groupBy("fecha")
-        .agg(F.count("*").alias("running"), F.avg("descuento_porcentaje").alias("avg_discount"))
+        .agg(F.count("*").alias("running"), F.avg(DISCOUNT).alias("avg_discount"))
     )
+    dated = lookup(star.distinct_sales("fecha", PROMOTION_ID), materialize(per_day), "fecha", SALE_ID)
+    periods = star.promotions.select(PROMOTION_ID, "fecha_inicio", "fecha_fin")
     was_running = holds(F.col("fecha").between(F.col("fecha_inicio"), F.col("fecha_fin")))
-    return (
-        star.distinct_sales("fecha", "promocion_id")
-        .join(per_day, "fecha", "left")
-        .join(star.promotions, "promocion_id", "left")
-        .select(
-            "venta_id",
-            F.coalesce("running", F.lit(0)).alias("running"),
-            "avg_discount",
-            F.when(F.col("promocion_id").isNotNull(), was_running).alias("used_is_running"),
-        )
+    return lookup(dated, periods, PROMOTION_ID, SALE_ID).select(
+        SALE_ID,
+        F.coalesce("running", F.lit(0)).alias("running"),
+        "avg_discount",
+        F.when(F.col(PROMOTION_ID).isNotNull(), was_running).alias("used_is_running"),
     )
 
 

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.shaping import overall, stack_frames
-from tallyforge.plans.sales.star import PRICE_ID
-from tallyforge.runtime import concurrently
+from tallyforge.operators.joins import lookup
+from tallyforge.plans.sales.star import PRICE_ID, PROMOTION_ID, SALE_ID
+from tallyforge.runtime import concurrently, small_frame
 from tallyforge.sources.tables import read_table, verify_tables
 from tallyforge.sources.warehouse import Warehouse
 
-LOOKUP_KEYS = {"clientes": "cliente_id", "historico_precios": PRICE_ID, "promociones": "promocion_id"}
+LOOKUP_KEYS = {"historico_precios": PRICE_ID, "promociones": PROMOTION_ID, "clientes": "cliente_id"}
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -30,27 +30,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     stored = dict(zip(LOOKUP_KEYS, concurrently(spark, [partial(store, name) for name in LOOKUP_KEYS])))
     stored["ventas"] = store("ventas")
 
-    broken = overall(_sales_with_broken_links(stored), F.coalesce(F.sum("count"), F.lit(0)))
-    reconciled = stack_frames(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_read")).withColumns(
-            {
-                "rows_stored": overall(stored[name], F.count("*")),
-                "broken_links": broken if name == "ventas" else F.lit(0).cast("bigint"),
-            }
-        )
-        for name, rows in delivered.items()
-    )
-    return warehouse.append_run("sales_refresh_runs", reconciled).drop("run_at")
-
-
-def _sales_with_broken_links(stored: dict[str, DataFrame]) -> DataFrame:
-    """Counts of the sales that point to a missing row. Counting before the customer join defuses hot buyers."""
-
-    def check(rows: DataFrame, table: str) -> DataFrame:
-        key = LOOKUP_KEYS[table]
-        linked = rows.join(stored[table].select(key, F.lit(True).alias("found")), key, "left")
-        dangling = F.col(key).isNotNull() & F.col("found").isNull()
-        return linked.withColumn("broken", F.col("broken") | dangling).drop("found")
+    def reconcile(name: str) -> tuple[str, int, int, int]:
+        broken_links = _count_broken_links(stored) if name == "ventas" else 0
+        return name, delivered[name].count(), stored[name].count(), broken_links
+
+    counts = concurrently(spark, [partial(reconcile, name) for name in delivered])
+    summary = small_frame(spark, counts, "table_name string, rows_read bigint, rows_stored bigint, broken_links bigint")
+    warehouse.append_run("sales_refresh_runs", summary)
+    return summary
 
-    sales = check(check(stored["ventas"].withColumn("broken", F.lit(False)), "historico_precios"), "promociones")
-    return check(sales.groupBy("cliente_id", "broken").count(), "clientes").where("broken")
+
+def _count_broken_links(stored: dict[str, DataFrame]) -> int:
+    """The number of stored sales that point to a row which its lookup table lacks."""
+    sales = stored["ventas"].withColumn("broken", F.lit(False))
+    for table, key in LOOKUP_KEYS.items():
+        linked = lookup(sales, stored[table].select(key, F.lit(True).alias("found")), key, SALE_ID)
+        dangling = F.col(key).isNotNull() & F.col("found").isNull()
+        sales = linked.withColumn("broken", F.col("broken") | dangling).drop("found")
+    return sales.where("broken").count()

@@ -9,7 +9,7 @@ from tallyforge.functions.arithmetic import as_double, percent_of_positive, rati
 from tallyforge.functions.dates import month_start
 from tallyforge.operators.shaping import overall
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
-from tallyforge.plans.sales.star import MILLILITRES_PER_M3, SalesStar, sale_month
+from tallyforge.plans.sales.star import DISCOUNT, MILLILITRES_PER_M3, PROMOTION_ID, SalesStar, sale_month
 from tallyforge.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def margin_by_month(star: SalesStar, brand: str, run_date: date) -> DataFrame:
     running_month = run_date.replace(day=1)
     latest_month = overall(star.sales, month_start(F.max("fecha")))
     dated = star.of_brand(brand).where(F.col("fecha").isNotNull())
-    totals = dated.with_discounts(dated.totals("region_id", sale_month(), "promocion_id"))
+    totals = dated.with_discounts(dated.totals("region_id", sale_month(), PROMOTION_ID))
     # Money stays decimal until the end. Discounts are summed in hundredths, where they are exact.
     sums = totals.groupBy("region_id", "categoria", "nombre_producto", "month").agg(
         F.sum("tickets").alias("tickets"),
@@ -29,7 +29,7 @@ def margin_by_month(star: SalesStar, brand: str, run_date: date) -> DataFrame:
         weighted_mean("precio_base", "tickets").alias("avg_price"),
         (F.sum("millilitres") / MILLILITRES_PER_M3).alias("m3"),
         F.sum("gross").alias("gross"),
-        F.sum(F.col("gross") * F.col("descuento_porcentaje")).alias("discount"),
+        F.sum(F.col("gross") * F.col(DISCOUNT)).alias("discount"),
         F.sum(F.col("units") * F.col("costo_variable")).alias("cost"),
     )
     gross, discount, cost = F.col("gross") * 100, F.col("discount"), F.col("cost") * 100

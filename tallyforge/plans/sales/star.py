@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyforge.functions import ColumnLike
 from tallyforge.functions.arithmetic import as_double
 from tallyforge.functions.dates import month_start
+from tallyforge.operators.joins import lookup
 from tallyforge.sources.tables import read_table
 
-PRICE_ID = "historico_precio_id"
+SALE_ID, PRICE_ID, PROMOTION_ID = "venta_id", "historico_precio_id", "promocion_id"
+DISCOUNT = "descuento_porcentaje"
 MILLILITRES_PER_M3 = 1_000_000
 
 
@@ -32,7 +34,8 @@ class SalesStar:
     def of_brand(self, brand: str) -> "SalesStar":
         """Only one brand's sales, picked before repeats are removed so that no other sale is shuffled."""
         prices = self.prices.where(F.col("marca") == brand)
-        return replace(self, sales=self.sales.join(prices, PRICE_ID, "left_semi"), prices=prices)
+        sales = lookup(self.sales, prices.select(PRICE_ID), PRICE_ID, SALE_ID, "left_semi")
+        return replace(self, sales=sales, prices=prices)
 
     def where(self, condition: Column) -> "SalesStar":
         """Only the sales that satisfy a condition."""
@@ -40,16 +43,19 @@ class SalesStar:
 
     def distinct_sales(self, *columns: ColumnLike) -> DataFrame:
         """`venta_id` and the given columns, each sale once. Rows with the same id are copies."""
-        return self.sales.select("venta_id", *columns).distinct()
+        return self.sales.select(SALE_ID, *columns).distinct()
 
-    def with_prices(self, rows: DataFrame) -> DataFrame:
-        """Add the price, cost and product attributes of the price version that the till used."""
-        return rows.join(self.prices.drop("producto_id"), PRICE_ID, "left")
+    def priced_sales(self, *columns: ColumnLike) -> DataFrame:
+        """`distinct_sales` with the price version that the till used and the discount of `with_discounts`."""
+        sales = self.distinct_sales(PRICE_ID, PROMOTION_ID, *columns)
+        priced = lookup(sales, self.prices.drop("producto_id"), PRICE_ID, SALE_ID)
+        percentages = self.promotions.select(PROMOTION_ID, DISCOUNT)
+        return lookup(priced, percentages, PROMOTION_ID, SALE_ID).fillna(0, [DISCOUNT])
 
-    def with_discounts(self, rows: DataFrame) -> DataFrame:
-        """Add the promotion's `descuento_porcentaje`, whatever its dates; 0 if there is none."""
-        percentages = self.promotions.select("promocion_id", "descuento_porcentaje")
-        return rows.join(percentages, "promocion_id", "left").fillna(0, ["descuento_porcentaje"])
+    def with_discounts(self, totals: DataFrame) -> DataFrame:
+        """To `totals` by promotion, add its `descuento_porcentaje`, whatever its dates; 0 if there is none."""
+        percentages = self.promotions.select(PROMOTION_ID, DISCOUNT)
+        return totals.join(percentages, PROMOTION_ID, "left").fillna(0, [DISCOUNT])
 
     def totals(self, *by: ColumnLike) -> DataFrame:
         """`tickets`, `units`, `gross` and `millilitres` per `by` and price version, with that version.
@@ -58,10 +64,10 @@ class SalesStar:
         arithmetic then work on few rows, among which no key is hot.
         """
         sales = self.distinct_sales("cantidad", PRICE_ID, *by)
-        summed = sales.groupBy(*sales.drop("venta_id", "cantidad").columns).agg(
+        summed = sales.groupBy(*sales.drop(SALE_ID, "cantidad").columns).agg(
             F.count("*").alias("tickets"), F.sum("cantidad").alias("units")
         )
-        return self.with_prices(summed).withColumns(
+        return summed.join(self.prices.drop("producto_id"), PRICE_ID, "left").withColumns(
             {
                 "gross": F.col("units") * F.col("precio_base"),
                 "millilitres": as_double("units") * F.col("volumen_ml_base") * F.col("unidades_caja_base"),

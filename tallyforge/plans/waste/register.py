@@ -48,21 +48,21 @@ def record_states(history: DataFrame) -> DataFrame:
 def merge_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge one batch of changes into `waste_register` and `waste_archive`, and return the two together.
 
-    Valid changes enter `waste_journal` once, and the records that the batch touches are rebuilt from there.
-    So batches may overlap, come out of order, or be applied again after a stop. The other changes are kept
-    in `invalid_waste_changes`.
+    Only records with a change that `waste_journal` lacks are rebuilt, each from its whole history. The journal
+    is written last, so batches may overlap, come out of order, or be applied again after a stop. Invalid
+    changes are kept in `invalid_waste_changes`.
     """
-    valid, invalid = batch.where(is_valid()), batch.where(~is_valid())
-    *_, touched = concurrently(
+    journal, changes = warehouse.read("waste_journal", batch.schema), batch.distinct()
+    unseen, _ = concurrently(
         warehouse.spark,
         [
-            lambda: insert_if_absent(warehouse, "waste_journal", valid.distinct(), "change_id"),
-            lambda: insert_if_absent(warehouse, "invalid_waste_changes", invalid.distinct(), "change_id"),
-            lambda: materialize(valid.select(RECORD_ID).distinct()),
+            lambda: materialize(changes.where(is_valid()).join(journal, "change_id", "left_anti")),
+            lambda: insert_if_absent(warehouse, "invalid_waste_changes", changes.where(~is_valid()), "change_id"),
         ],
     )
-    journal = warehouse.read("waste_journal", batch.schema)
-    states = materialize(record_states(lookup(journal, touched, RECORD_ID, spread_by="change_id", how="left_semi")))
+    touched = materialize(unseen.select(RECORD_ID).distinct())
+    earlier = lookup(journal, touched, RECORD_ID, spread_by="change_id", how="left_semi")
+    states = materialize(record_states(earlier.unionByName(unseen)))
     live, deleted = (states.where(F.col("state") == state) for state in ("live", "archived"))
 
     register = KeyedTable(warehouse, "waste_register", RECORD_ID, states.schema)
@@ -73,6 +73,7 @@ def merge_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     register.merge(live, deletes=deleted)
     if not revived.isEmpty():
         archive.merge(deleted.limit(0), deletes=revived)
+    warehouse.append("waste_journal", unseen)
     return register.read().unionByName(archive.read())
 
 

@@ -49,7 +49,7 @@ class KeyedTable:
         version = F.lit(self.warehouse.version(self.name) + 1).cast("bigint")
         self.warehouse.append(self.name, changes.withColumn(_VERSION, version), label)
         if self._pending_merges() >= MERGES_BETWEEN_REWRITES:
-            self.warehouse.replace(self.name, self._current(self._log()))
+            self.warehouse.replace(self.name, self._current(self._log()), label)
 
     def _pending_merges(self) -> int:
         return len(self.warehouse.current_folders(self.name)) - 1

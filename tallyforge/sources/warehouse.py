@@ -39,9 +39,9 @@ class Warehouse:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "warehouse")
         self.run_at = datetime.now(UTC)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        return self._scan([self._write(name, _WHOLE, rows.write.parquet)], rows.schema)
+        return self._scan([self._write(name, _WHOLE, rows.write.parquet, label)], rows.schema)
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add all of `rows` or none, and return just them as stored. `has_label` finds the label later."""
@@ -75,7 +75,7 @@ class Warehouse:
         return bool(self._writes(name))
 
     def has_label(self, name: str, label: str) -> bool:
-        """Whether an append with this label is complete, so that a replayed batch can be skipped."""
+        """Whether a write with this label is complete, so that a replayed batch can be skipped."""
         return any(write.label == label for write in self._writes(name))
 
     def version(self, name: str) -> int:

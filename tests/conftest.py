@@ -52,8 +52,10 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def scattered(spark):
-    """Keep small data in many partitions and join it by shuffles, as happens to large data."""
+def scattered(spark, monkeypatch):
+    """Keep small data in many partitions and join it by salted shuffles, as happens to large data."""
+    monkeypatch.setattr("tallyforge.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tallyforge.operators.joins.ROWS_PER_SALT", 20)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

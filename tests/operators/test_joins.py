@@ -22,8 +22,8 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salting_changes_no_row(scattered, facts, dimension, how):
-    salted = salted_join(facts, dimension, "key", "id", how, rows_per_salt=100)
-    assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
+    salted = salted_join(facts, dimension, "key", "id", how)
+    assert rows_of(salted) == rows_of(facts.join(dimension, "key", how), *salted.columns)
 
 
 def test_salting_spreads_hot_keys_over_tasks(scattered, facts, dimension):
@@ -31,12 +31,15 @@ def test_salting_spreads_hot_keys_over_tasks(scattered, facts, dimension):
         return max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
 
     assert largest_task(facts.join(dimension, "key", "left")) >= 2000
-    assert largest_task(salted_join(facts, dimension, "key", "id", rows_per_salt=20)) < 1000
+    assert largest_task(salted_join(facts, dimension, "key", "id")) < 1000
 
 
-def test_only_a_dimension_measured_as_small_is_broadcast(scattered, facts, dimension):
-    assert "SortMergeJoin" not in physical_plan(lookup(facts, dimension, "key", "id"))
-    assert "SortMergeJoin" in physical_plan(lookup(facts, dimension, "key", "id", broadcast_bytes=1000))
+@pytest.mark.parametrize(("broadcast_bytes", "is_shuffled"), [(10_000, False), (1000, True)])
+def test_only_a_dimension_measured_as_small_is_broadcast(
+    scattered, facts, dimension, monkeypatch, broadcast_bytes, is_shuffled
+):
+    monkeypatch.setattr("tallyforge.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    assert ("SortMergeJoin" in physical_plan(lookup(facts, dimension, "key", "id"))) == is_shuffled
 
 
 def test_asof_join_takes_the_last_version_of_the_latest_day(spark):
@@ -52,6 +55,7 @@ def test_asof_join_takes_the_last_version_of_the_latest_day(spark):
         "day",
         "since",
         tie_break="version",
+        spread_by="sale",
     )
     assert rows_of(joined, "sale", "version") == [(1, None), (2, 9), (3, 9), (4, 1), (5, None), (6, None)]
 

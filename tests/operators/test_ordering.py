@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import ordering
 from tallyforge.operators.keys import first_by_key, last_by_key
-from tallyforge.operators.quantiles import box_summary, exact_quantiles
+from tallyforge.operators.quantiles import box_summary, column_quantiles, exact_quantiles
 from tests.support import rows_of, to_pandas
 
 
@@ -35,6 +35,14 @@ def test_quantiles(scattered, rows):
     assert_allclose(found[list(fractions)], expected)
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 30_000])
+def test_bracketed_quantiles_are_exact(spark, size):
+    random, fractions = np.random.default_rng(size), {"least": 0.0, "q1": 0.25, "near": 0.2501, "high": 0.9}
+    columns = pd.DataFrame({"smooth": random.lognormal(0, 3, size), "tied": random.poisson(1, size).astype(float)})
+    found = column_quantiles(spark.createDataFrame(columns), list(columns), fractions)
+    assert_allclose(pd.DataFrame(found), columns.quantile(list(fractions.values())), rtol=1e-12)
+
+
 def test_box_summary_skips_missing_values_and_keeps_a_value_on_the_fence_inside(spark):
     values = [-2.0, 2.0, 2.0, 3.0, 3.0, 3.0, 4.0, 4.0, 7.0, None, float("nan")]
     (box,) = box_summary(spark.createDataFrame([(None, x) for x in values], "g int, x double"), "x", ["g"]).collect()
