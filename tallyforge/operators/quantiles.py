@@ -60,7 +60,7 @@ def column_quantiles(
     if not rows:
         return quantiles
     reach = 2 * SKETCH_ERROR + 2 / rows
-    edges = [min(max(fraction + side, 0), 1) for fraction in sorted(fractions.values()) for side in (-reach, reach)]
+    edges = [min(max(share + side, 0.0), 1.0) for share in sorted(fractions.values()) for side in (-reach, reach)]
 
     def collapsed(name: str, bounds: list[float]) -> Column:
         value, brackets = F.col(name), list(batched(bounds, 2))
