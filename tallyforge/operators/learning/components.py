@@ -1,14 +1,24 @@
-"""Principal components of standardised inputs."""
+"""Principal components of standardised numbers and category indicators.
+
+The indicators are kept as one sparse vector, so the work per row does not grow with the number of levels.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.learning.features import Features, sql_double, vector_stages
+from tallyforge.operators.learning.features import (
+    Features,
+    Levels,
+    indicator_names,
+    sql_double,
+    vectorize,
+    with_sparse_indicators,
+)
 from tallyforge.runtime import small_frame
 
 _TIE_DECIMALS = 9
@@ -17,13 +27,13 @@ _TIE_DECIMALS = 9
 class Components(NamedTuple):
     """`loadings[i, c]` correlates `variables[i]` with component c, which has `explained[c]` of the variance.
 
-    `scores` gives the components as `pc1`, `pc2` and so on; those that the data lacks are 0.
+    `scored` is the input with the components as `pc1`, `pc2` and so on; those that the data lacks are 0.
     """
 
     variables: list[str]
     loadings: np.ndarray
     explained: np.ndarray
-    scores: Features
+    scored: DataFrame
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per `component` and `variable`; `strength_rank` 1 is the component's largest loading."""
@@ -37,45 +47,49 @@ class Components(NamedTuple):
 
 
 def principal_components(
-    frame: DataFrame, features: Features, count: int, rising_with: str | None = None
+    frame: DataFrame, numbers: Features, levels: Levels, count: int, rising_with: str | None = None
 ) -> Components:
-    """The first `count` components of the features' correlation matrix; constant features are dropped.
+    """The first `count` components of the variables' correlation matrix; constant variables are dropped.
 
-    Spark sums the matrix, whose size depends on the number of features alone. Each component is signed to
-    rise with the feature `rising_with`, or else with its own strongest feature.
+    Spark sums the matrix, whose size depends on the number of variables alone. Each component is signed to
+    rise with the variable `rising_with`, or else with its own strongest variable.
     """
-    scores = {f"pc{number}": "0D" for number in range(1, count + 1)}
-    no_components = Components([], np.empty((0, 0)), np.empty(0), scores)
-    if frame.isEmpty():
-        return no_components
-    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
-    rows, *vectors = _sparse_vectors(frame, features).select(summary).first()[0]
-    means, variances, lowest, highest = (vector.toArray() for vector in vectors)
-    varying = lowest < highest
-    if not varying.any():
-        return no_components
-
-    kept = {name: expression for (name, expression), keep in zip(features.items(), varying) if keep}
-    means, sds = means[varying], np.sqrt(variances[varying] * (rows - 1) / rows)
-    correlations = Correlation.corr(_sparse_vectors(frame, kept), "features").first()[0]
-    eigenvalues, eigenvectors = np.linalg.eigh(correlations.toArray())
+    flagged = with_sparse_indicators(frame, levels)
+    assembler = VectorAssembler(inputCols=["features", "indicators"], outputCol="variables")
+    vectors = assembler.transform(vectorize(flagged, numbers, "indicators"))
+    scores = {f"pc{number}": F.lit(0.0) for number in range(1, count + 1)}
+    means, sds = _means_and_deviations(vectors)
+    if not sds.any():
+        return Components([], np.empty((0, 0)), np.empty(0), frame.withColumns(scores))
+
+    varying, names = np.flatnonzero(sds), [*numbers, *indicator_names(levels)]
+    kept = [names[position] for position in varying]
+    correlations = Correlation.corr(vectors, "variables").first()[0].toArray()[np.ix_(varying, varying)]
+    eigenvalues, eigenvectors = np.linalg.eigh(correlations)
     eigenvalues, axes = eigenvalues[::-1][:count].clip(min=0), eigenvectors[:, ::-1][:, :count].copy()
     for name, axis in zip(scores, axes.T):
-        anchor = list(kept).index(rising_with) if rising_with in kept else np.abs(axis).round(_TIE_DECIMALS).argmax()
+        anchor = kept.index(rising_with) if rising_with in kept else np.abs(axis).round(_TIE_DECIMALS).argmax()
         axis *= -1 if axis[anchor] < 0 else 1
-        terms = zip(kept.values(), means, axis / sds)
-        scores[name] = _sum_sql([f"({x} - {sql_double(mean)}) * {sql_double(weight)}" for x, mean, weight in terms])
-    return Components(list(kept), axes * np.sqrt(eigenvalues), eigenvalues / len(kept), scores)
-
-
-def _sparse_vectors(frame: DataFrame, features: Features) -> DataFrame:
-    """The assembler leaves out zeros, so a row's share of the matrix does not grow with the number of categories."""
-    return PipelineModel(vector_stages(features)).transform(frame)
-
-
-def _sum_sql(terms: list[str]) -> str:
-    """Add up by halves, which keeps the expression shallow for any number of terms."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})"
+        weights = np.zeros_like(means)
+        weights[varying] = axis / sds[varying]
+        scores[name] = _weighted_sum(numbers, weights) - float(weights @ means)
+    scored = flagged.withColumns(scores).drop("indicators")
+    return Components(kept, axes * np.sqrt(eigenvalues), eigenvalues / len(kept), scored)
+
+
+def _means_and_deviations(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each variable's mean and population deviation, which is exactly 0 for a constant. No rows give none."""
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("variables"))
+    # The summarizer fails on no rows, whereas a grouped aggregation of no rows has no result.
+    found = vectors.groupBy(F.lit(True)).agg(summary).first()
+    if found is None:
+        return np.empty(0), np.empty(0)
+    rows, *figures = found[1]
+    means, variances, lowest, highest = (vector.toArray() for vector in figures)
+    return means, np.sqrt(variances * (rows - 1) / rows) * (lowest < highest)
+
+
+def _weighted_sum(numbers: Features, weights: np.ndarray) -> Column:
+    of_numbers = sum((F.expr(number) * float(weight) for number, weight in zip(numbers.values(), weights)), F.lit(0.0))
+    per_level = F.expr(f"ARRAY({', '.join(map(sql_double, weights[len(numbers) :]))})")
+    return F.aggregate(F.unwrap_udt("indicators")["indices"], of_numbers, lambda total, level: total + per_level[level])

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ MEDIAN_ACCURACY = 10_000
 
 # The name of each model input, and the SQL expression that gives it as a double.
 Features = dict[str, str]
+# The name of each category column, and its values as text.
+Levels = Mapping[str, Sequence[str]]
 
 
 class Moments(NamedTuple):
@@ -56,8 +58,8 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, f
     return dict(zip(columns, row))
 
 
-def category_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of each column as text, smallest first.
+def category_levels(frame: DataFrame, columns: Sequence[str], drop_first: bool = False) -> Levels:
+    """The distinct non-null values of each column as text, in order, with or without the smallest.
 
     Each becomes a model input, so a column of identifiers is refused rather than cut short.
     """
@@ -66,7 +68,8 @@ def category_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[
     if len(levels) > MOST_CATEGORIES:
         raise DataError(f"{', '.join(columns)} have over {MOST_CATEGORIES} values, too many to be categories")
     order = {name: int if isinstance(frame.schema[name].dataType, IntegralType) else str for name in columns}
-    return {name: sorted((level for of, level in levels if of == name), key=order[name]) for name in columns}
+    found = {name: [level for of, level in levels if of == name] for name in columns}
+    return {name: sorted(found[name], key=order[name])[drop_first:] for name in columns}
 
 
 def unchanged(columns: Sequence[str]) -> Features:
@@ -95,14 +98,29 @@ def standardised(moments: Mapping[str, Moments]) -> Features:
     return {name: z_score(name, figures) for name, figures in moments.items()}
 
 
-def indicators(levels: Mapping[str, Sequence[str]], drop_first: bool = False) -> Features:
-    """A 0/1 input `<column>_<level>` per level. Null and unseen values set none."""
+def indicator_names(levels: Levels) -> list[str]:
+    """`<column>_<level>` for every level."""
+    return [f"{name}_{level}" for name, values in levels.items() for level in values]
+
+
+def indicators(levels: Levels) -> Features:
+    """A 0/1 input per level, for columns with up to a few hundred levels. Null and unseen values set none."""
     # Levels come from the data, so they enter the SQL as bytes and can never be read as syntax.
-    return {
-        f"{name}_{level}": f"IF(STRING(`{name}`) = STRING(X'{level.encode().hex()}'), 1D, 0D)"
-        for name, values in levels.items()
-        for level in values[drop_first:]
-    }
+    tests = (f"STRING(`{name}`) = STRING(X'{level.encode().hex()}')" for name in levels for level in levels[name])
+    return {name: f"IF({test}, 1D, 0D)" for name, test in zip(indicator_names(levels), tests)}
+
+
+def with_sparse_indicators(frame: DataFrame, levels: Levels) -> DataFrame:
+    """Add the same inputs as one sparse vector column `indicators`, for columns with any number of levels."""
+    own = F.array(*(F.concat(F.lit(f"{name}_"), F.col(name).cast("string")) for name in levels))
+    counter = count_vector_stage(indicator_names(levels), "_levels", "indicators")
+    return counter.transform(frame.withColumn("_levels", own.cast("array<string>"))).drop("_levels")
+
+
+def count_vector_stage(vocabulary: Sequence[str], terms: str = "terms", output: str = "features") -> Transformer:
+    """A stage that counts the vocabulary's entries in an array column."""
+    # Spark ML refuses an empty vocabulary; no row has the empty entry.
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol=terms, outputCol=output)
 
 
 def feature_columns(features: Features) -> dict[str, Column]:

@@ -17,13 +17,7 @@ from tallyforge.operators.learning.clustering import (
     nearest_centres,
 )
 from tallyforge.operators.learning.components import principal_components
-from tallyforge.operators.learning.features import (
-    category_levels,
-    column_moments,
-    feature_columns,
-    indicators,
-    standardised,
-)
+from tallyforge.operators.learning.features import category_levels, column_moments, standardised
 from tallyforge.operators.shaping import melt_numbers
 from tallyforge.runtime import concurrently, materialize, small_frame
 
@@ -55,10 +49,10 @@ def segment(frame: DataFrame, key: str, numbers: Sequence[str], categories: Sequ
     """
     spark = frame.sparkSession
     moments, levels = concurrently(
-        spark, [lambda: column_moments(frame, numbers), lambda: category_levels(frame, categories)]
+        spark, [lambda: column_moments(frame, numbers), lambda: category_levels(frame, categories, drop_first=True)]
     )
-    components = principal_components(frame, standardised(moments) | indicators(levels, drop_first=True), len(_PLANE))
-    points = materialize(frame.withColumns(feature_columns(components.scores)).select(key, *_PLANE, *numbers))
+    components = principal_components(frame, standardised(moments), levels, len(_PLANE))
+    points = materialize(components.scored.select(key, *_PLANE, *numbers))
 
     centres = {k: [[0.0, 0.0]] for k in (1, *TRIED_KS)}
     if components.variables:

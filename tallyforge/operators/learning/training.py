@@ -8,13 +8,13 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import recode
-from tallyforge.operators.metrics import confusion_metrics, error_measures
+from tallyforge.operators.metrics import confusion_metrics
 from tallyforge.operators.ordering import number_rows
 from tallyforge.runtime import concurrently, materialize, small_frame
 
@@ -22,7 +22,7 @@ SEED = 42
 TEST_SHARE = 5
 FOLDS = 5
 
-_FIRST_PARTITIONS, _ROWS_PER_PARTITION = 8, 250_000
+_FIRST_PARTITIONS, _MOST_PARTITIONS, _ROWS_PER_PARTITION = 8, 50_000, 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Candidate = TypeVar("Candidate", bound=Hashable)
@@ -58,7 +58,7 @@ def fixed_layout(frame: DataFrame, key: str, least_rows: int = 20_000) -> DataFr
     """
     rows = frame.count()
     partitions = max(1, min(rows // least_rows, _FIRST_PARTITIONS), math.ceil(rows / _ROWS_PER_PARTITION))
-    return materialize(frame.repartition(partitions, key).sortWithinPartitions(key))
+    return materialize(frame.repartition(min(partitions, _MOST_PARTITIONS), key).sortWithinPartitions(key))
 
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
@@ -96,25 +96,24 @@ def positive_probability() -> Column:
     return F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
 
 
-def auc_score(predictions: DataFrame) -> float | None:
+def auc_score(predictions: DataFrame) -> float:
     """The area under the ROC curve of a classifier's output, each row counted by its `weight`."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight", numBins=0).evaluate(
-        predictions
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight", numBins=0)
+    return evaluator.evaluate(predictions)
 
 
-def f1_score(predictions: DataFrame) -> float | None:
+def f1_score(predictions: DataFrame) -> float:
     """The F1 of class 1 in a classifier's output."""
     return confusion_metrics(predictions, F.col("label") == 1, F.col("prediction") == 1).first()["f1"]
 
 
-def r2_score(predictions: DataFrame) -> float | None:
-    """The share of variance that a regressor's output explains."""
-    return predictions.agg(error_measures("label", "prediction")["r2"]).first()[0]
+def r2_score(predictions: DataFrame) -> float:
+    """The share of variance that a regressor's output explains, each row counted by its `weight`."""
+    return RegressionEvaluator(metricName="r2", weightCol="weight").evaluate(predictions)
 
 
 def cross_validate(
-    rows: DataFrame, candidates: Mapping[Candidate, Estimator], score: Callable[[DataFrame], float | None]
+    rows: DataFrame, candidates: Mapping[Candidate, Estimator], score: Callable[[DataFrame], float]
 ) -> dict[Candidate, float]:
     """Each candidate's mean held-out score over the column `fold`; NaN if there are too few rows to score it.
 
@@ -125,14 +124,14 @@ def cross_validate(
     used = sorted(number for (number,) in rows.select(fold).distinct().collect())
     trials = [(name, number) for name in candidates for number in used if len(used) > 1]
 
-    def trial(name: Candidate, number: int) -> float | None:
+    def trial(name: Candidate, number: int) -> float:
         model = candidates[name].copy().fit(rows.where(fold != number))
         return score(model.transform(rows.where(fold == number)))
 
     results = concurrently(rows.sparkSession, [partial(trial, *arguments) for arguments in trials])
     scores = {name: [] for name in candidates}
     for (name, _), result in zip(trials, results):
-        if result is not None:
+        if math.isfinite(result):
             scores[name].append(result)
     return {name: statistics.fmean(values) if values else math.nan for name, values in scores.items()}
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import recode
 from tallyforge.operators.learning.ensembles import ForestClassifier
+from tallyforge.operators.learning.features import count_vector_stage
 from tallyforge.operators.learning.training import SEED, best_candidate, fit_classifier, fixed_layout, fold_of
-from tallyforge.operators.text.terms import count_vector_stage, frequent_terms, ngram_stage
+from tallyforge.operators.text.terms import frequent_terms, ngram_stage
 from tallyforge.runtime import materialize
 
 FOLDS = 10

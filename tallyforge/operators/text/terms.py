@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.learning.features import count_vector_stage
 from tallyforge.operators.ordering import top_rows
 from tallyforge.runtime import materialize
 
@@ -25,12 +26,6 @@ def ngram_stage(text: str, longest: int = 2) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, CONCAT({', '.join([tokens, *runs])}) AS terms FROM __THIS__")
 
 
-def count_vector_stage(vocabulary: Sequence[str], output: str = "features") -> Transformer:
-    """A stage that counts the vocabulary's terms in the column `terms`."""
-    # Spark ML refuses an empty vocabulary; no text has the empty term.
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol="terms", outputCol=output)
-
-
 def frequent_terms(documents: DataFrame, terms: ColumnLike, count: int) -> list[str]:
     """The `count` terms with most occurrences, ties to the first in code point order; returned sorted."""
     # Before a plain explode Catalyst adds a test for an empty list, which would split every text twice.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.components import Components, principal_components
-from tallyforge.operators.learning.features import feature_columns, indicators, unchanged
+from tallyforge.operators.learning.features import unchanged
 from tallyforge.operators.learning.outliers import robust_ellipsoid
 from tallyforge.operators.quantiles import QUARTILES, column_quantiles, fence_side
 from tallyforge.operators.shaping import without_nulls
@@ -25,7 +25,7 @@ def _complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components(cases: DataFrame, count: int) -> Components:
-    return principal_components(cases, unchanged(MEASURES) | indicators(LEVELS), count, MINUTES)
+    return principal_components(cases, unchanged(MEASURES), LEVELS, count, MINUTES)
 
 
 def case_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def case_outliers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     tells how many of each the customer rated below 3.
     """
     warehouse, cases = Warehouse(spark, warehouse_dir), _complete_cases(spark, data_dir)
-    scores = feature_columns(_components(cases, 2).scores)
-    points = materialize(cases.withColumns(scores).select(CASE_ID, RATING, *scores))
-    points = points.withColumn("distance", robust_ellipsoid(points, list(scores)).squared_distance())
+    scores = ["pc1", "pc2"]
+    points = materialize(_components(cases, len(scores)).scored.select(CASE_ID, RATING, *scores))
+    points = points.withColumn("distance", robust_ellipsoid(points, scores).squared_distance())
 
     limits = column_quantiles(points, [*scores, "distance"], QUARTILES | {"cut": OUTLIER_QUANTILE})
     sides = [fence_side(name, F.lit(limits[name]["q1"]), F.lit(limits[name]["q3"])) for name in scores]

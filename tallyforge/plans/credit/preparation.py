@@ -5,14 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import present, recode
+from tallyforge.functions.arithmetic import flag, present, recode
 from tallyforge.functions.text import zero_padded
 from tallyforge.operators.learning.features import (
     approximate_medians,
     category_levels,
     column_moments,
     feature_columns,
-    indicators,
     standardised,
 )
 from tallyforge.operators.learning.training import is_test_row
@@ -132,10 +131,14 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_requests(spark, data_dir).withColumn("is_test", is_test_row(REQUEST_ID))
     training = requests.where(~F.col("is_test"))
     scaled = feature_columns(standardised(column_moments(training, MEASURES)))
-    flags = feature_columns(indicators(category_levels(training, list(CATEGORIES)), drop_first=True))
+    levels = category_levels(training, list(CATEGORIES), drop_first=True)
+
+    def flags(name: str) -> Column:
+        return F.transform(F.lit(levels[name]).cast("array<string>"), lambda level: flag(level == F.col(name)))
+
     return requests.select(
         REQUEST_ID,
         "is_test",
         F.array(*scaled.values()).alias("scaled"),
-        F.array(*flags.values()).cast("array<int>").alias("indicators"),
+        F.concat(*map(flags, levels)).alias("indicators"),
     )

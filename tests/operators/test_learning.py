@@ -16,11 +16,12 @@ from tallyforge.operators.learning.clustering import (
     elbow_by_drop_ratio,
     kmeans,
 )
+from tallyforge.operators.learning.components import principal_components
 from tallyforge.operators.learning.ensembles import ForestRegressor
 from tallyforge.operators.learning.neighbors import nearest_neighbors
 from tallyforge.operators.learning.outliers import ordinary_ellipsoid, robust_ellipsoid
 from tallyforge.runtime import small_frame
-from tests.support import rows_of, share_nearest_to_own_mean, squared_distances, to_pandas
+from tests.support import rows_of, share_nearest_to_own_mean, squared_distances, to_pandas, z_scores
 
 
 def as_points(spark, places):
@@ -49,6 +50,19 @@ def test_kmeans_on_grid_cells_settles_the_points_themselves(spark, monkeypatch):
     assert share_nearest_to_own_mean(places, pd.Series(clusters)) >= 0.98
 
 
+@pytest.mark.parametrize("cities", [1, 700])
+def test_components_with_no_or_very_many_indicators(spark, cities):
+    random = np.random.default_rng(0)
+    city = random.integers(0, cities, 3000)
+    rows = pd.DataFrame({"size": city + random.normal(size=3000), "age": random.normal(size=3000), "city": city})
+    frame = spark.createDataFrame(rows.reset_index())
+    levels = features.category_levels(frame, ["city"], drop_first=True)
+    components = principal_components(frame, features.unchanged(["size", "age"]), levels, 1, rising_with="size")
+    z = z_scores(pd.get_dummies(rows, columns=["city"], drop_first=True))
+    axis = np.linalg.eigh(z.T @ z).eigenvectors[:, -1]
+    assert_allclose(to_pandas(components.scored, "index").pc1, z @ axis * np.sign(axis[0]), atol=1e-7)
+
+
 def test_the_robust_ellipsoid_ignores_a_far_fifth(spark):
     random = np.random.default_rng(0)
     places = np.r_[random.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 4000), random.normal([6, -6], 1, (1000, 2))]
@@ -113,7 +127,8 @@ def test_stratified_split_holds_out_a_fifth_of_each_class(spark):
 
 def test_cross_validation_prefers_the_model_that_generalises(spark):
     noisy_step = spark.range(0, 300, 1, 1).withColumn("label", (F.col("id") > 150).cast("int") + F.randn(1) / 2)
-    rows = features.vectorize(noisy_step, features.unchanged(["id"]), training.fold_of("id", 3), "label")
+    kept = training.fold_of("id", 3), "label", F.lit(1).alias("weight")
+    rows = features.vectorize(noisy_step, features.unchanged(["id"]), *kept)
     trees = {depth: DecisionTreeRegressor(maxDepth=depth, maxBins=200) for depth in (0, 1, 8)}
     assert training.best_candidate(training.cross_validate(rows, trees, training.r2_score)) == 1
 
