@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike, as_column
-from tallyforge.functions.arithmetic import first_match, flag, present, ratio, weighted_mean
+from tallyforge.functions.arithmetic import as_double, first_match, flag, present, ratio, varies, weighted_mean
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import running_totals
 from tallyforge.operators.shaping import melt_numbers
@@ -16,6 +16,8 @@ from tallyforge.runtime import materialize
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 SKETCH_ERROR = 0.0005
+# A quotient that lies on a fence may miss it by a rounding error.
+FENCE_SLACK = 1e-9
 
 
 def ranked_values(frame: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +81,11 @@ def fence_side(value: ColumnLike, q1: Column, q3: Column, reach: float = 1.5, sl
     return (value > q3 + margin).cast("int") - (value < q1 - margin).cast("int")
 
 
-def box_summary(frame: DataFrame, value: ColumnLike, by: Sequence[str], slack: float = 0.0) -> DataFrame:
-    """Per group, null included, the exact figures of a box plot, with mean, sample deviation and outlier counts."""
+def box_summary(frame: DataFrame, value: ColumnLike, by: Sequence[str]) -> DataFrame:
+    """Per group, null included, the exact figures of a box plot with its outlier counts, and the moments.
+
+    `sd`, `skewness` and excess `kurtosis` are the usual sample estimates, and null where undefined.
+    """
     ranked = ranked_values(frame, value, by).withColumn("_box", F.struct(*by))
     boxes = ranked.groupBy("_box").agg(
         F.sum("rows").alias("observations"),
@@ -89,13 +94,18 @@ def box_summary(frame: DataFrame, value: ColumnLike, by: Sequence[str], slack: f
         F.max("value").alias("maximum"),
         weighted_mean("value", "rows").alias("mean"),
     )
-    rows, side = F.col("rows"), fence_side("value", F.col("q1"), F.col("q3"), slack=slack)
-    variance = ratio(F.sum(rows * (F.col("value") - F.col("mean")) ** 2), F.sum(rows) - 1)
+    rows, side = F.col("rows"), fence_side("value", F.col("q1"), F.col("q3"), slack=FENCE_SLACK)
+    n = as_double(F.sum(rows))
+    m2, m3, m4 = (weighted_mean((F.col("value") - F.col("mean")) ** power, rows) for power in (2, 3, 4))
+    skewness = ratio(ratio(m3, m2**1.5) * F.sqrt(n * (n - 1)), n - 2)
+    kurtosis = ratio(((n + 1) * ratio(m4, m2**2) - 3 * (n - 1)) * (n - 1), (n - 2) * (n - 3))
     return (
         lookup(ranked, materialize(boxes), "_box", spread_by="value")
         .groupBy(*by, *boxes.columns[1:])
         .agg(
-            F.sqrt(variance).alias("sd"),
+            F.sqrt(ratio(m2 * n, n - 1)).alias("sd"),
+            F.when(varies("value"), skewness).alias("skewness"),
+            F.when(varies("value"), kurtosis).alias("kurtosis"),
             F.sum(rows * flag(side < 0)).alias("low_outliers"),
             F.sum(rows * flag(side > 0)).alias("high_outliers"),
         )

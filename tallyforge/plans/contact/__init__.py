@@ -18,6 +18,7 @@ from tallyforge.plans.contact.intervals import (
     interval_correlations,
     interval_quality,
     survey_sample_size,
+    target_distribution,
 )
 from tallyforge.plans.contact.promoters import balanced_cases, promoter_forest, promoter_ranges, promoter_rules
 from tallyforge.plans.contact.reports import (
@@ -80,6 +81,7 @@ __all__ = [
     "report_spread",
     "sentiment_model",
     "survey_sample_size",
+    "target_distribution",
     "target_ranges",
     "topic_count_search",
     "weekly_sentiment",

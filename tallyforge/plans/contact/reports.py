@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import percent, recode
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.quantiles import MEDIAN, QUARTILES, box_summary, exact_quantiles, fence_side
+from tallyforge.operators.quantiles import FENCE_SLACK, MEDIAN, QUARTILES, box_summary, exact_quantiles, fence_side
 from tallyforge.operators.shaping import ALL, apply_filters, fan_out, melt_numbers, without_nulls
 from tallyforge.operators.statistics import with_process_capability
 from tallyforge.plans.contact.cases import MINUTES, RATING, csat_pct, has_route, is_promoter, read_cases, sla_pct
@@ -18,9 +18,7 @@ from tallyforge.sources.warehouse import Warehouse
 REPORT_DIMENSIONS = ("channel", "rated_group", "issue_classification")
 # The least monthly percentages that the contact centre commits to.
 TARGETS = {"csat_pct": 75, "sla_pct": 90}
-LEAST_SKEW = 0.1
-# Percentages are quotients, so one that lies on a fence may miss it by a rounding error.
-FENCE_SLACK = 1e-9
+LEAST_LEAN = 0.1
 
 
 def routed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +82,15 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the four headline figures are distributed, and whether satisfaction and SLA hold their targets.
 
-    Satisfaction and SLA count once per month, resolution time and hand-overs once per case. `skew` tells on
+    Satisfaction and SLA count once per month, resolution time and hand-overs once per case. `leaning` tells on
     which side of the median the mean lies.
     """
     cases = routed_cases(spark, data_dir)
     months = cases.groupBy("month").agg(csat_pct().alias("csat_pct"), sla_pct().alias("sla_pct"))
     values = melt_numbers(months, list(TARGETS), "kpi").union(melt_numbers(cases, ["days", "total_groups"], "kpi"))
     lean = F.col("mean") - F.col("median")
-    skew = F.when(F.abs(lean) < LEAST_SKEW, "centred").when(lean > 0, "right").otherwise("left")
-    summaries = box_summary(values, "value", ["kpi"], FENCE_SLACK).withColumn("skew", skew)
+    leaning = F.when(F.abs(lean) < LEAST_LEAN, "centred").when(lean > 0, "right").otherwise("left")
+    summaries = box_summary(values, "value", ["kpi"]).withColumn("leaning", leaning)
     return with_process_capability(summaries, recode("kpi", TARGETS), F.lit(100))
 
 
@@ -100,7 +98,7 @@ def report_spread(spark: SparkSession, data_dir: str, *, figure: str = "csat_pct
     """How widely one figure of the monthly report's lines spreads within each channel, closing group and issue."""
     dimensions = {name: {"member": F.col(name)} for name in REPORT_DIMENSIONS}
     lines = report_lines(routed_cases(spark, data_dir)).select(figure, fan_out("dimension", dimensions))
-    return box_summary(lines, figure, ["dimension", "member"], FENCE_SLACK)
+    return box_summary(lines, figure, ["dimension", "member"])
 
 
 def rating_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

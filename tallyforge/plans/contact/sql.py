@@ -26,9 +26,14 @@ def _boxes(values: str, by: str) -> str:
     return f"""
         SELECT {by}, count(*) AS observations, min(x) AS minimum, q[1] AS q1, q[2] AS median, q[3] AS q3,
             max(x) AS maximum, avg(x) AS mean, stddev_samp(x) AS sd,
+            if(minimum < maximum, skewness(deviation), NULL) AS skewness,
+            if(minimum < maximum, kurtosis(deviation), NULL) AS kurtosis,
             count(*) FILTER (q[1] - x > 1.5 * (q[3] - q[1]) + 1e-9) AS low_outliers,
             count(*) FILTER (x - q[3] > 1.5 * (q[3] - q[1]) + 1e-9) AS high_outliers
-        FROM (SELECT *, quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY {by}) AS q FROM {values})
+        FROM (
+            SELECT *, quantile_cont(x, [0.25, 0.5, 0.75]) OVER box AS q, x - avg(x) OVER box AS deviation
+            FROM {values} WINDOW box AS (PARTITION BY {by})
+        )
         WHERE x IS NOT NULL GROUP BY {by}, q
     """
 
@@ -66,7 +71,7 @@ WITH figures AS (
     SELECT unnest(['days', 'total_groups']), NULL, unnest([days, total_groups])
     FROM {_CASES} WHERE month IS NOT NULL AND total_groups > 0
 )
-SELECT * EXCLUDE (target), if(abs(mean - median) < 0.1, 'centred', if(mean > median, 'right', 'left')) AS skew,
+SELECT * EXCLUDE (target), if(abs(mean - median) < 0.1, 'centred', if(mean > median, 'right', 'left')) AS leaning,
     (100 - target) / 6 / nullif(sd, 0) AS cp, cp - abs(mean - (100 + target) / 2) / 3 / sd AS cpk,
     CASE WHEN cpk < 0 THEN 0 WHEN cpk > 2 THEN 6 ELSE 3 * cpk END AS sigma_level
 FROM ({_boxes("figures", "kpi, target")})
@@ -288,6 +293,14 @@ SELECT column_name, data_type, (row_number() OVER (ORDER BY missing DESC, column
 FROM counts
 """
 
+TARGET_DISTRIBUTION_SQL = f"""
+WITH targets AS (
+    SELECT unnest(['csat', 'pct_sla', 'aht_min']) AS target, unnest([csat, pct_sla, aht_min]) AS x
+    FROM ({PARSED_INTERVALS_SQL})
+)
+{_boxes("targets", "target")}
+"""
+
 TARGET_RANGES_SQL = f"""
 WITH features AS (
     SELECT 'csat' AS target, unnest(['inflow', 'cierres', 'pct_sla', 'aht_min', 'awt']) AS feature

@@ -8,8 +8,8 @@ from tallyforge.plans.sales.customers import (
     purchase_frequency,
 )
 from tallyforge.plans.sales.forecast import forecast_accuracy, scenario_inputs, volume_forecast
-from tallyforge.plans.sales.inventory import date_spine, inventory_turnover, load_inventory
-from tallyforge.plans.sales.pricing import price_elasticity, price_in_force, running_promotions
+from tallyforge.plans.sales.inventory import date_spine, inventory_turnover, load_inventory, seasonal_turnover
+from tallyforge.plans.sales.pricing import price_elasticity, price_features, price_in_force, running_promotions
 from tallyforge.plans.sales.refresh import refresh_warehouse
 from tallyforge.plans.sales.revenue import average_ticket, market_share, monthly_margin, monthly_quantity, unit_totals
 
@@ -27,11 +27,13 @@ __all__ = [
     "monthly_margin",
     "monthly_quantity",
     "price_elasticity",
+    "price_features",
     "price_in_force",
     "purchase_frequency",
     "refresh_warehouse",
     "running_promotions",
     "scenario_inputs",
+    "seasonal_turnover",
     "unit_totals",
     "volume_forecast",
 ]

@@ -79,6 +79,22 @@ def inventory_turnover(spark: SparkSession, data_dir: str, *, brand: str = OWN_B
     return counts.join(sold, place, "left").withColumn("turnover", ratio(F.coalesce("units_sold", F.lit(0)), "stock"))
 
 
+def seasonal_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counted stock level against its product's regional sales per month of the year, all years together.
+
+    A stock level without dated sales has one row with a null month.
+    """
+    place, month = ["producto_id", "region_id"], F.month("fecha").alias("month_of_year")
+    dated = SalesStar.read(spark, data_dir).where(F.col("fecha").isNotNull())
+    sold = (
+        dated.distinct_sales("cantidad", *place, month)
+        .groupBy(*place, "month_of_year")
+        .agg(F.sum("cantidad").alias("units_sold"), F.avg("cantidad").alias("units_per_sale"))
+    )
+    levels = stock_counts(spark, data_dir).select(*place, "stock").distinct()
+    return levels.join(sold, place, "left").withColumn("turnover", ratio("units_sold", "stock"))
+
+
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar with every day from the first to the last sale or stock count."""
     sale_days = read_table(spark, data_dir, "ventas").select("fecha")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import holds, midpoint_change, weighted_mean
+from tallyforge.functions.arithmetic import flag, holds, midpoint_change, weighted_mean
 from tallyforge.operators.joins import asof_join, days_in_force, lookup
 from tallyforge.plans.defaults import OWN_BRAND
 from tallyforge.plans.sales.star import DISCOUNT, PRICE_ID, PROMOTION_ID, SALE_ID, SalesStar, sale_month
@@ -42,6 +42,21 @@ def running_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per priced sale for price studies: product, list price, month of the year, and if it was a purchase."""
+    sales = SalesStar.read(spark, data_dir).priced_sales("producto_id", "fecha", "cantidad")
+    return sales.where(F.col("precio_base").isNotNull()).select(
+        SALE_ID,
+        "producto_id",
+        "categoria",
+        "marca",
+        "precio_base",
+        DISCOUNT,
+        F.month("fecha").alias("month_of_year"),
+        flag(F.col("cantidad") > 0).alias("purchase"),
+    )
+
+
 def product_months(star: SalesStar) -> DataFrame:
     """The mean list `price` and the `units` sold per product and month with sales."""
     dated = star.where(F.col("fecha").isNotNull() & F.col("producto_id").isNotNull())

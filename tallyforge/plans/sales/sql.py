@@ -167,6 +167,14 @@ FROM counts LEFT JOIN ({_SALES}) USING (producto_id, region_id, month)
 GROUP BY producto_id, region_id, month, stock
 """
 
+SEASONAL_TURNOVER_SQL = f"""
+SELECT producto_id, region_id, stock, month(fecha)::INTEGER AS month_of_year, sum(cantidad)::BIGINT AS units_sold,
+    avg(cantidad) AS units_per_sale, units_sold / nullif(stock, 0) AS turnover
+FROM (SELECT DISTINCT producto_id, region_id, stock FROM ({_STOCK_COUNTS}))
+LEFT JOIN ({_SALES} WHERE fecha IS NOT NULL) USING (producto_id, region_id)
+GROUP BY producto_id, region_id, stock, month_of_year
+"""
+
 DATE_SPINE_SQL = f"""
 WITH facts(fecha) AS (SELECT fecha FROM ventas UNION ALL SELECT fecha_actualizacion FROM ({_STOCK_COUNTS})),
 spine AS (SELECT unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY))::DATE AS full_date FROM facts)
@@ -182,6 +190,12 @@ FROM ventas v LEFT JOIN historico_precios p ON p.producto_id = v.producto_id AND
 QUALIFY row_number() OVER (PARTITION BY venta_id ORDER BY fecha_actualizacion DESC, price_id DESC) = 1
 """
 
+PRICE_FEATURES_SQL = f"""
+SELECT venta_id, producto_id, categoria, marca, precio_base, pct AS descuento_porcentaje,
+    month(fecha)::INTEGER AS month_of_year, if(cantidad > 0, 1, 0) AS purchase
+FROM ({_SALES}) WHERE precio_base IS NOT NULL
+"""
+
 RUNNING_PROMOTIONS_SQL = """
 SELECT venta_id, count(p.promocion_id) AS running, avg(descuento_porcentaje) AS avg_discount,
     if(v.promocion_id IS NULL, NULL, coalesce(bool_or(p.promocion_id = v.promocion_id), false)) AS used_is_running

@@ -46,8 +46,8 @@ def test_bracketed_quantiles_are_exact(spark, size):
 def test_box_summary_skips_missing_values_and_keeps_a_value_on_the_fence_inside(spark):
     values = [-2.0, 2.0, 2.0, 3.0, 3.0, 3.0, 4.0, 4.0, 7.0, None, float("nan")]
     (box,) = box_summary(spark.createDataFrame([(None, x) for x in values], "g int, x double"), "x", ["g"]).collect()
-    known = values[:9]
-    assert box == (None, 9, -2, 2, 3, 4, 7, pytest.approx(np.mean(known)), pytest.approx(np.std(known, ddof=1)), 1, 0)
+    moments = pd.Series(values).agg(["mean", "std", "skew", "kurtosis"])
+    assert box == (None, 9, -2, 2, 3, 4, 7, *map(pytest.approx, moments), 1, 0)
 
 
 @pytest.mark.parametrize("longest_top_list", [5, 1000])
