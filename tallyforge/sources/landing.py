@@ -14,6 +14,7 @@ from tallyforge.functions.arithmetic import first_match, holds
 from tallyforge.functions.parsing import csv_fields, field_text, null_if_token
 
 ARRIVAL_ORDER = ("arrived_at", "path", "line")
+LINES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ def feed_records(files: DataFrame, feed: Feed) -> DataFrame:
     lines = layout.select(
         "arrived_at", "path", "places", "width", F.posexplode(content_lines()).alias("index", "record")
     )
-    records = lines.where((F.col("index") > 0) & (F.col("record") != ""))
+    # Parsing a line costs far more than moving it, so a very long file is dealt out in blocks.
+    block = F.floor(F.col("index") / LINES_PER_BLOCK)
+    records = lines.where((F.col("index") > 0) & (F.col("record") != "")).repartition("path", block)
     # A generator is evaluated once per row. As plain projections, the split and the unquoting would be
     # copied into every filter that Catalyst pushes down.
     split = records.withColumn("fields", F.explode(F.array(csv_fields("record"))))

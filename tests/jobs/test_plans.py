@@ -18,10 +18,10 @@ MOST_SHUFFLES = {
     credit.data_checks: 1,
     credit.threshold_search: 1,
     sales.customer_lifecycle: 1,
-    people.training_completion: 2,
+    sales.price_in_force: 1,
     waste.dashboard: 2,
+    people.training_completion: 3,
     sales.customer_purchase_profile: 3,
-    sales.price_in_force: 3,
     people.headcount_features: 4,
 }
 

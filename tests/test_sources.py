@@ -41,6 +41,13 @@ def test_landed_records_are_read_as_a_csv_library_wrote_them(spark, tmp_path, qu
     assert files.where("content IS NULL").count() == 1
 
 
+def test_one_long_file_is_parsed_by_several_tasks(scattered, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyforge.sources.landing.LINES_PER_BLOCK", 10)
+    files = read_landing_folder(scattered, write_files(tmp_path / "site", {"list.csv": "a\n" + "x\n" * 1000}))
+    per_task = dict(feed_records(files, Feed("list", "list", ("a",))).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 1000 and max(per_task.values()) < 300
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     failing = spark.range(0, 40, 1, 4).where(F.assert_true(F.col("id") < 39, "bad row").isNull())
     warehouse.replace("numbers", spark.range(2))
