@@ -90,18 +90,17 @@ def feed_records(files: DataFrame, feed: Feed) -> DataFrame:
     # Parsing a line costs far more than moving it, so a very long file is dealt out in blocks.
     block = F.floor(F.col("index") / LINES_PER_BLOCK)
     records = lines.where((F.col("index") > 0) & (F.col("record") != "")).repartition("path", block)
-    # A generator is evaluated once per row. As plain projections, the split and the unquoting would be
-    # copied into every filter that Catalyst pushes down.
-    split = records.withColumn("fields", F.explode(F.array(csv_fields("record"))))
-    texts = [field_text(F.get("fields", F.col("places")[i])).alias(name) for i, name in enumerate(feed.columns)]
-    return split.select(
+    fields = F.transform(csv_fields("record"), lambda field: null_if_token(field_text(field)))
+    # A generator is evaluated once per row. As a plain projection, the split would be copied into every filter
+    # that Catalyst pushes down.
+    return records.withColumn("fields", F.explode(F.array(fields))).select(
         "arrived_at",
         "path",
         (F.col("index") + 1).alias("line"),
         "record",
         (F.size("fields") == F.col("width")).alias("well_formed"),
-        F.inline(F.array(F.struct(*texts))),
-    ).withColumns({name: null_if_token(name) for name in feed.columns})
+        *(F.get("fields", F.get("places", place)).alias(name) for place, name in enumerate(feed.columns)),
+    )
 
 
 def rejection_reason(rules: Mapping[str, Column]) -> Column:
