@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import recode
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.metrics import confusion_metrics
 from tallyforge.operators.ordering import number_rows
 from tallyforge.runtime import concurrently, materialize, small_frame
@@ -40,13 +41,10 @@ def fold_of(key: str, folds: int = FOLDS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(folds)).alias("fold")
 
 
-def _shuffled_within_class(frame: DataFrame, key: str, label: str) -> DataFrame:
-    return number_rows(frame, "_place", [F.xxhash64(key), key], by=[label])
-
-
 def stratified_split(frame: DataFrame, key: str, label: str) -> DataFrame:
     """Add `is_test`, which holds out exactly a fifth of each class, picked by a hash of the key."""
-    return _shuffled_within_class(frame, key, label).withColumn("is_test", is_test_row("_place")).drop("_place")
+    numbered = number_rows(frame, "_place", [F.xxhash64(key), key], by=[label])
+    return numbered.withColumn("is_test", is_test_row("_place")).drop("_place")
 
 
 def fixed_layout(frame: DataFrame, key: str, least_rows: int = 20_000) -> DataFrame:
@@ -75,11 +73,16 @@ def oversample(frame: DataFrame, key: str, label: str) -> DataFrame:
 
     Rows take turns in the order of a hash of their key, so their numbers of copies differ by one at most.
     """
-    numbered = _shuffled_within_class(frame, key, label)
+    originals = frame.withColumn("copy", F.lit(0).cast("bigint"))
     sizes = dict(frame.groupBy(label).count().collect())
-    size, largest = recode(label, sizes, otherwise=1), max(sizes.values(), default=0)
-    last_copy = F.floor((largest - F.col("_place")) / size)
-    return numbered.select(*frame.columns, F.explode(F.sequence(F.lit(0), last_copy)).alias("copy"))
+    if len(sizes) < 2:
+        return originals
+    rare = min(sizes, key=sizes.get)
+    turns = number_rows(frame.where(F.col(label) == rare), "_turn", [F.xxhash64(key), key])
+    draws = frame.sparkSession.range(sizes[rare], max(sizes.values())).select(
+        (F.col("id") % sizes[rare] + 1).alias("_turn"), F.floor(F.col("id") / sizes[rare]).alias("copy")
+    )
+    return originals.unionByName(lookup(draws, turns, "_turn", spread_by="copy", how="inner").drop("_turn"))
 
 
 def fit_classifier(estimator: Estimator, rows: DataFrame, inputs: int) -> Model:

@@ -78,7 +78,7 @@ def promoter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coarse_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trees split on a few dozen values per input anyway, so rounding to as many loses nothing."""
+    """Trees split on a few dozen values per input anyway, so rounding to as many loses little."""
     return _rated_cases(spark, data_dir).withColumns({name: coarsen(name) for name in HANDLING})
 
 

@@ -12,20 +12,24 @@ MERGES_BETWEEN_REWRITES = 16
 _VERSION, _DELETED = "_version", "_deleted"
 
 
-def insert_if_absent(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> DataFrame:
+def insert_if_absent(warehouse: Warehouse, name: str, rows: DataFrame, key: str, label: str = "") -> DataFrame:
     """Append the rows whose key the table lacks, and return them. Repeating the call adds nothing.
 
     `rows` must hold each key once.
     """
-    known = warehouse.read(name, rows.schema).select(key)
-    return warehouse.append(name, rows.join(known, key, "left_anti").select(*rows.columns))
+    if warehouse.exists(name):
+        # Where keys grow with time, Parquet statistics let the scan skip all but the latest stored files.
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        known = warehouse.read(name, rows.schema).select(key).where(F.col(key).between(lowest, highest))
+        rows = rows.join(known, key, "left_anti").select(*rows.columns)
+    return warehouse.append(name, rows, label)
 
 
 class KeyedTable:
     """A table whose rows are set and deleted by a non-null key.
 
-    A merge stores only the rows that changed, and readers take the latest row of each key. Now and then the
-    table is rewritten as a whole so that reading stays cheap.
+    A merge stores only the rows that changed, and readers let those override the rest. Now and then the table
+    is rewritten as a whole so that reading stays cheap.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, schema: StructType):
@@ -33,12 +37,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._log()).select(*self.schema.names)
+        return self._current().select(*self.schema.names)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
-        log = self._log().join(keys.select(self.key), self.key, "left_semi")
-        return self._current(log).select(*self.schema.names)
+        return self.read().join(keys.select(self.key), self.key, "left_semi")
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str = "") -> None:
         """Set the rows of `upserts` and remove the keys of `deletes` in one step. A key may occur once."""
@@ -48,16 +51,13 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version = F.lit(self.warehouse.version(self.name) + 1).cast("bigint")
         self.warehouse.append(self.name, changes.withColumn(_VERSION, version), label)
-        if self._pending_merges() >= MERGES_BETWEEN_REWRITES:
-            self.warehouse.replace(self.name, self._current(self._log()), label)
+        if len(self.warehouse.current_folders(self.name)) > MERGES_BETWEEN_REWRITES:
+            self.warehouse.replace(self.name, self._current(), label)
 
-    def _pending_merges(self) -> int:
-        return len(self.warehouse.current_folders(self.name)) - 1
-
-    def _log(self) -> DataFrame:
+    def _current(self) -> DataFrame:
+        """Only the changes are grouped by key, so the bulk of the table is not shuffled while they are few."""
         bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, LongType())]
-        return self.warehouse.read(self.name, StructType([*self.schema.fields, *bookkeeping]))
-
-    def _current(self, log: DataFrame) -> DataFrame:
-        latest = last_by_key(log, [self.key], [_VERSION]) if self._pending_merges() > 0 else log
-        return latest.where(~F.col(_DELETED))
+        stored, folders = StructType([*self.schema.fields, *bookkeeping]), self.warehouse.current_folders(self.name)
+        bulk, changes = (self.warehouse.read_folders(part, stored) for part in (folders[:1], folders[1:]))
+        unchanged = bulk.join(changes.select(self.key), self.key, "left_anti")
+        return unchanged.unionByName(last_by_key(changes, [self.key], [_VERSION])).where(~F.col(_DELETED))

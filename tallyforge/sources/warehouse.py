@@ -41,11 +41,11 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        return self._scan([self._write(name, _WHOLE, rows.write.parquet, label)], rows.schema)
+        return self.read_folders([self._write(name, _WHOLE, rows.write.parquet, label)], rows.schema)
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add all of `rows` or none, and return just them as stored. `has_label` finds the label later."""
-        return self._scan([self._write(name, _ADDED, rows.write.parquet, label)], rows.schema)
+        return self.read_folders([self._write(name, _ADDED, rows.write.parquet, label)], rows.schema)
 
     def append_run(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a history table, stamped with the time of this run as `run_at`."""
@@ -55,8 +55,11 @@ class Warehouse:
         """The table's rows. Given a schema, a table that was never written reads as empty."""
         if schema is None:
             return self.spark.read.parquet(*self._existing_folders(name))
-        folders = self.current_folders(name)
-        return self._scan(folders, schema) if folders else small_frame(self.spark, [], schema)
+        return self.read_folders(self.current_folders(name), schema)
+
+    def read_folders(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        """The rows in some of a table's folders, or in none."""
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Replace an export with `rows` as headed UTF-8 CSV files, and return their folder."""
@@ -94,9 +97,6 @@ class Warehouse:
             raise FileNotFoundError(f"{self.folder} holds no {name}")
         return folders
 
-    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def _writes(self, name: str) -> list[_Write]:
         writes = []
         for marker in matching_paths(self.spark, f"{escape_glob(self.folder)}/{name}/*/{_MARKER}"):

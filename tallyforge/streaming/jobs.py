@@ -29,13 +29,7 @@ def follow_sales(
     sales = stream_table(spark, data_dir, "ventas", files_per_batch)
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        unseen = batch.dropDuplicates(["venta_id"])
-        if warehouse.exists(table):
-            # Ids grow with time, so Parquet statistics let the scan skip all but the latest stored files.
-            lowest, highest = batch.agg(F.min("venta_id"), F.max("venta_id")).first()
-            seen = warehouse.read(table, sales.schema).where(F.col("venta_id").between(lowest, highest))
-            unseen = unseen.join(seen.select("venta_id"), "venta_id", "left_anti")
-        warehouse.append(table, unseen, label)
+        insert_if_absent(warehouse, table, batch.dropDuplicates(["venta_id"]), "venta_id", label)
 
     drain(sales, warehouse, table, append_unseen)
     return warehouse.read(table, sales.schema)

@@ -125,6 +125,12 @@ def test_stratified_split_holds_out_a_fifth_of_each_class(spark):
     assert rows_of(split.where("is_test").groupBy("label").count()) == [(False, 20), (True, 2)]
 
 
+def test_oversampling_a_very_rare_class(scattered):
+    balanced = training.oversample(scattered.range(1003).withColumn("label", F.col("id") < 2), "id", "label")
+    assert rows_of(balanced.distinct().groupBy("label").count()) == [(False, 1001), (True, 1001)]
+    assert rows_of(balanced.where("label").groupBy("id").count(), "count") == [(500,), (501,)]
+
+
 def test_cross_validation_prefers_the_model_that_generalises(spark):
     noisy_step = spark.range(0, 300, 1, 1).withColumn("label", (F.col("id") > 150).cast("int") + F.randn(1) / 2)
     kept = training.fold_of("id", 3), "label", F.lit(1).alias("weight")
