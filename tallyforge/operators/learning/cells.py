@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike
-from tallyforge.functions.arithmetic import as_double
+from tallyforge.functions.arithmetic import as_double, weighted_mean
 from tallyforge.runtime import materialize
 
 # The grid has at most this many cells within four standard deviations of the mean, in any number of dimensions.
@@ -21,20 +21,29 @@ NARROWEST_CELL = 0.02
 FEWEST_CELLS = 256
 
 
+def _merged(weighted: DataFrame, coordinates: Sequence[str], width: float) -> DataFrame:
+    cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
+    means = [weighted_mean(name, "weight").alias(name) for name in coordinates]
+    return materialize(weighted.groupBy(cell).agg(F.sum("weight").alias("weight"), *means))
+
+
 def grid_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """Merge standardised points on a fine grid. A cell lies at the mean of its points.
 
     Points that fill only a few cells, because they are few or vary along few axes, get a far finer grid.
     """
-
-    def merged(width: float) -> DataFrame:
-        cell = F.array(*(F.floor(F.col(name) / width) for name in coordinates)).alias("cell")
-        means = [F.avg(name).alias(name) for name in coordinates]
-        return materialize(points.groupBy(cell).agg(F.count("*").alias("weight"), *means))
-
-    width = max(8 / GRID_CELLS ** (1 / len(coordinates)), NARROWEST_CELL)
-    cells = merged(width)
-    return cells if cells.count() >= FEWEST_CELLS else merged(width / 64)
+    single, width = points.withColumn("weight", F.lit(1)), max(8 / GRID_CELLS ** (1 / len(coordinates)), NARROWEST_CELL)
+    cells = _merged(single, coordinates, width)
+    return cells if cells.count() >= FEWEST_CELLS else _merged(single, coordinates, width / 64)
+
+
+def coarse_cells(points: DataFrame, coordinates: Sequence[str], most: int) -> DataFrame:
+    """`grid_cells`, merged further until at most `most` are left."""
+    cells, width = grid_cells(points, coordinates), NARROWEST_CELL
+    while cells.count() > most:
+        width *= 2
+        cells = _merged(cells, coordinates, width)
+    return cells
 
 
 def equal_row_cells(rows: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from tallyforge.operators.learning.training import SEED, fixed_layout
 from tallyforge.runtime import concurrently, materialize
 
 RESTARTS = 3
+MOST_ITERATIONS = 100
+SETTLED_MOVE = 0.005
 
-_MOST_ITERATIONS = 100
-_SETTLED_MOVE = 0.005
 _SAME_PLACE = 1e-12
 
 Centres = list[list[float]]
@@ -45,7 +45,7 @@ def _training_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
 
 def _fit(cells: DataFrame, k: int, seed: int) -> Clustering:
-    model = KMeans(k=k, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_MOVE, weightCol="weight").fit(cells)
+    model = KMeans(k=k, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE, weightCol="weight").fit(cells)
     return Clustering(model, model.summary.trainingCost)
 
 
@@ -58,7 +58,7 @@ def _best_restart(cells: DataFrame, k: int, *earlier: Clustering) -> Clustering:
 
 
 def kmeans(points: DataFrame, coordinates: Sequence[str], k: int) -> Clustering:
-    """The best of several k-means fits to standardised points, which are read once and must not be none."""
+    """The best of several k-means fits to standardised points, which are read once; some of them must differ."""
     return _best_restart(_training_cells(points, coordinates), k)
 
 

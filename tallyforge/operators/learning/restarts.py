@@ -1,0 +1,73 @@
+"""K-means from many starts, for when k is chosen by small differences between costs.
+
+A single start often ends 10% above the best cost, and a rule that reads the cost curve then picks the k that
+got stuck. Spark ML needs dozens of jobs per start. Here the starts compete as tasks of one job on a summary of
+bounded size, and only the winners are settled on all points, every k in the same pass.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyforge.operators.learning.cells import coarse_cells
+from tallyforge.operators.learning.clustering import MOST_ITERATIONS, SETTLED_MOVE, Centres, nearest_centres
+from tallyforge.operators.learning.training import SEED
+
+STARTS = 40
+SUMMARY_CELLS = 5_000
+
+
+def restarted_kmeans(
+    points: DataFrame, coordinates: Sequence[str], ks: Sequence[int]
+) -> tuple[dict[int, Centres], dict[int, float]]:
+    """For each k the centres of standardised points, and the sum of squared distances to them.
+
+    `points` must have rows and should be materialized. Fewer than k different points give fewer centres.
+    """
+    moved = _best_starts(coarse_cells(points, coordinates, SUMMARY_CELLS), coordinates, ks)
+    for _ in range(MOST_ITERATIONS):
+        centres, moved, costs = moved, {k: list(own) for k, own in moved.items()}, dict.fromkeys(ks, 0.0)
+        clusters = nearest_centres(points.select(*coordinates), coordinates, centres).groupBy("k", "cluster")
+        for k, cluster, cost, *mean in sorted(clusters.agg(F.sum("cost"), *map(F.avg, coordinates)).collect()):
+            moved[k][cluster] = mean
+            costs[k] += cost
+        if all(np.allclose(moved[k], centres[k], rtol=0, atol=SETTLED_MOVE) for k in ks):
+            break
+    return centres, costs
+
+
+def _best_starts(cells: DataFrame, coordinates: Sequence[str], ks: Sequence[int]) -> dict[int, Centres]:
+    spark = cells.sparkSession
+    summary = spark.sparkContext.broadcast(np.array(sorted(cells.select(*coordinates, "weight").collect())))
+
+    def try_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, weights = summary.value[:, :-1], summary.value[:, -1]
+        for batch in batches:
+            fits = [(k, *_descend(places, weights, k, start)) for start in batch["id"] for k in ks]
+            yield pd.DataFrame(fits, columns=["k", "cost", "centres"])
+
+    fits = spark.range(STARTS).mapInPandas(try_starts, "k int, cost double, centres array<array<double>>")
+    return dict(fits.groupBy("k").agg(F.min_by("centres", F.struct("cost", "centres"))).collect())
+
+
+def _descend(places: np.ndarray, weights: np.ndarray, k: int, start: int) -> tuple[float, Centres]:
+    """Weighted Lloyd steps from a k-means++ start (Arthur and Vassilvitskii, 2007). The centres are sorted."""
+    random = np.random.default_rng([SEED, k, start])
+
+    def costs_to(centres: Sequence[np.ndarray]) -> np.ndarray:
+        return sum((axis - own[:, None]) ** 2 for axis, own in zip(places.T, np.transpose(centres)))
+
+    centres, pull = [], weights
+    while len(centres) < k and pull.any():
+        centres.append(random.choice(places, p=pull / pull.sum()))
+        pull = weights * costs_to(centres).min(axis=0)
+    for _ in range(MOST_ITERATIONS):
+        nearest = costs_to(centres).argmin(axis=0)
+        sizes, *sums = (np.bincount(nearest, weights * amount) for amount in (1, *places.T))
+        earlier, centres = centres, np.transpose(sums)[sizes > 0] / sizes[sizes > 0, None]
+        if np.array_equal(earlier, centres):
+            break
+    return weights @ costs_to(centres).min(axis=0), sorted(centres.tolist())

@@ -8,20 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import ratio, weighted_mean
 from tallyforge.functions.grading import clustering_grade
-from tallyforge.operators.learning.clustering import (
-    Centres,
-    cluster_separation,
-    clustering_costs,
-    elbow_by_drop_ratio,
-    kmeans_sweep,
-    nearest_centres,
-)
+from tallyforge.operators.learning.clustering import Centres, cluster_separation, elbow_by_drop_ratio, nearest_centres
 from tallyforge.operators.learning.components import principal_components
 from tallyforge.operators.learning.features import category_levels, column_moments, standardised
+from tallyforge.operators.learning.restarts import restarted_kmeans
 from tallyforge.operators.shaping import melt_numbers
 from tallyforge.runtime import concurrently, materialize, small_frame
 
-TRIED_KS = range(2, 11)
+TRIED_KS = range(1, 11)
 STRONGEST_FEATURES = 3
 
 _PLANE = ("pc1", "pc2")
@@ -54,10 +48,10 @@ def segment(frame: DataFrame, key: str, numbers: Sequence[str], categories: Sequ
     components = principal_components(frame, standardised(moments), levels, len(_PLANE))
     points = materialize(components.scored.select(key, *_PLANE, *numbers))
 
-    centres = {k: [[0.0, 0.0]] for k in (1, *TRIED_KS)}
     if components.variables:
-        centres |= {k: fit.centres for k, fit in kmeans_sweep(points, _PLANE, TRIED_KS).items()}
-    costs = clustering_costs(points, _PLANE, centres)
+        centres, costs = restarted_kmeans(points, _PLANE, TRIED_KS)
+    else:
+        centres, costs = {k: [[0.0, 0.0]] for k in TRIED_KS}, dict.fromkeys(TRIED_KS, 0.0)
     chosen = elbow_by_drop_ratio(costs)
     members = nearest_centres(points, _PLANE, {chosen: centres[chosen]})
     curve = small_frame(spark, costs.items(), "k int, cost double").join(_grades(points, centres), "k", "left")

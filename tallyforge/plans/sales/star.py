@@ -61,7 +61,7 @@ class SalesStar:
         """`tickets`, `units`, `gross` and `millilitres` per `by` and price version, with that version.
 
         Sales are reduced to whole-number sums before they meet any other table. The joins and the decimal
-        arithmetic then work on few rows, among which no key is hot.
+        arithmetic then work on rows whose number the calendar and the catalogue bound.
         """
         sales = self.distinct_sales("cantidad", PRICE_ID, *by)
         summed = sales.groupBy(*sales.drop(SALE_ID, "cantidad").columns).agg(

@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tallyforge.errors import DataError
-from tallyforge.operators.learning import cells, features, training
+from tallyforge.operators.learning import cells, features, restarts, training
 from tallyforge.operators.learning.clustering import (
     cluster_separation,
     elbow_by_cost_ratio,
@@ -50,6 +50,22 @@ def test_kmeans_on_grid_cells_settles_the_points_themselves(spark, monkeypatch):
     assert share_nearest_to_own_mean(places, pd.Series(clusters)) >= 0.98
 
 
+def test_restarts_on_a_coarse_summary_reach_the_least_cost(spark, monkeypatch):
+    monkeypatch.setattr(restarts, "SUMMARY_CELLS", 100)
+    x = np.sort(np.random.default_rng(0).standard_t(3, 600))
+    points, axes = as_points(spark, x[:, None])
+    assert cells.coarse_cells(points, axes, 100).count() <= 100
+    centres, costs = restarts.restarted_kmeans(points, axes, range(1, 8))
+
+    # On a line clusters are intervals, so dynamic programming finds the best of all clusterings.
+    scatter = np.array([[x[a:b].var() * (b - a) if a < b else np.inf for b in range(601)] for a in range(601)])
+    least = scatter[0]
+    for k, cost in costs.items():
+        assert cost == pytest.approx(squared_distances(x[:, None], np.array(centres[k])).min(axis=1).sum())
+        assert len(centres[k]) == k and cost == pytest.approx(least[-1], rel=0.01)
+        least = (least[:, None] + scatter).min(axis=0)
+
+
 @pytest.mark.parametrize("cities", [1, 700])
 def test_components_with_no_or_very_many_indicators(spark, cities):
     random = np.random.default_rng(0)
