@@ -1,6 +1,6 @@
 """K-means from many starts, for when k is chosen by small differences between costs.
 
-A single start often ends 10% above the best cost, and a rule that reads the cost curve then picks the k that
+A single start can end 10% above the best cost, and a rule that reads the cost curve then picks the k that
 got stuck. Spark ML needs dozens of jobs per start. Here the starts compete as tasks of one job on a summary of
 bounded size, and only the winners are settled on all points, every k in the same pass.
 """
