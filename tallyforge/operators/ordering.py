@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions import ColumnLike
+from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
 
 LONGEST_TOP_LIST = 10_000
 
-_GROUP, _SLICE, _ROW = "_group", "_slice", "_row"
+_GROUP, _SLICE, _ROW, _PIECE = "_group", "_slice", "_row", "_piece"
 
 
 def _sliced(frame: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
@@ -30,14 +31,32 @@ def _in_earlier_slices(amount: Column) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def number_rows(frame: DataFrame, name: str, order: Sequence[ColumnLike], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position, from 1 and without gaps, within its `by` group. `order` must have no ties."""
+def _in_all_slices(amount: Column) -> Column:
+    return F.sum(amount).over(Window.partitionBy(_GROUP))
+
+
+def _with_offsets(rows: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the offsets of its group and slice, without moving the rows if the offsets are few."""
+    piece = F.struct(_GROUP, _SLICE)
+    rows, offsets = rows.withColumn(_PIECE, piece), offsets.withColumn(_PIECE, piece).drop(_GROUP, _SLICE)
+    if by:
+        return lookup(rows, materialize(offsets), _PIECE, _ROW, "inner")
+    # Without groups there is one row per slice, which is few enough to broadcast unmeasured.
+    return rows.join(F.broadcast(offsets), _PIECE)
+
+
+def number_rows(
+    frame: DataFrame, name: str, order: Sequence[ColumnLike], by: Sequence[str] = (), total: str | None = None
+) -> DataFrame:
+    """Add each row's position, from 1 and without gaps, within its `by` group. `order` must have no ties.
+
+    If `total` is given, a column of that name holds the size of the group.
+    """
     rows = _sliced(frame, order, by)
     shift = _in_earlier_slices(F.count("*")) - F.min(_ROW) + 1
-    shifts = rows.groupBy(_GROUP, _SLICE).agg(shift.alias("_shift"))
-    # Without groups there is one shift per slice, which is few enough to broadcast.
-    shifted = rows.join(shifts if by else F.broadcast(shifts), [_GROUP, _SLICE])
-    return shifted.select(*frame.columns, (F.col(_ROW) + F.col("_shift")).alias(name))
+    shifts = rows.groupBy(_GROUP, _SLICE).agg(shift.alias("_shift"), _in_all_slices(F.count("*")).alias("_total"))
+    added = [(F.col(_ROW) + F.col("_shift")).alias(name), *([F.col("_total").alias(total)] if total else [])]
+    return _with_offsets(rows, shifts, by).select(*frame.columns, *added)
 
 
 def running_totals(
@@ -50,12 +69,13 @@ def running_totals(
     rows = _sliced(frame, order, by)
     carried = rows.groupBy(_GROUP, _SLICE).agg(
         *(_in_earlier_slices(F.sum(name)).alias(f"_{name}_carried") for name in amounts),
-        *(F.sum(F.sum(name)).over(Window.partitionBy(_GROUP)).alias(f"{name}_total") for name in amounts),
+        *(_in_all_slices(F.sum(name)).alias(f"{name}_total") for name in amounts),
     )
     so_far = Window.partitionBy(_GROUP, _SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(carried, [_GROUP, _SLICE]).select(
+    summed = rows.withColumns({f"_{name}_so_far": F.sum(name).over(so_far) for name in amounts})
+    return _with_offsets(summed, carried, by).select(
         *frame.columns,
-        *((F.col(f"_{name}_carried") + F.sum(name).over(so_far)).alias(f"{name}_running") for name in amounts),
+        *((F.col(f"_{name}_carried") + F.col(f"_{name}_so_far")).alias(f"{name}_running") for name in amounts),
         *(f"{name}_total" for name in amounts),
     )
 
