@@ -6,7 +6,7 @@ A job's options are the parameters of its function, and its help is the function
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import ModuleType
 from typing import get_args, get_origin
@@ -47,12 +47,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(domains: Mapping[str, ModuleType] = DOMAINS) -> argparse.ArgumentParser:
     """A parser with one command per domain and job."""
     parser = argparse.ArgumentParser(prog="tallyforge", description="Run one job on Spark.")
-    domains = parser.add_subparsers(required=True, metavar="DOMAIN")
-    for domain_name, domain in DOMAINS.items():
-        jobs = domains.add_parser(domain_name, help=domain.__doc__).add_subparsers(required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="DOMAIN")
+    for domain_name, domain in domains.items():
+        jobs = commands.add_parser(domain_name, help=domain.__doc__).add_subparsers(required=True, metavar="JOB")
         for name, job in jobs_of(domain).items():
             description = inspect.getdoc(job)
             summary = description.partition("\n")[0].replace("%", "%%")
@@ -64,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, domains: Mapping[str, ModuleType] = DOMAINS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(domains).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
