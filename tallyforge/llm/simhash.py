@@ -60,7 +60,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return chunked_udf(fingerprints, "bigint")(text)
 
 
-def _tiles(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+def cut_tiles(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """The stored tiles: `cell`, `tile`, the `fewest` and `most` one bits, and at most `tile_size` `members`."""
     band_width = BITS // (radius + 1)
     cell_bits = min(band_width, (fingerprints.count() // (tile_size * TILES_PER_CELL)).bit_length())
@@ -76,7 +76,7 @@ def _tiles(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     return materialize(tiles)
 
 
-def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
+def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     """The `members` of each tile beside the `others` of itself and of every later tile that is within reach."""
     # Tiles are numbered by rising count of ones, so a tile's partners run from itself to the last one within reach.
     last_tiles = tiles.groupBy("cell", F.col("fewest").alias("ones")).agg(F.max("tile").alias("last"))
@@ -110,7 +110,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
     """Each distinct `fingerprint` that reaches a smaller one in steps of at most `radius` bits, with the smallest
     as its `root`."""
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    pairs = _tile_pairs(_tiles(distinct, radius, tile_size), radius)
+    pairs = tile_pairs(cut_tiles(distinct, radius, tile_size), radius)
     links = pairs.mapInArrow(partial(_compare_tiles, radius), "high bigint, low bigint")
     return component_roots(links).withColumnRenamed("node", "fingerprint")
 
