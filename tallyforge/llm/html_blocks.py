@@ -3,7 +3,7 @@
 import re
 import zlib
 from collections import Counter, defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by how they show: on lines of their own, without content, and not as text.
@@ -26,6 +26,14 @@ FURNITURE_NAMES = frozenset(
     subscribe toolbar topbar""".split()
 )
 
+# A comment, a declaration or a tag; one that is cut off runs to the end of the page. The standard library's parser
+# is not used because it fails on some broken declarations and takes quadratic time on others.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # An open element that ends by itself when one of the listed elements starts.
 _ENDED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
@@ -67,9 +75,8 @@ class _Element(NamedTuple):
     link: bool = False
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.furniture_of_block: list[int] = []
         self.possible_wrappers: set[int] = set()
@@ -77,28 +84,46 @@ class _BlockReader(HTMLParser):
         self._pieces: list[tuple[str, _Element]] = []
         self._shared_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Gather the blocks of a whole page."""
+        done = 0
+        while markup := _MARKUP.search(html, done):
+            self._add_text(html[done : markup.start()])
+            done, tag = markup.end(), (markup[2] or "").lower()
+            if markup[1]:
+                self._end_tag(tag)
+            elif tag in HIDDEN_TAGS and markup[3].endswith("/"):
+                continue
+            elif tag in _RAW_TEXT_ENDS:
+                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+            elif tag:
+                self._start_tag(tag, markup[3])
+        self._add_text(html[done:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCK_TAGS:
             while tag not in VOID_TAGS and tag in _ENDED_BY.get(self._open[self._open[-1].block_depth].tag, ()):
                 self._close(self._open[-1].block_depth)
             if not self._open[-1].hidden:
-                self.end_block()
+                self._end_block()
         if tag not in VOID_TAGS:
             self._depths_of_tag[tag].append(len(self._open))
-            self._open.append(self._new_element(tag, {name: value or "" for name, value in attrs}))
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+            self._open.append(self._new_element(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         depths = self._depths_of_tag[tag]
         if depths and (tag in BLOCK_TAGS or tag in HIDDEN_TAGS or depths[-1] > self._open[-1].block_depth):
             self._close(depths[-1])
         elif tag == "p":
-            self.end_block()
+            self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
-            self._pieces.append((data, self._open[-1]))
+    def _add_text(self, written: str) -> None:
+        if written and not self._open[-1].hidden:
+            self._pieces.append((unescape(written), self._open[-1]))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Turn the text gathered since the last block into a block, unless it is blank."""
         pieces, self._pieces = self._pieces, []
         text = " ".join("".join(data for data, _ in pieces).split())
@@ -115,7 +140,7 @@ class _BlockReader(HTMLParser):
 
     def _close(self, depth: int) -> None:
         if depth <= self._open[-1].block_depth and not self._open[depth].hidden:
-            self.end_block()
+            self._end_block()
         while len(self._open) > depth:
             self._depths_of_tag[self._open.pop().tag].pop()
         self._shared_depth = min(self._shared_depth, depth - 1)
@@ -154,9 +179,7 @@ def read_blocks(html: str) -> list[Block]:
     Markup may be broken or cut off. Scripts, styles, controls and hidden elements give no text.
     """
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html))
-    reader.close()
-    reader.end_block()
+    reader.read(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     marked = list(zip(reader.blocks, reader.furniture_of_block, strict=True))
     sizes = Counter()
     for block, furniture in marked:

@@ -15,12 +15,13 @@ NAMES = {
         "the GNU General Public License",
         "the GNU General Public License, version 2",
         "the GNU GPL",
+        "GPL-2.0",
         "GPL-3.0-or-later",
         "GPLv2",
         "GPLv3",
     ),
     "LGPL": ("the GNU Lesser General Public License", "the GNU Library General Public License", "LGPL-2.1", "LGPLv3"),
-    "AGPL": ("the GNU Affero General Public License", "the Affero GPL, version 3", "AGPL-3.0-only", "AGPLv3"),
+    "AGPL": ("the GNU Affero General Public License", "the Affero GPL, version 3", "AGPL-3.0", "AGPLv3"),
     "CC-BY": ("CC BY 4.0", "CC-BY-3.0", "a Creative Commons Attribution 4.0 International License", "CC BY"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC-BY-SA-3.0", "a Creative Commons Attribution-ShareAlike License", "CC BY-SA"),
     "CC-BY-ND": ("CC BY-ND 4.0", "CC-BY-ND-3.0", "a Creative Commons Attribution-NoDerivatives License", "CC BY-ND"),
@@ -97,6 +98,7 @@ _STATEMENTS = (
     "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     'Licensed under {} (the "License"); you may not use this file except in compliance with the License.',
 )
+_CREDIT = "Image: Example Archive ({})"
 _HOLDERS = ("Copyright (c) 2021 The Authors.", "© 2009 Example Press. All rights reserved.")
 # Ordinary sentences, most of which share words with licence statements.
 _PROSE = (
@@ -131,6 +133,7 @@ def labelled_paragraphs(seed: int = 0) -> Iterator[tuple[str, str]]:
     chance = random.Random(seed)
     for family in TEMPLATES:
         statements = [statement.format(name) for statement in _STATEMENTS for name in NAMES.get(family, ())]
+        statements += [_CREDIT.format(name) for name in NAMES.get(family, ()) if name.startswith("CC")] * 3
         statements += PASSAGES.get(family, ()) * 6
         for number in range(_EXAMPLES_PER_FAMILY * (3 if family == UNKNOWN else 1)):
             holder = chance.sample(_HOLDERS, chance.choice((0, 0, 1)))

@@ -51,13 +51,14 @@ def _using(value: Column, function: Callable[[Column], Column]) -> Column:
 
 
 def _grams(paragraph: Column) -> Column:
-    """The lower-cased words of a paragraph, followed by its pairs of neighbouring words."""
+    """A paragraph's lower-cased words, then its pairs of neighbouring words. Years and versions are no words."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two))
         return F.concat(words, pairs)
 
-    return _using(F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
+    spelt_alike = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    return _using(F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}+[0-9]*"), 0), with_pairs)
 
 
 def _informative(grams: Column) -> Column:
