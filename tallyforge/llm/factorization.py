@@ -12,6 +12,8 @@ from tallyforge.llm.texts import offsets_of, spans_to_indices
 
 FACTORS = 4
 STEPS = 600
+# The weights get a head start, so that pairs explain only what single terms cannot.
+ADDITIVE_STEPS = 200
 BATCH_ROWS = 256
 LEARNING_RATE = 0.3
 # The penalties are divided by the root of the number of rows, as the noise in a gradient is.
@@ -83,13 +85,14 @@ def fit_machine(
     for step in range(STEPS if count else 0):
         batch = random.choice(count, min(count, BATCH_ROWS), replace=False)
         bias_pull, weight_pulls, factor_pulls = machine.gradients(rows.take(batch), labels[batch])
-        weight_history += weight_pulls**2
-        factor_history += (factor_pulls**2).sum(axis=0)
-        # Factors at zero have no gradient, so their penalty sets in only as they find their direction.
-        weight_penalty, factor_penalty = np.array([WEIGHT_PENALTY, FACTOR_PENALTY * step / STEPS]) / np.sqrt(count)
         machine.bias -= bias_pull
-        machine.weights = _descend(machine.weights[None], weight_pulls, weight_history, weight_penalty)[0]
-        machine.factors = _descend(machine.factors, factor_pulls, factor_history, factor_penalty)
+        weight_history += weight_pulls**2
+        machine.weights = _descend(machine.weights[None], weight_pulls, weight_history, WEIGHT_PENALTY / count**0.5)[0]
+        if step >= ADDITIVE_STEPS:
+            # Factors at zero have no gradient, so their penalty sets in only as they find their direction.
+            penalty = FACTOR_PENALTY / count**0.5 * (step - ADDITIVE_STEPS) / (STEPS - ADDITIVE_STEPS)
+            factor_history += (factor_pulls**2).sum(axis=0)
+            machine.factors = _descend(machine.factors, factor_pulls, factor_history, penalty)
     return machine
 
 
