@@ -47,14 +47,15 @@ def lookup(
     spread_by: str,
     how: str = "left",
     conditions: Sequence[Column] = (),
+    most_bytes: int | None = None,
 ) -> DataFrame:
     """Join facts, among which any key may be hot, to a dimension of any size with few rows per key.
 
     The dimension is broadcast if it measures at most `BROADCAST_BYTES`; otherwise the hot keys are salted by
     the facts' `spread_by` column. It is read twice, so it should be stored or materialized. A match must also
-    satisfy the `conditions`.
+    satisfy the `conditions`. A loop that has measured a bound for all its passes may give it as `most_bytes`.
     """
-    if measured_bytes(dimension) <= BROADCAST_BYTES:
+    if (measured_bytes(dimension) if most_bytes is None else most_bytes) <= BROADCAST_BYTES:
         return _join(facts, F.broadcast(dimension), [key], how, conditions)
     return salted_join(facts, dimension, key, spread_by, how, conditions)
 

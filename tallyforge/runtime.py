@@ -49,6 +49,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """`materialize` for the state of a loop, which also forgets the frame's estimated size.
+
+    A checkpoint inherits that estimate and every join multiplies it, so its number of digits grows geometrically
+    with the passes, until planning takes longer than the work.
+    """
+    spark, stored = frame.sparkSession, materialize(frame)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan that would leave most cores idle out over all of them, ahead of costly work per row.
 
