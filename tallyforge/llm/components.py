@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, materialize_step
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +40,7 @@ def component_roots(links: DataFrame) -> DataFrame:
             F.least(one, other).alias("low"),
             ((one != high) | (other != low)).alias("changed"),
         )
-        merged = materialize(moved.groupBy("high", "low").agg(F.max("changed").alias("changed")))
+        merged = materialize_step(moved.groupBy("high", "low").agg(F.max("changed").alias("changed")))
         if not merged.agg(F.max("changed")).first()[0]:
             return parents.toDF("node", "root")
         links = merged.where(high != low).select("high", "low")
