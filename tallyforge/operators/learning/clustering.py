@@ -1,89 +1,72 @@
 """K-means for a range of k, the rules that choose k, and measures of how well clusters separate."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import ratio
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.learning.cells import grid_cells
-from tallyforge.operators.learning.features import unchanged, vectorize
+from tallyforge.operators.learning.features import sql_double, unchanged, vectorize
 from tallyforge.operators.learning.training import SEED, fixed_layout
 from tallyforge.runtime import concurrently, materialize
 
-RESTARTS = 3
+STARTS = 3
 MOST_ITERATIONS = 100
-SETTLED_MOVE = 0.005
+SETTLED_MOVE = 0.01
 
 _SAME_PLACE = 1e-12
 
 Centres = list[list[float]]
 
 
-class Clustering(NamedTuple):
-    """A fitted model, and the weighted sum of squared distances from the grid cells to their centres."""
+def store_points(frame: DataFrame, key: str, coordinates: Sequence[str]) -> DataFrame:
+    """Store the key, the coordinates and their vector once, laid out so that a seed always gives the same fit."""
+    return fixed_layout(vectorize(frame, unchanged(coordinates), key, *coordinates), key, least_rows=50_000)
 
-    model: KMeansModel
-    cost: float
 
-    @property
-    def centres(self) -> Centres:
-        """The coordinates of each cluster's centre."""
-        return [centre.tolist() for centre in self.model.clusterCenters()]
+def kmeans_sweep(points: DataFrame, ks: Sequence[int], starts: int = STARTS) -> dict[int, KMeansModel]:
+    """For each k the cheapest of several fits to all of the `store_points`, which must not be empty.
 
+    All fits run side by side. Fewer than k different points give fewer centres.
+    """
 
-def _training_cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    return fixed_layout(vectorize(grid_cells(points, coordinates), unchanged(coordinates), "cell", "weight"), "cell")
-
-
-def _fit(cells: DataFrame, k: int, seed: int) -> Clustering:
-    model = KMeans(k=k, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE, weightCol="weight").fit(cells)
-    return Clustering(model, model.summary.trainingCost)
-
+    def fit(k: int, seed: int) -> tuple[int, float, KMeansModel]:
+        model = KMeans(k=k, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE).fit(points)
+        return k, model.summary.trainingCost, model
 
-def _best_restart(cells: DataFrame, k: int, *earlier: Clustering) -> Clustering:
-    starts = [partial(_fit, cells, k, SEED + restart) for restart in range(1, RESTARTS + 1)]
-    fits = [*earlier, *concurrently(cells.sparkSession, starts)]
+    fits = concurrently(points.sparkSession, [partial(fit, k, SEED + start) for k in ks for start in range(starts)])
+    lowest = {k: min(cost for own, cost, _ in fits if own == k) for k in ks}
     # Of fits whose costs differ only by the order of summation, the first is taken.
-    lowest = min(fit.cost for fit in fits)
-    return next(fit for fit in fits if math.isclose(fit.cost, lowest))
+    return {k: next(model for own, cost, model in fits if own == k and math.isclose(cost, lowest[k])) for k in ks}
 
 
-def kmeans(points: DataFrame, coordinates: Sequence[str], k: int) -> Clustering:
-    """The best of several k-means fits to standardised points, which are read once; some of them must differ."""
-    return _best_restart(_training_cells(points, coordinates), k)
+def kmeans(points: DataFrame, k: int) -> KMeansModel:
+    """`kmeans_sweep` for a single k."""
+    return kmeans_sweep(points, [k], 2 * STARTS)[k]
 
 
-def kmeans_sweep(points: DataFrame, coordinates: Sequence[str], ks: Sequence[int]) -> dict[int, Clustering]:
-    """Fit every k side by side. A fit that costs more than the one before got stuck, and is restarted."""
-    cells = _training_cells(points, coordinates)
-    fits = dict(zip(ks, concurrently(cells.sparkSession, [partial(_fit, cells, k, SEED) for k in ks])))
-    for smaller, k in pairwise(ks):
-        if fits[k].cost > fits[smaller].cost:
-            fits[k] = _best_restart(cells, k, fits[k])
-    return fits
+def centres_of(model: KMeansModel) -> Centres:
+    """The coordinates of each cluster's centre."""
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def nearest_centres(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
-    """One row per point and `k`: the nearest `cluster` from 0, and the squared distance to it as `cost`."""
+    """One row per point and `k`: the nearest `cluster` from 0, ties to the lowest, and its squared distance `cost`."""
+    squares = " + ".join(f"(`{name}` - c[{axis}]) * (`{name}` - c[{axis}])" for axis, name in enumerate(coordinates))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = np.column_stack([batch[name] for name in coordinates])
-            for k, own in centres.items():
-                costs = ((places[:, None] - np.array(own)) ** 2).sum(axis=2)
-                found = [np.full(len(batch), k, np.int32), costs.argmin(axis=1).astype(np.int32), costs.min(axis=1)]
-                yield pa.record_batch([*batch.columns, *found], [*batch.schema.names, "k", "cluster", "cost"])
+    def costs_to(own: Centres) -> Column:
+        places = ", ".join(f"ARRAY({', '.join(map(sql_double, centre))})" for centre in own)
+        return F.expr(f"TRANSFORM(ARRAY({places}), c -> {squares})")
 
-    return points.mapInArrow(assign, f"{points.schema.toDDL()}, k int, cluster int, cost double")
+    clusterings = [F.struct(F.lit(k).alias("k"), costs_to(own).alias("costs")) for k, own in centres.items()]
+    cost = F.array_min("costs")
+    return points.select("*", F.inline(F.array(*clusterings))).select(
+        *points.columns, "k", (F.array_position("costs", cost) - 1).cast("int").alias("cluster"), cost.alias("cost")
+    )
 
 
 def clustering_costs(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> dict[int, float]:
@@ -106,12 +89,13 @@ def elbow_by_drop_ratio(costs: Mapping[int, float]) -> int:
 
 
 def cluster_separation(
-    members: DataFrame, cluster: str, coordinates: Sequence[str], by: Sequence[str] = ()
+    members: DataFrame, cluster: str, coordinates: Sequence[str], by: Sequence[str] = (), squared: bool = True
 ) -> DataFrame:
     """Per cluster: its `rows`, `spread`, `worst_ratio` and `silhouette`, and the `davies_bouldin` index.
 
     `by` tells several clusterings apart. The silhouette uses squared distances: a point's mean squared
     distance to a cluster is that to the centroid plus the cluster's scatter, so no two points are compared.
+    Unless `squared`, the roots of those means are compared, which comes close to the Euclidean silhouette.
     """
     clustering = Window.partitionBy(*by)
 
@@ -141,7 +125,7 @@ def cluster_separation(
         ratio((to_own + F.col("scatter")) * rows, rows - 1).alias("inside"),
         F.array_min(to_rivals).alias("outside"),
     )
-    inside, outside = F.col("inside"), F.col("outside")
+    inside, outside = (F.col(name) if squared else F.sqrt(name) for name in ("inside", "outside"))
     silhouette = F.when(outside.isNotNull(), ratio(outside - inside, F.greatest(inside, outside), 0))
     measured = distances.groupBy(*by, cluster).agg(
         F.avg("radius").alias("spread"), F.avg(silhouette).alias("silhouette")

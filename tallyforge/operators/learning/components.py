@@ -1,13 +1,16 @@
 """Principal components of standardised numbers and category indicators.
 
-The indicators are kept as one sparse vector, so the work per row does not grow with the number of levels.
+The indicators stay sparse and the correlation matrix is never formed. Spark multiplies it with a few directions per
+pass, so the work per row does not grow with the number of levels, and memory grows only in proportion to it.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,13 @@ from tallyforge.operators.learning.features import (
     vectorize,
     with_sparse_indicators,
 )
-from tallyforge.runtime import small_frame
+from tallyforge.operators.learning.training import SEED
+from tallyforge.runtime import materialize, small_frame
 
 _TIE_DECIMALS = 9
+_DIRECTIONS_PER_PASS = 32
+_MOST_PASSES = 50
+_SETTLED_RESIDUAL = 1e-11
 
 
 class Components(NamedTuple):
@@ -51,22 +58,26 @@ def principal_components(
 ) -> Components:
     """The first `count` components of the variables' correlation matrix; constant variables are dropped.
 
-    Spark sums the matrix, whose size depends on the number of variables alone. Each component is signed to
-    rise with the variable `rising_with`, or else with its own strongest variable.
+    Each component is signed to rise with the variable `rising_with`, or else with its own strongest variable.
     """
     flagged = with_sparse_indicators(frame, levels)
     assembler = VectorAssembler(inputCols=["features", "indicators"], outputCol="variables")
-    vectors = assembler.transform(vectorize(flagged, numbers, "indicators"))
+    vectors = materialize(vectorize(flagged, numbers, "indicators"))
     scores = {f"pc{number}": F.lit(0.0) for number in range(1, count + 1)}
-    means, sds = _means_and_deviations(vectors)
+    means, sds = _means_and_deviations(assembler.transform(vectors))
     if not sds.any():
         return Components([], np.empty((0, 0)), np.empty(0), frame.withColumns(scores))
 
     varying, names = np.flatnonzero(sds), [*numbers, *indicator_names(levels)]
     kept = [names[position] for position in varying]
-    correlations = Correlation.corr(vectors, "variables").first()[0].toArray()[np.ix_(varying, varying)]
-    eigenvalues, eigenvectors = np.linalg.eigh(correlations)
-    eigenvalues, axes = eigenvalues[::-1][:count].clip(min=0), eigenvectors[:, ::-1][:, :count].copy()
+    rows = vectors.count()
+
+    def correlated(directions: np.ndarray) -> np.ndarray:
+        weights = np.zeros((len(sds), directions.shape[1]))
+        weights[varying] = directions / sds[varying, None]
+        return _scatter_times(vectors, weights, means)[varying] / (rows * sds[varying, None])
+
+    eigenvalues, axes = _leading_eigenvectors(correlated, len(varying), count)
     for name, axis in zip(scores, axes.T):
         anchor = kept.index(rising_with) if rising_with in kept else np.abs(axis).round(_TIE_DECIMALS).argmax()
         axis *= -1 if axis[anchor] < 0 else 1
@@ -77,6 +88,47 @@ def principal_components(
     return Components(kept, axes * np.sqrt(eigenvalues), eigenvalues / len(kept), scored)
 
 
+def _scatter_times(vectors: DataFrame, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """In one pass, the variables' matrix of centred sums of products, times the columns of `weights`."""
+    centre = means @ weights
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(weights)
+        for batch in batches:
+            numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
+            width, owners = numbers.shape[1], batch["levels"].value_parent_indices().to_numpy()
+            levels = batch["levels"].flatten().to_numpy() + width
+            scores = numbers @ weights[:width] - centre
+            np.add.at(scores, owners, weights[levels])
+            sums[:width] += numbers.T @ scores
+            np.add.at(sums, levels, scores[owners])
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "amount"])
+
+    inputs = vectors.select(
+        F.unwrap_udt("features")["values"].alias("numbers"), F.unwrap_udt("indicators")["indices"].alias("levels")
+    )
+    summed = inputs.mapInArrow(partial_sums, "cell bigint, amount double").groupBy("cell").sum("amount").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), weights.size).reshape(weights.shape)
+
+
+def _leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues and their vectors, from a subspace that grows by its own residuals in each pass."""
+    basis = images = np.empty((size, 0))
+    residuals = np.random.default_rng(SEED).normal(size=(size, max(count, _DIRECTIONS_PER_PASS)))
+    for _ in range(_MOST_PASSES):
+        added = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, added]), np.hstack([images, multiply(added)])
+        values, turns = np.linalg.eigh(basis.T @ images)
+        values, turns = values[::-1][: residuals.shape[1]], turns[:, ::-1][:, : residuals.shape[1]]
+        residuals = images @ turns - basis @ turns * values
+        if basis.shape[1] == size or np.abs(residuals[:, :count]).max() < _SETTLED_RESIDUAL:
+            break
+    return values[:count].clip(min=0), basis @ turns[:, :count]
+
+
 def _means_and_deviations(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Each variable's mean and population deviation, which is exactly 0 for a constant. No rows give none."""
     summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("variables"))

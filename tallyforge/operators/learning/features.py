@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyforge.errors import DataError
 from tallyforge.functions import ColumnLike
 from tallyforge.functions.arithmetic import present
 
-MOST_CATEGORIES = 4096
 MEDIAN_ACCURACY = 10_000
 
 # The name of each model input, and the SQL expression that gives it as a double.
@@ -59,14 +57,9 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, f
 
 
 def category_levels(frame: DataFrame, columns: Sequence[str], drop_first: bool = False) -> Levels:
-    """The distinct non-null values of each column as text, in order, with or without the smallest.
-
-    Each becomes a model input, so a column of identifiers is refused rather than cut short.
-    """
+    """The distinct non-null values of each column as text, in order, with or without the smallest."""
     texts = frame.select(*(frame[name].cast("string") for name in columns))
-    levels = texts.unpivot([], None, "name", "level").dropna().distinct().limit(MOST_CATEGORIES + 1).collect()
-    if len(levels) > MOST_CATEGORIES:
-        raise DataError(f"{', '.join(columns)} have over {MOST_CATEGORIES} values, too many to be categories")
+    levels = texts.unpivot([], None, "name", "level").dropna().distinct().collect()
     order = {name: int if isinstance(frame.schema[name].dataType, IntegralType) else str for name in columns}
     found = {name: [level for of, level in levels if of == name] for name in columns}
     return {name: sorted(found[name], key=order[name])[drop_first:] for name in columns}

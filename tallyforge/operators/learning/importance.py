@@ -41,12 +41,9 @@ def eliminate_features(rows: DataFrame, names: Sequence[str], estimator: Estimat
         weights = np.zeros(len(remaining))
         if has_rows:
             weights = estimator.fit(keep_inputs(rows, names, remaining)).featureImportances.toArray().round(9)
-        # Dropping an input that no tree uses leaves the model as it is, so those go without a refit each.
-        drops = min(max(np.sum(weights == 0), 1), len(remaining) - keep)
-        weakest_first = sorted(range(len(remaining)), key=lambda position: (weights[position], -position))
-        for name in [remaining[position] for position in weakest_first[:drops]]:
-            ranking[name] = len(remaining) - keep + 1
-            remaining.remove(name)
+        weakest = min(reversed(range(len(remaining))), key=weights.__getitem__)
+        ranking[remaining[weakest]] = len(remaining) - keep + 1
+        del remaining[weakest]
     return ranking
 
 

@@ -7,8 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.learning.cells import grid_cells
-
 _MOST_STEPS = 30
 _LEAST_GAIN = 0.002
 _RINGS_PER_DOUBLING = 64
@@ -32,10 +30,10 @@ class Ellipsoid(NamedTuple):
         return distance
 
 
-def _moments(coordinates: Sequence[str], weight: Column) -> Column:
-    """Aggregate: the weighted sums of all products of two terms, the terms being 1 and the coordinates."""
+def _moments(coordinates: Sequence[str]) -> Column:
+    """Aggregate: the sums of all products of two terms, the terms being 1 and the coordinates."""
     terms = [F.lit(1.0), *map(F.col, coordinates)]
-    return F.array(*(F.array(*(F.coalesce(F.sum(weight * a * b), F.lit(0.0)) for b in terms)) for a in terms))
+    return F.array(*(F.array(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for b in terms)) for a in terms))
 
 
 def _ellipsoid(coordinates: Sequence[str], moments: np.ndarray) -> Ellipsoid:
@@ -43,24 +41,24 @@ def _ellipsoid(coordinates: Sequence[str], moments: np.ndarray) -> Ellipsoid:
     return Ellipsoid(coordinates, means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
 
 
-def ordinary_ellipsoid(points: DataFrame, coordinates: Sequence[str], weight: str | None = None) -> Ellipsoid:
+def ordinary_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid:
     """The mean and population covariance of standardised points."""
-    moments = points.agg(_moments(coordinates, F.col(weight) if weight else F.lit(1))).first()[0]
+    moments = points.agg(_moments(coordinates)).first()[0]
     return _ellipsoid(coordinates, np.array(moments))
 
 
-def _nearest_half(cells: DataFrame, estimate: Ellipsoid) -> tuple[Ellipsoid, float]:
+def _nearest_half(points: DataFrame, estimate: Ellipsoid) -> tuple[Ellipsoid, float]:
     """The ellipsoid of the half of the points that lies nearest under `estimate`, and that half's reach.
 
     Moments are summed per thin ring of distance, so one pass finds both the half and its shape. The rings
     widen geometrically, which bounds their number.
     """
     ring = F.ceil(F.log2(1 + estimate.squared_distance()) * _RINGS_PER_DOUBLING)
-    rings = sorted(cells.groupBy(ring).agg(_moments(estimate.coordinates, F.col("weight"))).collect())
+    rings = sorted(points.groupBy(ring).agg(_moments(estimate.coordinates)).collect())
     numbers, moments = map(np.array, zip(*rings))
-    points = moments[:, 0, 0]
+    sizes = moments[:, 0, 0]
     # The ring that holds the median counts in part. Halves of unequal size would not be comparable.
-    shares = np.clip((points.sum() / 2 - points.cumsum() + points) / points, 0, 1)
+    shares = np.clip((sizes.sum() / 2 - sizes.cumsum() + sizes) / sizes, 0, 1)
     reach = 2 ** (numbers[shares > 0][-1] / _RINGS_PER_DOUBLING) - 1
     return _ellipsoid(estimate.coordinates, np.tensordot(shares, moments, 1)), reach
 
@@ -70,18 +68,17 @@ def robust_ellipsoid(points: DataFrame, coordinates: Sequence[str]) -> Ellipsoid
 
     Each step refits to the half of the standardised points that lies nearest, which can only shrink the
     determinant. The result is scaled so that its distances have the median of chi-squared, like those of
-    normal data.
+    normal data. Every step reads all `points`, which should be materialized.
     """
-    cells, dimensions = grid_cells(points, coordinates), len(coordinates)
-    estimate, volume = ordinary_ellipsoid(cells, coordinates, "weight"), np.inf
+    estimate, volume, dimensions = ordinary_ellipsoid(points, coordinates), np.inf, len(coordinates)
     if not estimate.covariance.any():
         return estimate
-    core, median = _nearest_half(cells, estimate)
+    core, median = _nearest_half(points, estimate)
     for _ in range(_MOST_STEPS):
         is_flat = np.linalg.matrix_rank(core.covariance, tol=1e-12) < dimensions
         if is_flat or np.linalg.det(core.covariance) > volume * (1 - _LEAST_GAIN):
             break
         estimate, volume = core, np.linalg.det(core.covariance)
-        core, median = _nearest_half(cells, estimate)
+        core, median = _nearest_half(points, estimate)
     chi_squared_median = dimensions * (1 - 2 / (9 * dimensions)) ** 3
     return estimate._replace(covariance=estimate.covariance * (median / chi_squared_median or 1))

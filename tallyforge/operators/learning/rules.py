@@ -26,4 +26,6 @@ def leaf_bounds(tree: DecisionTreeClassificationModel) -> list[list[Bound]]:
         else:
             # A deeper test on the same side of the same input is always the tighter one.
             leaves.append(list({(bound.position, bound.above): bound for bound in path.values()}.values()))
+    if 2 * len(leaves) != tree.numNodes + 1:
+        raise RuntimeError(f"read {len(leaves)} leaves of a tree of {tree.numNodes} nodes; has its text form changed?")
     return leaves

@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import ratio, weighted_mean
 from tallyforge.functions.grading import clustering_grade
-from tallyforge.operators.learning.clustering import Centres, cluster_separation, elbow_by_drop_ratio, nearest_centres
+from tallyforge.operators.learning.clustering import (
+    Centres,
+    centres_of,
+    cluster_separation,
+    clustering_costs,
+    elbow_by_drop_ratio,
+    kmeans_sweep,
+    nearest_centres,
+    store_points,
+)
 from tallyforge.operators.learning.components import principal_components
 from tallyforge.operators.learning.features import category_levels, column_moments, standardised
-from tallyforge.operators.learning.restarts import restarted_kmeans
 from tallyforge.operators.shaping import melt_numbers
 from tallyforge.runtime import concurrently, materialize, small_frame
 
 TRIED_KS = range(1, 11)
+# The choice of k rests on small differences in cost, so a fit that got stuck must not decide it.
+STARTS = 8
 STRONGEST_FEATURES = 3
 
 _PLANE = ("pc1", "pc2")
@@ -48,10 +58,12 @@ def segment(frame: DataFrame, key: str, numbers: Sequence[str], categories: Sequ
     components = principal_components(frame, standardised(moments), levels, len(_PLANE))
     points = materialize(components.scored.select(key, *_PLANE, *numbers))
 
+    # A single cluster has its centre at the components' mean, and so has any number of them if nothing varies.
+    centres = {k: [[0.0, 0.0]] for k in TRIED_KS}
     if components.variables:
-        centres, costs = restarted_kmeans(points, _PLANE, TRIED_KS)
-    else:
-        centres, costs = {k: [[0.0, 0.0]] for k in TRIED_KS}, dict.fromkeys(TRIED_KS, 0.0)
+        models = kmeans_sweep(store_points(points, key, _PLANE), TRIED_KS[1:], STARTS)
+        centres |= {k: sorted(centres_of(model)) for k, model in models.items()}
+    costs = clustering_costs(points, _PLANE, centres)
     chosen = elbow_by_drop_ratio(costs)
     members = nearest_centres(points, _PLANE, {chosen: centres[chosen]})
     curve = small_frame(spark, costs.items(), "k int, cost double").join(_grades(points, centres), "k", "left")
@@ -67,7 +79,7 @@ def _grades(points: DataFrame, centres: dict[int, Centres]) -> DataFrame:
     every_k = nearest_centres(points.select(*_PLANE), _PLANE, centres)
     silhouette, davies_bouldin = weighted_mean("silhouette", "rows"), F.max("davies_bouldin")
     return (
-        cluster_separation(every_k, "cluster", _PLANE, by=["k"])
+        cluster_separation(every_k, "cluster", _PLANE, by=["k"], squared=False)
         .groupBy("k")
         .agg(
             silhouette.alias("silhouette"),

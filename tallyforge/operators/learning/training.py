@@ -59,6 +59,12 @@ def fixed_layout(frame: DataFrame, key: str, least_rows: int = 20_000) -> DataFr
     return materialize(frame.repartition(min(partitions, _MOST_PARTITIONS), key).sortWithinPartitions(key))
 
 
+def equal_row_cells(rows: DataFrame) -> DataFrame:
+    """Merge the rows that are equal in all columns into one `cell`, with their number as its `weight`."""
+    cells = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    return materialize(cells.withColumn("cell", F.struct(*rows.columns)))
+
+
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
     """Add or rescale `weight` so that the 0 and 1 classes of `label` count equally, without copying any row."""
     weight = F.col("weight") if "weight" in rows.columns else F.lit(1)

@@ -1,4 +1,4 @@
-"""Text classifiers. Each is one saveable model that includes its vocabulary."""
+"""Text classifiers. Each is one saveable model that includes its way from terms to inputs."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -7,21 +7,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, IndexToString, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import recode
-from tallyforge.operators.learning.ensembles import ForestClassifier
 from tallyforge.operators.learning.features import count_vector_stage
 from tallyforge.operators.learning.training import SEED, best_candidate, fit_classifier, fixed_layout, fold_of
 from tallyforge.operators.text.terms import frequent_terms, ngram_stage
 from tallyforge.runtime import materialize
 
 FOLDS = 10
+# Hashing bounds the width of a model without dropping any term. Trees hold every input of every row, so get fewer.
+HASHED_INPUTS, HASHED_TREE_INPUTS = 2**16, 2**8
+# So many terms get an input of their own in a forest, where no other term can blur them.
+OWN_TREE_INPUTS = 2**8
 
 
 class TunedClassifier(NamedTuple):
@@ -43,24 +46,30 @@ def _class_namer(classes: list[str]) -> Transformer:
     return IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
 
 
+def _hashing_stage(width: int = HASHED_INPUTS, output: str = "features") -> Transformer:
+    return HashingTF(numFeatures=width, inputCol="terms", outputCol=output)
+
+
 def _always(answer: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__"), _class_namer([answer])])
 
 
 def train_naive_bayes(
-    labelled: DataFrame, key: str, text: str, vocabulary_size: int, smoothings: Sequence[float], fallback: str
+    labelled: DataFrame, key: str, text: str, vocabulary_size: int | None, smoothings: Sequence[float], fallback: str
 ) -> TunedClassifier:
     """Learn the few classes of the text column `label` by multinomial naive Bayes on tokens and pairs.
 
-    Of several smoothings the one with the best ten-fold accuracy is used. Without labelled rows the model
-    answers `fallback`.
+    The model reads the `vocabulary_size` most frequent terms, or every term if that is None. Of several smoothings
+    the one with the best ten-fold accuracy is used. Without labelled rows the model answers `fallback`.
     """
     classes, accuracies = _classes(labelled), dict.fromkeys(smoothings, math.nan)
     if not classes:
         return TunedClassifier(_always(fallback), accuracies)
     splitter = ngram_stage(text)
     documents = splitter.transform(labelled.select(key, text, "label"))
-    counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size))
+    counter = _hashing_stage()
+    if vocabulary_size is not None:
+        counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size))
     vectors = counter.transform(documents).select(fold_of(key, FOLDS), _class_index(classes), "features")
     if len(smoothings) > 1:
         vectors = materialize(vectors)
@@ -94,28 +103,48 @@ def _cross_validate_smoothing(vectors: DataFrame, classes: int, smoothings: Sequ
     return dict(scored.groupBy("smoothing").agg(F.sum("right") / F.sum("rows")).collect())
 
 
-def train_polarity_model(labelled: DataFrame, text: str, vocabulary_size: int) -> PipelineModel:
-    """Learn the 0/1 column `label` by logistic regression on tokens and pairs, for usable probabilities."""
+def train_polarity_model(labelled: DataFrame, text: str) -> PipelineModel:
+    """Learn the 0/1 column `label` by logistic regression on all tokens and pairs, for usable probabilities."""
     splitter = ngram_stage(text)
     documents = splitter.transform(labelled.select(text, "label"))
-    vocabulary = frequent_terms(documents, "terms", vocabulary_size)
-    counter = count_vector_stage(vocabulary)
-    learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=30)
+    counter = _hashing_stage()
+    learner = LogisticRegression(family="binomial", regParam=0.005, standardization=False, maxIter=50)
     vectors = materialize(counter.transform(documents).select("label", "features"))
-    return PipelineModel([splitter, counter, fit_classifier(learner, vectors, len(vocabulary) or 1)])
+    return PipelineModel([splitter, counter, fit_classifier(learner, vectors, HASHED_INPUTS)])
 
 
-def train_word_forest(labelled: DataFrame, key: str, vocabulary_size: int, trees: int, fallback: str) -> PipelineModel:
+def _most_telling_terms(documents: DataFrame, count: int) -> list[str]:
+    """The terms whose documents depart most from the overall mix of classes, by the chi-squared statistic."""
+    sizes = dict(documents.groupBy("label").count().collect())
+    share, seen = recode("label", {name: size / sum(sizes.values()) for name, size in sizes.items()}), F.col("count")
+    uses = documents.withColumn("term", F.explode(F.array_distinct("terms"))).groupBy("term", "label").count()
+    rated = uses.groupBy("term").agg(F.round(F.sum(seen / share * seen) / F.sum(seen) - F.sum(seen), 6).alias("score"))
+    return sorted(row.term for row in rated.orderBy(F.desc("score"), "term").limit(count).collect())
+
+
+def train_word_forest(labelled: DataFrame, key: str, trees: int, fallback: str) -> PipelineModel:
     """Learn the few classes of `label` by a random forest on tf-idf weights of the array column `terms`.
 
-    The model adds `predicted`. Without labelled rows it answers `fallback`.
+    Every term reaches the forest through a hashed input. The model adds `predicted`. Without labelled rows it
+    answers `fallback`.
     """
     documents = fixed_layout(labelled.select(key, "terms", "label"), key, least_rows=5_000)
     classes = _classes(documents)
     if not classes:
         return _always(fallback)
-    counter = count_vector_stage(frequent_terms(documents, "terms", vocabulary_size), output="counts")
+    own = count_vector_stage(_most_telling_terms(documents, OWN_TREE_INPUTS), output="own")
+    both = VectorAssembler(inputCols=["own", "hashed"], outputCol="counts")
+    counter = PipelineModel([own, _hashing_stage(HASHED_TREE_INPUTS, "hashed"), both])
     counts = counter.transform(documents).select(_class_index(classes), "counts")
     weigher = IDF(inputCol="counts", outputCol="features").fit(counts)
-    forest = ForestClassifier(numTrees=trees, maxDepth=12, minWeightFractionPerNode=0.002, maxBins=8, seed=SEED)
+    # Few words matter, so each split must be offered many for a tree to come across them.
+    forest = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=12,
+        featureSubsetStrategy="0.125",
+        minWeightFractionPerNode=0.002,
+        maxBins=4,
+        maxMemoryInMB=32,
+        seed=SEED,
+    )
     return PipelineModel([counter, weigher, forest.fit(weigher.transform(counts)), _class_namer(classes)])

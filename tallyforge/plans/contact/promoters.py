@@ -3,14 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import first_match, flag, ratio
 from tallyforge.operators.joins import join_null_safe
-from tallyforge.operators.learning.cells import coarse_limit, coarsen, equal_row_cells
-from tallyforge.operators.learning.ensembles import ForestClassifier
 from tallyforge.operators.learning.features import Features, category_levels, indicators, unchanged, vectorize
 from tallyforge.operators.learning.importance import importance_table
 from tallyforge.operators.learning.rules import Bound, leaf_bounds
@@ -19,6 +17,7 @@ from tallyforge.operators.learning.training import (
     auc_score,
     best_candidate,
     cross_validate,
+    equal_row_cells,
     fixed_layout,
     fold_of,
     is_test_row,
@@ -77,11 +76,6 @@ def promoter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(ranges, habits, ["channel"]).withColumns(verdicts)
 
 
-def _coarse_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trees split on a few dozen values per input anyway, so rounding to as many loses little."""
-    return _rated_cases(spark, data_dir).withColumns({name: coarsen(name) for name in HANDLING})
-
-
 def _has_enough_cases(cells: DataFrame) -> bool:
     return (cells.agg(F.sum("weight")).first()[0] or 0) >= FEWEST_CASES
 
@@ -106,12 +100,12 @@ def promoter_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     The inputs per split are tuned by five-fold AUC. `promoter_forest_metrics` gets the held-out metrics and
     `promoter_forest_importance` the weight of each input. Too few training cases give no rows.
     """
-    warehouse, cases, features = Warehouse(spark, warehouse_dir), _coarse_cases(spark, data_dir), unchanged(HANDLING)
+    warehouse, cases, features = Warehouse(spark, warehouse_dir), _rated_cases(spark, data_dir), unchanged(HANDLING)
     cells = equal_row_cells(cases.where(~is_test_row(CASE_ID)).select(fold_of(CASE_ID), "label", *HANDLING))
     if not _has_enough_cases(cells):
         return small_frame(spark, [], _PREDICTIONS)
     forests = {
-        inputs: ForestClassifier(numTrees=50, maxDepth=4, featureSubsetStrategy=str(inputs), **_TREE_SETTINGS)
+        inputs: RandomForestClassifier(numTrees=50, maxDepth=4, featureSubsetStrategy=str(inputs), **_TREE_SETTINGS)
         for inputs in range(1, len(HANDLING) + 1)
     }
     model = _fit_best(forests, cells, features)
@@ -140,7 +134,7 @@ def promoter_rules(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     They are the leaves of a decision tree whose depth is tuned by five-fold AUC, so every case satisfies
     exactly one. `promoter_rules_importance` gets the weight of each input. Too few cases give no rows.
     """
-    cells = equal_row_cells(_coarse_cases(spark, data_dir).select(fold_of(CASE_ID), "label", *HANDLING, *CONTEXT))
+    cells = equal_row_cells(_rated_cases(spark, data_dir).select(fold_of(CASE_ID), "label", *HANDLING, *CONTEXT))
     if not _has_enough_cases(cells):
         return small_frame(spark, [], _RULES)
     levels = category_levels(cells, CONTEXT)
@@ -166,7 +160,7 @@ def promoter_rules(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def _sql_test(column: str, level: str | None, bound: Bound) -> str:
     if level is None:
-        return f"{column} {'>' if bound.above else '<='} {coarse_limit(bound.threshold)}"
+        return f"{column} {'>' if bound.above else '<='} {bound.threshold!r}"
     text = _sql_text(level)
     return f"{column} = {text}" if bound.above else f"({column} IS NULL OR {column} <> {text})"
 

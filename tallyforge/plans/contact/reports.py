@@ -1,6 +1,7 @@
 """Satisfaction and SLA by month, by agent and by kind of case."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,21 @@ TARGETS = {"csat_pct": 75, "sla_pct": 90}
 LEAST_LEAN = 0.1
 
 
+class CaseFilter(NamedTuple):
+    """A state of the filter bar: dates, channel, closing group and issue. 'All' switches a filter off."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+    channel: str = ALL
+    group: str = ALL
+    issue: str = ALL
+
+    def apply(self, cases: DataFrame) -> DataFrame:
+        """The cases that pass all active filters."""
+        choices = dict(zip(REPORT_DIMENSIONS, (self.channel, self.group, self.issue)))
+        return apply_filters(cases, choices, "case_date", self.first_day, self.last_day)
+
+
 def routed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that monthly figures count: those with a date that some group handled."""
     return read_cases(spark, data_dir).where(F.col("case_date").isNotNull() & has_route())
@@ -52,14 +68,17 @@ def monthly_report(
     issue: str = ALL,
 ) -> DataFrame:
     """Export monthly satisfaction and SLA by channel, closing group and issue to `case_report` as CSV."""
-    choices = dict(zip(REPORT_DIMENSIONS, (channel, group, issue)))
-    report = report_lines(apply_filters(routed_cases(spark, data_dir), choices, "case_date", first_day, last_day))
+    report = report_lines(CaseFilter(first_day, last_day, channel, group, issue).apply(routed_cases(spark, data_dir)))
     return read_export(spark, Warehouse(spark, warehouse_dir).export_csv("case_report", report), report.schema)
 
 
 def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly satisfaction, SLA, median resolution time and hand-overs, with unusual months flagged."""
-    cases = routed_cases(spark, data_dir)
+    return trend_of(routed_cases(spark, data_dir))
+
+
+def trend_of(cases: DataFrame) -> DataFrame:
+    """`kpi_trend` of any routed cases."""
     months = cases.groupBy("month").agg(
         F.count("*").alias("cases"),
         csat_pct().alias("csat_pct"),
@@ -85,7 +104,11 @@ def kpi_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     Satisfaction and SLA count once per month, resolution time and hand-overs once per case. `leaning` tells on
     which side of the median the mean lies.
     """
-    cases = routed_cases(spark, data_dir)
+    return capability_of(routed_cases(spark, data_dir))
+
+
+def capability_of(cases: DataFrame) -> DataFrame:
+    """`kpi_capability` of any routed cases."""
     months = cases.groupBy("month").agg(csat_pct().alias("csat_pct"), sla_pct().alias("sla_pct"))
     values = melt_numbers(months, list(TARGETS), "kpi").union(melt_numbers(cases, ["days", "total_groups"], "kpi"))
     lean = F.col("mean") - F.col("median")

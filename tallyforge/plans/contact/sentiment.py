@@ -1,8 +1,9 @@
 """How customers feel, judged by a word list and by learned models."""
 
-import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import flag, percent
@@ -19,22 +20,21 @@ from tallyforge.functions.text import (
 from tallyforge.operators.learning.training import is_test_row, positive_probability, stratified_split
 from tallyforge.operators.metrics import class_confusion
 from tallyforge.operators.series.forecasting import clip_forecasts, project_months
-from tallyforge.operators.shaping import stack_frames
+from tallyforge.operators.shaping import ALL, stack_frames
 from tallyforge.operators.text.classifiers import train_naive_bayes, train_polarity_model, train_word_forest
-from tallyforge.operators.text.pretrained import pretrained_positive_probability
-from tallyforge.plans.contact.cases import CASE_ID
+from tallyforge.plans.contact.cases import CASE_ID, RATING
 from tallyforge.plans.contact.comments import COMMENT, issue_match, read_comments
 from tallyforge.plans.contact.forecasts import PROJECTED_MONTHS
+from tallyforge.plans.contact.reports import CaseFilter, routed_cases
 from tallyforge.runtime import concurrently, materialize, small_frame
+from tallyforge.sources.tables import verify_tables
 from tallyforge.sources.warehouse import Warehouse
 
+MODEL = "sentiment_model"
 VOCABULARY = 200
-POLARITY_VOCABULARY = 2000
 SMOOTHINGS = (0.05, 0.1, 0.5, 1.0)
 LEAST_CONFIDENCE = 0.7
 
-log = logging.getLogger(__name__)
-
 
 def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     label = rating_sentiment("sentiment_rate").alias("label")
@@ -55,6 +55,19 @@ def weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _has_tokens() -> Column:
+    return F.col(COMMENT).rlike("[A-Za-z0-9]")
+
+
+def _train_and_store(warehouse: Warehouse, cases: DataFrame) -> PipelineModel:
+    training = cases.where(_has_tokens() & F.col("label").isNotNull() & ~is_test_row(CASE_ID))
+    model, accuracies = train_naive_bayes(training, CASE_ID, COMMENT, VOCABULARY, SMOOTHINGS, fallback=NEUTRAL)
+    tuning = small_frame(warehouse.spark, accuracies.items(), "smoothing double, accuracy double")
+    warehouse.replace("sentiment_tuning", tuning)
+    warehouse.save_model(MODEL, model)
+    return model
+
+
 def sentiment_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train naive Bayes on the hand-labelled comments, store it as `sentiment_model`, and label every comment.
 
@@ -63,24 +76,19 @@ def sentiment_model(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     issue, overall.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    comments = _labelled_cases(spark, data_dir).where(F.col(COMMENT).rlike("[A-Za-z0-9]"))
+    comments = _labelled_cases(spark, data_dir).where(_has_tokens())
     comments = comments.withColumn("is_test", is_test_row(CASE_ID))
-    labelled = F.col("label").isNotNull()
-    training = comments.where(labelled & ~F.col("is_test"))
-    model, accuracies = train_naive_bayes(training, CASE_ID, COMMENT, VOCABULARY, SMOOTHINGS, fallback=NEUTRAL)
+    model, labelled = _train_and_store(warehouse, comments), F.col("label").isNotNull()
     issue = issue_match()["category"].alias("issue")
     predictions = model.transform(comments).select(CASE_ID, "label", "is_test", "predicted", issue)
     stored = warehouse.replace("comment_sentiment", predictions)
 
-    tuning = small_frame(spark, accuracies.items(), "smoothing double, accuracy double")
     confusion = class_confusion(stored.where(labelled & F.col("is_test")), "label", "predicted")
     mix = stored.groupingSets([["predicted"], ["issue", "predicted"]], "issue", "predicted").count()
     mix = mix.withColumn("share_pct", percent("count", F.sum("count").over(Window.partitionBy("issue"))))
     concurrently(
         spark,
         [
-            lambda: warehouse.save_model("sentiment_model", model),
-            lambda: warehouse.replace("sentiment_tuning", tuning),
             lambda: warehouse.replace("sentiment_confusion", confusion),
             lambda: warehouse.replace("sentiment_shares", mix),
         ],
@@ -88,6 +96,33 @@ def sentiment_model(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return stored.drop("issue")
 
 
+def followup_export(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    channel: str = ALL,
+    group: str = ALL,
+    issue: str = ALL,
+) -> DataFrame:
+    """Export the cases whose comment the stored model finds neutral or negative to `followup_cases` as CSV.
+
+    If no `sentiment_model` is stored, one is first trained on all cases, whatever the filters.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    verify_tables(spark, data_dir, "support_cases")
+    stored = warehouse.exists(MODEL)
+    model = warehouse.load_model(MODEL) if stored else _train_and_store(warehouse, _labelled_cases(spark, data_dir))
+    cases = CaseFilter(first_day, last_day, channel, group, issue).apply(routed_cases(spark, data_dir))
+    unhappy = model.transform(cases.where(_has_tokens())).where(F.col("predicted") != POSITIVE)
+    details = [CASE_ID, "rated_group", "channel", COMMENT, "predicted", RATING, "issue_classification"]
+    followups = materialize(unhappy.select(*details, issue_match()["category"].alias("predicted_issue")))
+    warehouse.export_csv("followup_cases", followups)
+    return followups
+
+
 def positive_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The monthly share of comments that a random forest finds positive, projected five months ahead.
 
@@ -97,7 +132,7 @@ def positive_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     terms = F.when(has_words(COMMENT), words(COMMENT)).otherwise(F.array(F.lit("empty")))
     cases = _labelled_cases(spark, data_dir)
     labelled = stratified_split(cases.where(F.col("label").isNotNull()), CASE_ID, "label").withColumn("terms", terms)
-    model = train_word_forest(labelled.where(~F.col("is_test")), CASE_ID, VOCABULARY, trees=50, fallback=NEUTRAL)
+    model = train_word_forest(labelled.where(~F.col("is_test")), CASE_ID, trees=50, fallback=NEUTRAL)
 
     positive_pct = percent(F.count_if(F.col("predicted") == POSITIVE), F.count("*"))
     classified = model.transform(cases.where(F.col("month").isNotNull()).withColumn("terms", terms))
@@ -116,26 +151,17 @@ def positive_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return both.select("month", F.col("comments").isNull().alias("is_projection"), *both.columns[1:])
 
 
-def comment_polarity(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def comment_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every non-blank comment a sentiment and a signed confidence; up to a confidence of 0.7 it is neutral.
 
-    With `model_dir`, a pretrained transformer judges the comments (see `operators.text.pretrained`). No
-    weights ship with this library, so without one a logistic model is learned from the hand labels instead.
-    The column `scorer` tells which was used.
+    A logistic model learns from all words of the positive and negative hand labels, except those of `is_test` rows.
     """
     comments = _labelled_cases(spark, data_dir).where(~F.col(COMMENT).rlike(r"\A\s*(?:\.\.\.\s*)?\z"))
-    if model_dir:
-        scored = comments.select(CASE_ID, pretrained_positive_probability(COMMENT, model_dir).alias("positive"))
-    else:
-        log.warning("no pretrained model was given; learning polarity from the hand labels")
-        polar = comments.where(F.col("label") != NEUTRAL).withColumn("label", flag(F.col("label") == POSITIVE))
-        model = train_polarity_model(polar, COMMENT, POLARITY_VOCABULARY)
-        scored = model.transform(comments).select(CASE_ID, positive_probability().alias("positive"))
+    polar = comments.where((F.col("label") != NEUTRAL) & ~is_test_row(CASE_ID))
+    model = train_polarity_model(polar.withColumn("label", flag(F.col("label") == POSITIVE)), COMMENT)
+    scored = model.transform(comments).select(CASE_ID, positive_probability().alias("positive"))
     positive, polarity = F.col("positive"), F.col("polarity")
     sentiment = F.when(polarity > LEAST_CONFIDENCE, POSITIVE).when(polarity < -LEAST_CONFIDENCE, NEGATIVE)
     return scored.withColumn("polarity", F.when(positive >= 0.5, positive).otherwise(positive - 1)).select(
-        CASE_ID,
-        sentiment.otherwise(NEUTRAL).alias("sentiment"),
-        polarity,
-        F.lit("pretrained transformer" if model_dir else "learned from hand labels").alias("scorer"),
+        CASE_ID, is_test_row(CASE_ID).alias("is_test"), sentiment.otherwise(NEUTRAL).alias("sentiment"), polarity
     )

@@ -1,36 +1,62 @@
 """Groups of similar credit requests."""
 
+import logging
+import math
+from datetime import date
+from statistics import fmean
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arithmetic import percent, weighted_mean
+from tallyforge.functions.arithmetic import holds, percent, weighted_mean
 from tallyforge.operators.learning.clustering import (
+    centres_of,
     cluster_separation,
     clustering_costs,
     elbow_by_cost_ratio,
     kmeans,
     kmeans_sweep,
+    nearest_centres,
+    store_points,
 )
 from tallyforge.operators.learning.features import (
     Features,
     column_moments,
     feature_columns,
     standardised,
-    unchanged,
     vector_stages,
     vectorize,
 )
-from tallyforge.operators.quality import has_distinct_rows
+from tallyforge.operators.quality import count_gaps, has_distinct_rows, require_rows
 from tallyforge.operators.shaping import melt_numbers
-from tallyforge.plans.credit.requests import CATEGORIES, DECISION, NUMBERS, approval_figures, read_requests
+from tallyforge.plans.credit.requests import (
+    CATEGORIES,
+    DECISION,
+    NUMBERS,
+    REQUEST_ID,
+    REQUESTED_ON,
+    approval_figures,
+    read_requests,
+    status,
+)
 from tallyforge.runtime import concurrently, small_frame
 from tallyforge.sources.warehouse import Warehouse
 
 CLUSTERS = 5
 TRIED_KS = range(2, 11)
+COMPARED_KS = range(2, 7)
+TRAINING_END = date(2025, 1, 1)
+ASSIGNMENT_MODEL, CLUSTERED_REQUESTS = "request_cluster_model", "clustered_requests"
 
 _CURVE = "k int, centers array<array<double>>, cost double, mean_squared_distance double, selected boolean"
+_VALIDITY = (
+    "k int, cluster int, center array<double>, requests bigint, spread double, worst_ratio double, "
+    "davies_bouldin double, mean_squared_distance double"
+)
+_ASSIGNMENTS = f"{REQUEST_ID} bigint, is_new boolean, estado_solicitud string, cluster int, center array<double>"
+
+log = logging.getLogger(__name__)
 
 
 def _scaling(requests: DataFrame) -> Features:
@@ -42,13 +68,17 @@ def _points(requests: DataFrame, scaling: Features) -> DataFrame:
     return requests.withColumns(feature_columns(scaling))
 
 
+def _stored_points(requests: DataFrame, scaling: Features) -> DataFrame:
+    return store_points(_points(requests, scaling), REQUEST_ID, NUMBERS)
+
+
 def with_clusters(requests: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Fit k-means to the requests and add each one's `cluster`, numbered from 1."""
     moments = column_moments(requests, NUMBERS)
     if all(figures.minimum == figures.maximum for figures in moments.values()):
         return requests.withColumn("cluster", F.lit(1))
     scaling = standardised(moments)
-    model = kmeans(_points(requests, scaling), NUMBERS, clusters).model
+    model = kmeans(_stored_points(requests, scaling), clusters)
     members = model.transform(vectorize(requests, scaling, *requests.columns))
     return members.select(*requests.columns, (F.col("prediction") + 1).alias("cluster"))
 
@@ -61,19 +91,18 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     warehouse, requests = Warehouse(spark, warehouse_dir), read_requests(spark, data_dir)
     scaling = _scaling(requests)
-    points = _points(requests, scaling).select(*NUMBERS)
-    if not has_distinct_rows(points, max(TRIED_KS)):
+    points = _stored_points(requests, scaling)
+    if not has_distinct_rows(points.select(*NUMBERS), max(TRIED_KS)):
         return small_frame(spark, [], _CURVE)
 
-    fits, rows = kmeans_sweep(points, NUMBERS, TRIED_KS), requests.count()
-    centres = {k: fit.centres for k, fit in fits.items()}
+    fits, rows = kmeans_sweep(points, TRIED_KS), points.count()
+    centres = {k: centres_of(fit) for k, fit in fits.items()}
     costs = clustering_costs(points, NUMBERS, centres)
     chosen = elbow_by_cost_ratio(costs)
     curve = small_frame(spark, [(k, centres[k], cost, cost / rows, k == chosen) for k, cost in costs.items()], _CURVE)
 
     def publish_metrics() -> None:
-        members = fits[chosen].model.transform(vectorize(points, unchanged(NUMBERS), *NUMBERS))
-        metrics = cluster_separation(members, "prediction", NUMBERS).agg(
+        metrics = cluster_separation(fits[chosen].transform(points), "prediction", NUMBERS).agg(
             F.lit(chosen).alias("k"),
             weighted_mean("silhouette", "rows").alias("silhouette"),
             F.max("davies_bouldin").alias("davies_bouldin"),
@@ -81,7 +110,7 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         )
         warehouse.append_run("credit_cluster_runs", metrics)
 
-    chosen_model = PipelineModel([*vector_stages(scaling), fits[chosen].model])
+    chosen_model = PipelineModel([*vector_stages(scaling), fits[chosen]])
     concurrently(
         spark,
         [
@@ -93,6 +122,79 @@ def cluster_elbow(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return curve
 
 
+def cluster_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare clusterings into 2 to 6 clusters by Davies-Bouldin index and mean squared distance.
+
+    Too few different requests give no rows.
+    """
+    requests = read_requests(spark, data_dir)
+    points = _stored_points(requests, _scaling(requests))
+    if not has_distinct_rows(points.select(*NUMBERS), max(COMPARED_KS)):
+        return small_frame(spark, [], _VALIDITY)
+    centres = {k: sorted(centres_of(fit)) for k, fit in kmeans_sweep(points, COMPARED_KS).items()}
+    members = nearest_centres(points.select(*NUMBERS), NUMBERS, centres).groupBy("k", "cluster")
+    figures = F.count("*").alias("size"), F.avg(F.sqrt("cost")).alias("spread"), F.sum("cost").alias("cost")
+    measured, rows = sorted(members.agg(*figures).collect()), []
+    for k, places in centres.items():
+        own = [(places[found.cluster], found) for found in measured if found.k == k]
+        worst = [
+            max((one.spread + other.spread) / math.dist(here, there) for there, other in own if other is not one)
+            for here, one in own
+        ]
+        overall = fmean(worst), sum(one.cost for _, one in own) / sum(one.size for _, one in own)
+        for (place, one), ratio in zip(own, worst):
+            rows.append((k, one.cluster + 1, place, one.size, one.spread, ratio, *overall))
+    return small_frame(spark, rows, _VALIDITY)
+
+
+def _assignment_model(warehouse: Warehouse, training: DataFrame) -> PipelineModel | None:
+    """The stored model. If there is none, one is trained and stored, provided enough requests differ."""
+    if warehouse.exists(ASSIGNMENT_MODEL):
+        log.info("loading the stored cluster model")
+        return warehouse.load_model(ASSIGNMENT_MODEL)
+    scaling = _scaling(training)
+    points = _stored_points(training, scaling)
+    if not has_distinct_rows(points.select(*NUMBERS), CLUSTERS):
+        log.warning("no cluster model is stored, and too few requests differ to train one")
+        return None
+    model = PipelineModel([*vector_stages(scaling), kmeans(points, CLUSTERS)])
+    warehouse.save_model(ASSIGNMENT_MODEL, model)
+    log.info("no cluster model was stored; trained one on %d requests", points.count())
+    return model
+
+
+def assign_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, training_end: date = TRAINING_END
+) -> DataFrame:
+    """Assign every request to a cluster of the stored model, without retraining, and replace `clustered_requests`.
+
+    If no `request_cluster_model` is stored, the requests before `training_end` train one; all others are new, and
+    never move an earlier request's cluster. `cluster_input_gaps` counts the missing values of each input, and
+    `cluster_sizes` the requests of each cluster.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    requests = read_requests(spark, data_dir).withColumn("is_new", ~holds(F.col(REQUESTED_ON) < training_end))
+    model = _assignment_model(warehouse, requests.where(~F.col("is_new")))
+    if model is None:
+        return small_frame(spark, [], _ASSIGNMENTS)
+    gaps = warehouse.replace("cluster_input_gaps", count_gaps(requests.select(*NUMBERS))).collect()
+    log.info("%d input values are missing and count as the training mean", sum(gap.missing for gap in gaps))
+
+    nearest = F.col("prediction")
+    assigned = model.transform(requests).select(
+        REQUEST_ID,
+        "is_new",
+        status().alias("estado_solicitud"),
+        (nearest + 1).alias("cluster"),
+        F.lit(centres_of(model.stages[-1]))[nearest].alias("center"),
+    )
+    stored = warehouse.replace(CLUSTERED_REQUESTS, assigned)
+    require_rows(stored, gaps[0].total_rows, CLUSTERED_REQUESTS)
+    sizes = warehouse.replace("cluster_sizes", stored.groupBy("cluster").agg(F.count("*").alias("requests")))
+    log.info("published and read back these requests per cluster: %s", dict(sorted(sizes.collect())))
+    return stored
+
+
 def cluster_profile(spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS) -> DataFrame:
     """Describe clusters of requests by size, approvals, and each number's mean and spread.
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import NEUTRAL, best_keyword_match, rating_sentiment
-from tallyforge.operators.learning.ensembles import ForestRegressor
 from tallyforge.operators.learning.features import column_moments, mean_filled, vector_stages, vectorize
 from tallyforge.operators.learning.training import SEED, fixed_layout, is_test_row
 from tallyforge.operators.quality import require_rows
@@ -21,7 +21,7 @@ from tallyforge.sources.warehouse import Warehouse
 
 SATISFACTION_INPUTS = ("salary", "age", "performance_score", "tenure_years", "avg_hours", "avg_overtime")
 MIDDLE_SCORE = 3
-ANSWER_VOCABULARY = 1000
+ANSWER_SMOOTHING = 0.1
 
 # The issues that answers raise, in order of priority, with their keywords.
 ISSUE_KEYWORDS = {
@@ -42,7 +42,7 @@ def fit_satisfaction_model(facts: DataFrame) -> PipelineModel:
     if training.isEmpty():
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {MIDDLE_SCORE}D AS prediction FROM __THIS__")])
     features = mean_filled(column_moments(training, SATISFACTION_INPUTS))
-    forest = ForestRegressor(numTrees=40, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=SEED)
+    forest = RandomForestRegressor(numTrees=40, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=SEED)
     return PipelineModel([*vector_stages(features), forest.fit(vectorize(training, features, "label"))])
 
 
@@ -72,7 +72,7 @@ def survey_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | No
         {"label": rating_sentiment("satisfaction_score"), "is_test": is_test_row("survey_id")}
     )
     training = answers.where(F.col("label").isNotNull() & ~F.col("is_test"))
-    model = train_naive_bayes(training, "survey_id", "response", ANSWER_VOCABULARY, [1.0], fallback=NEUTRAL).model
+    model = train_naive_bayes(training, "survey_id", "response", None, [ANSWER_SMOOTHING], fallback=NEUTRAL).model
     issue = best_keyword_match("response", ISSUE_KEYWORDS, fallback="Others")["category"]
     predictions = model.transform(answers).select("survey_id", "label", "is_test", "predicted", issue.alias("issue"))
     stored, _ = concurrently(

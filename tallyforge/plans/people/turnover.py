@@ -1,14 +1,15 @@
 """Who is likely to leave: the turnover model, the ranking of its inputs, and synthetic leavers."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import flag
 from tallyforge.functions.grading import classifier_grade
-from tallyforge.operators.learning.ensembles import BoostedClassifier
 from tallyforge.operators.learning.features import (
     Features,
     category_levels,
@@ -51,14 +52,15 @@ NUMERIC_INPUTS = {
     "avg_satisfaction_score": "satisfaction",
 }
 KEPT_INPUTS = 8
+TREE_COUNTS = (50, 100)
 TREE_DEPTHS = (2, 3)
 LEAST_RECALL = 0.85
 HIGH_RISK, MODERATE_RISK = 0.9, 0.7
 
 
-def _booster(depth: int) -> BoostedClassifier:
-    return BoostedClassifier(
-        maxDepth=depth, maxIter=10, stepSize=0.3, minInstancesPerNode=5, weightCol="weight", seed=SEED
+def _booster(trees: int, depth: int) -> GBTClassifier:
+    return GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.1, minInstancesPerNode=5, weightCol="weight", seed=SEED
     )
 
 
@@ -73,7 +75,8 @@ def _rank_inputs(training: DataFrame) -> tuple[Features, dict[str, int]]:
     candidates = standardised(column_moments(training, list(NUMERIC_INPUTS)))
     candidates |= indicators(category_levels(training, ["department"]))
     rows = materialize(vectorize(training, candidates, "label", "weight"))
-    return candidates, eliminate_features(rows, list(candidates), _booster(min(TREE_DEPTHS)), KEPT_INPUTS)
+    booster = _booster(min(TREE_COUNTS), max(TREE_DEPTHS))
+    return candidates, eliminate_features(rows, list(candidates), booster, KEPT_INPUTS)
 
 
 def rank_turnover_features(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -86,14 +89,14 @@ def rank_turnover_features(spark: SparkSession, data_dir: str, *, run_date: date
 
 
 def fit_turnover_model(inputs: DataFrame) -> PipelineModel:
-    """Boosted trees on the eight strongest inputs, with balanced classes and a depth tuned by five-fold F1."""
+    """Boosted trees on the eight strongest inputs, with balanced classes and a size tuned by five-fold F1."""
     training = with_balanced_weights(fixed_layout(inputs.where(~is_test_row(EMPLOYEE_ID)), EMPLOYEE_ID))
     candidates, ranking = _rank_inputs(training)
     features = {name: expression for name, expression in candidates.items() if ranking[name] == 1}
     rows = materialize(vectorize(training, features, fold_of(EMPLOYEE_ID), "label", "weight"))
-    boosters = {depth: _booster(depth) for depth in TREE_DEPTHS}
-    depth = best_candidate(cross_validate(rows, boosters, f1_score))
-    return PipelineModel([*vector_stages(features), fit_classifier(boosters[depth], rows, len(features))])
+    boosters = {size: _booster(*size) for size in product(TREE_COUNTS, TREE_DEPTHS)}
+    size = best_candidate(cross_validate(rows, boosters, f1_score))
+    return PipelineModel([*vector_stages(features), fit_classifier(boosters[size], rows, len(features))])
 
 
 def risk_level(probability: Column) -> Column:

@@ -4,7 +4,15 @@ import numpy as np
 import pandas as pd
 from numpy.testing import assert_allclose
 
-from tests.support import rows_of, share_nearest_to_own_mean, to_pandas, z_scores
+from tests.support import rows_of, share_nearest_to_own_mean, squared_distances, to_pandas, z_scores
+
+
+def euclidean_silhouette(points, clusters):
+    """The mean silhouette, from the distances between all pairs of points."""
+    is_member = np.eye(clusters.max() + 1)[clusters]
+    means = np.sqrt(squared_distances(points, points)) @ is_member / np.maximum(is_member.sum(axis=0) - is_member, 1)
+    inside, outside = means[is_member == 1], np.where(is_member == 1, np.inf, means).min(axis=1)
+    return np.mean((outside - inside) / np.maximum(inside, outside) * (is_member.sum(axis=0)[clusters] > 1))
 
 
 def assert_sound_segments(members, inputs, categories, warehouse, name):
@@ -22,5 +30,6 @@ def assert_sound_segments(members, inputs, categories, warehouse, name):
     within = ((plane - members.groupby("cluster")[["pc1", "pc2"]].transform("mean").to_numpy()) ** 2).sum()
     assert_allclose(curve.cost[[1, chosen]], [(plane**2).sum(), within], rtol=1e-3)
     assert curve.silhouette.loc[2:].between(-1, 1).all()
+    assert_allclose(curve.silhouette[chosen], euclidean_silhouette(plane, members.cluster.to_numpy()), atol=0.05)
     assert rows_of(warehouse.read(f"{name}_runs"), "k") == [(chosen,)]
     assert warehouse.read(f"{name}_components").count() == 6

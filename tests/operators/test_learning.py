@@ -8,16 +8,18 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tallyforge.errors import DataError
-from tallyforge.operators.learning import cells, features, restarts, training
+from tallyforge.operators.learning import features, training
 from tallyforge.operators.learning.clustering import (
+    centres_of,
     cluster_separation,
+    clustering_costs,
     elbow_by_cost_ratio,
     elbow_by_drop_ratio,
     kmeans,
+    kmeans_sweep,
+    store_points,
 )
 from tallyforge.operators.learning.components import principal_components
-from tallyforge.operators.learning.ensembles import ForestRegressor
 from tallyforge.operators.learning.neighbors import nearest_neighbors
 from tallyforge.operators.learning.outliers import ordinary_ellipsoid, robust_ellipsoid
 from tallyforge.runtime import small_frame
@@ -40,27 +42,24 @@ def test_nearest_neighbors_are_exact_even_if_a_third_of_the_points_coincide(spar
     assert (found.id != found.neighbor).all() and not found.duplicated(["id", "neighbor"]).any()
 
 
-def test_kmeans_on_grid_cells_settles_the_points_themselves(spark, monkeypatch):
-    monkeypatch.setattr(cells, "GRID_CELLS", 16**3)
-    places = np.random.default_rng(0).gamma(4, 0.5, size=(60_000, 3))
+def test_kmeans_settles_its_points(spark):
+    places = np.random.default_rng(0).gamma(4, 0.5, size=(20_000, 3))
     points, axes = as_points(spark, places)
-    summary = cells.grid_cells(points, axes)
-    assert summary.count() < 3000 and rows_of(summary.groupBy().sum("weight")) == [(60_000,)]
-    clusters = squared_distances(places, np.array(kmeans(points, axes, 5).centres)).argmin(axis=1)
-    assert share_nearest_to_own_mean(places, pd.Series(clusters)) >= 0.98
+    centres = np.array(centres_of(kmeans(store_points(points, "id", axes), 5)))
+    assert share_nearest_to_own_mean(places, pd.Series(squared_distances(places, centres).argmin(axis=1))) >= 0.98
 
 
-def test_restarts_on_a_coarse_summary_reach_the_least_cost(spark, monkeypatch):
-    monkeypatch.setattr(restarts, "SUMMARY_CELLS", 100)
-    x = np.sort(np.random.default_rng(0).standard_t(3, 600))
+def test_the_best_of_several_starts_reaches_the_least_cost(spark):
+    random = np.random.default_rng(0)
+    x = np.sort(random.normal(random.choice([0, 2, 7, 8, 15], 600), 0.2))
     points, axes = as_points(spark, x[:, None])
-    assert cells.coarse_cells(points, axes, 100).count() <= 100
-    centres, costs = restarts.restarted_kmeans(points, axes, range(1, 8))
+    models = kmeans_sweep(store_points(points, "id", axes), range(2, 6), starts=8)
+    centres = {1: [[x.mean()]]} | {k: centres_of(model) for k, model in models.items()}
 
     # On a line clusters are intervals, so dynamic programming finds the best of all clusterings.
     scatter = np.array([[x[a:b].var() * (b - a) if a < b else np.inf for b in range(601)] for a in range(601)])
     least = scatter[0]
-    for k, cost in costs.items():
+    for k, cost in clustering_costs(points, axes, centres).items():
         assert cost == pytest.approx(squared_distances(x[:, None], np.array(centres[k])).min(axis=1).sum())
         assert len(centres[k]) == k and cost == pytest.approx(least[-1], rel=0.01)
         least = (least[:, None] + scatter).min(axis=0)
@@ -89,14 +88,6 @@ def test_the_robust_ellipsoid_ignores_a_far_fifth(spark):
     assert robust.covariance[0, 1] / np.sqrt(robust.covariance.diagonal().prod()) == pytest.approx(0.8, abs=0.08)
 
 
-def test_a_limit_on_coarse_values_selects_the_same_raw_values(spark):
-    raw = spark.range(-200, 120_000).select((F.col("id") / 100).alias("raw"))
-    values = to_pandas(raw.withColumn("coarse", cells.coarsen("raw")), "raw")
-    assert values.coarse.nunique() < 70
-    for threshold in (-0.75, 0.25, 1, 9.75, 12.5, 100, 125, 975, 1250):
-        assert (values.coarse <= threshold).equals(values.raw <= cells.coarse_limit(threshold))
-
-
 def test_elbow_rules():
     costs = {1: 100, 2: 60, 3: 20, 4: 18, 5: 15}
     assert (elbow_by_cost_ratio(costs), elbow_by_drop_ratio(costs)) == (3, 4)
@@ -124,11 +115,6 @@ def test_features_survive_awkward_values_and_saving(spark, warehouse):
         assert [list(row.features) for row in vectors.collect()] == [[-1, 0, 0, 1], [1, 0, 1, 0], [0] * 4, [0] * 4]
 
 
-def test_identifiers_are_refused_as_categories(spark):
-    with pytest.raises(DataError, match="too many to be categories"):
-        features.category_levels(spark.range(features.MOST_CATEGORIES + 1), ["id"])
-
-
 def test_fixed_layout_does_not_depend_on_how_the_rows_came(spark):
     def places(frame):
         return rows_of(training.fixed_layout(frame, "id", least_rows=100).select("id", F.monotonically_increasing_id()))
@@ -153,9 +139,3 @@ def test_cross_validation_prefers_the_model_that_generalises(spark):
     rows = features.vectorize(noisy_step, features.unchanged(["id"]), *kept)
     trees = {depth: DecisionTreeRegressor(maxDepth=depth, maxBins=200) for depth in (0, 1, 8)}
     assert training.best_candidate(training.cross_validate(rows, trees, training.r2_score)) == 1
-
-
-def test_a_forest_gives_its_trees_on_demand(spark):
-    rows = features.vectorize(spark.range(20).toDF("label"), features.unchanged(["label"]), "label")
-    model = ForestRegressor(numTrees=3).fit(rows)
-    assert "trees" not in vars(model) and len(model.trees) == 3

@@ -1,15 +1,12 @@
 """Text operators. All texts are made up for the tests."""
 
-import math
-import struct
-
+import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.training import fold_of
-from tallyforge.operators.text.classifiers import FOLDS, train_naive_bayes
-from tallyforge.operators.text.pretrained import pretrained_positive_probability
+from tallyforge.operators.text.classifiers import FOLDS, train_naive_bayes, train_word_forest
 from tallyforge.operators.text.terms import frequent_terms, ngram_stage, term_counts
 from tallyforge.runtime import materialize, small_frame
 from tests.support import rows_of
@@ -42,47 +39,14 @@ def test_two_pass_cross_validation_equals_one_fit_per_fold(spark):
     assert accuracies[0.1] == pytest.approx(right / 90)
 
 
-def message(*fields):
-    """Protocol Buffers bytes of `(number, value)` fields, for values below 16384."""
-
-    def varint(number):
-        return bytes([number] if number < 128 else [number % 128 + 128, number // 128])
-
-    def encode(number, value):
-        if isinstance(value, int):
-            return varint(8 * number) + varint(value)
-        return varint(8 * number + 2) + varint(len(value)) + value
-
-    return b"".join(encode(*field) for field in fields)
-
-
-def word_sum_model(logits):
-    """An ONNX model that adds up one pair of logits per token."""
-
-    def port(name, element_type):
-        return message((1, name), (2, message((1, message((1, element_type))))))
-
-    flat = [value for pair in logits for value in pair]
-    table = message((1, len(logits)), (1, 2), (2, 1), (8, b"table"), (9, struct.pack(f"<{len(flat)}f", *flat)))
-    axes = message((1, 1), (2, 7), (8, b"axes"), (9, struct.pack("<q", 1)))
-    look_up = message((1, b"table"), (1, b"input_ids"), (2, b"each"), (4, b"Gather"))
-    drop_axis = message((1, b"keepdims"), (3, 0), (20, 2))
-    add_up = message((1, b"each"), (1, b"axes"), (2, b"logits"), (4, b"ReduceSum"), (5, drop_axis))
-    ports = (11, port(b"input_ids", 7)), (12, port(b"logits", 1))
-    graph = message((1, look_up), (1, add_up), (2, b"words"), (5, table), (5, axes), *ports)
-    return message((1, 8), (7, graph), (8, message((2, 13))))
-
-
-def test_a_pretrained_model_reads_texts_beyond_its_window(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
-    vocabulary = {"[UNK]": 0, "[CLS]": 1, "good": 2, "bad": 3}
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, unk_token="[UNK]"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(word_sum_model([(0, 0), (0, 0), (0, math.log(3)), (math.log(3), 0)]))
-
-    texts = small_frame(spark, enumerate(["so good", "bad bad", "one two three good"]), "id int, text string")
-    scored = texts.select("id", pretrained_positive_probability("text", str(tmp_path), window_tokens=4))
-    assert dict(scored.collect()) == pytest.approx({0: 0.75, 1: 0.1, 2: (4 * 0.5 + 2 * 0.75) / 6})
+def test_a_deciding_word_counts_even_if_a_thousand_others_are_more_frequent(spark):
+    fillers = [" ".join(f"word{word}" for word in own) for own in np.random.default_rng(0).integers(0, 200, (1000, 30))]
+    fillers[:2] = ["".join(f"word{word} " for word in range(1100)) * 130] * 2
+    rows = [(at, text + " superb" * (at % 4 == 1), "good" if at % 4 == 1 else "bad") for at, text in enumerate(fillers)]
+    labelled = small_frame(spark, rows, "id bigint, text string, label string")
+    bayes = train_naive_bayes(labelled, "id", "text", None, [0.1], fallback="bad").model
+    unseen = small_frame(spark, [("word1",), ("word1 superb",)], "text string")
+    assert rows_of(bayes.transform(unseen), "text", "predicted") == [("word1", "bad"), ("word1 superb", "good")]
+    worded = labelled.withColumn("terms", F.split("text", " "))
+    forest = train_word_forest(worded.where("id < 800"), "id", 50, fallback="bad")
+    assert forest.transform(worded).where("id >= 800 AND predicted != label").count() < 10
