@@ -7,10 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.joins import lookup
+from tallyforge.operators.ordering import number_rows
 from tallyforge.operators.shaping import stack_frames
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, materialize_step, small_frame
 
 BROADCAST_EDGES = 500_000
+ORIGINS_PER_BLOCK = 1_000
 
 
 def betweenness(edges: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
@@ -55,24 +58,37 @@ def _credits_from(origin: int, tails: np.ndarray, heads: np.ndarray, size: int)
 
 
 def _search_by_joins(links: DataFrame) -> DataFrame:
-    """The same two passes for all origins at once, with one stored table per distance."""
+    """Search from one block of origins after the other, so that no table outgrows the block times the nodes."""
+    origins = materialize(number_rows(links.select("source").distinct(), "place", ["source"]))
+    credits = small_frame(links.sparkSession, [], "node string, credit double")
+    for first in range(1, origins.count() + 1, ORIGINS_PER_BLOCK):
+        block = origins.where(F.col("place").between(first, first + ORIGINS_PER_BLOCK - 1))
+        gathered = credits.unionByName(_credits_of_block(links, F.broadcast(block)))
+        credits = materialize_step(gathered.groupBy("node").agg(F.sum("credit").alias("credit")))
+    return credits
+
+
+def _credits_of_block(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """The two passes of `_credits_from` for several origins at once, with one stored table per distance."""
     place = ["origin", "node"]
 
     def spread(layer: DataFrame, tail: str, head: str, amount: str) -> DataFrame:
-        followed = layer.join(links.withColumnsRenamed({tail: "node", head: "next"}), "node")
+        # A layer has at most one row per origin for a node, whereas a hub may have any number of links.
+        turned = links.withColumnsRenamed({tail: "node", head: "next"})
+        followed = lookup(turned, layer.select(*place, amount), "node", "next", "inner")
         return followed.groupBy("origin", F.col("next").alias("node")).agg(F.sum(amount).alias(amount))
 
-    layer = links.select(F.col("source").alias("origin"), F.col("target").alias("node"), F.lit(1.0).alias("paths"))
+    layer = materialize(links.join(origins, "source", "left_semi").toDF(*place).withColumn("paths", F.lit(1.0)))
     layers = []
     while not layer.isEmpty():
         layers.append(layer)
         reached = spread(layer, "source", "target", "paths").where(F.col("origin") != F.col("node"))
-        layer = materialize(reached.join(stack_frames(layers), place, "left_anti"))
+        layer = materialize_step(reached.join(stack_frames(layers), place, "left_anti"))
 
     credited = [layer.withColumn("credit", F.lit(0.0))]
     for layer in reversed(layers):
         per_path = credited[-1].withColumn("per_path", (1 + F.col("credit")) / F.col("paths"))
         handed_back = layer.join(spread(per_path, "target", "source", "per_path"), place, "left")
         credit = F.coalesce(F.col("paths") * F.col("per_path"), F.lit(0.0))
-        credited.append(materialize(handed_back.select(*place, "paths", credit.alias("credit"))))
-    return stack_frames(credited)
+        credited.append(materialize_step(handed_back.select(*place, "paths", credit.alias("credit"))))
+    return stack_frames(credited).select("node", "credit")

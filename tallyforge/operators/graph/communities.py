@@ -1,42 +1,44 @@
 """Communities of an undirected, weighted graph by modularity (Blondel and others, 2008).
 
 Nodes move to the neighbouring community that gains most, communities are contracted into nodes, and the same
-is done to the smaller graph; on the way back each level is refined once more. A level runs as joins while it
-is large, and in one task once it is known to be small.
+is done to the smaller graph; on the way back each level is refined once more. Every level runs as joins, whatever
+its size, and ends only when no single move gains.
 
 A graph is given as `links`: `node`, `other` and `weight`, with every link listed from both ends.
 """
 
-from collections import Counter, defaultdict
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import as_double, ratio
 from tallyforge.operators.joins import lookup
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, materialize_step
 
-SINGLE_TASK_LINKS = 200_000
+# A smaller rise in modularity cannot be told from rounding.
+_LEAST_GAIN = 1e-9
 
-_LEAST_GAIN = 1e-4
-_FRUITLESS_SWEEPS = 2
 
-_Graph = dict[str, Counter]
+class _Appraisal(NamedTuple):
+    """Each node's best move, the grouping's modularity, and the node whose move gains most, if any gains."""
 
+    moves: DataFrame
+    quality: float
+    keenest: str | None
 
-def find_communities(links: DataFrame, single_task_links: int = SINGLE_TASK_LINKS) -> DataFrame:
+
+def find_communities(links: DataFrame) -> DataFrame:
     """The `community` of every linked `node`. `links` should be materialized."""
-    if links.count() <= single_task_links:
-        return links.groupBy().applyInPandas(_solve_small_graph, "node string, community string")
-    alone = materialize(links.select("node", F.col("node").alias("community")).distinct())
-    members = _move_by_joins(links, alone)
-    if members is alone:
-        return members
-    merged = find_communities(materialize(_contract(links, members)), single_task_links)
-    wider = materialize(merged.toDF("community", "wider"))
-    lifted = lookup(members, wider, "community", "node").select("node", F.col("wider").alias("community"))
-    return _move_by_joins(links, materialize(lifted))
+    strengths = links.groupBy("node").agg(as_double(F.sum("weight")).alias("strength"))
+    members = _settle(links, strengths.withColumn("community", F.col("node")))
+    if not members.where(F.col("node") != F.col("community")).isEmpty():
+        merged = find_communities(materialize(_contract(links, members.select("node", "community"))))
+        lifted = lookup(members, merged.toDF("community", "wider"), "community", "node")
+        members = _settle(links, lifted.select("node", "strength", F.col("wider").alias("community")))
+    return members.select("node", "community")
 
 
 def modularity(links: DataFrame, members: DataFrame) -> float:
@@ -58,69 +60,47 @@ def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
     return _towards_communities(turned, members)
 
 
-def _move_by_joins(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Move nodes in sweeps, keeping only sweeps that raise modularity; returns `members` itself if none does.
-
-    Neighbours that move at the same time can undo each other's gain, so a sweep moves a hashed half of the
-    nodes, and fewer after a sweep that failed.
+def _appraise(links: DataFrame, members: DataFrame, total: float, node_bytes: int) -> _Appraisal:
+    """Weigh every move of a node to a neighbouring community. `members` has `node`, `strength` and `community`."""
+    attach = partial(lookup, most_bytes=node_bytes)
+    placed = attach(members, members.groupBy("community").agg(F.sum("strength").alias("volume")), "community", "node")
+    placed = placed.select("node", "strength", F.struct("volume", "community").alias("home"))
+    ends = attach(links, placed.selectExpr("node AS other", "home AS target"), "other", "node")
+    pulls = attach(ends.groupBy("node", "target").agg(F.sum("weight").alias("pull")), placed, "node", "target")
+
+    strength, at_home = F.col("strength"), F.col("target") == F.col("home")
+    inside = F.sum(F.when(at_home, F.col("pull")).otherwise(0))
+    worth = F.when(~at_home, F.col("pull") - strength * F.col("target.volume") / total)
+    worth_of_staying = inside - strength * (F.col("home.volume") - strength) / total
+    best_moves = pulls.groupBy("node", "strength", "home").agg(
+        F.max_by("target", F.struct(worth, "target")).alias("target"),
+        (2 * (F.max(worth) - worth_of_staying) / total).alias("gain"),
+        ((inside - strength * F.col("home.volume") / total) / total).alias("quality"),
+    )
+    moves = materialize_step(best_moves)
+    keenest = F.max_by("node", F.when(F.col("gain") > _LEAST_GAIN, F.struct("gain", "node")))
+    return _Appraisal(moves, *moves.agg(F.sum("quality"), keenest).first())
+
+
+def _settle(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Move nodes in sweeps until no single move raises modularity.
+
+    Neighbours that move at the same time can undo each other's gain. So two sweeps in three move nodes only into
+    larger communities and the third only into smaller ones, which rules out swaps. A sweep that fails all the same
+    is dropped, and the next moves half as many nodes. The keenest node always moves, so in the end one succeeds.
     """
-    strengths = materialize(links.groupBy("node").agg(as_double(F.sum("weight")).alias("strength")))
-    total = strengths.agg(F.sum("strength")).first()[0]
-    quality, sweep, fruitless = modularity(links, members), 0, 0
-    while fruitless < _FRUITLESS_SWEEPS:
-        placed = members.join(strengths, "node")
-        volumes = placed.groupBy(F.col("community").alias("other")).agg(F.sum("strength").alias("volume"))
-        staying_put = members.select("node", F.col("community").alias("other"), F.lit(0).alias("weight"))
-        options = _towards_communities(links, members).unionByName(staying_put)
-        options = lookup(lookup(options, materialize(volumes), "other", "node"), materialize(placed), "node", "other")
-
-        stays, strength = F.col("other") == F.col("community"), F.col("strength")
-        gain = F.col("weight") - strength * (F.col("volume") - F.when(stays, strength).otherwise(0)) / total
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2 << fruitless)) == 0
-        choice = F.max_by("other", F.struct(gain, stays, "other")).alias("community")
-        moved = materialize(options.where(stays | may_move).groupBy("node").agg(choice))
-
-        reached, sweep = modularity(links, moved), sweep + 1
-        fruitless = 0 if reached > quality + _LEAST_GAIN else fruitless + 1
-        if reached > quality:
-            members, quality = moved, reached
-    return members
-
-
-def _solve_small_graph(links: pd.DataFrame) -> pd.DataFrame:
-    graph = defaultdict(Counter)
-    for node, other, weight in sorted(zip(links["node"], links["other"], links["weight"].tolist())):
-        graph[node][other] += weight
-    return pd.DataFrame(_solve(graph).items(), columns=["node", "community"])
-
-
-def _solve(graph: _Graph) -> dict[str, str]:
-    members = _move_in_turn(graph, {node: node for node in graph})
-    if len(set(members.values())) == len(graph):
-        return members
-    contracted = defaultdict(Counter)
-    for node, neighbours in graph.items():
-        for other, weight in neighbours.items():
-            contracted[members[node]][members[other]] += weight
-    wider = _solve(contracted)
-    return _move_in_turn(graph, {node: wider[community] for node, community in members.items()})
-
-
-def _move_in_turn(graph: _Graph, members: dict[str, str]) -> dict[str, str]:
-    """Move one node at a time until no move gains. Gains are whole numbers, so this ends and repeats exactly."""
-    volumes = Counter()
-    for node, neighbours in graph.items():
-        volumes[members[node]] += neighbours.total()
-    total, settled = volumes.total(), False
-    while not settled:
-        settled = True
-        for node, neighbours in graph.items():
-            home, strength = members[node], neighbours.total()
-            volumes[home] -= strength
-            pull = Counter({home: 0})
-            for other, weight in neighbours.items():
-                pull[members[other]] += weight if other != node else 0
-            members[node] = max(pull, key=lambda community: pull[community] * total - strength * volumes[community])
-            volumes[members[node]] += strength
-            settled &= members[node] == home
-    return members
+    members = materialize(members)
+    # No table that a sweep looks up has more than one row per node, of two names and two numbers.
+    node_bytes = F.count("*") * (2 * F.max(F.octet_length("node")) + 64)
+    total, node_bytes = (figure or 1 for figure in members.agg(F.sum("strength"), node_bytes).first())
+    current, failures = _appraise(links, members, total, node_bytes), 0
+    for sweep in count():
+        if current.keenest is None:
+            return current.moves.select("node", "strength", "home.community")
+        in_turn = (F.col("target") > F.col("home")) == (sweep % 3 < 2)
+        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**failures)) == 0
+        moving = (F.col("gain") > _LEAST_GAIN) & in_turn & drawn | (F.col("node") == current.keenest)
+        community = F.when(moving, F.col("target.community")).otherwise(F.col("home.community")).alias("community")
+        tried = _appraise(links, current.moves.select("node", "strength", community), total, node_bytes)
+        gained = tried.quality > current.quality + _LEAST_GAIN / 2
+        current, failures = (tried, max(failures - 1, 0)) if gained else (current, failures + 1)

@@ -27,12 +27,12 @@ def routes(cases: DataFrame) -> DataFrame:
     return counted.select(split_list(HISTORY).alias("stops"), *_COUNTS)
 
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def _steps(cases: DataFrame) -> DataFrame:
     """The counts per visit of a `source` and the group `following` it; `alone` if it was the only stop."""
     alone = (F.size("stops") == 1).alias("alone")
     following = F.slice("stops", 2, F.size("stops")).alias("following")
     pairs = F.inline(F.arrays_zip(F.col("stops").alias("source"), following))
-    visits = routes(read_cases(spark, data_dir)).select(*_COUNTS, alone, pairs)
+    visits = routes(cases).select(*_COUNTS, alone, pairs)
     return visits.groupBy("source", "following", "alone").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
@@ -44,47 +44,59 @@ def _edges(steps: DataFrame) -> DataFrame:
     return summed.withColumnRenamed("cases", "weight")
 
 
+def edges_of(cases: DataFrame) -> DataFrame:
+    """Each link in the network of any cases, with its volume, detractors and SLA failures."""
+    problem_score = F.col("detractors") + F.col("sla_failures")
+    rates = {"detractor_rate": ratio("detractors", "weight"), "problem_score": problem_score}
+    return _edges(_steps(cases)).withColumns(rates)
+
+
 def handover_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link between two groups with its volume, detractors and SLA failures; the ten worst are ranked."""
-    edges = materialize(_edges(_steps(spark, data_dir))).withColumns(
-        {
-            "detractor_rate": ratio("detractors", "weight"),
-            "problem_score": F.col("detractors") + F.col("sla_failures"),
-        }
-    )
+    edges = materialize(edges_of(read_cases(spark, data_dir)))
     worst_first = [F.desc("detractor_rate"), F.desc("weight")]
     return mark_top_rows(edges, "problem_rank", 10, worst_first, ["source", "target"], among=F.col("weight") > 1)
 
 
 def busiest_links(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The links between groups that carry the most transfers, where a direct route would save most."""
-    links = _edges(_steps(spark, data_dir)).select("source", "target", "weight")
+    links = _edges(_steps(read_cases(spark, data_dir))).select("source", "target", "weight")
     return top_rows(links, count, [F.desc("weight"), "source", "target"])
 
 
 def group_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's traffic, degree and betweenness; the five likeliest bottlenecks are ranked."""
-    steps = materialize(_steps(spark, data_dir))
+    busiest_first = [F.round("betweenness", 4).desc(), F.desc("detractor_visits")]
+    measured = materialize(centrality_of(read_cases(spark, data_dir)))
+    return mark_top_rows(measured, "top_rank", 5, busiest_first, ["group_name"])
+
+
+def centrality_of(cases: DataFrame) -> DataFrame:
+    """Each group's traffic, degree and betweenness in the network of any cases."""
+    steps = materialize(_steps(cases))
     edges = materialize(_edges(steps))
     groups = steps.groupBy(F.col("source").alias("node")).agg(
         F.sum("cases").alias("visits"), F.sum("detractors").alias("detractor_visits")
     )
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     size = as_double(F.count("*"))
-    measured = (
+    return (
         groups.join(ends.groupBy("node").agg(F.count("*").alias("degree")), "node")
         .join(betweenness(edges), "node", "left")
         .withColumn("betweenness", ratio("betweenness", overall(groups, (size - 1) * (size - 2)), 0))
         .withColumnRenamed("node", "group_name")
     )
-    busiest_first = [F.round("betweenness", 4).desc(), F.desc("detractor_visits")]
-    return mark_top_rows(materialize(measured), "top_rank", 5, busiest_first, ["group_name"])
 
 
 def critical_paths(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The whole routes, taken by more than one case, that most often end with a detractor."""
+    return critical_paths_of(read_cases(spark, data_dir), count)
+
+
+def critical_paths_of(cases: DataFrame, count: int = 5) -> DataFrame:
+    """`critical_paths` of any cases."""
     paths = (
-        routes(read_cases(spark, data_dir))
+        routes(cases)
         .groupBy(F.array_join("stops", ",").alias("path"))
         .agg(F.sum("cases").alias("cases"), F.sum("detractors").alias("detractors"))
         .where(F.col("cases") > 1)
@@ -107,13 +119,14 @@ def group_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities of groups that mostly hand cases to each other; each is named after its first member."""
-    steps = materialize(_steps(spark, data_dir))
+    steps = materialize(_steps(read_cases(spark, data_dir)))
     both_ways = F.stack(F.lit(2), "source", "following", "following", "source").alias("node", "other")
     handovers = steps.where(F.col("source") != F.col("following")).select(both_ways, "cases")
     links = materialize(handovers.groupBy("node", "other").agg(F.sum("cases").alias("weight")))
-    members = materialize(find_communities(links))
-    names = members.groupBy("community").agg(F.min("node").alias("first_member"))
-    linked = members.join(names, "community").join(links.groupBy("node").agg(F.sum("weight").alias("strength")), "node")
+    members = find_communities(links)
+    names = materialize(members.groupBy("community").agg(F.min("node").alias("first_member")))
+    strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))
+    linked = lookup(members, names, "community", "node").join(strengths, "node")
     groups = steps.select(F.col("source").alias("node")).distinct()
     return groups.join(linked, "node", "left").select(
         F.col("node").alias("group_name"),

@@ -1,4 +1,4 @@
-"""Graph operators, both as they run on a small graph and as they run on one that must stay distributed."""
+"""Graph operators, against brute force and planted structure."""
 
 from collections import Counter
 from itertools import combinations
@@ -15,7 +15,8 @@ from tests.support import rows_of, to_pandas
 
 
 @pytest.mark.parametrize("broadcast_edges", [0, 1000])
-def test_betweenness(spark, broadcast_edges):
+def test_betweenness(spark, broadcast_edges, monkeypatch):
+    monkeypatch.setattr("tallyforge.operators.graph.centrality.ORIGINS_PER_BLOCK", 7)
     ends = np.random.default_rng(2).integers(0, 12, (34, 2))
     edges = sorted({(f"n{a}", f"n{b}") for a, b in ends} | {("apart", "aside"), ("n1", "n1")})
     found = dict(betweenness(small_frame(spark, edges, "source string, target string"), broadcast_edges).collect())
@@ -23,14 +24,13 @@ def test_betweenness(spark, broadcast_edges):
     assert dict.fromkeys(expected, 0) | found == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("single_task_links", [100, 1000])
-def test_planted_communities_are_found(spark, single_task_links):
+def test_planted_communities_are_found(spark):
     planted = np.arange(18) // 6
     weights = np.triu(np.random.default_rng(0).poisson(np.where(np.equal.outer(planted, planted), 9, 0.3)), 1)
     weights += weights.T
     cells = [(f"n{a:02d}", f"n{b:02d}", weights[a, b]) for a, b in np.argwhere(weights)]
     links = small_frame(spark, cells, "node string, other string, weight bigint")
-    members = materialize(find_communities(links, single_task_links))
+    members = materialize(find_communities(links))
     assert to_pandas(members, "node").community.factorize()[0].tolist() == planted.tolist()
     assert modularity(links, members) == pytest.approx(modularity_of(weights, planted))
 
