@@ -37,15 +37,15 @@ def ingest_roster_and_time(
 ) -> DataFrame:
     """Load the files named with 'roster' into `employees`, then those with 'time' into `time_entries`.
 
-    An entry whose employee is not loaded is turned away and may come again later. Returns the number of new
-    and of refused rows per table.
+    An entry whose employee is not loaded is turned away and may come again later. Time files have one
+    entry per line, so they may be of any size. Returns the number of new and of refused rows per table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     roster, clock = concurrently(
         spark,
         [
             lambda: read_delivery(spark, delivery_dir, "roster", TABLES["employees"]),
-            lambda: read_delivery(spark, delivery_dir, "time", TABLES["time_entries"]),
+            lambda: read_delivery(spark, delivery_dir, "time", TABLES["time_entries"], multi_line=False),
         ],
     )
     hired = insert_if_absent(warehouse, "employees", _first_records(roster, EMPLOYEE_ID, delivery), EMPLOYEE_ID)

@@ -1,13 +1,12 @@
 """Folders of headed CSV files: lossless exports, deliveries with a declared schema, and type detection.
 
-Values may span lines, so a file is read by one task. Spark writes one file per partition, and large
-deliveries should come in many files too.
+A file whose values may span lines is read by one task. Spark writes one file per partition, and large
+deliveries of that kind should come in many files too.
 """
 
 import csv
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from tallyforge.errors import DataError, SchemaError
 from tallyforge.functions.parsing import NULL_TOKENS, null_if_token, parse_date
+from tallyforge.operators.joins import lookup
 from tallyforge.runtime import small_frame
-from tallyforge.sources.files import escape_glob, matching_paths
+from tallyforge.sources.files import escape_glob, first_lines, matching_paths
 from tallyforge.sources.schemas import Columns, ddl
 
-SOURCE_ORDER = ("source_file", "source_row")
-MOST_HEADER_LAYOUTS = 64
+SOURCE_ORDER = ("source_file", "source_offset", "source_row")
 
 _DIALECT = {
     "header": True,
@@ -48,8 +47,8 @@ def write_csv(rows: DataFrame, folder: str, null_text: str = "", empty_text: str
     rows.write.options(**_DIALECT, nullValue=null_text, emptyValue=empty_text).csv(folder)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True)
+def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=multi_line)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -60,49 +59,58 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, keyword: str, columns: Columns, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    folder: str,
+    keyword: str,
+    columns: Columns,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read the CSV files in `folder` that have `keyword` in their name, in any case.
+    """Read the CSV files in `folder` that have `keyword` in their name, in any case, parsing each once.
 
-    A large file may be a folder of parts, as Spark writes it. Each file may order its columns differently and
-    have extra ones; one that lacks a declared column stops the delivery. Values that do not fit their type
-    become null. Sorting by `source_file` and `source_row` restores the order of the delivery.
+    A large file may be a folder of parts, as Spark writes it; unless values are `multi_line`, it is also split
+    over tasks. Each file may order its columns differently and have extra ones; one that lacks a declared column
+    stops the delivery. Values that do not fit their type become null. Sorting by the columns of `SOURCE_ORDER`
+    restores the order of the delivery.
     """
     either_case = "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in f"*{keyword}*.csv")
     pattern = f"{escape_glob(folder)}/{either_case}"
-    parts = [small_frame(spark, [], ddl({**columns, "source_file": "string", "source_row": "bigint"}))]
-    if not matching_paths(spark, pattern):
-        return parts[0]
-    headers = _file_headers(spark.read.text(pattern))
-    layouts = headers.groupBy("header").agg(F.min("source_file")).limit(MOST_HEADER_LAYOUTS + 1).collect()
-    if len(layouts) > MOST_HEADER_LAYOUTS:
-        raise SchemaError(f"the '{keyword}' files in {folder} have over {MOST_HEADER_LAYOUTS} different headers")
-
-    for header, example in layouts:
-        names = [name.strip() for name in next(csv.reader([header]))]
-        missing = [name for name in columns if name not in names]
-        if missing:
-            raise SchemaError(f"{example} lacks columns: {', '.join(missing)}")
-        by_position = ddl({f"field_{i}": "string" for i in range(len(names))})
-        typed = [
-            null_if_token(f"field_{names.index(name)}", null_tokens).try_cast(data_type).alias(name)
-            for name, data_type in columns.items()
-        ]
-        part = _reader(spark).schema(by_position).csv(pattern).select(*typed, *_provenance())
-        if len(layouts) > 1:
-            part = part.join(headers.where(F.col("header") == header), "source_file", "left_semi")
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _provenance() -> list[Column]:
-    # A file is always scanned in the same order, so a retried task numbers its rows the same way.
-    return [F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("source_row")]
-
-
-def _file_headers(lines: DataFrame) -> DataFrame:
-    leading = lines.where(F.col("_metadata.file_block_start") == 0).select("value", *_provenance())
-    return leading.groupBy("source_file").agg(F.min_by("value", "source_row").alias("header"))
+    files = spark.read.text(pattern).inputFiles() if matching_paths(spark, pattern) else []
+    layouts = {file: _positions(file, header, columns) for file, header in first_lines(spark, files).items()}
+    if not layouts:
+        return small_frame(spark, [], ddl(columns | dict(zip(SOURCE_ORDER, ("string", "bigint", "bigint")))))
+
+    fields = [f"field_{position}" for position in range(max(map(max, layouts.values())) + 1)]
+    # With a field left unread, the parser picks fields by position and takes a shorter line for sound.
+    reader = _reader(spark, multi_line).schema(ddl(dict.fromkeys([*fields, "unread"], "string")))
+    lines = reader.csv(pattern).select(
+        F.array(*fields).alias("fields"),
+        _file_name(F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("source_offset"),
+        # A split is always scanned in the same order, so a retried task numbers its rows the same way.
+        F.monotonically_increasing_id().alias("source_row"),
+    )
+    by_file = small_frame(spark, layouts.items(), "file string, positions array<int>")
+    placed = lookup(lines, by_file.select(_file_name(F.col("file")), "positions"), "source_file", "fields")
+    positions = F.coalesce("positions", F.raise_error(F.concat(F.lit("no header was read from "), "source_file")))
+    typed = [
+        null_if_token(F.col("fields")[positions[number]], null_tokens).try_cast(data_type).alias(name)
+        for number, (name, data_type) in enumerate(columns.items())
+    ]
+    return placed.select(*typed, *SOURCE_ORDER)
+
+
+def _positions(file: str, header: str, columns: Columns) -> list[int]:
+    names = [name.strip() for name in next(csv.reader([header]))]
+    missing = [name for name in columns if name not in names]
+    if missing:
+        raise SchemaError(f"{file} lacks columns: {', '.join(missing)}")
+    return [names.index(name) for name in columns]
+
+
+def _file_name(address: Column) -> Column:
+    """Spark spells an address without a host as "file:///a" in listings and as "file:/a" in scans."""
+    return F.replace(address, F.lit(":///"), F.lit(":/")).alias("source_file")
 
 
 def read_detecting_types(spark: SparkSession, folder: str) -> DetectedTable:

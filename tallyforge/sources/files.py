@@ -1,9 +1,14 @@
-"""Markers and listings on whichever file system a path names: local, HDFS or an object store."""
+"""Markers, listings and headers on whichever file system a path names: local, HDFS or an object store."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tallyforge.runtime import concurrently
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -21,6 +26,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def first_lines(spark: SparkSession, addresses: Sequence[str]) -> dict[str, str]:
+    """The first line that is not blank of each file that has one, by its URI. The rest of a file is not read."""
+    java, hadoop, settings = spark._jvm.java, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(address: str) -> str | None:
+        path = hadoop.fs.Path(java.net.URI(address))
+        stored, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        decoded = java.io.InputStreamReader(codec.createInputStream(stored) if codec else stored, "UTF-8")
+        with closing(java.io.BufferedReader(decoded)) as reader:
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next(filter(str.strip, lines), None)
+
+    found = concurrently(spark, [partial(first_line, address) for address in addresses])
+    return {address: line for address, line in zip(addresses, found) if line}
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, path = _resolve(spark, location)

@@ -1,28 +1,46 @@
 """Warehouse tables with one row per key: insert-only loads, and tables that take updates and deletes."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyforge.operators.keys import last_by_key
+from tallyforge.runtime import materialize
 from tallyforge.sources.warehouse import Warehouse
 
 MERGES_BETWEEN_REWRITES = 16
+KEY_RANGES = 32
 
 _VERSION, _DELETED = "_version", "_deleted"
 
 
+def touched_ranges(rows: DataFrame, key: str) -> Column:
+    """A test, of a kind that Parquet statistics can answer, for the few ranges that hold all keys of `rows`."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, int) and lowest < highest:
+        stretch = F.width_bucket(F.col(key), F.lit(lowest), F.lit(highest), KEY_RANGES)
+        ranges = [row[1:] for row in rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()]
+    return reduce(or_, (F.col(key).between(*bounds) for bounds in ranges))
+
+
 def insert_if_absent(warehouse: Warehouse, name: str, rows: DataFrame, key: str, label: str = "") -> DataFrame:
     """Append the rows whose key the table lacks, and return them. Repeating the call adds nothing.
 
-    `rows` must hold each key once.
+    `rows` must hold each key once. Stored files are sorted by key and are read only where the new keys lie. As
+    appends pile up, the table is rewritten by key range, more rarely the longer its history.
     """
     if warehouse.exists(name):
-        # Where keys grow with time, Parquet statistics let the scan skip all but the latest stored files.
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        known = warehouse.read(name, rows.schema).select(key).where(F.col(key).between(lowest, highest))
+        rows = materialize(rows)
+        known = warehouse.read(name, rows.schema).select(key).where(touched_ranges(rows, key))
         rows = rows.join(known, key, "left_anti").select(*rows.columns)
-    return warehouse.append(name, rows, label)
+    added = warehouse.append(name, rows.sortWithinPartitions(key), label)
+    if len(warehouse.current_folders(name)) > max(MERGES_BETWEEN_REWRITES, warehouse.version(name) // 8):
+        warehouse.replace(name, warehouse.read(name, rows.schema).repartitionByRange(key).sortWithinPartitions(key))
+    return added
 
 
 class KeyedTable:

@@ -97,6 +97,13 @@ TABLES: dict[str, Columns] = {
         "tipo_empleo": "string",
         "solicitud_credito": "int",
     },
+    "credit_amendments": {
+        "amendment_id": "bigint",
+        "solicitud_id": "bigint",
+        "action": "string",
+        "column_name": "string",
+        "new_value": "string",
+    },
     "support_cases": {
         "case_id": "bigint",
         "case_date": "date",

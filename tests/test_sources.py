@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from tallyforge.errors import SchemaError
 from tallyforge.runtime import small_frame
 from tallyforge.sources import keyed_table
-from tallyforge.sources.csv_files import read_export, write_csv
+from tallyforge.sources.csv_files import read_delivery, read_export, write_csv
 from tallyforge.sources.landing import Feed, feed_records, read_landing_folder
 from tallyforge.sources.schemas import require_types
-from tests.support import rows_of, write_files
+from tests.support import physical_plan, rows_of, write_files
 
 PAIRS = "id int, text string"
 
@@ -79,3 +79,31 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_rewrites(spark, warehous
 def test_a_column_of_another_type_is_refused(spark):
     with pytest.raises(SchemaError, match="id is bigint, not date"):
         require_types(spark.range(1), {"id": "date"}, "the delivery")
+
+
+def test_a_delivery_of_many_layouts_is_parsed_in_one_scan(spark, tmp_path):
+    files = {
+        f"feed {number}%é.csv": f"{'x,' * number}text,extra{number},id\n{',' * number}t{number},,{number}\n"
+        for number in range(100)
+    }
+    files |= {"feed empty.csv": "", "feed marked.csv": "\N{BYTE ORDER MARK}id,text\r\n100,t100\r\n"}
+    for multi_line in (True, False):
+        folder = write_files(tmp_path / str(multi_line), files)
+        rows = read_delivery(spark, folder, "feed", {"id": "int", "text": "string"}, multi_line=multi_line)
+        assert physical_plan(rows).count(") Scan csv") == 1
+        assert rows_of(rows, "id", "text") == [(number, f"t{number}") for number in range(101)]
+
+
+def test_one_old_key_does_not_make_a_batch_read_the_whole_store(spark, warehouse):
+    stored = keyed_table.insert_if_absent(warehouse, "keys", spark.range(100_000), "id")
+    batch = spark.range(99_990, 100_500).union(spark.range(7, 8))
+    looked_at = stored.where(keyed_table.touched_ranges(batch, "id"))
+    assert "PushedFilters: [Or(" in physical_plan(looked_at) and looked_at.count() == 11
+    assert keyed_table.insert_if_absent(warehouse, "keys", batch, "id").count() == 500
+
+
+def test_an_insert_only_table_is_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_BETWEEN_REWRITES", 2)
+    for end in range(1, 5):
+        assert rows_of(keyed_table.insert_if_absent(warehouse, "keys", spark.range(end), "id")) == [(end - 1,)]
+    assert len(warehouse.current_folders("keys")) == 2 and warehouse.read("keys").count() == 4
