@@ -128,6 +128,11 @@ _PROSE = (
 _EXAMPLES_PER_FAMILY = 120
 
 
+def _invented_name(chance: random.Random) -> str:
+    owner = "".join(chance.choice("bdklmnrst") + chance.choice("aeiou") for _ in range(3))
+    return f"the {owner.title()} {chance.choice(('Public ', 'Software ', 'Open Source ', 'General ', ''))}License"
+
+
 def labelled_paragraphs(seed: int = 0) -> Iterator[tuple[str, str]]:
     """Made-up (family, paragraph) examples: statements and passages, alone or amid prose, and prose without either."""
     chance = random.Random(seed)
@@ -135,7 +140,10 @@ def labelled_paragraphs(seed: int = 0) -> Iterator[tuple[str, str]]:
         statements = [statement.format(name) for statement in _STATEMENTS for name in NAMES.get(family, ())]
         statements += [_CREDIT.format(name) for name in NAMES.get(family, ()) if name.startswith("CC")] * 3
         statements += PASSAGES.get(family, ()) * 6
-        for number in range(_EXAMPLES_PER_FAMILY * (3 if family == UNKNOWN else 1)):
+        if family == UNKNOWN:
+            # Each of these names occurs once, so the held-out examples include licences that were never trained on.
+            statements += [statement.format(_invented_name(chance)) for statement in _STATEMENTS * 20]
+        for number in range(max(_EXAMPLES_PER_FAMILY, len(statements))):
             holder = chance.sample(_HOLDERS, chance.choice((0, 0, 1)))
             prose = chance.sample(_PROSE, chance.choice((0, 0, 2)))
             sentences = [statements[number % len(statements)], *holder, *prose]

@@ -33,6 +33,7 @@ _PARAGRAPH_BREAK = r"""\n(?<![\p{L}\p{N},;"')]\r?\n)"""
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 _HELD_OUT_EVERY = 5
+_LABEL_DOUBT = 0.01
 
 
 def _constant(value: list, data_type: str) -> Column:
@@ -118,7 +119,9 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     scored = held_out.select("label", model.logits(model.known_grams(F.col("text"))).alias("logits"))
     setting = F.col("setting")
     right = model.probabilities(F.col("logits"), setting[0], setting[1])[F.col("label")]
-    losses = scored.withColumn("setting", F.explode(grid)).groupBy("setting").agg(F.sum(-F.log(right)).alias("loss"))
+    # Labels count as slightly unsure (Platt, 1999). Otherwise a flawless held-out set would reward any overconfidence.
+    loss = _using(right, lambda p: -(1 - _LABEL_DOUBT) * F.log(p + 1e-12) - _LABEL_DOUBT * F.log(1 - p + 1e-12))
+    losses = scored.withColumn("setting", F.explode(grid)).groupBy("setting").agg(F.sum(loss).alias("loss"))
     best = losses.orderBy("loss", "setting").first()
     return replace(model, temperature=best.setting[0], unknown_shift=best.setting[1]) if best else model
 

@@ -45,10 +45,11 @@ _AMBIGUOUS_SHAPES = {
     "ssn": ("N########", "N## ## ####"),
     "birthdate": ("1#/0N/19##", "19##-0N-2N", "20##-0N-1#", "N March 19##", "July 1#, 20##", "2N.0N.19##"),
 }
+# Times, hardware addresses, book numbers, time stamps, amounts, years, versions and codes.
 _HARMLESS_SHAPES = (
-    *("1#:N#:N#", "%%:%%:%%:%%:%%:%%", "978-#-###-#####-#", "978##########", "17###########", "N ### ### ###", "N######"),
-    *("N.#######", "N####.##", "19##-20##", "N#.N#.####", "3##.N##.N##.N#", "N# N# N# N# N#", "AB##CDEF####"),
-)
+    "1#:N#:N#|%%:%%:%%:%%:%%:%%|978-#-###-#####-#|978##########|17###########|N ### ### ###|N######|N.#######|"
+    "N####.##|19##-20##|N#.N#.####|3##.N##.N##.N#|N# N# N# N# N#|AB##CDEF####"
+).split("|")
 _FILLER = "the and please we it for today note thanks then is was here der la que".split()
 _LINKS = (" ", " ", ": ", " is ", " number ", " no. ", " me on ")
 

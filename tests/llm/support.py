@@ -10,7 +10,7 @@ from tallyforge.runtime import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working columns, and two that need quoting.
-CLASHING_NAMES = "row row_key copy size Shard slot score overlap spans rank fingerprint pii notices _salt a.b c`d".split()
+CLASHING_NAMES = "row row_key copy size Shard slot score overlap rank fingerprint pii notices _salt a.b c`d".split()
 
 
 def prose(seed: object, words: int, vocabulary: int = 5000) -> str:

@@ -58,7 +58,7 @@ def test_groups_match_a_dictionary_with_a_hot_text_and_odd_rows(scattered, trie_
 
 
 def test_dropping_keeps_one_whole_row_per_text(spark):
-    documents = documents_of(spark, [(2, "a b", "x"), (2, "a b", "x"), (1, "ab", "y"), (None, "c", "z"), (5, "c", None)])
+    documents = documents_of(spark, [(2, "a b", "x")] * 2 + [(1, "ab", "y"), (None, "c", "z"), (5, "c", None)])
     assert rows_of(drop_exact_duplicates(documents)) == [(2, "a b", "x"), (5, "c", None)]
     assert drop_exact_duplicates(documents, normalise=lambda text: text).count() == 3
 

@@ -21,7 +21,8 @@ def digits(value):
 
 
 def luhn(value):
-    return sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits(value)[::-1])) % 10
+    backwards = enumerate(reversed(digits(value)))
+    return sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in backwards) % 10
 
 
 PLAIN_FORMATS = {

@@ -74,7 +74,7 @@ def test_values_fall_into_their_patterns(value, patterns):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a", "Z", "7", "1999", "key", "asdf", "abab", "pass", "word"]), max_size=7).map("".join))
+@given(st.lists(st.sampled_from("a Z 7 1999 key asdf abab pass word".split()), max_size=7).map("".join))
 def test_cost_is_the_least_of_all_segmentations(value):
     guesser = GuessCost()
     candidates = list(guesser.candidates(value))
@@ -95,7 +95,7 @@ def test_hard_values_are_redacted_and_stand_ins_are_not(spark):
 
 
 def test_fixed_formats_match_plain_patterns_on_random_and_odd_texts(spark, tmp_path):
-    pieces = ["ToKen", "api_key", "ſecret", "password", "=", " : ", '"', " ", "😀", "AKIA", "ABCD1234", "0123abcd" * 2, "\n"]
+    pieces = [*"ToKen api_key ſecret password = 😀 AKIA ABCD1234".split(), " : ", '"', " ", "0123abcd" * 2, "\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(400)] + ["token=" + chance.randbytes(30_000).hex()]
     rows = numbered(texts) + odd_rows()
