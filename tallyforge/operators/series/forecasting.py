@@ -1,6 +1,6 @@
 """One model per series, fitted side by side on the cluster.
 
-A series whose fit fails gives no rows and does not disturb the others; callers find it by an anti-join.
+A series whose fit fails gives no rows and does not disturb the others; jobs publish the keys that are missing.
 """
 
 import logging
@@ -42,6 +42,15 @@ def _isolated(fit: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[tuple, p
     return fit_or_skip
 
 
+def fit_each_series(
+    series: DataFrame, keys: Sequence[str], fit: Callable[[pd.DataFrame], pd.DataFrame], kept: Sequence[str], added: str
+) -> DataFrame:
+    """Apply `fit` to each series' rows in `period` order. It returns the `kept` columns and the `added` fields."""
+    # Series are few bytes but much work, so adaptive execution must not merge them into one task.
+    shared_out = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+    return shared_out.groupBy(*keys).applyInPandas(_isolated(fit), _with_fields(series.select(*kept), added))
+
+
 def forecast_series(
     series: DataFrame,
     keys: Sequence[str],
@@ -175,7 +184,5 @@ def regress_months(rows: DataFrame, keys: Sequence[str], regressors: Sequence[st
         variance = np.sum((y - estimate[known]) ** 2) / max(len(y) - leverage[known].sum(), 1)
         return group.drop(columns="_terms").assign(estimate=estimate, margin=Z_95 * np.sqrt(variance * (1 + leverage)))
 
-    # Series are few bytes but much work, so adaptive execution must not merge them into one task.
-    shared_out = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    grouped = shared_out.withColumn("_terms", F.array(*terms)).groupBy(*keys)
-    return _with_bounds(grouped.applyInPandas(_isolated(fit), _with_fields(rows, "estimate double, margin double")))
+    described = rows.withColumn("_terms", F.array(*terms))
+    return _with_bounds(fit_each_series(described, keys, fit, rows.columns, "estimate double, margin double"))

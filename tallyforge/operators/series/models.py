@@ -91,8 +91,8 @@ def seasonal_arima(
     autoregression = np.convolve(np.convolve([1, -ar], _lag_polynomial(-seasonal_ar, season)), differencing)
     moving_average = np.convolve([1, ma], _lag_polynomial(seasonal_ma, season))
     lingering = np.convolve(errors, moving_average)[len(errors) :]
-    forecast = base + _run_on(values - base, autoregression, lingering, horizon)
-    impacts = _run_on(np.empty(0), autoregression, moving_average, horizon)
+    forecast = base + run_on(values - base, autoregression, lingering, horizon)
+    impacts = run_on(np.empty(0), autoregression, moving_average, horizon)
     fitted = values - np.r_[np.full(len(values) - len(errors), np.nan), errors]
     return Fit(fitted, forecast, _standard_errors(np.mean(errors**2), impacts))
 
@@ -119,12 +119,12 @@ def _least_squares(series: np.ndarray, season: int, terms: Terms) -> tuple[np.nd
     return best, errors[season + 1 :, winner]
 
 
-def _run_on(history: np.ndarray, autoregression: np.ndarray, shocks: np.ndarray, steps: int) -> np.ndarray:
+def run_on(history: np.ndarray, autoregression: np.ndarray, shocks: np.ndarray, steps: int) -> np.ndarray:
     """The next values of an autoregression that receives `shocks` and then nothing more."""
     order = len(autoregression) - 1
     path = np.r_[np.zeros(order), history]
     for shock in np.r_[shocks, np.zeros(steps)][:steps]:
-        path = np.append(path, shock - autoregression[:0:-1] @ path[-order:])
+        path = np.append(path, shock - autoregression[:0:-1] @ path[len(path) - order :])
     return path[-steps:]
 
 

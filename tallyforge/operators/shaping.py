@@ -9,12 +9,22 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions import ColumnLike
+from tallyforge.functions import ColumnLike, as_column
 from tallyforge.functions.arithmetic import first_match, percent, present
 
 ALL = "All"
 
 
+def passes_filters(
+    choices: Iterable[tuple[ColumnLike, str | None]], day: str, first_day: date | None, last_day: date | None
+) -> Column:
+    """A dashboard's filter bar: exact matches and an inclusive date range. 'All' or None switches one off."""
+    tests = [as_column(subject) == choice for subject, choice in choices if choice not in (ALL, None)]
+    tests += [F.col(day) >= first_day] if first_day else []
+    tests += [F.col(day) <= last_day] if last_day else []
+    return reduce(and_, tests, F.lit(True))
+
+
 def apply_filters(
     frame: DataFrame,
     choices: Mapping[str, str | None],
@@ -22,15 +32,8 @@ def apply_filters(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """A dashboard's filter bar: exact matches and an inclusive date range. 'All' or None switches one off."""
-    for name, choice in choices.items():
-        if choice not in (ALL, None):
-            frame = frame.where(F.col(name) == choice)
-    if first_day:
-        frame = frame.where(F.col(day) >= first_day)
-    if last_day:
-        frame = frame.where(F.col(day) <= last_day)
-    return frame
+    """The rows that pass a filter bar with a choice per column name."""
+    return frame.where(passes_filters(choices.items(), day, first_day, last_day))
 
 
 def without_nulls(frame: DataFrame, *columns: str) -> DataFrame:

@@ -10,8 +10,14 @@ from tallyforge.plans.contact.comments import (
     complaint_issues,
     topic_count_search,
 )
+from tallyforge.plans.contact.dashboard import case_dashboard
 from tallyforge.plans.contact.exploration import case_components, case_correlations, case_normality, case_outliers
-from tallyforge.plans.contact.forecasts import csat_arima_forecast, csat_smoothing_forecast, kpi_forecast
+from tallyforge.plans.contact.forecasts import (
+    csat_arima_forecast,
+    csat_smoothing_forecast,
+    kpi_forecast,
+    weekly_stationarity,
+)
 from tallyforge.plans.contact.interval_models import forest_drivers, linear_drivers, target_ranges
 from tallyforge.plans.contact.intervals import (
     clean_intervals,
@@ -38,7 +44,13 @@ from tallyforge.plans.contact.routing import (
     group_cooccurrence,
     handover_edges,
 )
-from tallyforge.plans.contact.sentiment import comment_polarity, positive_trend, sentiment_model, weekly_sentiment
+from tallyforge.plans.contact.sentiment import (
+    comment_polarity,
+    followup_export,
+    positive_trend,
+    sentiment_model,
+    weekly_sentiment,
+)
 
 __all__ = [
     "agent_histogram",
@@ -48,6 +60,7 @@ __all__ = [
     "busiest_links",
     "case_components",
     "case_correlations",
+    "case_dashboard",
     "case_normality",
     "case_outliers",
     "clean_intervals",
@@ -60,6 +73,7 @@ __all__ = [
     "critical_paths",
     "csat_arima_forecast",
     "csat_smoothing_forecast",
+    "followup_export",
     "forest_drivers",
     "group_centrality",
     "group_communities",
@@ -85,4 +99,5 @@ __all__ = [
     "target_ranges",
     "topic_count_search",
     "weekly_sentiment",
+    "weekly_stationarity",
 ]

@@ -28,9 +28,14 @@ def _components(cases: DataFrame, count: int) -> Components:
     return principal_components(cases, unchanged(MEASURES), LEVELS, count, MINUTES)
 
 
+def correlations_of(cases: DataFrame) -> DataFrame:
+    """The correlations between the measures of any cases."""
+    return correlation_matrix(cases, [*OUTCOMES, *MEASURES])
+
+
 def case_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between case measures, with the drivers of the customer's rating ranked by strength."""
-    matrix = correlation_matrix(read_cases(spark, data_dir), [*OUTCOMES, *MEASURES])
+    matrix = correlations_of(read_cases(spark, data_dir))
     strongest_first = Window.partitionBy("variable_a").orderBy(F.round(F.abs("correlation"), 12).desc(), "variable_b")
     drives_rating = (F.col("variable_a") == RATING) & F.col("correlation").isNotNull()
     return matrix.withColumn("driver_rank", F.when(drives_rating, F.row_number().over(strongest_first)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import Z_95
 from tallyforge.functions.dates import add_weeks
+from tallyforge.operators.series.arima_search import augmented_dickey_fuller
 from tallyforge.operators.series.cleaning import at_least
 from tallyforge.operators.series.diagnostics import dickey_fuller, first_difference
 from tallyforge.operators.series.forecasting import (
@@ -20,6 +21,8 @@ from tallyforge.operators.series.models import MOVING_AVERAGES, holt_winters, se
 from tallyforge.operators.shaping import melt_numbers, stack_frames, without_nulls
 from tallyforge.plans.contact.cases import RATING, csat_pct, read_cases, sla_pct
 from tallyforge.plans.contact.reports import routed_cases
+from tallyforge.plans.failures import publish_failures
+from tallyforge.plans.people.overtime import cleaned_overtime, weekly_overtime
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.warehouse import Warehouse
 
@@ -28,17 +31,22 @@ PROJECTED_MONTHS = 5
 FORECAST_WEEKS = 10
 WEEKS_PER_MONTH, WEEKS_PER_QUARTER = 4, 13
 FEWEST_WEEKS_FOR_ARIMA = 20
+FEWEST_WEEKS_TO_TEST = 10
 
 
-def kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project monthly satisfaction and SLA five months ahead, side by side."""
+def kpi_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Project monthly satisfaction and SLA five months ahead, side by side.
+
+    A measure that is too short or cannot be fitted is listed in `kpi_forecast_failures`.
+    """
     months = (
         routed_cases(spark, data_dir)
         .groupBy(F.col("month").alias("period"))
         .agg(F.coalesce(csat_pct(), F.lit(0.0)).alias("csat"), sla_pct().alias("sla"))
     )
-    series = melt_numbers(months, ["csat", "sla"], "measure", keep=["period"])
-    fits = clip_forecasts(project_months(series, ["measure"], PROJECTED_MONTHS), 0.0, 100.0)
+    series = materialize(melt_numbers(months, ["csat", "sla"], "measure", keep=["period"]))
+    fits = materialize(clip_forecasts(project_months(series, ["measure"], PROJECTED_MONTHS), 0.0, 100.0))
+    publish_failures(Warehouse(spark, warehouse_dir), "kpi_forecast", series, fits, ["measure"])
 
     def of(measure: str, column: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
@@ -59,6 +67,7 @@ def csat_arima_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     Publishes `csat_forecast`. `csat_stationarity` tests each series and its first difference, and
     `csat_forecast_errors` has the errors on the last 40% of the weeks of a model fitted to the rest.
+    Markets whose fit failed are listed in `csat_forecast_failures`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     series = materialize(at_least(weekly_csat(spark, data_dir), KEYS, FEWEST_WEEKS_FOR_ARIMA))
@@ -79,14 +88,29 @@ def csat_arima_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str |
             lambda: warehouse.replace("csat_forecast_errors", errors),
         ],
     )
+    publish_failures(warehouse, "csat_forecast", series, stored, KEYS)
     return stored
 
 
-def csat_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each weekly satisfaction and overtime series, and its first difference, for a unit root.
+
+    The test is the augmented Dickey-Fuller one, with its lags chosen by AIC.
+    """
+    sources = {"csat": weekly_csat(spark, data_dir), "overtime": cleaned_overtime(weekly_overtime(spark, data_dir))}
+    named = (weeks.toDF("series", "period", "value").withColumn("source", F.lit(of)) for of, weeks in sources.items())
+    levels, keys = materialize(stack_frames(named)), ["source", "series", "differences"]
+    forms = enumerate([levels, first_difference(levels, ["source", "series"])])
+    both = stack_frames(rows.withColumn("differences", F.lit(differences)) for differences, rows in forms)
+    tests = augmented_dickey_fuller(at_least(both, keys, FEWEST_WEEKS_TO_TEST), keys)
+    return tests.withColumnRenamed("length", "weeks")
+
+
+def csat_smoothing_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Forecast each market's weekly satisfaction by Holt-Winters with a quarterly season, and test the method.
 
     The last ten weeks are forecast from the weeks before as `holdout`. The ten `future` weeks get a band of
-    constant width from that test model's one-step errors.
+    constant width from that test model's one-step errors. Fits that failed are listed in `csat_smoothing_failures`.
     """
     series = materialize(at_least(weekly_csat(spark, data_dir), KEYS, 2 * WEEKS_PER_QUARTER + FORECAST_WEEKS))
     model = partial(holt_winters, season=WEEKS_PER_QUARTER)
@@ -94,7 +118,9 @@ def csat_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "holdout": holdout_forecast(series, KEYS, F.col("length") - FORECAST_WEEKS, model),
         "future": forecast_series(series, KEYS, model, add_weeks, horizon=FORECAST_WEEKS),
     }
-    fits = stack_frames(rows.withColumn("kind", F.lit(kind)) for kind, rows in runs.items())
+    fits = materialize(stack_frames(rows.withColumn("kind", F.lit(kind)) for kind, rows in runs.items()))
+    tried = series.withColumn("kind", F.explode(F.lit(list(runs))))
+    publish_failures(Warehouse(spark, warehouse_dir), "csat_smoothing", tried, fits, [*KEYS, "kind"])
     ahead, is_future, estimate = F.col("step") > 0, F.col("kind") == "future", F.col("estimate")
     error_spread = F.stddev_pop(F.when(~ahead & ~is_future, F.col("actual") - estimate))
     banded = fits.withColumn("margin", F.when(is_future, Z_95 * error_spread.over(Window.partitionBy(*KEYS))))

@@ -1,7 +1,15 @@
 """Credit requests: preparation, reports, the approval model and clusters."""
 
+from tallyforge.plans.credit.amendments import apply_amendments
 from tallyforge.plans.credit.approval import pending_outlook, score_pending, train_approval_model
-from tallyforge.plans.credit.clusters import cluster_elbow, cluster_profile, segment_separation
+from tallyforge.plans.credit.clusters import (
+    assign_clusters,
+    cluster_elbow,
+    cluster_profile,
+    cluster_validity,
+    segment_separation,
+)
+from tallyforge.plans.credit.dashboard import request_dashboard
 from tallyforge.plans.credit.pages import request_pages
 from tallyforge.plans.credit.policy import rule_confusion, score_roc, threshold_search
 from tallyforge.plans.credit.preparation import (
@@ -25,10 +33,13 @@ from tallyforge.plans.credit.reports import (
 
 __all__ = [
     "applicant_shares",
+    "apply_amendments",
     "approval_by_band",
     "approval_by_segment",
+    "assign_clusters",
     "cluster_elbow",
     "cluster_profile",
+    "cluster_validity",
     "daily_codes",
     "data_checks",
     "feature_matrix",
@@ -39,6 +50,7 @@ __all__ = [
     "refresh_master",
     "reload_from_csv",
     "request_correlations",
+    "request_dashboard",
     "request_pages",
     "rule_confusion",
     "score_pending",

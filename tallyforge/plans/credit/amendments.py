@@ -1,25 +1,21 @@
 """Corrections that the back office makes to single credit requests, applied as one batch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import first_match, holds
-from tallyforge.plans.credit.requests import DEBT, DECISION, INCOME, REQUEST_ID, REQUESTED_ON
+from tallyforge.plans.credit.requests import DEBT, DECISION, INCOME, REQUEST_ID, REQUESTED_ON, read_requests
 from tallyforge.sources.schemas import TABLES, conform
+from tallyforge.sources.tables import read_table
 from tallyforge.sources.warehouse import Warehouse
 
-AMENDMENT = {
-    "amendment_id": "bigint",
-    REQUEST_ID: "bigint",
-    "action": "string",
-    "column_name": "string",
-    "new_value": "string",
-}
+AMENDMENT = TABLES["credit_amendments"]
 AMENDABLE = (REQUESTED_ON, INCOME, DEBT, DECISION)
 
 
 def _typed_value(column: str) -> Column:
-    return F.col("new_value").try_cast(TABLES["solicitudes"][column])
+    value = F.col("new_value").try_cast(TABLES["solicitudes"][column])
+    return F.when(value.isin(0, 1), value) if column == DECISION else value
 
 
 def _refusal() -> Column:
@@ -62,3 +58,9 @@ def amend_requests(warehouse: Warehouse, requests: DataFrame, amendments: DataFr
     kept = requests.join(patches, REQUEST_ID, "left").where(~holds(F.col("deleted")))
     patched = kept.withColumns({column: amended(column) for column in AMENDABLE})
     return warehouse.replace("solicitudes", patched.select(*requests.columns))
+
+
+def apply_amendments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the back office's updates and deletes to the requests, and publish those that were refused."""
+    amendments = read_table(spark, data_dir, "credit_amendments")
+    return amend_requests(Warehouse(spark, warehouse_dir), read_requests(spark, data_dir), amendments)

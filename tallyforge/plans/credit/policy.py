@@ -20,6 +20,7 @@ from tallyforge.plans.credit.requests import (
     is_approved,
     read_requests,
 )
+from tallyforge.runtime import materialize
 
 # Ten evenly spaced decision thresholds from 0.1 to 0.9.
 THRESHOLDS = tuple(Fraction(9 + 8 * step, 90) for step in range(10))
@@ -45,7 +46,8 @@ def rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve, and the area under it, of score and of income as predictors of approval."""
     values = melt_numbers(decided(read_requests(spark, data_dir)), [SCORE, INCOME], "predictor", keep=[DECISION])
-    curve = confusion_curve(values.where(F.col("value").isNotNull()), is_approved(), "value", by=["predictor"])
+    known = values.where(F.col("value").isNotNull())
+    curve = materialize(confusion_curve(known, is_approved(), "value", by=["predictor"]))
     areas = curve.groupBy("predictor").agg(F.sum("area").alias("auc"))
     return curve.join(F.broadcast(areas), "predictor").select(
         "predictor",

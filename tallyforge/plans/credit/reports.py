@@ -1,6 +1,6 @@
 """How many requests come in and how many are approved: by month, by segment, and six months ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import band_edge, percent
@@ -17,6 +17,7 @@ from tallyforge.plans.credit.requests import (
     read_requests,
     status,
 )
+from tallyforge.plans.failures import publish_failures
 from tallyforge.runtime import materialize
 from tallyforge.sources.warehouse import Warehouse
 
@@ -42,7 +43,8 @@ def publish_forecast(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     """Refit one model per metric to the stored `months`, and replace `credit_history_and_forecast`.
 
     `credit_forecast` gets the three forecasts side by side. A forecast may leave the range of its history by
-    no more than that range's width, which keeps a trend from a few months from running away.
+    no more than that range's width, which keeps a trend from a few months from running away. A metric that is
+    too short or cannot be fitted is listed in `credit_forecast_failures`.
     """
     dated = months.where(F.col("month").isNotNull())
     history = melt_numbers(dated, FORECAST_METRICS, "metric", keep=["month"])
@@ -60,7 +62,9 @@ def publish_forecast(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     )
     combined = stack_frames([forecast, history.withColumn("kind", F.lit("history"))])
     stored = warehouse.replace("credit_history_and_forecast", combined)
-    per_metric = stored.where(F.col("kind") == "forecast").groupBy("month").pivot("metric", FORECAST_METRICS)
+    projected = stored.where(F.col("kind") == "forecast")
+    publish_failures(warehouse, "credit_forecast", stored, projected, ["metric"])
+    per_metric = projected.groupBy("month").pivot("metric", FORECAST_METRICS)
     warehouse.replace("credit_forecast", per_metric.agg(*(F.max(c).alias(c) for c in ("value", "lower", "upper"))))
     return stored
 
@@ -71,24 +75,31 @@ def volume_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return publish_forecast(Warehouse(spark, warehouse_dir), months)
 
 
-def rates_by_segment(requests: DataFrame) -> DataFrame:
-    """The approval figures of reviewed requests by age and job, civil status and job, and score and income.
+def bands() -> tuple[Column, Column, Column]:
+    """A request's bands of age, score and income, named by their lower edges; null outside all bands."""
+    edges = band_edge("edad", AGE_EDGES), band_edge(SCORE, SCORE_EDGES, HIGHEST_SCORE), band_edge(INCOME, INCOME_EDGES)
+    return tuple(edge.cast("string") for edge in edges)
 
-    Bands are named by their lower edge. A request without a band is left out of that segmentation only.
-    """
-    age = band_edge("edad", AGE_EDGES).cast("string")
-    score = band_edge(SCORE, SCORE_EDGES, HIGHEST_SCORE).cast("string")
-    income = band_edge(INCOME, INCOME_EDGES).cast("string")
-    job = F.col("tipo_empleo")
-    segmentations = {
+
+def segmentations() -> dict[str, dict[str, Column]]:
+    """For each segmentation a request's `value_a` and `value_b`, and whether it is `banded` and so takes part."""
+    (age, score, income), job = bands(), F.col("tipo_empleo")
+    return {
         "age_job": {"value_a": age, "value_b": job, "banded": age.isNotNull()},
         "civil_job": {"value_a": F.col("estado_civil"), "value_b": job, "banded": F.lit(True)},
         "score_income": {"value_a": score, "value_b": income, "banded": score.isNotNull() & income.isNotNull()},
     }
+
+
+def rates_by_segment(requests: DataFrame) -> DataFrame:
+    """The approval figures of reviewed requests by age and job, civil status and job, and score and income.
+
+    Bands are named by their lower edge. A request without a band is left out of that segmentation only.
+    """
     figures = approval_figures()
     return (
         requests.where(F.col(DECISION).isNotNull())
-        .select(DECISION, fan_out("segmentation", segmentations))
+        .select(DECISION, fan_out("segmentation", segmentations()))
         .where("banded")
         .groupBy("segmentation", "value_a", "value_b")
         .agg(figures["reviewed"], figures["approved"], figures["approval_pct"])

@@ -4,6 +4,7 @@ from tallyforge.plans.people.headcount import cluster_profile, employee_clusters
 from tallyforge.plans.people.ingest import ingest_roster_and_time, ingest_surveys
 from tallyforge.plans.people.overtime import (
     overtime_accuracy,
+    overtime_arima_search,
     overtime_autocorrelation,
     overtime_backtest,
     overtime_correlation,
@@ -27,6 +28,7 @@ __all__ = [
     "ingest_surveys",
     "ingest_training",
     "overtime_accuracy",
+    "overtime_arima_search",
     "overtime_autocorrelation",
     "overtime_backtest",
     "overtime_correlation",

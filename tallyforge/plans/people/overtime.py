@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arithmetic import as_double
 from tallyforge.functions.dates import add_weeks, sunday_week, weeks_between
 from tallyforge.functions.grading import forecast_grade, grade_points
+from tallyforge.operators.series.arima_search import search_arima
 from tallyforge.operators.series.cleaning import at_least, complete_grid, replace_outliers
 from tallyforge.operators.series.diagnostics import (
     autocorrelation,
@@ -20,6 +21,7 @@ from tallyforge.operators.series.diagnostics import (
 from tallyforge.operators.series.forecasting import clip_forecasts, forecast_errors, forecast_series, holdout_forecast
 from tallyforge.operators.series.models import holt_winters, seasonal_arima
 from tallyforge.operators.shaping import overall, without_nulls
+from tallyforge.plans.failures import publish_failures
 from tallyforge.plans.people.roster import EMPLOYEE_ID
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.tables import read_table
@@ -69,14 +71,18 @@ def overtime_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaned_overtime(weeks: DataFrame) -> DataFrame:
+    """The weekly series with their outliers replaced."""
+    return replace_outliers(weeks, KEYS, HOUR_DECIMALS).select(*KEYS, "period", F.col("cleaned").alias("value"))
+
+
 def forecast_overtime(weeks: DataFrame) -> DataFrame:
     """Fit each department's outlier-free series with the `model` that suits it; see `forecast_series`.
 
     Seasonal ARIMA needs a long, stationary series and must leave only white noise. Any other department,
     and any whose ARIMA fit fails, gets damped trend smoothing.
     """
-    cleaned = replace_outliers(at_least(weeks, KEYS, FEWEST_WEEKS), KEYS, HOUR_DECIMALS)
-    series = materialize(cleaned.select(*KEYS, "period", F.col("cleaned").alias("value")))
+    series = materialize(cleaned_overtime(at_least(weeks, KEYS, FEWEST_WEEKS)))
     suited = series_tests(series, KEYS).where(F.col("stationary") & (F.col("length") >= FEWEST_WEEKS_FOR_ARIMA))
     settings = {"horizon": FORECAST_WEEKS, "season": F.col("season"), "differenced": False}
     tried = materialize(forecast_series(series.join(suited, KEYS), KEYS, seasonal_arima, add_weeks, **settings))
@@ -102,18 +108,48 @@ def grade_fits(fits: DataFrame) -> DataFrame:
 def overtime_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Forecast eight weeks of overtime per department and publish them as `overtime_forecast`.
 
-    The graded one-step errors of each department's model are added to `overtime_model_runs`.
+    The graded one-step errors of each department's model are added to `overtime_model_runs`, and departments
+    that no model fits are listed in `overtime_forecast_failures`.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    fits = materialize(forecast_overtime(weekly_overtime(spark, data_dir)))
+    warehouse, weeks = Warehouse(spark, warehouse_dir), materialize(weekly_overtime(spark, data_dir))
+    fits = materialize(forecast_overtime(weeks))
     forecasts = fits.where(F.col("step") > 0).select(
         *KEYS, F.col("period").alias("week_start"), "model", F.col("estimate").alias("forecast"), "lower", "upper"
     )
-    stored, _ = concurrently(
+    stored, *_ = concurrently(
         spark,
         [
             lambda: warehouse.replace("overtime_forecast", forecasts),
             lambda: warehouse.append_run("overtime_model_runs", grade_fits(fits)),
+            lambda: publish_failures(warehouse, "overtime_forecast", at_least(weeks, KEYS, FEWEST_WEEKS), fits, KEYS),
+        ],
+    )
+    return stored
+
+
+def overtime_arima_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Choose each department's seasonal ARIMA orders by AIC, and publish model and forecast as `overtime_arima`.
+
+    `overtime_arima_residuals` tells whether each model leaves only white noise, and `overtime_arima_failures` lists
+    the departments for which no candidate could be fitted. Short and constant series are left out.
+    """
+    warehouse, whole = Warehouse(spark, warehouse_dir), Window.partitionBy(*KEYS)
+    cleaned = cleaned_overtime(at_least(weekly_overtime(spark, data_dir), KEYS, FEWEST_WEEKS_FOR_ARIMA))
+    flagged = cleaned.withColumn("varies", F.min("value").over(whole) < F.max("value").over(whole))
+    series = materialize(flagged.where("varies").drop("varies"))
+    seasons = series_tests(series, KEYS).select(*KEYS, "season")
+    models = materialize(search_arima(series.join(seasons, KEYS), KEYS, FORECAST_WEEKS))
+
+    residuals = models.select(*KEYS, F.posexplode("residuals").alias("period", "value"))
+    verdicts = series_tests(residuals, KEYS).select(*KEYS, "ljung_box", "white_noise")
+    clipped = models.withColumn("forecast", F.transform("forecast", lambda hours: F.greatest(hours, F.lit(0.0))))
+    chosen = clipped.drop("residuals").withColumnRenamed("season", "period")
+    stored, *_ = concurrently(
+        spark,
+        [
+            lambda: warehouse.replace("overtime_arima", chosen),
+            lambda: warehouse.replace("overtime_arima_residuals", verdicts),
+            lambda: publish_failures(warehouse, "overtime_arima", series, models, KEYS),
         ],
     )
     return stored
@@ -128,6 +164,7 @@ def overtime_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Test damped trend smoothing on five expanding folds per department; no fold sees its own future.
 
     Publishes `overtime_backtest`, and the mean and spread of the errors as `overtime_backtest_summary`.
+    Folds whose fit failed are listed in `overtime_backtest_failures`.
     """
     warehouse, parts = Warehouse(spark, warehouse_dir), BACKTEST_FOLDS + 1
     weeks = materialize(at_least(weekly_overtime(spark, data_dir), KEYS, parts * FEWEST_WEEKS_PER_FOLD))
@@ -148,6 +185,7 @@ def overtime_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         *(F.stddev_pop(name).alias(f"{name}_sd") for name in ("rmse", "mae")),
     )
     warehouse.replace("overtime_backtest_summary", summary)
+    publish_failures(warehouse, "overtime_backtest", folds, stored, [*KEYS, "fold"])
     return stored
 
 

@@ -7,7 +7,7 @@ from tallyforge.plans.sales.customers import (
     customer_segments,
     purchase_frequency,
 )
-from tallyforge.plans.sales.forecast import forecast_accuracy, scenario_inputs, volume_forecast
+from tallyforge.plans.sales.forecast import forecast_accuracy, scenario_inputs, trend_changes, volume_forecast
 from tallyforge.plans.sales.inventory import date_spine, inventory_turnover, load_inventory, seasonal_turnover
 from tallyforge.plans.sales.pricing import price_elasticity, price_features, price_in_force, running_promotions
 from tallyforge.plans.sales.refresh import refresh_warehouse
@@ -34,6 +34,7 @@ __all__ = [
     "running_promotions",
     "scenario_inputs",
     "seasonal_turnover",
+    "trend_changes",
     "unit_totals",
     "volume_forecast",
 ]

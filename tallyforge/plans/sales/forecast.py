@@ -11,8 +11,10 @@ from tallyforge.functions.dates import month_boundaries, months_between
 from tallyforge.functions.grading import fit_grade
 from tallyforge.operators.series.cleaning import at_least
 from tallyforge.operators.series.forecasting import forecast_errors, regress_months
+from tallyforge.operators.series.trend_changes import decompose_months
 from tallyforge.operators.shaping import stack_frames
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
+from tallyforge.plans.failures import publish_failures
 from tallyforge.plans.sales.star import DISCOUNT, MILLILITRES_PER_M3, PROMOTION_ID, SalesStar, sale_month
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.tables import verify_tables
@@ -91,8 +93,8 @@ def _history(months: DataFrame) -> DataFrame:
     return at_least(measured, SERIES, FEWEST_MONTHS)
 
 
-def forecast_volumes(months: DataFrame, run_date: date) -> DataFrame:
-    """History and both scenarios' forecasts of every long enough series, with the change from month to month."""
+def _history_and_plans(months: DataFrame, run_date: date) -> DataFrame:
+    """Every long enough series as `scenario` 0, followed by the inputs of each scenario's months."""
     history = _history(months).drop("length").withColumn("scenario", F.lit(0))
     inputs = price_scenarios(months, run_date).toDF(*SERIES, "scenario", "period", *REGRESSORS)
     future = (
@@ -102,8 +104,16 @@ def forecast_volumes(months: DataFrame, run_date: date) -> DataFrame:
         .withColumn("period", _planned_months(run_date))
         .join(inputs, [*SERIES, "scenario", "period"], "left")
     )
-    fits = regress_months(stack_frames([history, future]), SERIES, REGRESSORS)
+    return stack_frames([history, future])
+
+
+def _series_lengths(months: DataFrame) -> DataFrame:
+    return months.groupBy(*SERIES).agg(F.count("m3").alias("months"))
 
+
+def forecast_volumes(months: DataFrame, run_date: date) -> DataFrame:
+    """History and both scenarios' forecasts of every long enough series, with the change from month to month."""
+    fits = regress_months(_history_and_plans(months, run_date), SERIES, REGRESSORS)
     planned, m3 = F.col("scenario") > 0, F.coalesce("value", "estimate")
     whole = Window.partitionBy(*SERIES)
     previous = F.lag(m3).over(Window.partitionBy(*SERIES, "scenario").orderBy("period"))
@@ -131,12 +141,13 @@ def volume_forecast(
 ) -> DataFrame:
     """Forecast a year of monthly volume under both price scenarios, and publish it as `volume_forecast`.
 
-    Series with under a year of sales are listed in `short_volume_series`.
+    Series with under a year of sales are listed in `short_volume_series`, and those whose fit failed in
+    `volume_forecast_failures`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     verify_tables(spark, data_dir, "ventas", "historico_precios", "promociones")
     months = materialize(series_months(SalesStar.read(spark, data_dir), brand, run_date))
-    lengths = months.groupBy(*SERIES).agg(F.count("m3").alias("months"))
+    lengths = _series_lengths(months)
     long_enough = F.col("months") >= FEWEST_MONTHS
     expected_rows = F.coalesce(F.sum(F.col("months") + SCENARIOS * HORIZON_MONTHS), F.lit(0))
     stored, _, (expected,) = concurrently(
@@ -147,6 +158,7 @@ def volume_forecast(
             lambda: lengths.where(long_enough).agg(expected_rows).first(),
         ],
     )
+    publish_failures(warehouse, "volume_forecast", lengths.where(long_enough), stored, SERIES)
     produced = stored.count()
     level = logging.INFO if produced == expected else logging.WARNING
     log.log(level, "the volume forecast has %d of %d expected rows", produced, expected)
@@ -161,8 +173,12 @@ def forecast_accuracy(
     brand: str = OWN_BRAND,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Measure and grade how each volume model fits its last seven months; adds to `volume_model_runs`."""
-    history = _history(series_months(SalesStar.read(spark, data_dir), brand, run_date))
+    """Measure and grade how each volume model fits its last seven months; adds to `volume_model_runs`.
+
+    Series whose fit failed are listed in `volume_model_failures`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = materialize(_history(series_months(SalesStar.read(spark, data_dir), brand, run_date)))
     recency = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("period")))
     fits = regress_months(history, SERIES, REGRESSORS).withColumns({"recency": recency, "actual": F.col("value")})
     metrics = forecast_errors(fits.where(F.col("recency") <= SCORED_MONTHS), [*SERIES, "length"]).select(
@@ -176,4 +192,29 @@ def forecast_accuracy(
         "r2",
         F.upper(fit_grade(F.col("r2"), F.col("smape"))).alias("quality"),
     )
-    return Warehouse(spark, warehouse_dir).append_run("volume_model_runs", metrics).drop("run_at")
+    stored = warehouse.append_run("volume_model_runs", metrics).drop("run_at")
+    publish_failures(warehouse, "volume_model", history, stored, SERIES)
+    return stored
+
+
+def trend_changes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    brand: str = OWN_BRAND,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Split monthly volume into a trend that may bend, season, price and discount, and project each a year ahead.
+
+    Future months take the first scenario's prices. The result is published as `volume_trends`; series with under a
+    year of sales are listed in `short_volume_series`, and those whose fit failed in `volume_trends_failures`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    months = materialize(series_months(SalesStar.read(spark, data_dir), brand, run_date))
+    rows = _history_and_plans(months, run_date).where(F.col("scenario") <= 1)
+    parts = decompose_months(rows, SERIES, REGRESSORS).drop("scenario", *REGRESSORS)
+    stored = warehouse.replace("volume_trends", parts.withColumnsRenamed({"period": "month", "value": "m3"}))
+    warehouse.replace("short_volume_series", _series_lengths(months).where(F.col("months") < FEWEST_MONTHS))
+    publish_failures(warehouse, "volume_trends", _history(months), stored, SERIES)
+    return stored

@@ -55,7 +55,7 @@ class SalesStar:
     def with_discounts(self, totals: DataFrame) -> DataFrame:
         """To `totals` by promotion, add its `descuento_porcentaje`, whatever its dates; 0 if there is none."""
         percentages = self.promotions.select(PROMOTION_ID, DISCOUNT)
-        return totals.join(percentages, PROMOTION_ID, "left").fillna(0, [DISCOUNT])
+        return lookup(totals, percentages, PROMOTION_ID, PRICE_ID).fillna(0, [DISCOUNT])
 
     def totals(self, *by: ColumnLike) -> DataFrame:
         """`tickets`, `units`, `gross` and `millilitres` per `by` and price version, with that version.
@@ -64,10 +64,11 @@ class SalesStar:
         arithmetic then work on rows whose number the calendar and the catalogue bound.
         """
         sales = self.distinct_sales("cantidad", PRICE_ID, *by)
-        summed = sales.groupBy(*sales.drop(SALE_ID, "cantidad").columns).agg(
-            F.count("*").alias("tickets"), F.sum("cantidad").alias("units")
+        cell = sales.drop(SALE_ID, "cantidad").columns
+        summed = sales.groupBy(*cell).agg(
+            F.count("*").alias("tickets"), F.sum("cantidad").alias("units"), F.xxhash64(*cell).alias("_cell")
         )
-        return summed.join(self.prices.drop("producto_id"), PRICE_ID, "left").withColumns(
+        return lookup(summed, self.prices.drop("producto_id"), PRICE_ID, "_cell").drop("_cell").withColumns(
             {
                 "gross": F.col("units") * F.col("precio_base"),
                 "millilitres": as_double("units") * F.col("volumen_ml_base") * F.col("unidades_caja_base"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import holds
+from tallyforge.functions.text import zero_padded
 from tallyforge.operators.keys import last_by_key
 
 RECORD_ID = "registro_id"
@@ -23,6 +24,11 @@ RECORD_COLUMNS = (
 )
 
 
+def record_code(number: Column) -> Column:
+    """A record's number as its `codigo`, such as GR-00000042."""
+    return F.concat(F.lit("GR-"), zero_padded(number, 8)).alias("codigo")
+
+
 def is_delete() -> Column:
     """Whether a change deletes its record."""
     return F.col("change_type") == "delete"

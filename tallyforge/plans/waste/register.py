@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import first_match
-from tallyforge.functions.text import zero_padded
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows
 from tallyforge.operators.shaping import stack_frames
-from tallyforge.plans.waste.changes import CHANGE_ORDER, RECORD_COLUMNS, RECORD_ID, is_delete, is_valid, live_records
+from tallyforge.plans.waste.changes import (
+    CHANGE_ORDER,
+    RECORD_COLUMNS,
+    RECORD_ID,
+    is_delete,
+    is_valid,
+    live_records,
+    record_code,
+)
 from tallyforge.runtime import concurrently, materialize
 from tallyforge.sources.keyed_table import KeyedTable, insert_if_absent
 from tallyforge.sources.tables import read_table
@@ -111,7 +118,7 @@ def normalize_register(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     for field, table in zip(NAME_FIELDS, concurrently(spark, [partial(publish_lookup, f) for f in NAME_FIELDS])):
         coded = lookup(coded, table, field, spread_by=RECORD_ID)
-    code = F.concat(F.lit("GR-"), zero_padded("number", 8)).alias("codigo")
+    code = record_code(F.col("number"))
     records = warehouse.replace("waste_records", coded.select(RECORD_ID, code, *(f"{f}_id" for f in NAME_FIELDS)))
     both = stack_frames([records, rejected.select(RECORD_ID)])
     return both.select(RECORD_ID, F.col("codigo").isNotNull().alias("accepted"), *records.columns[1:])

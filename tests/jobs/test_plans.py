@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyforge.operators.metrics import confusion_curve
 from tallyforge.plans import contact, credit, intake, people, sales, waste
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
 from tallyforge.plans.sales.revenue import margin_by_month
@@ -14,6 +16,9 @@ MOST_SHUFFLES = {
     intake.audit_files: 0,
     contact.prepare_cases: 0,
     credit.request_pages: 0,
+    credit.daily_codes: 0,
+    credit.score_roc: 1,
+    credit.request_dashboard: 1,
     credit.approval_by_segment: 1,
     credit.data_checks: 1,
     credit.threshold_search: 1,
@@ -33,6 +38,16 @@ def test_plan_has_no_needless_shuffle_or_slow_operator(spark, sample_dir, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_running_totals_move_their_rows_once_after_the_range_shuffle(spark):
+    scores = spark.range(100).selectExpr("id % 2 AS kind", "id AS score")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(confusion_curve(scores, F.col("score") > 30, "score", by=["kind"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "SortMergeJoin" not in plan
+
+
 def test_other_brands_are_dropped_before_sales_are_shuffled(spark, sample_dir):
     plan = physical_plan(margin_by_month(SalesStar.read(spark, sample_dir), OWN_BRAND, RUN_DATE))
     from_the_scan_up = plan.partition("\n\n")[2]
