@@ -9,6 +9,7 @@ A large host is dealt at random into parts of a few hundred pages. A template is
 shows it, and no task ever holds more than one part.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -33,8 +34,13 @@ PART_CHARACTERS = 2**22
 # A block is template if repeats cover this share of it, and they are on this share of the host's pages.
 COVERED_SHARE = 0.8
 TEMPLATE_SHARE = 0.7
+# Outside a marked article, a slot is template if its recurring share exceeds that of the body by this much.
+ROTATION_MARGIN = 0.2
+# Fewer articles than this may all have the same line of body text by chance.
+FEWEST_PAGES_TO_CUT_BODY = 6
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|responses|replies)[ (\d):]*|leave a (?:comment|reply)")
 _ROWS_AT_ONCE = 64
 
 Page = list[Block]
@@ -59,32 +65,33 @@ def template_blocks(pages: Sequence[Page]) -> list[np.ndarray]:
     if not blocks:
         return [np.zeros(0, bool) for _ in pages]
     page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    in_article = np.array([block.article_depth > 0 for block in blocks])
+    in_article = np.array([block.in_main for block in blocks])
     _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
     words = Words(pa.array([block.text for block in blocks]))
     sizes = np.diff(words.bounds) + 1
     stream = np.insert(words.codes, words.bounds[:-1], len(words.vocabulary) + slots)
     spread = _pages_per_token(stream, np.repeat(page_of_block, sizes))
 
-    # Two articles may share a sentence by chance, so inside a marked article it takes three.
-    enough_pages = np.maximum(TEMPLATE_SHARE * np.count_nonzero(np.bincount(page_of_block)), 2 + in_article)
+    enough_pages = np.maximum(TEMPLATE_SHARE * sum(map(bool, pages)), np.where(in_article, 3, 2))
     starts = offsets_of(sizes)[:-1]
     fixed = np.add.reduceat(spread >= np.repeat(enough_pages, sizes), starts) >= COVERED_SHARE * sizes
 
-    # Adverts and teasers rotate: each is on few pages, but their slot is on most, and nearly all of it recurs.
-    slot_sizes, recurring = np.bincount(slots, sizes), np.bincount(slots, np.add.reduceat(spread > 1, starts))
+    # Adverts and menus may rotate: each is on few pages, but their slot is on most, and recurs more than the body's.
+    headlines = np.array([block.heading == 1 for block in blocks])
+    body_slot = np.bincount(slots, sizes * ~(fixed | headlines | [block.furniture for block in blocks])).argmax()
+    recurring = np.bincount(slots, np.add.reduceat(spread > 1, starts)) / np.bincount(slots, sizes)
+    enough_recurring = np.where(in_article, COVERED_SHARE, min(COVERED_SHARE, recurring[body_slot] + ROTATION_MARGIN))
     slot_pages = np.bincount(distinct_pairs(slots, page_of_block)[0])
-    rotating = (recurring >= COVERED_SHARE * slot_sizes)[slots] & (slot_pages[slots] >= enough_pages)
-    candidates = np.array([not (block.furniture or block.headline) for block in blocks])
-    body_slot = np.bincount(slots, sizes * (candidates & ~fixed)).argmax()
-    template = fixed | rotating & (slots != body_slot) & ~np.array([block.headline for block in blocks])
+    rotating = (recurring[slots] >= enough_recurring) & (slot_pages[slots] >= enough_pages)
+    too_few = in_article & (len(pages) < FEWEST_PAGES_TO_CUT_BODY)
+    template = np.where(headlines | (slots == body_slot), fixed & ~too_few, fixed | rotating)
     return np.split(template, offsets_of([len(page) for page in pages])[1:-1])
 
 
 def _unique_runs(page: Page, template: np.ndarray) -> list[int]:
     """The numbers of the blocks that are neither template nor furniture."""
     visible = [number for number, block in enumerate(page) if not block.furniture]
-    sizes = {number: len(page[number].text) for number in visible if page[number].article_depth}
+    sizes = {number: len(page[number].text) for number in visible if page[number].in_main}
     # A marked article that is repeated almost whole is a version of one text, not a template.
     version = sum(size for number, size in sizes.items() if template[number]) >= COVERED_SHARE * sum(sizes.values())
     return [number for number in visible if not template[number] or version and number in sizes]
@@ -100,26 +107,50 @@ def _extent(page: Page, number: int, depth: int) -> range:
     return range(first, end)
 
 
+def _headline(page: Page, unique: list[int]) -> int | None:
+    """The first of the highest headings of the two top levels; of equally high ones, that in the main region."""
+    headings = (at for at in unique if page[at].heading in (1, 2))
+    return min(headings, key=lambda at: (page[at].heading, not page[at].in_main), default=None)
+
+
+def _before_comments(page: Page, unique: list[int], headline: int | None) -> list[int]:
+    """The unique blocks up to a heading that announces reader comments, once the article has begun."""
+    begun = next((at for at in unique if at >= (headline or 0) and not page[at].heading), len(page))
+    headings = (at for at in range(begun, len(page)) if page[at].heading and not page[at].furniture)
+    end = next((at for at in headings if _COMMENTS_HEADING.fullmatch(page[at].text.lower())), len(page))
+    return [at for at in unique if at < end]
+
+
+def _body(page: Page, unique: list[int], headline: int | None) -> int:
+    """The longest block of the element with most text, where marked text and text beside the headline count more."""
+    near = range(0)
+    if headline is not None:
+        near = _extent(page, headline, page[headline].article_depth or page[headline].depth - 1)
+    weights = Counter()
+    for at in unique:
+        favours = page[at].in_main + bool(page[at].article_depth) + (at in near)
+        weights[page[at].container] += len(page[at].text) * 3**favours
+    return max(unique, key=lambda at: (not page[at].heading, weights[page[at].container], len(page[at].text)))
+
+
 def _article_text(page: Page, unique: list[int]) -> str:
     """Join the unique blocks of the marked article, or else of the element that holds headline and body together."""
     if not unique:
         return ""
-    weights = Counter()
-    for number in unique:
-        weights[page[number].container] += len(page[number].text) * (3 if page[number].article_depth else 1)
-    headlines = [number for number in unique if page[number].headline]
-    headline = next((number for number in headlines if page[number].article_depth), min(headlines, default=None))
-    marked = _extent(page, headline, page[headline].article_depth) if headlines else range(len(page))
-    rest = [number for number in unique if number != headline] or unique
-    body = max(rest, key=lambda number: (number in marked, weights[page[number].container], len(page[number].text)))
+    headline = _headline(page, unique)
+    unique = _before_comments(page, unique, headline)
+    body = _body(page, unique, headline)
     depth = page[body].article_depth
-    if headlines and (not depth or page[headline].article_depth):
+    if headline is not None and (not depth or page[headline].article_depth):
         between = page[min(headline, body) + 1 : max(headline, body) + 1]
         depth = min([depth or page[body].depth - 1, *(block.shared_depth for block in between)])
-    inside = _extent(page, body, depth)
-    # The body may go on in further elements of the same build, as it does after an advert.
-    chosen = (at for at in unique if at in inside or at == headline or page[at].slot == page[body].slot)
-    return "\n".join(page[at].text for at in chosen)
+    # The article may go on in further elements of the same build, as it does after an advert.
+    chosen = {headline} if headline is not None and page[headline].heading == 1 else set()
+    for at in unique:
+        if page[at].slot == page[body].slot and at not in chosen:
+            chosen.update(_extent(page, at, depth))
+    inside = (at for at in unique if at == headline or page[at].in_main or not page[body].in_main)
+    return "\n".join(page[at].text for at in inside if at in chosen)
 
 
 def main_texts(pages: Sequence[Page]) -> list[str]:

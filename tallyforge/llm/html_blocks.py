@@ -42,6 +42,8 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _MENU_LINK_SHARE = 0.8
 
 
@@ -53,14 +55,15 @@ class Block(NamedTuple):
     container: int  # the number of its parent element in the page
     depth: int
     shared_depth: int  # of the deepest element that also holds the previous block
-    article_depth: int  # of the innermost element that is marked as the article; 0 if there is none
-    headline: bool
+    article_depth: int  # of the innermost element that is marked as an article; 0 if there is none
+    in_main: bool  # whether it lies in such an element or in the page's main region
+    heading: int  # its level from 1 if it is a heading, else 0
     furniture: bool
 
 
 BLOCKS_TYPE = (
     "array<struct<text: string, slot: bigint, container: int, depth: int, shared_depth: int, article_depth: int, "
-    "headline: boolean, furniture: boolean>>"
+    "in_main: boolean, heading: int, furniture: boolean>>"
 )
 
 
@@ -70,6 +73,7 @@ class _Element(NamedTuple):
     slot: int = 0
     block_depth: int = 0
     article_depth: int = 0
+    in_main: bool = False
     furniture: int = 0  # the number of the innermost element that is marked as furniture
     hidden: bool = False
     link: bool = False
@@ -132,9 +136,9 @@ class _BlockReader:
         depth = pieces[0][1].block_depth
         element, parent = self._open[depth], self._open[max(depth - 1, 0)]
         linked = sum(len(data.strip()) for data, holder in pieces if holder.link)
-        menu = linked >= _MENU_LINK_SHARE * len(text) and not element.article_depth and element.tag != "h1"
-        place = (element.slot, parent.number, depth, self._shared_depth, element.article_depth)
-        self.blocks.append(Block(text, *place, element.tag == "h1", menu))
+        menu = linked >= _MENU_LINK_SHARE * len(text) and not element.article_depth and element.tag not in ("h1", "h2")
+        place = (element.slot, parent.number, depth, self._shared_depth, element.article_depth, element.in_main)
+        self.blocks.append(Block(text, *place, _HEADING_LEVELS.get(element.tag, 0), menu))
         self.furniture_of_block.append(min(holder.furniture for data, holder in pieces if data.strip()))
         self._shared_depth = depth
 
@@ -149,20 +153,22 @@ class _BlockReader:
         self._elements += 1
         parent, number, depth, role = self._open[-1], self._elements, len(self._open), attributes.get("role")
         label = "" if tag in ("html", "body") else f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        names = [part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", label))]
+        label = _SERIAL_NUMBER.sub("", _DESCRIPTIVE_CLASS.sub("", label))
+        names = [part.lower() for part in _NAME_PART.findall(label)]
         marks = FURNITURE_NAMES.intersection(names) | FURNITURE_TAGS & {tag} | FURNITURE_ROLES & {role}
-        if parent.article_depth or not {"article", "entry", "post"}.isdisjoint(names):
+        if parent.in_main or not {"article", "entry", "post"}.isdisjoint(names):
             marks -= {"header"}
         if marks and (tag == "form" or tag not in FURNITURE_TAGS):
             self.possible_wrappers.add(number)
-        main = "main" in (tag, role) or attributes.get("itemprop") == "articleBody"
-        block = tag in BLOCK_TAGS
+        article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+        main, block = "main" in (tag, role), tag in BLOCK_TAGS
         return _Element(
             tag,
             number,
-            zlib.crc32(" ".join([tag, *names]).encode(), parent.slot) if block else parent.slot,
+            zlib.crc32(f"{tag} {label}".encode(), parent.slot) if block else parent.slot,
             depth if block else parent.block_depth,
-            depth if main or "article" in (tag, role) else parent.article_depth,
+            depth if article else parent.article_depth,
+            parent.in_main or main or article,
             0 if main else number if marks else parent.furniture,
             parent.hidden or _is_hidden(tag, attributes),
             parent.link or tag == "a" and "href" in attributes,
@@ -185,6 +191,6 @@ def read_blocks(html: str) -> list[Block]:
     for block, furniture in marked:
         sizes[furniture] += len(block.text)
     # A form, or a class like "sidebar-layout", may wrap the whole page: it then holds the headline and most text.
-    around_headlines = reader.possible_wrappers & {furniture for block, furniture in marked if block.headline}
+    around_headlines = reader.possible_wrappers & {furniture for block, furniture in marked if block.heading == 1}
     plain = {0} | {furniture for furniture in around_headlines if sizes[furniture] > 2 * sizes[0]}
     return [block if furniture in plain else block._replace(furniture=True) for block, furniture in marked]
