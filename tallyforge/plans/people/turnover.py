@@ -1,5 +1,6 @@
 """Who is likely to leave: the turnover model, the ranking of its inputs, and synthetic leavers."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
@@ -52,7 +53,7 @@ NUMERIC_INPUTS = {
     "avg_satisfaction_score": "satisfaction",
 }
 KEPT_INPUTS = 8
-TREE_COUNTS = (50, 100)
+TREES = 50
 TREE_DEPTHS = (2, 3)
 LEAST_RECALL = 0.85
 HIGH_RISK, MODERATE_RISK = 0.9, 0.7
@@ -75,7 +76,7 @@ def _rank_inputs(training: DataFrame) -> tuple[Features, dict[str, int]]:
     candidates = standardised(column_moments(training, list(NUMERIC_INPUTS)))
     candidates |= indicators(category_levels(training, ["department"]))
     rows = materialize(vectorize(training, candidates, "label", "weight"))
-    booster = _booster(min(TREE_COUNTS), max(TREE_DEPTHS))
+    booster = _booster(TREES, max(TREE_DEPTHS))
     return candidates, eliminate_features(rows, list(candidates), booster, KEPT_INPUTS)
 
 
@@ -88,13 +89,13 @@ def rank_turnover_features(spark: SparkSession, data_dir: str, *, run_date: date
     return small_frame(spark, rows, "feature string, ranking int, selected boolean")
 
 
-def fit_turnover_model(inputs: DataFrame) -> PipelineModel:
+def fit_turnover_model(inputs: DataFrame, tree_counts: Sequence[int]) -> PipelineModel:
     """Boosted trees on the eight strongest inputs, with balanced classes and a size tuned by five-fold F1."""
     training = with_balanced_weights(fixed_layout(inputs.where(~is_test_row(EMPLOYEE_ID)), EMPLOYEE_ID))
     candidates, ranking = _rank_inputs(training)
     features = {name: expression for name, expression in candidates.items() if ranking[name] == 1}
     rows = materialize(vectorize(training, features, fold_of(EMPLOYEE_ID), "label", "weight"))
-    boosters = {size: _booster(*size) for size in product(TREE_COUNTS, TREE_DEPTHS)}
+    boosters = {size: _booster(*size) for size in product(tree_counts, TREE_DEPTHS)}
     size = best_candidate(cross_validate(rows, boosters, f1_score))
     return PipelineModel([*vector_stages(features), fit_classifier(boosters[size], rows, len(features))])
 
@@ -104,7 +105,9 @@ def risk_level(probability: Column) -> Column:
     return F.when(probability >= HIGH_RISK, "High").when(probability >= MODERATE_RISK, "Moderate").otherwise("No Risk")
 
 
-def publish_turnover(warehouse: Warehouse, facts: DataFrame, run_date: date) -> DataFrame:
+def publish_turnover(
+    warehouse: Warehouse, facts: DataFrame, run_date: date, more_trees: Sequence[int] = ()
+) -> DataFrame:
     """Retrain on the materialized `facts` and replace `turnover_predictions`.
 
     A missed leaver costs more than a false alarm, so the threshold is the one with the best held-out F1 among
@@ -113,7 +116,7 @@ def publish_turnover(warehouse: Warehouse, facts: DataFrame, run_date: date) ->
     """
     satisfaction_model = fit_satisfaction_model(facts)
     inputs = _model_inputs(with_satisfaction(satisfaction_model, facts), run_date)
-    model = fit_turnover_model(inputs)
+    model = fit_turnover_model(inputs, [TREES, *more_trees])
     scored = model.transform(inputs).select(
         EMPLOYEE_ID,
         F.col("label").alias("turnover"),
@@ -147,11 +150,19 @@ def publish_turnover(warehouse: Warehouse, facts: DataFrame, run_date: date) ->
 
 
 def predict_turnover(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
+    more_trees: Sequence[int] = (),
 ) -> DataFrame:
-    """Train the turnover model, tune its threshold for recall, and publish every employee's risk of leaving."""
+    """Train the turnover model, tune its threshold for recall, and publish every employee's risk of leaving.
+
+    Boosters of 50 trees are tried at each depth, and so are those of the sizes in `more_trees`.
+    """
     facts = materialize(employee_facts(spark, data_dir, run_date))
-    return publish_turnover(Warehouse(spark, warehouse_dir), facts, run_date)
+    return publish_turnover(Warehouse(spark, warehouse_dir), facts, run_date, more_trees)
 
 
 def synthetic_leavers(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

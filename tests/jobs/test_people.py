@@ -38,7 +38,7 @@ def test_headcount_repeats_the_predictions_and_clusters_of_their_own_jobs(
     spark, messy_dir, tmp_path, warehouse, monkeypatch
 ):
     # Both models are fitted twice here, and whether they repeat does not depend on their size.
-    monkeypatch.setattr("tallyforge.plans.people.turnover.TREE_COUNTS", (10,))
+    monkeypatch.setattr("tallyforge.plans.people.turnover.TREES", 10)
     monkeypatch.setattr("tallyforge.operators.learning.segmentation.STARTS", 2)
     rows = to_pandas(people.refresh_headcount(spark, messy_dir, warehouse.folder), "employee_id")
     reordered = rewrite_table(messy_dir, tmp_path / "reordered", "employees")
