@@ -6,6 +6,7 @@ the base-2 logarithm of a number of guesses, so the costs of segments add up.
 
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
@@ -121,21 +122,23 @@ class GuessCost:
         ending_at = defaultdict(list)
         for segment in self.candidates(value):
             ending_at[segment.end].append(segment)
-        cheapest, last_segments = [0.0], [None]
-        forced_from, forced_bits = 0, inf
+        # For each prefix: its least cost, and the start and pattern of the last segment that achieves it.
+        cheapest, starts, patterns = array("d", [0]), array("q", [0]), [""]
+        forced_from, forced_cost = 0, inf
         for end, character in enumerate(value, 1):
             # The best brute-force span that ends here continues the previous one or starts at this character.
-            if cheapest[-1] < cheapest[forced_from] + forced_bits:
-                forced_from, forced_bits = end - 1, 0.0
-            forced_bits += _character_bits(character)
-            options = [Segment("brute force", forced_from, end, forced_bits), *ending_at.pop(end, ())]
-            best = min(options, key=lambda segment: cheapest[segment.start] + segment.bits)
-            cheapest.append(cheapest[best.start] + best.bits + SEGMENT_BITS)
-            last_segments.append(best)
+            forced_cost, forced_from = min((forced_cost, forced_from), (cheapest[-1], end - 1))
+            forced_cost += _character_bits(character)
+            options = [(cheapest[each.start] + each.bits, each.start, each.pattern) for each in ending_at.pop(end, ())]
+            cost, start, pattern = min([(forced_cost, forced_from, "brute force"), *options])
+            cheapest.append(cost + SEGMENT_BITS)
+            starts.append(start)
+            patterns.append(pattern)
         chosen, end = [], len(value)
         while end:
-            chosen.append(last_segments[end])
-            end = chosen[-1].start
+            start = starts[end]
+            chosen.append(Segment(patterns[end], start, end, cheapest[end] - cheapest[start] - SEGMENT_BITS))
+            end = start
         return chosen[::-1]
 
     def _words(self, value: str) -> Iterator[Segment]:
