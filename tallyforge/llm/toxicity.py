@@ -28,7 +28,8 @@ SIGNIFICANT = 10.83
 COMMON_SHARE = 0.05
 
 _LOG_RATIO_PER_UNIT = 3.0
-_CONTEXT_TERMS = 24
+# However many common terms a text has, together they weigh no more than so many. Padding cannot hide an insult.
+_CONTEXT_TERMS = 10
 
 
 def _hashed_terms(texts: pa.Array) -> pa.ListArray:
