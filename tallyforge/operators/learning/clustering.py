@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, Window
@@ -56,15 +57,19 @@ def centres_of(model: KMeansModel) -> Centres:
 
 def nearest_centres(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
     """One row per point and `k`: the nearest `cluster` from 0, ties to the lowest, and its squared distance `cost`."""
-    squares = " + ".join(f"(`{name}` - c[{axis}]) * (`{name}` - c[{axis}])" for axis, name in enumerate(coordinates))
+    clusterings = ", ".join(
+        f"STRUCT({k} AS k, ARRAY({', '.join(map(sql_double, chain(*own)))}) AS places)" for k, own in centres.items()
+    )
 
-    def costs_to(own: Centres) -> Column:
-        places = ", ".join(f"ARRAY({', '.join(map(sql_double, centre))})" for centre in own)
-        return F.expr(f"TRANSFORM(ARRAY({places}), c -> {squares})")
+    def cost_to(cluster: int) -> str:
+        """The squared distance to a centre, or null if the clustering has fewer."""
+        axes = enumerate(coordinates, cluster * len(coordinates))
+        return " + ".join(f"POWER(`{name}` - GET(places, {at}), 2)" for at, name in axes)
 
-    clusterings = [F.struct(F.lit(k).alias("k"), costs_to(own).alias("costs")) for k, own in centres.items()]
+    costs = f"ARRAY({', '.join(map(cost_to, range(max(map(len, centres.values())))))})"
+    measured = points.selectExpr("*", f"INLINE(ARRAY({clusterings}))").withColumn("costs", F.expr(costs))
     cost = F.array_min("costs")
-    return points.select("*", F.inline(F.array(*clusterings))).select(
+    return measured.select(
         *points.columns, "k", (F.array_position("costs", cost) - 1).cast("int").alias("cluster"), cost.alias("cost")
     )
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,8 +159,8 @@ def volume_forecast(
             lambda: lengths.where(long_enough).agg(expected_rows).first(),
         ],
     )
-    publish_failures(warehouse, "volume_forecast", lengths.where(long_enough), stored, SERIES)
-    produced = stored.count()
+    report = partial(publish_failures, warehouse, "volume_forecast", lengths.where(long_enough), stored, SERIES)
+    produced, _ = concurrently(spark, [stored.count, report])
     level = logging.INFO if produced == expected else logging.WARNING
     log.log(level, "the volume forecast has %d of %d expected rows", produced, expected)
     return stored
