@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyforge.plans import sales
-from tests.support import rows_of, write_tables
+from tests.support import assert_rows, write_tables
 
 COLA = {"marca": "Quelvia", "nombre_producto": "Cola", "categoria": "Soda", "volumen_ml_base": 500}
 PRICES = [
@@ -31,12 +31,8 @@ SALES = [
 def shop(tmp_path_factory):
     ventas = [dict(zip(SALE_COLUMNS, sale), region_id=1, producto_id=5) for sale in SALES]
     promotions = [{"promocion_id": 10, "descuento_porcentaje": 10, "fecha_fin": "2020-01-01"}]
-    folder = tmp_path_factory.mktemp("shop")
-    return write_tables(folder, ventas=ventas, historico_precios=PRICES, promociones=promotions)
-
-
-def assert_rows(frame, *expected):
-    assert rows_of(frame) == [pytest.approx(row) for row in expected]
+    folder, customers = tmp_path_factory.mktemp("shop"), [{"cliente_id": number} for number in (6, 7, 9)]
+    return write_tables(folder, ventas=ventas, historico_precios=PRICES, promociones=promotions, clientes=customers)
 
 
 def test_monthly_margin(spark, shop):
@@ -77,3 +73,25 @@ def test_scenario_inputs(spark, shop):
         (1, date(2026, 5, 1), 1700, 1),
         (2, date(2025, 8, 1), 2100, 1),
     )
+
+
+def test_average_ticket(spark, shop):
+    tickets = sales.average_ticket(spark, shop)
+    assert_rows(tickets, (1, None, 1, 4000, 4000), (1, 1, 5, 1000, 200), (1, 2, 1, 3000, 3000))
+
+
+def test_market_share(spark, shop):
+    assert_rows(
+        sales.market_share(spark, shop),
+        ("Soda", "Quelvia", 8000, 507_950, 8000 / 507_950),
+        ("Soda", "quelvia", 499_950, 507_950, 499_950 / 507_950),
+    )
+
+
+def test_customer_lifecycle(spark, shop):
+    assert_rows(
+        sales.customer_lifecycle(spark, shop).select("cliente_id", "tenure_months", "recency_days"),
+        (6, None, None),
+        (7, 12, 353),
+        (9, 0, 17),
+    )

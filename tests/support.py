@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -99,6 +100,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """Require exactly these rows, given in sorted order; numbers may differ by rounding."""
+    actual = rows_of(frame)
+    assert actual == [pytest.approx(row) for row in expected], actual
+
+
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     """The frame's rows sorted by the given columns."""
     return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
