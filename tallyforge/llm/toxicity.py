@@ -28,7 +28,7 @@ SIGNIFICANT = 10.83
 COMMON_SHARE = 0.05
 
 _LOG_RATIO_PER_UNIT = 3.0
-# However many common terms a text has, together they weigh no more than so many. Padding cannot hide an insult.
+# However many common terms a text has, together they weigh no more than so many, so padding gains little.
 _CONTEXT_TERMS = 10
 
 
