@@ -30,6 +30,7 @@ from tallyforge.runtime import materialize
 
 REPEAT_TOKENS = 8
 PAGES_PER_PART = 256
+PARTS_PER_TASK = 4
 PART_CHARACTERS = 2**22
 # A block is template if repeats cover this share of it, and they are on this share of the host's pages.
 COVERED_SHARE = 0.8
@@ -194,15 +195,17 @@ def extract_main_text(pages: DataFrame, pages_per_part: int = PAGES_PER_PART) ->
     """
     pages = pages.select("page_id", "url", text_of("html").alias("html"))
     hosted = pages.select("*", F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host"), row_key(pages))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / pages_per_part).alias("parts"))
-    parsed = lookup(hosted, materialize(sizes.where(F.col("parts") > 1)), "host", "row_key").select(
+    sizes = materialize(hosted.groupBy("host").agg((F.count("*") / pages_per_part).alias("parts")))
+    parsed = lookup(hosted, sizes.where(F.col("parts") > 1), "host", "row_key").select(
         "page_id",
         "url",
         "host",
-        F.pmod(F.xxhash64("row_key"), F.coalesce("parts", F.lit(1))).alias("part"),
+        F.pmod(F.xxhash64("row_key"), F.coalesce(F.ceil("parts"), F.lit(1))).alias("part"),
         "row_key",
         chunked_udf(lambda html: list(map(read_blocks, html.to_pylist())), BLOCKS_TYPE)("html").alias("blocks"),
     )
     schema = pages.withColumnRenamed("html", "text").schema
-    dealt = parsed.repartition("host", "part").sortWithinPartitions("host", "part", "row_key")
+    all_parts = int(sizes.agg(F.sum("parts")).first()[0] or 0)
+    tasks = max(all_parts // PARTS_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism)
+    dealt = parsed.repartition(tasks, "host", "part").sortWithinPartitions("host", "part", "row_key")
     return dealt.mapInArrow(partial(_extract, to_arrow_schema(schema)), schema)
