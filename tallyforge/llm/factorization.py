@@ -17,7 +17,7 @@ ADDITIVE_STEPS = 200
 BATCH_ROWS = 256
 LEARNING_RATE = 0.3
 # The penalties are divided by the root of the number of rows, as the noise in a gradient is.
-WEIGHT_PENALTY = 0.003
+WEIGHT_PENALTY = 0.001
 FACTOR_PENALTY = 0.02
 
 

@@ -21,13 +21,15 @@ from tallyforge.runtime import materialize
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 # A word's beginnings count as terms too, so that what is learnt of one form of a word carries over to the others.
-STEM_LENGTHS = (4, 5)
-# The G statistic that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The G statistic that chance exceeds once in a hundred times.
+SIGNIFICANT = 6.63
 # A term in this share of the documents is an input even if it tells nothing alone, since it may in a pair.
 COMMON_SHARE = 0.05
 
 _LOG_RATIO_PER_UNIT = 3.0
+# Of a whole vocabulary, many rare terms lean toxic by chance, so a term's ratio is cut by so many standard errors.
+_DOUBT = 2.5
 # However many common terms a text has, together they weigh no more than so many, so padding gains little.
 _CONTEXT_TERMS = 10
 
@@ -36,11 +38,11 @@ def _hashed_terms(texts: pa.Array) -> pa.ListArray:
     """The distinct 32-bit hashes of each text's lower-cased words and their stems."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
     forms = [words.vocabulary, *(pc.utf8_slice_codeunits(words.vocabulary, 0, length) for length in STEM_LENGTHS)]
+    users, codes = distinct_pairs(words.owners(), words.codes)
     hashes = [
-        np.fromiter(map(xxhash.xxh32_intdigest, form.to_numpy(zero_copy_only=False)), np.int64)[words.codes]
-        for form in forms
+        np.fromiter(map(xxhash.xxh32_intdigest, form.to_numpy(zero_copy_only=False)), np.int64)[codes] for form in forms
     ]
-    owners, terms = distinct_pairs(np.tile(words.owners(), len(forms)), np.concatenate(hashes))
+    owners, terms = distinct_pairs(np.tile(users, len(forms)), np.concatenate(hashes))
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), terms)
 
 
@@ -106,8 +108,9 @@ def _choose_inputs(sample: DataFrame) -> TermInputs:
     unsplit = entropy(F.lit(all_toxic), F.lit(all_clean))
     g_statistic = 2 * (unsplit - entropy(toxic, clean) - entropy(all_toxic - toxic, all_clean - clean))
     log_ratio = F.log((toxic + 0.5) / (all_toxic + 0.5)) - F.log((clean + 0.5) / (all_clean + 0.5))
-    telling = (g_statistic >= SIGNIFICANT) & (log_ratio > 0)
-    evidence = F.when(telling, log_ratio / _LOG_RATIO_PER_UNIT).otherwise(0.0).cast("float")
+    least_log_ratio = log_ratio - _DOUBT / F.sqrt(toxic + 0.5)
+    telling = (g_statistic >= SIGNIFICANT) & (least_log_ratio > 0)
+    evidence = F.when(telling, (least_log_ratio / _LOG_RATIO_PER_UNIT) ** 2).otherwise(0.0).cast("float")
     chosen = counts.where(telling | (toxic + clean >= max(2, COMMON_SHARE * total))).select("term", evidence)
     return TermInputs(*(column.to_numpy() for column in chosen.toArrow().sort_by("term").columns))
 
