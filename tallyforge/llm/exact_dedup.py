@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.radix_trie import Entry, RadixTrie
-from tallyforge.llm.rows import fetch_rows, list_rows, row_key
+from tallyforge.llm.rows import ROW_IDENTITY, fetch_rows, list_rows, row_key
 from tallyforge.llm.texts import CHUNK_BYTES, WHITE_SPACE, text_of
 from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
@@ -75,7 +75,7 @@ def _judged_rows(
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | (F.col("owner.row_key") == F.col("row_key")) & (F.col("copy") == 0)).alias("kept"),
         "text_sha256",
-        "row_key",
+        *ROW_IDENTITY,
     )
 
 
@@ -87,7 +87,7 @@ def find_exact_duplicates(documents: DataFrame, **settings) -> DataFrame:
     rows: the one with the most code points in its original text, then the smallest id, a null id last. `trie_bytes`
     bounds the memory of a task's trie, beyond the text that is being inserted, and never changes the result.
     """
-    return _judged_rows(documents, **settings).drop("row_key")
+    return _judged_rows(documents, **settings).drop(*ROW_IDENTITY)
 
 
 def drop_exact_duplicates(documents: DataFrame, **settings) -> DataFrame:

@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.rows import each_copy, fetch_rows, list_rows, shuffled_order
+from tallyforge.llm.rows import ROW_IDENTITY, each_copy, fetch_rows, list_rows, shuffled_order
 from tallyforge.llm.texts import WHITE_SPACE, text_of
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows, running_totals
@@ -143,12 +143,12 @@ def plan_mix(
     end_to_end = running_totals(listed, ["size"], shuffled_order(seed), by=["source"]).drop("size_total")
     laid_out = materialize(lookup(end_to_end.select("*", stream), quotas, "stream", "row_key"))
     scheduled = _pieces(laid_out, block_words, max_epochs).join(_slots(quotas, block_words), ["stream", "block"])
-    taken = scheduled.groupBy("row_key", "copy").agg(F.sum("words").alias("taken"))
-    usage = laid_out.join(taken, ["row_key", "copy"], "left").fillna({"taken": 0})
+    taken = scheduled.groupBy(*ROW_IDENTITY).agg(F.sum("words").alias("taken"))
+    usage = laid_out.join(taken, list(ROW_IDENTITY), "left").fillna({"taken": 0})
     return Mix(
         targets,
         scheduled.select("slot", "offset", "source", "doc_id", "epoch", "first_word", "words", "row_key"),
-        usage.select("doc_id", "size", "source_size", "target", "taken", "source", "row_key"),
+        usage.select("doc_id", "size", "source_size", "target", "taken", "source", *ROW_IDENTITY),
     )
 
 
@@ -158,4 +158,4 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     Texts stay whole: the one document per source that the target cuts through counts if half of it is taken.
     """
     readings = F.round(F.try_divide("taken", "size")).cast("bigint")
-    return fetch_rows(documents, mix.usage.where(readings > 0).select("row_key", each_copy(readings)))
+    return fetch_rows(documents, mix.usage.where(readings > 0).select(*ROW_IDENTITY, each_copy(readings)))

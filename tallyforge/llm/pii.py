@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.pii_candidates import CANDIDATES_TYPE, CONTEXT_CHARACTERS, FORMATS, PROPOSALS, propose
 from tallyforge.llm.pii_examples import CUES, HARMLESS_CUES, UNITS, labelled_sentences
-from tallyforge.llm.rows import fetch_rows, list_rows
+from tallyforge.llm.rows import ROW_IDENTITY, fetch_rows, list_rows
 from tallyforge.llm.texts import chunked_udf, replace_spans, text_of
+from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize, small_frame
 
 KINDS = [*FORMATS, *PROPOSALS]
@@ -131,7 +132,8 @@ def _judged_rows(documents: DataFrame, model: PiiModel) -> DataFrame:
     needed = reached.where(F.col("kind").isin(*FORMATS) | (F.col("end") > F.coalesce("reach", F.lit(0))))
     in_order = F.array_sort(F.collect_list(F.struct("rank", "kind", "start", "end", "probability")))
     spans = needed.groupBy("row_key").agg(F.transform(in_order, lambda span: span.dropFields("rank")).alias("pii"))
-    return listed.join(spans, "row_key", "left").select("doc_id", F.coalesce("pii", F.array()).alias("pii"), "row_key")
+    judged = lookup(listed.drop("candidates"), materialize(spans), "row_key", "copy")
+    return judged.select("doc_id", F.coalesce("pii", F.array()).alias("pii"), *ROW_IDENTITY)
 
 
 def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
@@ -141,7 +143,7 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     overlap, but a proposal that lies wholly inside another finding is left out. Texts are searched whole; null and
     empty ones have no findings, and repeated rows get equal results.
     """
-    return _judged_rows(documents, model).drop("row_key")
+    return _judged_rows(documents, model).drop(*ROW_IDENTITY)
 
 
 def redact_pii(documents: DataFrame, model: PiiModel, marker: str = "[{kind}]") -> DataFrame:

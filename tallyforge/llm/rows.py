@@ -1,16 +1,23 @@
 """Deciding about documents on a narrow list of them, so that their texts are shuffled once at most.
 
 A row is known by a hash of all its values, not by its id or its position: ids may be null or repeated, and
-positions change when a lost task is run again.
+positions change when a lost task is run again. Equal rows are counted before they are shuffled, and where there
+are very many of them, many tasks share the work of repeating them again.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
 
+COPIES_PER_TASK = 50_000
+# The columns that tell one listed row from all others.
+ROW_IDENTITY = ("row_key", "copy")
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -33,8 +40,19 @@ def each_copy(copies: Column) -> Column:
 def list_rows(frame: DataFrame, **facts: Column) -> DataFrame:
     """A stored list with one entry per row: `row_key`, the named facts, and `copy`, which numbers equal rows."""
     narrow = frame.select(row_key(frame), *(fact.alias(name) for name, fact in facts.items()))
-    counted = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
-    return materialize(counted.select(*narrow.columns, each_copy(F.col("copies")).alias("copy")))
+    counted = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")))
+
+    def entries(runs: DataFrame) -> DataFrame:
+        first = F.col("run") * COPIES_PER_TASK
+        copies = F.sequence(first, F.least(first + COPIES_PER_TASK, "copies") - 1)
+        return runs.select(*narrow.columns, F.explode(copies).alias("copy"))
+
+    listed = entries(counted.withColumn("run", F.lit(0).cast("bigint")))
+    last_run = F.expr(f"(copies - 1) div {COPIES_PER_TASK}")
+    further_runs = counted.where(last_run > 0).withColumn("run", F.explode(F.sequence(F.lit(1), last_run)))
+    if tasks := further_runs.count():
+        return listed.union(materialize(entries(further_runs.repartition(tasks, "row_key", "run"))))
+    return listed
 
 
 def shuffled_order(seed: int) -> list[Column]:
@@ -49,6 +67,11 @@ def unpack_rows(packed: DataFrame, added: Sequence[str] = ()) -> DataFrame:
 
 
 def fetch_rows(frame: DataFrame, entries: DataFrame, added: Sequence[str] = ()) -> DataFrame:
-    """The whole row of `frame` for each entry with its `row_key`, followed by the entry's `added` columns."""
+    """The whole row of `frame` for each entry with its `ROW_IDENTITY`, followed by the entry's `added` columns."""
     distinct = frame.select(row_key(frame), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return unpack_rows(distinct.join(entries.select("row_key", *added), "row_key"), added)
+    entries, in_first_run = materialize(entries.select(*ROW_IDENTITY, *added)), F.col("copy") < COPIES_PER_TASK
+    fetched, further = distinct.join(entries.where(in_first_run), "row_key"), entries.where(~in_first_run)
+    if tasks := ceil(further.count() / COPIES_PER_TASK):
+        frequent = materialize(distinct.join(further.select("row_key").distinct(), "row_key"))
+        fetched = fetched.unionByName(lookup(further.repartition(tasks, *ROW_IDENTITY), frequent, "row_key", "copy"))
+    return unpack_rows(fetched, added)

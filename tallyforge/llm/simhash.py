@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.components import component_roots, spanning_links
-from tallyforge.llm.rows import fetch_rows, list_rows
+from tallyforge.llm.rows import ROW_IDENTITY, fetch_rows, list_rows
 from tallyforge.llm.texts import chunked_udf, text_of
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows
@@ -130,7 +130,7 @@ def _judged_rows(
         keeper["doc_id"].alias("component_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keeper == own).alias("kept"),
-        "row_key",
+        *ROW_IDENTITY,
     )
 
 
@@ -142,7 +142,7 @@ def find_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     Exactly one row with that id is kept, even among repeated rows. Null, empty and blank texts have the fingerprint
     0 and link like any other. `tile_size` never changes the result.
     """
-    return _judged_rows(documents, **settings).drop("row_key")
+    return _judged_rows(documents, **settings).drop(*ROW_IDENTITY)
 
 
 def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
