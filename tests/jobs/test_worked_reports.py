@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyforge.plans import contact, credit, people, waste
-from tests.support import assert_rows, waste_change, write_tables
+from tests.support import assert_rows, records, waste_change, write_tables
 
 REQUESTS = [
     ("solicitud_id", "fecha_solicitud", "puntaje_crediticio", "ingresos_anuales", "deuda_actual", "solicitud_credito"),
@@ -34,10 +34,6 @@ ENTRIES = [
 ]
 
 
-def records(table):
-    return [dict(zip(table[0], row)) for row in table[1:]]
-
-
 @pytest.fixture(scope="module")
 def office(tmp_path_factory):
     weights = [("Oil", 250), ("oil", 250), ("Glass", 500), (None, 70), ("Glass", 900)]

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from tallyforge import streaming
 from tallyforge.plans import sales
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, records, write_tables
 
 COLA = {"marca": "Quelvia", "nombre_producto": "Cola", "categoria": "Soda", "volumen_ml_base": 500}
 PRICES = [
@@ -95,3 +96,87 @@ def test_customer_lifecycle(spark, shop):
         (7, 12, 353),
         (9, 0, 17),
     )
+
+
+def test_equally_frequent_buyers_share_a_position(spark, shop):
+    assert_rows(sales.purchase_frequency(spark, shop), (7, None, 2, 1), (9, None, 2, 1))
+
+
+def test_conversion_counts_unknown_buyers_but_not_anonymous_ones(spark, shop):
+    assert_rows(sales.channel_conversion(spark, shop), (None, None, 1, 1 / 3), (1, None, 2, 2 / 3), (2, None, 1, 1 / 3))
+
+
+def test_monthly_quantity_changes_across_gaps(spark, shop):
+    assert_rows(
+        sales.monthly_quantity(spark, shop).drop("categoria"),
+        ("Quelvia", date(2024, 6, 1), 4, None),
+        ("Quelvia", date(2024, 9, 1), 2, -2),
+        ("Quelvia", date(2025, 4, 1), 0, -2),
+        ("Quelvia", date(2025, 6, 1), 0, 0),
+        ("quelvia", date(2024, 6, 1), 50, None),
+    )
+
+
+def test_refresh_counts_a_sale_with_two_broken_links_once(spark, shop):
+    assert_rows(
+        sales.refresh_warehouse(spark, shop),
+        ("clientes", 3, 3, 0),
+        ("historico_precios", 3, 3, 0),
+        ("promociones", 1, 1, 0),
+        ("ventas", 9, 8, 1),
+    )
+
+
+def test_stream_passes_each_sale_once_even_without_a_date(spark, shop):
+    assert_rows(streaming.follow_sales(spark, shop).select("venta_id"), *((number,) for number in range(1, 9)))
+
+
+@pytest.fixture(scope="module")
+def calendar(tmp_path_factory):
+    """Sales on the first and last days of price versions and promotions."""
+    prices = [
+        ("historico_precio_id", "producto_id", "fecha_actualizacion", "precio_base"),
+        (1, 5, "2024-01-10", 100),
+        (3, 5, "2024-02-01", None),
+        (2, 5, "2024-02-01", 200),
+        (4, 5, None, 400),
+    ]
+    promotions = [
+        ("promocion_id", "fecha_inicio", "fecha_fin", "descuento_porcentaje"),
+        (1, "2024-01-10", "2024-01-31", 10),
+        (2, "2024-01-31", "2024-02-01", None),
+        (3, "2024-02-01", "2024-01-01", 50),
+        (4, "2024-01-31", "2024-01-31", 15),
+    ]
+    sold = [
+        ("venta_id", "producto_id", "fecha", "historico_precio_id", "promocion_id"),
+        (1, 5, "2024-01-09", 1, None),
+        (2, 5, "2024-01-10", 1, 1),
+        (3, 5, "2024-01-31", None, 3),
+        (4, 5, "2024-02-01", 2, 1),
+        (5, 5, None, 1, 99),
+    ]
+    tables = {"ventas": records(sold), "historico_precios": records(prices), "promociones": records(promotions)}
+    return write_tables(tmp_path_factory.mktemp("calendar"), **tables)
+
+
+def test_price_in_force(spark, calendar):
+    assert_rows(
+        sales.price_in_force(spark, calendar),
+        (1, None, None, None),
+        (2, 1, 100, False),
+        (3, 1, 100, True),
+        (4, 3, None, True),
+        (5, None, None, None),
+    )
+
+
+def test_running_promotions(spark, calendar):
+    assert_rows(
+        sales.running_promotions(spark, calendar),
+        (1, 0, None, None),
+        (2, 1, 10, True),
+        (3, 3, 12.5, False),
+        (4, 1, None, False),
+        (5, 0, None, False),
+    )

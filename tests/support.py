@@ -1,7 +1,7 @@
 """Building small tables, and comparing what Spark returns with what is expected."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import permutations
 from pathlib import Path
 
@@ -51,6 +51,11 @@ def write_tables(folder: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def records(table: Sequence[tuple]) -> list[dict]:
+    """The rows of a table whose first line names its columns."""
+    return [dict(zip(table[0], row, strict=True)) for row in table[1:]]
+
+
 def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     """A new folder with the named text files."""
     folder.mkdir()
@@ -102,8 +107,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(frame: DataFrame, *expected: tuple) -> None:
     """Require exactly these rows, given in sorted order; numbers may differ by rounding."""
+
+    def roughly(value: object) -> object:
+        return pytest.approx(value) if isinstance(value, int | float) else value
+
     actual = rows_of(frame)
-    assert actual == [pytest.approx(row) for row in expected], actual
+    assert actual == [tuple(map(roughly, row)) for row in expected], actual
 
 
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
