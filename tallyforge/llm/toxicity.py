@@ -43,7 +43,7 @@ def _hashed_terms(texts: pa.Array) -> pa.ListArray:
         np.fromiter(map(xxhash.xxh32_intdigest, form.to_numpy(zero_copy_only=False)), np.int64)[codes] for form in forms
     ]
     owners, terms = distinct_pairs(np.tile(users, len(forms)), np.concatenate(hashes))
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), terms)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), terms.astype(np.int32))
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,9 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     chosen = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
-    hashed = texts.select("doc_id", "toxic", chunked_udf(_hashed_terms, "array<bigint>")("text").alias("terms"))
-    return materialize(hashed.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")).drop("doc_id").distinct())
+    one_each = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    hashed = one_each.select("toxic", chunked_udf(_hashed_terms, "array<int>")("text").alias("terms"))
+    return materialize(hashed.distinct())
 
 
 def _choose_inputs(sample: DataFrame) -> TermInputs:
