@@ -1,37 +1,37 @@
 """Extracting the main text of web pages by what their host repeats.
 
-The pages of a host become one stream of tokens, a token per word and one for the markup before each block. The
-stream's suffix array shows which long substrings recur on distinct pages. Blocks that those cover are the host's
+Suffix arrays show which long runs of tokens recur on distinct pages of a host. Blocks that those cover are the host's
 template and go; the unique runs stay. Markup then settles what repetition cannot see, such as reader comments and
 the furniture of a host with a single page.
 
-A large host is dealt at random into parts of a few hundred pages. A template is what most pages have, so every part
-shows it, and no task ever holds more than one part.
+Pages are parsed once and stored in parts, which only bound a task's memory. The counts of all parts are added up
+before any block is judged, so every page is compared with its whole host.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyforge.llm.html_blocks import BLOCKS_TYPE, Block, read_blocks
-from tallyforge.llm.rows import row_key
-from tallyforge.llm.suffixes import sort_suffixes
-from tallyforge.llm.texts import Words, chunked_udf, distinct_pairs, offsets_of, text_of
+from tallyforge.llm.repeats import TALLY_TYPE, Tally, Tokens, merge_tallies, tally_of
+from tallyforge.llm.texts import offsets_of, text_of
 from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
 
-REPEAT_TOKENS = 8
 PAGES_PER_PART = 256
-PARTS_PER_TASK = 4
 PART_CHARACTERS = 2**22
+TASK_CHARACTERS = 2**24
+BUCKETS_PER_TASK = 8
 # A block is template if repeats cover this share of it, and they are on this share of the host's pages.
 COVERED_SHARE = 0.8
 TEMPLATE_SHARE = 0.7
@@ -42,51 +42,66 @@ FEWEST_PAGES_TO_CUT_BODY = 6
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|responses|replies)[ (\d):]*|leave a (?:comment|reply)")
-_ROWS_AT_ONCE = 64
+_PART_TYPE = "packed binary, characters bigint, members array<struct<host: bigint, identity: binary, variant: binary>>"
+_SLOT_SUMS = ("pages", "tokens", "recurring", "own", "unique")
+_EVIDENCE_TYPE = (
+    "part bigint, reach array<bigint>, distinct array<bigint>, filled array<bigint>, "
+    f"slots array<struct<host: bigint, slot: bigint, {', '.join(f'{name}: bigint' for name in _SLOT_SUMS)}>>"
+)
 
 Page = list[Block]
 
 
-def _pages_per_token(stream: np.ndarray, page_of_token: np.ndarray) -> np.ndarray:
-    """For each token, the most pages that share one substring of `REPEAT_TOKENS` around it."""
-    # A separator of its own ends each page, so no repeat runs on into the next.
-    ends = np.flatnonzero(np.diff(page_of_token)) + 1
-    _, substrings = sort_suffixes(np.insert(stream, ends, stream.max() + 1 + np.arange(len(ends))), REPEAT_TOKENS)
-    substrings = np.delete(substrings, ends + np.arange(len(ends)))
-    starting_here = np.bincount(distinct_pairs(substrings, page_of_token)[0])[substrings]
-    covering = starting_here.copy()
-    for shift in range(1, REPEAT_TOKENS):
-        covering[shift:] = np.maximum(covering[shift:], starting_here[:-shift])
-    return covering
-
-
-def template_blocks(pages: Sequence[Page]) -> list[np.ndarray]:
-    """For distinct pages of one host, which of each page's blocks belong to the host's template."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [np.zeros(0, bool) for _ in pages]
-    page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    in_article = np.array([block.in_main for block in blocks])
-    _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    words = Words(pa.array([block.text for block in blocks]))
-    sizes = np.diff(words.bounds) + 1
-    stream = np.insert(words.codes, words.bounds[:-1], len(words.vocabulary) + slots)
-    spread = _pages_per_token(stream, np.repeat(page_of_block, sizes))
-
-    enough_pages = np.maximum(TEMPLATE_SHARE * sum(map(bool, pages)), np.where(in_article, 3, 2))
-    starts = offsets_of(sizes)[:-1]
-    fixed = np.add.reduceat(spread >= np.repeat(enough_pages, sizes), starts) >= COVERED_SHARE * sizes
+class _Slot(NamedTuple):
+    """What all distinct pages of a host say of one of its slots."""
+
+    pages: int
+    recurring_share: float
+    own: int  # its tokens of running text that most pages do not repeat
+    body_slot: int  # the host's slot with most such tokens
+    body_share: float  # the recurring share of that slot
+    host_varies: bool  # whether any text of the host is left once its template is gone
+
+
+def _enough_pages(pages: int | np.ndarray, in_article: np.ndarray) -> np.ndarray:
+    return np.maximum(TEMPLATE_SHARE * pages, np.where(in_article, 3, 2))
+
+
+def _evidence(pages: pa.RecordBatch, counted: np.ndarray, totals: Tally) -> dict:
+    """The `reach` of each block, the sizes of each page's host, and the sums of the `counted` pages per slot."""
+    tokens = Tokens(pages)
+    owners, (distinct, filled) = tokens.page_of_block, tokens.host_sizes(totals)
+    recurring, reach = tokens.coverage(totals, COVERED_SHARE)
+    slots, in_article, headings, furniture = (
+        tokens.blocks.field(name).to_numpy(zero_copy_only=False) for name in ("slot", "in_main", "heading", "furniture")
+    )
+    fixed = reach >= _enough_pages(filled[owners], in_article)
+    first_on_page = np.zeros(len(slots), np.int64)
+    first_on_page[np.unique(owners << 32 | slots, return_index=True)[1]] = 1
+    own, unique = tokens.sizes * ~(fixed | (headings == 1) | furniture), ~furniture & (in_article | ~fixed)
+    amounts = np.array([first_on_page, tokens.sizes, recurring, own, unique]) * counted[owners]
+    blocks = pa.table([pages["host"].take(owners), slots, *amounts], ["host", "slot", *_SLOT_SUMS])
+    sums = blocks.group_by(["host", "slot"], use_threads=False).aggregate([(name, "sum") for name in _SLOT_SUMS])
+    sums = sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
+    return {"reach": reach, "distinct": distinct, "filled": filled, "slots": sums.to_pylist()}
+
+
+def _template(page: Page, reach: np.ndarray, slots: Sequence[_Slot], distinct: int, filled: int) -> np.ndarray:
+    """Which blocks of a page belong to the template of its host of `distinct` pages, `filled` of them not blank."""
+    slot = _Slot(*map(np.array, zip(*slots)))
+    if not slots[0].host_varies:
+        # Nothing is unique, so these are copies of one page and their repeats say nothing.
+        return np.zeros(len(page), bool)
+    in_article = np.array([block.in_main for block in page])
+    enough_pages = _enough_pages(filled, in_article)
+    fixed = reach >= enough_pages
 
     # Adverts and menus may rotate: each is on few pages, but their slot is on most, and recurs more than the body's.
-    headlines = np.array([block.heading == 1 for block in blocks])
-    body_slot = np.bincount(slots, sizes * ~(fixed | headlines | [block.furniture for block in blocks])).argmax()
-    recurring = np.bincount(slots, np.add.reduceat(spread > 1, starts)) / np.bincount(slots, sizes)
-    enough_recurring = np.where(in_article, COVERED_SHARE, min(COVERED_SHARE, recurring[body_slot] + ROTATION_MARGIN))
-    slot_pages = np.bincount(distinct_pairs(slots, page_of_block)[0])
-    rotating = (recurring[slots] >= enough_recurring) & (slot_pages[slots] >= enough_pages)
-    too_few = in_article & (len(pages) < FEWEST_PAGES_TO_CUT_BODY)
-    template = np.where(headlines | (slots == body_slot), fixed & ~too_few, fixed | rotating)
-    return np.split(template, offsets_of([len(page) for page in pages])[1:-1])
+    running = np.array([block.heading == 1 or block.slot == slots[0].body_slot for block in page])
+    enough_recurring = np.where(in_article, COVERED_SHARE, min(COVERED_SHARE, slots[0].body_share + ROTATION_MARGIN))
+    rotating = (slot.recurring_share >= enough_recurring) & (slot.pages >= enough_pages)
+    too_few = in_article & (distinct < FEWEST_PAGES_TO_CUT_BODY)
+    return np.where(running, fixed & ~too_few, fixed | rotating)
 
 
 def _unique_runs(page: Page, template: np.ndarray) -> list[int]:
@@ -154,37 +169,122 @@ def _article_text(page: Page, unique: list[int]) -> str:
     return "\n".join(page[at].text for at in inside if at in chosen)
 
 
+def _texts(pages: pa.RecordBatch, evidence: dict, slots: dict[tuple[int, int], _Slot]) -> Iterator[str]:
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in pages["blocks"].flatten().flatten())
+    blocks, reach = list(map(Block, *fields)), np.asarray(evidence["reach"])
+    bounds = offsets_of(pages["blocks"].value_lengths().to_numpy())
+    hosts = zip(pages["host"].to_pylist(), evidence["distinct"], evidence["filled"], strict=True)
+    for (host, distinct, filled), start, end in zip(hosts, bounds[:-1], bounds[1:], strict=True):
+        if page := blocks[start:end]:
+            template = _template(page, reach[start:end], [slots[host, block.slot] for block in page], distinct, filled)
+            yield _article_text(page, _unique_runs(page, template))
+        else:
+            yield ""
+
+
+def _fingerprints(page: Page) -> tuple[bytes, bytes]:
+    """One hash that pages share if they differ in furniture alone, and one that tells such copies apart."""
+    identity = "\n".join(block.text for block in page if not block.furniture)
+    variant = repr([block[0 if block.furniture else 1 :] for block in page])
+    return xxhash.xxh128_digest(identity.encode()), xxhash.xxh64_digest(variant.encode())
+
+
 def main_texts(pages: Sequence[Page]) -> list[str]:
-    """The main text of each page of one host. Pages that differ in furniture alone count as one."""
-    identities = [tuple(block.text for block in page if not block.furniture) for page in pages]
-    distinct = dict(zip(identities, pages, strict=True))
-    runs = list(map(_unique_runs, distinct.values(), template_blocks(list(distinct.values()))))
-    if not any(runs):
-        # Nothing is unique, so these are copies of one page and their repeats say nothing.
-        runs = [_unique_runs(page, np.zeros(len(page), bool)) for page in distinct.values()]
-    texts = dict(zip(distinct, map(_article_text, distinct.values(), runs), strict=True))
-    return [texts[identity] for identity in identities]
-
-
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of one part at a time; a part with more text than `PART_CHARACTERS` comes in several pieces."""
-    slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-    rows = (row for rows in slices for row in rows.to_pylist())
-    for _, members in groupby(rows, lambda row: (row["host"], row["part"])):
-        piece, size = [], 0
-        for row in members:
-            if size >= PART_CHARACTERS:
-                yield piece
-                piece, size = [], 0
-            piece.append(row)
-            size += sum(len(block["text"]) for block in row["blocks"]) + 32 * (len(row["blocks"]) + 1)
-        yield piece
+    """The main text of each page of one host that fits in memory. Pages that differ in furniture alone count as one."""
+    ranked = sorted(((*_fingerprints(page), place) for place, page in enumerate(pages)), reverse=True)
+    counted = np.isin(np.arange(len(pages)), list({identity: place for identity, _, place in ranked}.values()))
+    part = pa.record_batch({"host": np.zeros(len(pages), np.int64), "blocks": pa.array(pages, BLOCKS_TYPE)})
+    evidence = _evidence(part, counted, Tokens(part).tally(counted))
+    sums = {row["slot"]: row for row in evidence["slots"]}
+    shares = {slot: row["recurring"] / max(row["tokens"], 1) for slot, row in sums.items()}
+    body = max(sums, key=lambda slot: (sums[slot]["own"], -slot), default=None)
+    varies = any(row["unique"] for row in sums.values())
+    slots = {
+        (0, slot): _Slot(row["pages"], shares[slot], row["own"], body, shares[body], varies)
+        for slot, row in sums.items()
+    }
+    return list(_texts(part, evidence, slots))
+
+
+def _parts(pages_per_part: int, batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    """Parse pages into a compressed row per part, closed at `pages_per_part` pages or `PART_CHARACTERS` of text."""
+    pages, size = [], 0
+    for end, html in enumerate(batch["html"], 1):
+        pages.append(read_blocks(html.as_py()))
+        size += sum(len(block.text) + 32 for block in pages[-1]) + 32
+        if len(pages) >= pages_per_part or size >= PART_CHARACTERS or end == len(batch):
+            part = batch.drop_columns("html").take(np.arange(end - len(pages), end))
+            part, sink = part.append_column("blocks", pa.array(pages, BLOCKS_TYPE)), pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+                writer.write_batch(part)
+            members = [(host, *_fingerprints(page)) for host, page in zip(part["host"].to_pylist(), pages, strict=True)]
+            yield [{"packed": sink.getvalue().to_pybytes(), "characters": size, "members": members}]
+            pages, size = [], 0
+
+
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """The row and the pages of one part at a time."""
+    for at in range(len(batch)):
+        (row,) = batch[at : at + 1].to_pylist()
+        yield row, pa.ipc.open_stream(row["packed"]).read_next_batch()
+
+
+def _counted(row: dict, pages: pa.RecordBatch) -> np.ndarray:
+    return np.isin(np.arange(len(pages)), row["counted"] or [])
+
+
+def _count_runs(buckets: int, batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    for row, pages in _opened(batch):
+        yield list(Tokens(pages).tally(_counted(row, pages)).rows(row["part"], buckets))
+
+
+def _weigh_blocks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    for row, pages in _opened(batch):
+        yield [{"part": row["part"]} | _evidence(pages, _counted(row, pages), tally_of(row["totals"] or []))]
 
 
 def _extract(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _parts(batches):
-        texts = main_texts([[Block(**block) for block in row["blocks"]] for row in rows])
-        yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(rows, texts, strict=True)], schema)
+    for batch in batches:
+        for row, pages in _opened(batch):
+            slots = {(slot.pop("host"), slot.pop("slot")): _Slot(**slot) for slot in row["slots"] or []}
+            texts = pa.array(_texts(pages, row, slots), pa.large_string())
+            yield pages.select(["page_id", "url"]).append_column("text", texts).cast(schema)
+
+
+def _map_rows(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterator[list[dict]]], returns: str) -> DataFrame:
+    """The rows that `function` yields, a list at a time, for each batch of the frame."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(rows, schema) for batch in batches for rows in function(batch))
+
+    return frame.mapInArrow(apply, returns)
+
+
+def _fold_copies(parts: DataFrame) -> DataFrame:
+    """Per `part`, the places of its pages that are `counted`: of all copies of a page on a host, exactly one is."""
+    members = parts.select("part", F.posexplode("members").alias("place", "page")).select("part", "place", "page.*")
+    chosen = members.groupBy("host", "identity").agg(F.min(F.struct("variant", "part", "place")).alias("first"))
+    return materialize(chosen.select("first.*").groupBy("part").agg(F.collect_list("place").alias("counted")))
+
+
+def _merge_slots(evidence: DataFrame) -> DataFrame:
+    """Per `part`, its `slots` with the fields of `_Slot`, summed over their whole host."""
+    listed = evidence.select("part", F.inline("slots")).withColumn("key", F.struct("host", "slot"))
+    sums = listed.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in _SLOT_SUMS))
+    sums = materialize(sums.withColumn("recurring_share", F.col("recurring") / F.greatest("tokens", F.lit(1))))
+    weight = F.struct("own", -F.col("slot"))
+    hosts = sums.groupBy("host").agg(
+        F.max_by("slot", weight).alias("body_slot"),
+        F.max_by("recurring_share", weight).alias("body_share"),
+        (F.max("unique") > 0).alias("host_varies"),
+    )
+    slots = sums.select(F.struct("host", "slot").alias("key"), "pages", "recurring_share", "own")
+    known = lookup(listed.select("part", "host", "slot", "key"), slots, "key", "part")
+    known = lookup(known, materialize(hosts), "host", "part")
+    gathered = F.collect_list(F.struct("host", "slot", *_Slot._fields)).alias("slots")
+    return materialize(known.groupBy("part").agg(gathered))
 
 
 def extract_main_text(pages: DataFrame, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
@@ -192,20 +292,22 @@ def extract_main_text(pages: DataFrame, pages_per_part: int = PAGES_PER_PART) ->
 
     Null or empty html, and a page of furniture alone, give an empty text. Pages without a url count as one host.
     Copies of a page, repeated rows included, are not distinct pages and so keep their text. No page is cut short.
+    `pages_per_part` changes how much a task holds at once, never the texts.
     """
     pages = pages.select("page_id", "url", text_of("html").alias("html"))
-    hosted = pages.select("*", F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host"), row_key(pages))
-    sizes = materialize(hosted.groupBy("host").agg((F.count("*") / pages_per_part).alias("parts")))
-    parsed = lookup(hosted, sizes.where(F.col("parts") > 1), "host", "row_key").select(
-        "page_id",
-        "url",
-        "host",
-        F.pmod(F.xxhash64("row_key"), F.coalesce(F.ceil("parts"), F.lit(1))).alias("part"),
-        "row_key",
-        chunked_udf(lambda html: list(map(read_blocks, html.to_pylist())), BLOCKS_TYPE)("html").alias("blocks"),
-    )
+    hosted = pages.withColumn("host", F.xxhash64(F.lower(F.regexp_extract(text_of("url"), _HOST, 1))))
+    parsed = _map_rows(hosted, partial(_parts, pages_per_part), _PART_TYPE)
+    # The numbers are stored with the parts, so a task that is run again later cannot change them.
+    parts = materialize(parsed.withColumn("part", F.monotonically_increasing_id()))
+    characters = parts.agg(F.sum("characters")).first()[0] or 0
+    tasks = max(characters // TASK_CHARACTERS, pages.sparkSession.sparkContext.defaultParallelism)
+
+    packed = parts.select("part", "packed")
+    folded = lookup(packed, _fold_copies(parts), "part", "part")
+    totals = merge_tallies(_map_rows(folded, partial(_count_runs, tasks * BUCKETS_PER_TASK), TALLY_TYPE), tasks)
+    informed = folded.repartition(tasks, "part").join(totals.hint("merge"), "part", "left")
+    evidence = materialize(_map_rows(informed, _weigh_blocks, _EVIDENCE_TYPE))
+
+    judged = lookup(lookup(packed, evidence.drop("slots"), "part", "part"), _merge_slots(evidence), "part", "part")
     schema = pages.withColumnRenamed("html", "text").schema
-    all_parts = int(sizes.agg(F.sum("parts")).first()[0] or 0)
-    tasks = max(all_parts // PARTS_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism)
-    dealt = parsed.repartition(tasks, "host", "part").sortWithinPartitions("host", "part", "row_key")
-    return dealt.mapInArrow(partial(_extract, to_arrow_schema(schema)), schema)
+    return judged.mapInArrow(partial(_extract, to_arrow_schema(schema)), schema)

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
+import pyarrow as pa
+
 # HTML elements by how they show: on lines of their own, without content, and not as text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
@@ -61,10 +63,8 @@ class Block(NamedTuple):
     furniture: bool
 
 
-BLOCKS_TYPE = (
-    "array<struct<text: string, slot: bigint, container: int, depth: int, shared_depth: int, article_depth: int, "
-    "in_main: boolean, heading: int, furniture: boolean>>"
-)
+_ARROW_TYPES = {str: pa.string(), int: pa.int64(), bool: pa.bool_()}
+BLOCKS_TYPE = pa.list_(pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in Block.__annotations__.items()]))
 
 
 class _Element(NamedTuple):
