@@ -39,6 +39,8 @@ TEMPLATE_SHARE = 0.7
 ROTATION_MARGIN = 0.2
 # Fewer articles than this may all have the same line of body text by chance.
 FEWEST_PAGES_TO_CUT_BODY = 6
+# Fewer pages than this may share a quotation in markup of its own without being a layout of their host.
+FEWEST_PAGES_OF_LAYOUT = 6
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|responses|replies)[ (\d):]*|leave a (?:comment|reply)")
@@ -86,6 +88,29 @@ def _evidence(pages: pa.RecordBatch, counted: np.ndarray, totals: Tally) -> dict
     return {"reach": reach, "distinct": distinct, "filled": filled, "slots": sums.to_pylist()}
 
 
+def _layout_template(page: Page, reach: np.ndarray, slot: _Slot, of_host: np.ndarray) -> np.ndarray:
+    """Which blocks outside a marked article are template among the pages that are built like this one."""
+    names = np.array([block.slot for block in page])
+    outside = np.array([not block.in_main for block in page]) & ~of_host
+    headlines = np.array([block.heading == 1 for block in page])
+    usual = outside & (reach >= np.maximum(TEMPLATE_SHARE * slot.pages, FEWEST_PAGES_OF_LAYOUT))
+    own = np.flatnonzero(~(of_host | usual | headlines | [block.furniture for block in page]))
+    if not len(own):
+        return np.zeros(len(page), bool)
+    body = own[np.argmax((slot.own * (1 - slot.recurring_share))[own])]
+    text, places = own[names[own] == names[body]], np.arange(len(page))
+    widespread = slot.pages >= max(TEMPLATE_SHARE * slot.pages[body], FEWEST_PAGES_OF_LAYOUT)
+    # A rare slot amid the body holds a quotation, and what recurs no more than the body does is part of a version.
+    around = (places < text[0]) | (places > text[-1])
+    fixed = usual & (widespread | around) & (TEMPLATE_SHARE * reach > reach[text].min())
+
+    # Layouts may have the body's slot in common; a slot then belongs to one if it is about as frequent as its wording.
+    worded = reach[fixed].max(initial=0)
+    widespread |= np.minimum(slot.pages, worded) >= TEMPLATE_SHARE * np.maximum(slot.pages, worded)
+    rotating = widespread & (slot.recurring_share >= slot.recurring_share[body] + ROTATION_MARGIN)
+    return fixed | rotating & outside & ~headlines
+
+
 def _template(page: Page, reach: np.ndarray, slots: Sequence[_Slot], distinct: int, filled: int) -> np.ndarray:
     """Which blocks of a page belong to the template of its host of `distinct` pages, `filled` of them not blank."""
     slot = _Slot(*map(np.array, zip(*slots)))
@@ -101,7 +126,8 @@ def _template(page: Page, reach: np.ndarray, slots: Sequence[_Slot], distinct: i
     enough_recurring = np.where(in_article, COVERED_SHARE, min(COVERED_SHARE, slots[0].body_share + ROTATION_MARGIN))
     rotating = (slot.recurring_share >= enough_recurring) & (slot.pages >= enough_pages)
     too_few = in_article & (distinct < FEWEST_PAGES_TO_CUT_BODY)
-    return np.where(running, fixed & ~too_few, fixed | rotating)
+    of_host = np.where(running, fixed & ~too_few, fixed | rotating)
+    return of_host | _layout_template(page, reach, slot, of_host)
 
 
 def _unique_runs(page: Page, template: np.ndarray) -> list[int]:
