@@ -26,12 +26,15 @@ from tallyforge.llm.html_blocks import BLOCKS_TYPE, Block, read_blocks
 from tallyforge.llm.repeats import TALLY_TYPE, Tally, Tokens, merge_tallies, tally_of
 from tallyforge.llm.texts import offsets_of, text_of
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.shaping import stack_frames
 from tallyforge.runtime import materialize
 
 PAGES_PER_PART = 256
 PART_CHARACTERS = 2**22
 TASK_CHARACTERS = 2**24
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 3
+# The hashes of a text outweigh it, so large shuffles go in turns, and the disk holds that of one turn only.
+TURNS = 4
 # A block is template if repeats cover this share of it, and they are on this share of the host's pages.
 COVERED_SHARE = 0.8
 TEMPLATE_SHARE = 0.7
@@ -47,7 +50,7 @@ _COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|responses|replies
 _PART_TYPE = "packed binary, characters bigint, members array<struct<host: bigint, identity: binary, variant: binary>>"
 _SLOT_SUMS = ("pages", "tokens", "recurring", "own", "unique")
 _EVIDENCE_TYPE = (
-    "part bigint, reach array<bigint>, distinct array<bigint>, filled array<bigint>, "
+    "part bigint, reach array<int>, distinct array<bigint>, filled array<bigint>, "
     f"slots array<struct<host: bigint, slot: bigint, {', '.join(f'{name}: bigint' for name in _SLOT_SUMS)}>>"
 )
 
@@ -85,7 +88,7 @@ def _evidence(pages: pa.RecordBatch, counted: np.ndarray, totals: Tally) -> dict
     blocks = pa.table([pages["host"].take(owners), slots, *amounts], ["host", "slot", *_SLOT_SUMS])
     sums = blocks.group_by(["host", "slot"], use_threads=False).aggregate([(name, "sum") for name in _SLOT_SUMS])
     sums = sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
-    return {"reach": reach, "distinct": distinct, "filled": filled, "slots": sums.to_pylist()}
+    return {"reach": reach.astype(np.int32), "distinct": distinct, "filled": filled, "slots": sums.to_pylist()}
 
 
 def _layout_template(page: Page, reach: np.ndarray, slot: _Slot, of_host: np.ndarray) -> np.ndarray:
@@ -260,9 +263,9 @@ def _counted(row: dict, pages: pa.RecordBatch) -> np.ndarray:
     return np.isin(np.arange(len(pages)), row["counted"] or [])
 
 
-def _count_runs(buckets: int, batch: pa.RecordBatch) -> Iterator[list[dict]]:
+def _count_runs(buckets: int, turn: int, batch: pa.RecordBatch) -> Iterator[list[dict]]:
     for row, pages in _opened(batch):
-        yield list(Tokens(pages).tally(_counted(row, pages)).rows(row["part"], buckets))
+        yield list(Tokens(pages).tally(_counted(row, pages), turn, TURNS).rows(row["part"], buckets))
 
 
 def _weigh_blocks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
@@ -295,6 +298,33 @@ def _fold_copies(parts: DataFrame) -> DataFrame:
     return materialize(chosen.select("first.*").groupBy("part").agg(F.collect_list("place").alias("counted")))
 
 
+def _in_turns(step: Callable[[int], DataFrame]) -> DataFrame:
+    """The stored rows of all `TURNS`. Spark may drop a turn's shuffles as soon as its rows are stored."""
+    stored = []
+    for frame in map(step, range(TURNS)):
+        stored.append(materialize(frame))
+        frame.rdd.cleanShuffleDependencies(blocking=True)
+    return stack_frames(stored)
+
+
+def _gather_evidence(parts: DataFrame, counted: DataFrame, tasks: int) -> DataFrame:
+    """Sum the tallies of all parts, some buckets a turn, then weigh the blocks by those sums, some parts a turn."""
+    folded, buckets = lookup(parts, counted, "part", "part"), tasks * BUCKETS_PER_TASK
+
+    def add_up(turn: int) -> DataFrame:
+        return merge_tallies(_map_rows(folded, partial(_count_runs, buckets, turn), TALLY_TYPE), tasks)
+
+    def weigh(turn: int) -> DataFrame:
+        due = F.pmod(F.xxhash64("part"), F.lit(TURNS)) == turn
+        pages, places, sums = (frame.where(due).repartition(tasks, "part") for frame in (parts, counted, totals))
+        sums = sums.groupBy("part").agg(F.collect_list(F.struct(*Tally._fields)).alias("totals"))
+        informed = pages.join(places.hint("merge"), "part", "left").join(sums.hint("merge"), "part", "left")
+        return _map_rows(informed, _weigh_blocks, _EVIDENCE_TYPE)
+
+    totals = _in_turns(add_up)
+    return _in_turns(weigh)
+
+
 def _merge_slots(evidence: DataFrame) -> DataFrame:
     """Per `part`, its `slots` with the fields of `_Slot`, summed over their whole host."""
     listed = evidence.select("part", F.inline("slots")).withColumn("key", F.struct("host", "slot"))
@@ -309,8 +339,7 @@ def _merge_slots(evidence: DataFrame) -> DataFrame:
     slots = sums.select(F.struct("host", "slot").alias("key"), "pages", "recurring_share", "own")
     known = lookup(listed.select("part", "host", "slot", "key"), slots, "key", "part")
     known = lookup(known, materialize(hosts), "host", "part")
-    gathered = F.collect_list(F.struct("host", "slot", *_Slot._fields)).alias("slots")
-    return materialize(known.groupBy("part").agg(gathered))
+    return known.groupBy("part").agg(F.collect_list(F.struct("host", "slot", *_Slot._fields)).alias("slots"))
 
 
 def extract_main_text(pages: DataFrame, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
@@ -329,11 +358,8 @@ def extract_main_text(pages: DataFrame, pages_per_part: int = PAGES_PER_PART) ->
     tasks = max(characters // TASK_CHARACTERS, pages.sparkSession.sparkContext.defaultParallelism)
 
     packed = parts.select("part", "packed")
-    folded = lookup(packed, _fold_copies(parts), "part", "part")
-    totals = merge_tallies(_map_rows(folded, partial(_count_runs, tasks * BUCKETS_PER_TASK), TALLY_TYPE), tasks)
-    informed = folded.repartition(tasks, "part").join(totals.hint("merge"), "part", "left")
-    evidence = materialize(_map_rows(informed, _weigh_blocks, _EVIDENCE_TYPE))
-
-    judged = lookup(lookup(packed, evidence.drop("slots"), "part", "part"), _merge_slots(evidence), "part", "part")
+    evidence = _gather_evidence(packed, _fold_copies(parts), tasks)
+    verdicts = materialize(evidence.drop("slots").join(_merge_slots(evidence).hint("merge"), "part", "left"))
+    judged = lookup(packed, verdicts, "part", "part")
     schema = pages.withColumnRenamed("html", "text").schema
     return judged.mapInArrow(partial(_extract, to_arrow_schema(schema)), schema)

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyforge.llm.suffixes import sort_suffixes
 from tallyforge.llm.texts import Words, distinct_pairs, offsets_of
@@ -81,19 +80,35 @@ class Tokens:
             hashes = _mixed(hashes + self._stream[shift : shift + length])
         self._hashes = hashes[self._starts]
 
-    def tally(self, counted: np.ndarray) -> Tally:
-        """How many of the `counted` pages have each run, are of each host, and are of that host and not blank."""
-        _, ranks = sort_suffixes(pa.array(self._stream).dictionary_encode().indices.to_numpy(), REPEAT_TOKENS)
-        runs, owners = ranks[self._starts], self._owners[self._starts]
-        hash_of_run = np.zeros(len(ranks), np.uint64)
-        hash_of_run[runs] = self._hashes
-        runs, owners = distinct_pairs(runs, owners)
+    def _count_repeats(self, chosen: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of the `chosen` runs and their `counted` pages, by a suffix array of the runs' tokens."""
+        starts, inside = self._starts[chosen], np.zeros(len(self._stream), bool)
+        for shift in range(REPEAT_TOKENS):
+            inside[starts + shift] = True
+        _, ranks = sort_suffixes(pa.array(self._stream[inside]).dictionary_encode().indices.to_numpy(), REPEAT_TOKENS)
+        runs, hash_of_run = ranks[np.searchsorted(np.flatnonzero(inside), starts)], np.zeros(len(ranks), np.uint64)
+        hash_of_run[runs] = self._hashes[chosen]
+        runs, owners = distinct_pairs(runs, self._owners[starts])
         distinct = runs[np.diff(runs, prepend=-1) > 0]
+        return hash_of_run[distinct], np.bincount(runs, counted[owners])[distinct]
+
+    def tally(self, counted: np.ndarray, turn: int = 0, turns: int = 1) -> Tally:
+        """How many of the `counted` pages have each run, are of each host, and are of that host and not blank.
+
+        Every key is in the tally of exactly one of the `turns`, the same one in all parts.
+        """
+        due = np.flatnonzero(self._hashes % turns == turn)
+        _, groups, occurrences = np.unique(self._hashes[due], return_inverse=True, return_counts=True)
+        # A run whose hash occurs once ties with no other suffix, so it need not be sorted.
+        single, repeated = due[occurrences[groups] == 1], due[occurrences[groups] > 1]
+        pieces = [(self._hashes[single], counted[self._owners[self._starts[single]]])]
+        pieces.append(self._count_repeats(repeated, counted))
         hosts, host_of_page = np.unique(self._hosts, return_inverse=True)
         filled = np.bincount(self.page_of_block, minlength=len(counted)) > 0
-        sizes = [np.bincount(host_of_page, chosen) for chosen in (counted, counted & filled)]
-        counts = np.concatenate([np.bincount(runs, counted[owners])[distinct], *sizes]).astype(np.int64)
-        return _sorted_tally(np.concatenate([hash_of_run[distinct], hosts, ~hosts]), counts)
+        for keys, chosen in ((hosts, counted), (~hosts, counted & filled)):
+            pieces.append((keys[keys % turns == turn], np.bincount(host_of_page, chosen)[keys % turns == turn]))
+        keys, counts = map(np.concatenate, zip(*pieces))
+        return _sorted_tally(keys, counts.astype(np.int64))
 
     def host_sizes(self, totals: Tally) -> tuple[np.ndarray, np.ndarray]:
         """For each page, how many distinct pages its host has, and how many of those are not blank."""
@@ -126,7 +141,5 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 
 
 def merge_tallies(tallies: DataFrame, tasks: int) -> DataFrame:
-    """Per `part`, its `totals`: packed rows with the sums over all parts, for those of its keys that recur."""
-    answers = tallies.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_add_up, TALLY_TYPE)
-    totals = F.collect_list(F.struct(*Tally._fields)).alias("totals")
-    return answers.repartition(tasks, "part").groupBy("part").agg(totals)
+    """The packed rows with the sums over all parts as their counts, and only those keys that recur."""
+    return tallies.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_add_up, TALLY_TYPE)
