@@ -27,7 +27,7 @@ GUESSED = "credential"
 MIN_BITS = 20.0
 
 _NAME = r"(?i:pass(?:word|wd|wort|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|secret|private)[_ -]?key)"
-_VALUE = r"""(?:"([^"\s][^"\n]{0,200})"|'([^'\s][^'\n]{0,200})'|["']?([^\s"'`]*[^\s"'`,;.]))"""
+_VALUE = r"""(?:"([^"\s][^"\n]*)"|'([^'\s][^'\n]*)'|["']?([^\s"'`]*[^\s"'`,;.]))"""
 # Places where a credential is given. A bare value in a sentence must have a digit, or any next word would count.
 CONTEXTS = (
     rf"""(?:\b|_){_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",

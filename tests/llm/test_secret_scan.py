@@ -94,6 +94,16 @@ def test_hard_values_are_redacted_and_stand_ins_are_not(spark):
     assert dict(rows_of(redact_secrets(scanned), "text", "clean_text")) == LEAKS | dict(zip(STAND_INS, STAND_INS))
 
 
+def test_long_quoted_values_are_redacted_whole(spark):
+    # The passphrases are made up for the test; their first word alone is too cheap to be reported.
+    phrases = ["my" + " jq7 wv81 zx" * repeats for repeats in (17, 2000)]
+    quoted = [(quote, phrase) for quote in "'\"" for phrase in phrases]
+    texts = [f"passphrase = {quote}{phrase}{quote} and {quote}more{quote}" for quote, phrase in quoted]
+    expected = [f"passphrase = {quote}[credential]{quote} and {quote}more{quote}" for quote, _ in quoted]
+    redacted = redact_secrets(find_secrets(documents_of(spark, numbered(texts))))
+    assert rows_of(redacted, "doc_id", "clean_text") == list(enumerate(expected))
+
+
 def test_fixed_formats_match_plain_patterns_on_random_and_odd_texts(spark, tmp_path):
     pieces = [*"ToKen api_key ſecret password = 😀 AKIA ABCD1234".split(), " : ", '"', " ", "0123abcd" * 2, "\n"]
     chance = random.Random(0)
