@@ -50,7 +50,7 @@ STAND_INS = [
 
 def plain_report(doc_id, text):
     found = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(PLAIN_FORMATS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -117,3 +117,15 @@ def test_fixed_formats_match_plain_patterns_on_random_and_odd_texts(spark, tmp_p
     for row in found:
         fixed = ",".join(span for span in row.spans.split(",") if not span.startswith("credential"))
         assert hashlib.sha256(fixed.encode()).hexdigest() == row.base_sha256
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The keys are made up for the test. In the last text a run of hex digits ends inside the name.
+    spans = {
+        "é😀 Token = '" + "0a" * 16 + "'": "assign:3:44,hex:12:44",
+        "secret:AKIA" + "B7" * 6: "assign:0:23,access:7:23",
+        "0" * 31 + "api_key=12345678": "hex:0:32,assign:31:47",
+    }
+    documents_of(spark, numbered(list(spans))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(at, listed, hashlib.sha256(listed.encode()).hexdigest()) for at, listed in enumerate(spans.values())]
+    assert rows_of(jobs.secret_report(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
