@@ -1,11 +1,15 @@
 """Text operators. All texts are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.training import fold_of
+from tallyforge.operators.text import topics
 from tallyforge.operators.text.classifiers import FOLDS, train_naive_bayes, train_word_forest
 from tallyforge.operators.text.terms import frequent_terms, ngram_stage, term_counts
 from tallyforge.runtime import materialize, small_frame
@@ -50,3 +54,34 @@ def test_a_deciding_word_counts_even_if_a_thousand_others_are_more_frequent(spar
     worded = labelled.withColumn("terms", F.split("text", " "))
     forest = train_word_forest(worded.where("id < 800"), "id", 50, fallback="bad")
     assert forest.transform(worded).where("id >= 800 AND predicted != label").count() < 10
+
+
+def three_subjects(spark):
+    random = np.random.default_rng(0)
+    rows = [(at, [f"w{at % 3}{word}" for word in random.integers(0, 6, 1 + at % 17)]) for at in range(200)]
+    rows.append((200, ["w00"] * 50_000 + [f"rare{word}" for word in range(400)]))
+    return rows, topics.build_corpus(small_frame(spark, rows, "id bigint, terms array<string>"), "id")
+
+
+def test_topic_models_share_their_passes_over_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(topics, "ITERATIONS", 3)
+    _, corpus = three_subjects(spark)
+
+    def measured(counts):
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+        before = max(jobs())
+        scores = topics.topic_distinctness(corpus, counts)
+        return rows_of(scores), max(jobs()) - before
+
+    (alone, jobs_alone), (together, jobs_together) = measured([3]), measured(range(2, 9))
+    assert alone == together[1:2] and jobs_together < 2 * jobs_alone
+
+
+def test_an_iteration_shares_out_every_occurrence_of_every_word(spark, monkeypatch):
+    monkeypatch.setattr(topics, "ITERATIONS", 2)
+    monkeypatch.setattr(topics, "LEARNING_DECAY", 0)
+    monkeypatch.setattr(topics, "WEIGHTS_PER_PASS", 1)
+    rows, corpus = three_subjects(spark)
+    occurrences = Counter(word for _, terms in rows for word in terms)
+    totals = [weights.sum(axis=0) for weights in topics.fit_topics(corpus, [2, 20])]
+    assert_allclose(totals, [[occurrences[word] + 1 for word in corpus.vocabulary]] * 2, rtol=1e-4)
