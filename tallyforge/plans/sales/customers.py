@@ -1,5 +1,7 @@
 """Who buys: lifecycle, frequency, conversion, purchase profiles and segments."""
 
+import math
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arithmetic import as_double, percent, ratio
 from tallyforge.functions.dates import month_boundaries
+from tallyforge.operators.joins import with_pieces
 from tallyforge.operators.learning.segmentation import segment
 from tallyforge.operators.shaping import overall
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
-from tallyforge.plans.sales.star import DISCOUNT, SalesStar, sale_month
+from tallyforge.plans.sales.star import DISCOUNT, SALE_ID, SalesStar, sale_month
 from tallyforge.plans.segments import publish_segmentation
 from tallyforge.runtime import materialize
 from tallyforge.sources.warehouse import Warehouse
 
 SEGMENT_CATEGORIES = ("ciudad", "top_channel", "top_product")
+SALES_PER_TASK, SALES_PER_PIECE = 200_000, 50_000
 
 _HABITS = ("month", "canal_id", "producto_id", "nombre_producto", "categoria")
 
@@ -66,12 +70,15 @@ def channel_conversion(spark: SparkSession, data_dir: str, *, brand: str = OWN_B
 def purchase_profiles(star: SalesStar) -> DataFrame:
     """Per buyer: frequency, spend, margin, discount use, variety and favourites.
 
-    One pass with grouping sets sums each customer's sales and counts them per month, channel, product and
-    category. A second aggregation reads totals, distinct counts and favourites off those counts, so the
-    walk-in counter's sales never gather in one place.
+    Sales are dealt out by customer, over as many tasks as their number calls for, and counted there per month,
+    channel, product and category. Totals, distinct counts and favourites are read off those counts. The walk-in
+    counter's sales are dealt out in pieces, so only their counts gather in one place.
     """
-    known = star.where(F.col("cliente_id").isNotNull())
-    sales = known.priced_sales("cliente_id", "fecha", "cantidad", "canal_id", "producto_id")
+    known = star.sales.where(F.col("cliente_id").isNotNull())
+    tasks = max(known.sparkSession.sparkContext.defaultParallelism, math.ceil(known.count() / SALES_PER_TASK))
+    pieces = with_pieces(known, "piece", "cliente_id", SALE_ID, SALES_PER_PIECE)
+    dealt = replace(star, sales=pieces.repartition(tasks, "cliente_id", "piece"))
+    sales = dealt.priced_sales("cliente_id", "piece", "fecha", "cantidad", "canal_id", "producto_id")
     discount, price = F.col(DISCOUNT), F.col("precio_base")
     net_price = as_double(price) * (100 - discount) / 100
     lines = sales.select(
@@ -80,22 +87,38 @@ def purchase_profiles(star: SalesStar) -> DataFrame:
         (F.col("cantidad") * price * (100 - discount)).alias("hundredths"),
         F.when(F.col("cantidad") != 0, percent(net_price - F.col("costo_variable"), net_price)).alias("margin"),
     )
-    sets = [["cliente_id", habit] for habit in _HABITS]
-    counts = lines.groupingSets(sets, "cliente_id", *_HABITS).agg(
-        (F.grouping("month") == 0).alias("by_month"),
-        F.count("*").alias("tickets"),
-        F.sum("cantidad").alias("units"),
-        F.sum("hundredths").alias("hundredths"),
-        F.sum(discount).alias("discounts"),
-        F.count_if(discount > 0).alias("discounted"),
-        F.sum("margin").alias("margins"),
-        F.count("margin").alias("with_margin"),
-        F.min("fecha").alias("first_day"),
-        F.max("fecha").alias("last_day"),
+
+    def only(habit: str) -> Column:
+        values = (F.when(F.lit(name == habit), F.col(name)).alias(name) for name in _HABITS)
+        return F.struct(F.lit(habit == "month").alias("by_month"), *values)
+
+    def once(name: str) -> Column:
+        return F.when(F.col("by_month"), F.col(name))
+
+    # Unlike grouping sets, a row per habit keeps the partitioning, so counting needs no shuffle.
+    habits = lines.select(*lines.drop(*_HABITS).columns, F.inline(F.array(*map(only, _HABITS))))
+    sums = {
+        "tickets": F.count("*"),
+        "units": F.sum(once("cantidad")),
+        "hundredths": F.sum(once("hundredths")),
+        "discounts": F.sum(once(DISCOUNT)),
+        "discounted": F.count_if(once(DISCOUNT) > 0),
+        "margins": F.sum(once("margin")),
+        "with_margin": F.count(once("margin")),
+    }
+    per_piece = habits.groupBy("cliente_id", "piece", "by_month", *_HABITS).agg(
+        *(amount.alias(name) for name, amount in sums.items()),
+        F.min(once("fecha")).alias("first_day"),
+        F.max(once("fecha")).alias("last_day"),
+    )
+    counts = per_piece.repartition(tasks, "cliente_id").groupBy("cliente_id", "by_month", *_HABITS).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
 
     def total(name: str) -> Column:
-        return F.sum(F.when(F.col("by_month"), F.col(name)))
+        return F.sum(once(name))
 
     def favourite(habit: str) -> Column:
         return F.min_by(habit, F.when(F.col(habit).isNotNull(), F.struct(-F.col("tickets"), habit)))

@@ -9,8 +9,9 @@ from tallyforge.operators.metrics import confusion_curve
 from tallyforge.plans import contact, credit, intake, people, sales, waste
 from tallyforge.plans.defaults import OWN_BRAND, RUN_DATE
 from tallyforge.plans.sales.revenue import margin_by_month
+from tallyforge.plans.sales.sql import PURCHASE_PROFILE_SQL
 from tallyforge.plans.sales.star import SalesStar
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan, write_tables
 
 MOST_SHUFFLES = {
     intake.audit_files: 0,
@@ -60,3 +61,21 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "descripcion" not in physical_plan(waste.dashboard(spark, sample_dir))
     histogram = physical_plan(contact.agent_histogram(spark, sample_dir))
     assert "ReadSchema: struct<agent_id:bigint,csat_rating_received:int>" in histogram
+
+
+def test_profiles_take_more_tasks_for_more_sales_and_cut_up_a_hot_customer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyforge.plans.sales.customers.SALES_PER_TASK", 10)
+    monkeypatch.setattr("tallyforge.plans.sales.customers.SALES_PER_PIECE", 5)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    bought = [
+        {"venta_id": at, "cliente_id": at % 2 * at, "canal_id": at % 7 or None, "fecha": f"2024-0{1 + at % 3}-05"}
+        for at in range(5 * tasks)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        ventas=[sale | {"historico_precio_id": 1, "cantidad": 2} for sale in bought] * 2,
+        historico_precios=[{"historico_precio_id": 1, "marca": OWN_BRAND, "precio_base": 10, "costo_variable": 4}],
+    )
+    profiles = sales.customer_purchase_profile(spark, data_dir)
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", physical_plan(profiles))) == {str(tasks)}
+    assert_matches_sql(profiles, data_dir, PURCHASE_PROFILE_SQL)
