@@ -1,15 +1,17 @@
 """Text operators. All texts are made up for the tests."""
 
+import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning.training import fold_of
-from tallyforge.operators.text import topics
+from tallyforge.operators.text import topic_mixes, topics
 from tallyforge.operators.text.classifiers import FOLDS, train_naive_bayes, train_word_forest
 from tallyforge.operators.text.terms import frequent_terms, ngram_stage, term_counts
 from tallyforge.runtime import materialize, small_frame
@@ -85,3 +87,25 @@ def test_an_iteration_shares_out_every_occurrence_of_every_word(spark, monkeypat
     occurrences = Counter(word for _, terms in rows for word in terms)
     totals = [weights.sum(axis=0) for weights in topics.fit_topics(corpus, [2, 20])]
     assert_allclose(totals, [[occurrences[word] + 1 for word in corpus.vocabulary]] * 2, rtol=1e-4)
+
+
+def test_documents_inferred_in_blocks_get_the_mixes_of_plain_inference(monkeypatch):
+    monkeypatch.setattr(topic_mixes, "WORDS_PER_BLOCK", 50)
+    random = np.random.default_rng(0)
+    weights = 0.25 + random.gamma(0.3, 100, (4, 80))
+    words = [random.choice(80, length, replace=False) for length in [*random.integers(1, 12, 30), 70, 2]]
+    counts = [random.integers(1, 4, len(own)).astype(float) for own in words]
+    digamma = np.vectorize(lambda x: (math.lgamma(x * 1.0001) - math.lgamma(x * 0.9999)) / (x * 0.0002))
+    drawn = np.exp(digamma(weights) - digamma(weights.sum(axis=1, keepdims=True)))
+
+    def plain_mix(own, occurrences):
+        before, mix = np.zeros(4), np.ones(4)
+        while np.abs(mix - before).mean() > 1e-3:
+            shares = np.exp(digamma(mix))[:, None] * drawn[:, own]
+            before, mix = mix, 0.25 + shares / shares.sum(axis=0) @ occurrences
+        return mix
+
+    blocks = topic_mixes.document_blocks(pa.record_batch({"words": words, "counts": counts}))
+    affinities = topic_mixes.word_affinities(weights)
+    mixes = np.hstack([topic_mixes.settled_mixes(affinities[:, own], occurrences) for _, own, occurrences in blocks])
+    assert_allclose(mixes.T, list(map(plain_mix, words, counts)), atol=5e-3)
