@@ -13,7 +13,7 @@ from tallyforge.functions.arithmetic import ratio
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.learning.features import sql_double, unchanged, vectorize
 from tallyforge.operators.learning.training import SEED, fixed_layout
-from tallyforge.runtime import concurrently, materialize
+from tallyforge.runtime import cached, concurrently, materialize
 
 STARTS = 3
 MOST_ITERATIONS = 100
@@ -36,10 +36,12 @@ def kmeans_sweep(points: DataFrame, ks: Sequence[int], starts: int = STARTS) ->
     """
 
     def fit(k: int, seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=k, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE).fit(points)
+        # Given the cached frame itself, Spark ML would decode its vectors again in every iteration.
+        model = KMeans(k=k, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE).fit(points.select("features"))
         return k, model.summary.trainingCost, model
 
-    fits = concurrently(points.sparkSession, [partial(fit, k, SEED + start) for k in ks for start in range(starts)])
+    with cached(points):
+        fits = concurrently(points.sparkSession, [partial(fit, k, SEED + start) for k in ks for start in range(starts)])
     lowest = {k: min(cost for own, cost, _ in fits if own == k) for k in ks}
     # Of fits whose costs differ only by the order of summation, the first is taken.
     return {k: next(model for own, cost, model in fits if own == k and math.isclose(cost, lowest[k])) for k in ks}

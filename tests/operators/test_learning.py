@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tallyforge.operators.learning.components import principal_components
 from tallyforge.operators.learning.neighbors import nearest_neighbors
 from tallyforge.operators.learning.outliers import ordinary_ellipsoid, robust_ellipsoid
 from tallyforge.runtime import small_frame
-from tests.support import rows_of, share_nearest_to_own_mean, squared_distances, to_pandas, z_scores
+from tests.support import physical_plan, rows_of, share_nearest_to_own_mean, squared_distances, to_pandas, z_scores
 
 
 def as_points(spark, places):
@@ -49,6 +50,14 @@ def test_kmeans_settles_its_points(spark):
     assert share_nearest_to_own_mean(places, pd.Series(squared_distances(places, centres).argmin(axis=1))) >= 0.98
 
 
+def test_kmeans_fits_share_one_cached_copy_of_the_points(spark, monkeypatch):
+    points, axes = as_points(spark, np.random.default_rng(0).normal(size=(100, 2)))
+    stored, plans, fit = store_points(points, "id", axes), [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: plans.append(physical_plan(rows)) or fit(self, rows))
+    kmeans_sweep(stored, [2, 3], starts=1)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True] and not stored.storageLevel.useMemory
+
+
 def test_the_best_of_several_starts_reaches_the_least_cost(spark):
     random = np.random.default_rng(0)
     x = np.sort(random.normal(random.choice([0, 2, 7, 8, 15], 600), 0.2))
