@@ -34,15 +34,20 @@ def eliminate_features(rows: DataFrame, names: Sequence[str], estimator: Estimat
     """Refit a tree model and drop its weakest input until `keep` remain.
 
     Returns each input's ranking: 1 for those kept, then 2, 3 and so on up to the one dropped first.
+    Trees that try every input at every split come out the same without one that they never chose, so after
+    such a drop their model still holds and is not fitted again.
     """
-    remaining, ranking = list(names), dict.fromkeys(names, 1)
-    has_rows = not rows.isEmpty()
+    subsets = "featureSubsetStrategy"
+    draws_inputs = estimator.hasParam(subsets) and estimator.getOrDefault(subsets) != "all"
+    remaining, ranking, weights = list(names), dict.fromkeys(names, 1), np.zeros(len(names))
+    needs_fit = has_rows = not rows.isEmpty()
     while len(remaining) > keep:
-        weights = np.zeros(len(remaining))
-        if has_rows:
-            weights = estimator.fit(keep_inputs(rows, names, remaining)).featureImportances.toArray().round(9)
-        weakest = min(reversed(range(len(remaining))), key=weights.__getitem__)
+        if needs_fit:
+            weights = estimator.fit(keep_inputs(rows, names, remaining)).featureImportances.toArray()
+        weakest = min(reversed(range(len(remaining))), key=weights.round(9).__getitem__)
         ranking[remaining[weakest]] = len(remaining) - keep + 1
+        needs_fit = has_rows and (draws_inputs or weights[weakest] != 0)
+        weights = np.delete(weights, weakest)
         del remaining[weakest]
     return ranking
 

@@ -6,7 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyforge.operators.learning import features, training
@@ -21,6 +21,7 @@ from tallyforge.operators.learning.clustering import (
     store_points,
 )
 from tallyforge.operators.learning.components import principal_components
+from tallyforge.operators.learning.importance import eliminate_features, keep_inputs
 from tallyforge.operators.learning.neighbors import nearest_neighbors
 from tallyforge.operators.learning.outliers import ordinary_ellipsoid, robust_ellipsoid
 from tallyforge.runtime import small_frame
@@ -148,3 +149,37 @@ def test_cross_validation_prefers_the_model_that_generalises(spark):
     rows = features.vectorize(noisy_step, features.unchanged(["id"]), *kept)
     trees = {depth: DecisionTreeRegressor(maxDepth=depth, maxBins=200) for depth in (0, 1, 8)}
     assert training.best_candidate(training.cross_validate(rows, trees, training.r2_score)) == 1
+
+
+def ranking_by_one_fit_per_drop(rows, names, estimator, keep):
+    remaining, ranking = list(names), dict.fromkeys(names, 1)
+    while len(remaining) > keep:
+        weights = estimator.fit(keep_inputs(rows, names, remaining)).featureImportances.toArray().round(9)
+        weakest = remaining.pop(np.flatnonzero(weights == weights.min())[-1])
+        ranking[weakest] = len(remaining) - keep + 2
+    return ranking
+
+
+def switch_rows(spark, names, label):
+    """Every setting of some switches, twice."""
+    switches = {name: F.getbit("id", F.lit(bit)).cast("int") for bit, name in enumerate(names)}
+    frame = spark.range(0, 2 << len(names), 1, 1).withColumns(switches)
+    return features.vectorize(frame, features.unchanged(names), F.expr(label).cast("double").alias("label"))
+
+
+def test_dropping_an_input_that_no_tree_uses_costs_no_fit(spark, monkeypatch):
+    names, booster = list("axbyczd"), GBTRegressor(maxIter=2, maxDepth=4, minInfoGain=1e-6)
+    rows, fits, fit = switch_rows(spark, names, "8 * a + 4 * b + 2 * c + d"), [], GBTRegressor.fit
+    expected = ranking_by_one_fit_per_drop(rows, names, booster, 1)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fits.append(rows) or fit(self, rows))
+    assert eliminate_features(rows, names, booster, 1) == expected == dict(zip("abcdxyz", range(1, 8)))
+    assert sorted(len(frame.first().features) for frame in fits) == [2, 3, 7]
+
+
+@pytest.mark.parametrize("subsets", ["all", "2"])
+def test_every_drop_follows_a_model_of_the_inputs_that_remain(spark, subsets):
+    # b tells most, but only together with a, so its place changes once a is gone.
+    names, label = list("abcdex"), "a + 12 * (a - 0.5) * (b - 0.5) + 2 * c + 3 * d + e / 2"
+    forest = RandomForestRegressor(numTrees=2, bootstrap=False, minInfoGain=1e-6, featureSubsetStrategy=subsets, seed=1)
+    rows = switch_rows(spark, names, label)
+    assert eliminate_features(rows, names, forest, 1) == ranking_by_one_fit_per_drop(rows, names, forest, 1)
