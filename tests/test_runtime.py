@@ -16,6 +16,19 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert Path(runtime.new_folder(spark, "scratch")).parent == shared
 
 
+def test_buckets_go_to_the_shared_folder_and_leave_no_table(spark):
+    tables = spark.catalog.listTables()
+    stored = runtime.materialize_in_buckets(spark.range(10), "id", 3)
+    assert spark.catalog.listTables() == tables and sorted(row.id for row in stored.collect()) == list(range(10))
+    assert all(spark.conf.get(runtime.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
+
+
+def test_the_number_of_buckets_grows_with_the_scan(spark):
+    rows_per_bucket = runtime.BUCKET_BYTES // 8
+    counts = [runtime.bucket_count(spark.range(0, size * rows_per_bucket, 1, 2)) for size in (0, 1, 20, 10**6)]
+    assert counts == [1, 2, 20, 2 * runtime.MOST_BUCKETS_PER_SPLIT]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
