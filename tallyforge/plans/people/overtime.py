overtime_autocorrelation: drop copies and sum weeks in one shuffle

Symptom: Reading 15 MB of time entries and employees wrote and read 58 MB of shuffle.
Evidence: Dropping copies shuffled 1.98 million rows (33 MB) and scattered each employee's week, so summing per employee and week shuffled 1.91 million again (24 MB).
Fix: Shuffle the entries once by employee and week and do both steps on one sort; departments are summed in whole hundredths, which is exact and keeps the merged stage's memory down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 211 -> 198 s, shuffle 0.57 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 197 MB; at 6 GB of input CPU 672 -> 473 s, shuffle 3.46 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 671 -> 479 MB; with hot keys, at 1 GB of input CPU 219 -> 216 s, shuffle 0.53 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 197 MB.

@@ -40,6 +40,25 @@ FEWEST_WEEKS_PER_FOLD = 5
 _damped_trend = partial(holt_winters, damped=True)
 
 
+def _hours_per_employee_week(entries: DataFrame) -> DataFrame:
+    """The overtime `hours` per employee and weekly `period`; rows that are equal count once.
+
+    Telling copies apart and summing share one shuffle and one sort. As aggregations they would need either a shuffle
+    each, or all their hash tables in one task.
+    """
+    week = Window.partitionBy(EMPLOYEE_ID, "period")
+    in_order = week.orderBy("entry_id", "work_date", "overtime_hours")
+    # Equal rows all have the place of the first of them as their rank.
+    counted_once = F.when(F.col("place") == F.col("rank"), F.col("overtime_hours"))
+    return (
+        entries.withColumn("period", sunday_week("work_date"))
+        .withColumns({"place": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+        .withColumn("hours", F.sum(counted_once).over(week))
+        .where(F.col("place") == 1)
+        .select(EMPLOYEE_ID, "period", "hours")
+    )
+
+
 def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of overtime hours per department and Sunday-start week.
 
@@ -47,14 +66,14 @@ def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = read_table(spark, data_dir, "time_entries").select("entry_id", EMPLOYEE_ID, "work_date", "overtime_hours")
     staff = read_table(spark, data_dir, "employees").select(EMPLOYEE_ID, "department")
+    # Whole hundredths add up exactly. A decimal sum would be too wide for Spark's fast aggregation map.
+    unit = 10**HOUR_DECIMALS
+    total = as_double(F.sum((F.col("hours") * unit).cast("bigint"))) / unit
     return (
-        without_nulls(entries)
-        .distinct()
-        .groupBy(EMPLOYEE_ID, sunday_week("work_date").alias("period"))
-        .agg(F.sum("overtime_hours").alias("hours"))
+        _hours_per_employee_week(without_nulls(entries))
         .join(without_nulls(staff), EMPLOYEE_ID)
         .groupBy(*KEYS, "period")
-        .agg(as_double(F.sum("hours")).alias("value"))
+        .agg(total.alias("value"))
     )
 
 

@@ -9,8 +9,9 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tallyforge.plans import people
+from tallyforge.plans.people.overtime import weekly_overtime
 from tallyforge.plans.people.sql import WEEKLY_OVERTIME_SQL
-from tests.support import query, rows_of, to_pandas, write_tables
+from tests.support import query, records, rows_of, to_pandas, write_tables
 
 # The 95% quantiles of chi-squared by degrees of freedom.
 CHI_SQUARED = {5: 11.0705, 6: 12.5916, 7: 14.0671, 8: 15.5073, 9: 16.9190, 10: 18.3070}
@@ -32,6 +33,37 @@ def autocorrelations(x):
     return products[: min(52, len(x) // 2) + 1] / products[0]
 
 
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_weekly_totals_count_equal_rows_once_and_skip_incomplete_ones(request, tmp_path, session):
+    entries = [
+        ("entry_id", "employee_id", "work_date", "overtime_hours"),
+        *[(1, 1, "2024-01-08", 1)] * 3,
+        (2, 1, "2024-01-08", 1),
+        # An id that comes again with other hours, on another day or for another employee is no copy.
+        (1, 1, "2024-01-08", 0.25),
+        (1, 1, "2024-01-13", 1),
+        (1, 2, "2024-01-08", 1),
+        (3, 1, "2024-01-14", 0),
+        (None, 1, "2024-01-08", 9),
+        (4, None, "2024-01-08", 9),
+        (5, 1, None, 9),
+        (6, 1, "2024-01-21", None),
+        (7, 3, "2024-01-08", 9),
+        (8, 99, "2024-01-08", 9),
+    ]
+    staff = [("employee_id", "department"), (1, "Once"), (2, "Twice"), (2, "Twice"), (3, None), (None, "Nobody")]
+    data_dir = write_tables(tmp_path, time_entries=records(entries), employees=records(staff))
+    assert rows_of(weekly_overtime(request.getfixturevalue(session), data_dir)) == [
+        ("Once", date(2024, 1, 7), 3.25),
+        ("Once", date(2024, 1, 14), 0.0),
+        ("Twice", date(2024, 1, 7), 2.0),
+    ]
+
+
+def test_no_entries_give_no_weeks(spark, empty_dir):
+    assert rows_of(weekly_overtime(spark, empty_dir)) == []
+
+
 def test_autocorrelation(spark, messy_dir, weeks):
     rows = to_pandas(people.overtime_autocorrelation(spark, messy_dir), "department", "lag")
     assert set(rows.department) == set(long_series(weeks, 10))

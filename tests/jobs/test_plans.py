@@ -27,6 +27,7 @@ MOST_SHUFFLES = {
     sales.price_in_force: 1,
     waste.dashboard: 2,
     people.training_completion: 3,
+    people.overtime_autocorrelation: 3,
     sales.customer_purchase_profile: 3,
     people.headcount_features: 4,
 }
