@@ -1,6 +1,7 @@
 """Plans stay those that hold up on large data: few columns read, few shuffles, no Python per row."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ def test_running_totals_move_their_rows_once_after_the_range_shuffle(spark):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "SortMergeJoin" not in plan
 
 
+def test_stationarity_moves_time_entries_once_before_the_join(scattered, sample_dir, monkeypatch):
+    store = Mock(side_effect=lambda frame: frame)
+    monkeypatch.setattr("tallyforge.plans.contact.forecasts.materialize", store)
+    contact.weekly_stationarity(scattered, sample_dir)
+    plan = physical_plan(store.call_args.args[0])
+    assert len(re.findall(r"hashpartitioning\((?:entry_id#|employee_id#\w+, \w+#)", plan)) == 1
+    assert "BroadcastExchange" not in plan
+
+
 def test_other_brands_are_dropped_before_sales_are_shuffled(spark, sample_dir):
     plan = physical_plan(margin_by_month(SalesStar.read(spark, sample_dir), OWN_BRAND, RUN_DATE))
     from_the_scan_up = plan.partition("\n\n")[2]
